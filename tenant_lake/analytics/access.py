@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tenant_lake.analytics.estate import ADMIN, WORKSPACE
 from tenant_lake.functions import dates
 from tenant_lake.operators import events, overlap, snapshots, trees
-from tenant_lake.operators.directory import read_directory
+from tenant_lake.operators.directory import Directory
 from tenant_lake.operators.joins import broadcast_if_small, fan_out_join, join_on
 from tenant_lake.operators.snapshots import SNAPSHOT
 from tenant_lake.session import materialize
@@ -91,9 +91,8 @@ def access_changes(scans: DataFrame) -> DataFrame:
     )
 
 
-def orphaned_workspaces(scans: DataFrame, pages: DataFrame) -> DataFrame:
+def orphaned_workspaces(scans: DataFrame, directory: Directory) -> DataFrame:
     """Active workspaces that no enabled account of the tenant's directory administers."""
-    directory = read_directory(pages)
     nodes = snapshots.current(
         scans,
         entries=True,
@@ -122,9 +121,8 @@ def orphaned_workspaces(scans: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def risky_accounts(scans: DataFrame, pages: DataFrame, deliveries: DataFrame) -> DataFrame:
+def risky_accounts(scans: DataFrame, directory: Directory, deliveries: DataFrame) -> DataFrame:
     """Departed, disabled and guest accounts that hold rights, with their reach and last activity."""
-    directory = read_directory(pages)
     reach = (
         snapshots.entries(snapshots.current(scans, entries=True))
         .where(_is_person())

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tenant_lake.analytics import access, estate, lineage, operations, sketches, spend, usage
+from tenant_lake.operators.directory import read_directory
 from tenant_lake.sources.inputs import DEFAULT_RUN_DATE, Inputs
 from tenant_lake.sources.lake import Lake
 
@@ -78,15 +79,15 @@ def access_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphaned_workspaces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active workspaces without an enabled administrator."""
     inputs = Inputs(spark, data_dir)
-    return access.orphaned_workspaces(inputs["workspace_scans"], inputs["api_pages"])
+    directory = read_directory(inputs["api_pages"])
+    return access.orphaned_workspaces(inputs["workspace_scans"], directory)
 
 
 def risky_account_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departed, disabled and guest accounts that still hold rights."""
     inputs = Inputs(spark, data_dir)
-    return access.risky_accounts(
-        inputs["workspace_scans"], inputs["api_pages"], inputs["activity_events"]
-    )
+    directory = read_directory(inputs["api_pages"])
+    return access.risky_accounts(inputs["workspace_scans"], directory, inputs["activity_events"])
 
 
 def views_without_grant(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,15 +121,17 @@ def license_utilization(
 ) -> DataFrame:
     """Active, idle and disabled holders of each licence."""
     inputs = Inputs(spark, data_dir)
+    directory = read_directory(inputs["api_pages"])
     return usage.license_utilization(
-        inputs["api_pages"], inputs["license_lookups"], inputs["activity_events"], run_date
+        directory, inputs["license_lookups"], inputs["activity_events"], run_date
     )
 
 
 def department_channel_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly views by department and channel."""
     inputs = Inputs(spark, data_dir)
-    return usage.department_channel_views(inputs["activity_events"], inputs["api_pages"])
+    directory = read_directory(inputs["api_pages"])
+    return usage.department_channel_views(inputs["activity_events"], directory)
 
 
 def report_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:

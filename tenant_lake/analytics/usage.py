@@ -13,7 +13,7 @@ from tenant_lake.functions import dates
 from tenant_lake.functions import variants as V
 from tenant_lake.functions.expressions import let
 from tenant_lake.operators import events, overlap, snapshots, trees
-from tenant_lake.operators.directory import read_directory
+from tenant_lake.operators.directory import Directory
 from tenant_lake.operators.joins import join_on
 from tenant_lake.operators.ranking import top_rows
 from tenant_lake.session import materialize
@@ -27,7 +27,7 @@ ROLLING_DAYS = (1, 7, 28)
 
 
 def license_utilization(
-    pages: DataFrame, lookups: DataFrame, deliveries: DataFrame, run_date: date
+    directory: Directory, lookups: DataFrame, deliveries: DataFrame, run_date: date
 ) -> DataFrame:
     """Per tenant and licence, how many holders are active in the look-back, idle or disabled."""
     licence = F.col("licence")
@@ -44,7 +44,7 @@ def license_utilization(
     active = recent.select(*USER).distinct().withColumn("is_active", F.lit(True))
     is_enabled = ~F.col("is_disabled")
     return (
-        held.join(read_directory(pages).users, USER)
+        held.join(directory.users, USER)
         .join(active, USER, "left")
         .groupBy("client", "sku_id")
         .agg(
@@ -57,7 +57,7 @@ def license_utilization(
     )
 
 
-def department_channel_views(deliveries: DataFrame, pages: DataFrame) -> DataFrame:
+def department_channel_views(deliveries: DataFrame, directory: Directory) -> DataFrame:
     """Monthly views by the viewer's department, with one column per way of opening a report."""
     method = let(V.parse(F.col("extra_json")), lambda extra: V.string(extra, "ConsumptionMethod"))
     views = events.views(deliveries.withColumn("channel", F.when(events.is_view(), method)))
@@ -67,7 +67,7 @@ def department_channel_views(deliveries: DataFrame, pages: DataFrame) -> DataFra
     return (
         views.groupBy(*USER, dates.month_start("creation_time").alias("month_start"))
         .agg(*(F.count_if(test).alias(name) for name, test in columns.items()))
-        .join(read_directory(pages).users, USER, "left")
+        .join(directory.users, USER, "left")
         .groupBy("client", "month_start", "department")
         .agg(
             *(F.sum(name).alias(name) for name in columns), F.count("user_id").alias("viewer_count")

@@ -21,3 +21,13 @@ def with_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
     return rows.select("*", F.inline(F.array(values)))
+
+
+def unnest(rows: DataFrame, array: str, index: str, element: str, outer: bool = False) -> DataFrame:
+    """Replace an array column by one row per element and its index; ``outer`` keeps empty arrays.
+
+    The array is dropped in the same step, since Spark would otherwise copy it into every row.
+    """
+    explode = F.posexplode_outer if outer else F.posexplode
+    others = [name for name in rows.columns if name != array]
+    return rows.select(*others, explode(array).alias(index, element))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenant_lake.analytics.access import check_grants
+from tenant_lake.functions.expressions import with_once
 from tenant_lake.operators import events
 from tenant_lake.operators.merge import union_by_name
 from tenant_lake.operators.ranking import top_rows
@@ -117,8 +118,7 @@ def score_days(days: DataFrame, min_other_days: int) -> DataFrame:
     signs["hours"] = reduce(add, (_excess(F.col(band), expected_in(band)) for band in BANDS))
     named = (F.struct(F.col(sign).alias("score"), F.lit(sign).alias("sign")) for sign in signs)
     return (
-        days.where(F.col("other_days") >= max(min_other_days, 1))
-        .withColumns(signs)
+        with_once(days.where(F.col("other_days") >= max(min_other_days, 1)), **signs)
         .withColumn("score", F.round(reduce(add, map(F.col, signs)), 4))
         .withColumn("main_reason", F.greatest(*named)["sign"])
         .withColumn("usual_events", F.col("other_event_count") / F.col("other_days"))

@@ -16,27 +16,31 @@ from tenant_lake.models import anomalies, forecast, lapse, recommendations, segm
 from tenant_lake.operators import events
 from tenant_lake.sources.inputs import DEFAULT_RUN_DATE, Inputs
 
-DEFAULT_CUTOFF = DEFAULT_RUN_DATE - timedelta(weeks=2)
+HELD_OUT = timedelta(weeks=2)
 
 
 def report_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Five reports for each user, from the views before the cut-off."""
+    """Five reports for each user, from the views before the held-out weeks."""
     views = events.views(Inputs(spark, data_dir)["activity_events"])
-    return recommendations.recommend(views.where(F.col("creation_time") < dates.midnight(cutoff)))
+    is_earlier = F.col("creation_time") < dates.midnight(run_date - HELD_OUT)
+    return recommendations.recommend(views.where(is_earlier))
 
 
-def spend_forecast(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Two weeks of daily cost from the cut-off on: forecast, baseline and what came true."""
-    return forecast.backtest(Inputs(spark, data_dir)["usage_records"], cutoff)
+def spend_forecast(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The daily cost of the held-out weeks: forecast, baseline and what came true."""
+    return forecast.backtest(Inputs(spark, data_dir)["usage_records"], run_date - HELD_OUT)
 
 
 def viewer_lapse_prediction(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """How likely each viewer was to stay away for two weeks from the cut-off, and who did."""
-    return lapse.predict_lapses(events.views(Inputs(spark, data_dir)["activity_events"]), cutoff)
+    """How likely each viewer was to stay away for the held-out weeks, and who did."""
+    views = events.views(Inputs(spark, data_dir)["activity_events"])
+    return lapse.predict_lapses(views, run_date - HELD_OUT)
 
 
 def viewer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

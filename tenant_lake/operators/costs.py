@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tenant_lake.functions import dates, money
 from tenant_lake.functions import variants as V
-from tenant_lake.functions.expressions import let, with_once
+from tenant_lake.functions.expressions import let, unnest, with_once
 from tenant_lake.operators.joins import join_on
 
 SUBSCRIPTION = ["client", "subscription_id"]
@@ -32,6 +32,9 @@ RESPONSE_COLUMNS = [
 ]
 
 _AMOUNT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?0*[0-9]{1,4})?\z"
+_ROUNDED_NUMBER = r"[0-9]([eE][+-]?[0-9]+\s*[,\]}]|[0-9.]{37})"
+# Strings and other text up to the next number, and then that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
 
 
 def daily_totals(usage: DataFrame, owner: Sequence[str] = tuple(SUBSCRIPTION)) -> DataFrame:
@@ -52,24 +55,20 @@ def read_files(files: DataFrame) -> DataFrame:
     A service response lists arrays under ``properties.rows``. A ``silver`` file, which is a history
     saved earlier, is an array of objects whose keys are the positions.
     """
-    is_silver, element, values = F.col("file_kind") == "silver", F.col("element"), F.col("values")
-    elements = let(
-        V.parse(F.col("body")),
-        lambda file: F.when(is_silver, V.cast(file, "array<variant>")).otherwise(
-            V.cast(file, "array<variant>", "properties", "rows")
-        ),
-    )
-    rows = with_once(files, elements=elements).select(
+    body, element, values = F.col("body"), F.col("row.element"), F.col("values")
+    # A variant holds a number with an exponent or over 38 digits as a double. A file that has one
+    # is read a second time with its numbers in quotes, which keeps their digits.
+    quoted = F.when(body.rlike(_ROUNDED_NUMBER), F.regexp_replace(body, _NEXT_NUMBER, '$1"$2"'))
+    pairs = F.arrays_zip("element", F.coalesce("quoted", F.array()).alias("quoted"))
+    rows = with_once(files, element=_elements(body), quoted=_elements(quoted)).select(
         *FILE,
-        F.col("elements").isNull().alias("is_unreadable"),
-        F.when(F.col("elements").isNull(), F.col("body")).alias("bad_body"),
-        "elements",
+        F.col("element").isNull().alias("is_unreadable"),
+        F.when(F.col("element").isNull(), body).alias("bad_body"),
+        pairs.alias("rows"),
     )
-    rows = rows.select("*", F.posexplode_outer("elements").alias("row_index", "element"))
-    by_position = F.when(is_silver, _numbered_fields(element)).otherwise(V.elements(element))
-    rows = with_once(rows.drop("elements"), values=by_position)
+    rows = with_once(unnest(rows, "rows", "row_index", "row", outer=True), values=_values(element))
     typed = {
-        "total_cost": _amount(F.get(values, 0)),
+        "total_cost": _amount(F.coalesce(F.get(_values(F.col("row.quoted")), 0), F.get(values, 0))),
         "usage_date": dates.read_date(V.cast(F.get(values, 1), "string"), dates.COST_DATE),
         **{name: V.string(F.get(values, COST_ROW.index(name))) for name in LABELS},
     }
@@ -138,12 +137,26 @@ def to_envelopes(totals: DataFrame, subscriptions: DataFrame) -> DataFrame:
     return subscriptions.join(pages, SUBSCRIPTION, "left").select(*SUBSCRIPTION, body.alias("body"))
 
 
-def _numbered_fields(element: Column) -> Column:
-    positions = F.lit([str(position) for position in range(len(COST_ROW))])
+def _is_silver() -> Column:
+    return F.col("file_kind") == "silver"
+
+
+def _elements(body: Column) -> Column:
     return let(
+        V.parse(body),
+        lambda file: F.when(_is_silver(), V.cast(file, "array<variant>")).otherwise(
+            V.cast(file, "array<variant>", "properties", "rows")
+        ),
+    )
+
+
+def _values(element: Column) -> Column:
+    positions = F.lit([str(position) for position in range(len(COST_ROW))])
+    numbered = let(
         V.fields(element),
         lambda fields: F.when(F.map_keys(fields) == positions, F.map_values(fields)),
     )
+    return F.when(_is_silver(), numbered).otherwise(V.elements(element))
 
 
 def _amount(value: Column) -> Column:

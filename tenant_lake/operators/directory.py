@@ -1,4 +1,4 @@
-"""The accounts in each tenant's directory, read from its recorded pages."""
+"""The accounts in each tenant's directory, read from its pages or its landed records."""
 
 from __future__ import annotations
 
@@ -24,11 +24,16 @@ class Directory:
 
 
 def read_directory(pages: DataFrame) -> Directory:
-    """Read every complete directory. Of several records with one id, the last one counts."""
+    """The directories whose recorded pages are complete."""
     pages = pages.where((F.col("endpoint") == "users") & (F.col("request_key") == "all"))
     responses = paging.assemble(pages, pages.select(*paging.CHAIN).distinct())
+    return directory_of(responses.complete, responses.records)
+
+
+def directory_of(clients: DataFrame, records: DataFrame) -> Directory:
+    """The directories of ``clients`` from their records. Of several with one id, the last counts."""
     user = F.col("user")
-    accounts = with_once(responses.records, user=V.parse(F.col("doc"))).select(
+    accounts = with_once(records, user=V.parse(F.col("doc"))).select(
         "client",
         "pos",
         V.string(user, "id").alias("user_id"),
@@ -38,4 +43,4 @@ def read_directory(pages: DataFrame) -> Directory:
     )
     identified = accounts.where(F.col("user_id").isNotNull())
     users = first_row(identified, ["user_id", "client"], [F.desc("pos")]).drop("pos")
-    return Directory(responses.complete.select("client"), users)
+    return Directory(clients.select("client"), users)

@@ -63,4 +63,11 @@ def insert_new(table: AppendTable, incoming: DataFrame, key: Sequence[str]) -> i
 
     A load is stored whole or not at all, so repeating one loses and doubles nothing.
     """
-    return table.append(new_rows(incoming, table.read(), key) if table.exists() else incoming)
+    return table.append(not_yet_in(table, incoming, key))
+
+
+def not_yet_in(table: AppendTable, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The incoming rows whose key a table lacks; all of them if it does not exist yet."""
+    if not table.exists():
+        return incoming
+    return new_rows(incoming, table.read_around(incoming.select(*key)), key)

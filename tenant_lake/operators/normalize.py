@@ -22,30 +22,55 @@ def stamp(rows: DataFrame) -> DataFrame:
     return rows.withColumn("dwh_date", F.col("run_date"))
 
 
-def user_access(nodes: DataFrame) -> DataFrame:
+def flatten(
+    scans: DataFrame, *, artifacts: bool = True, entries: bool = True, **columns: Column
+) -> DataFrame:
+    """Parse scans into one slim row per node, with all that the tables below need and no JSON.
+
+    Switching off ``artifacts`` or user ``entries`` saves their work when a table does not use them.
+    ``columns`` are computed from each row of :func:`trees.walk` and kept as well.
+    """
+    if artifacts:
+        columns["source_id"] = trees.text_field("id")
+        columns["attributes"] = F.when(~trees.is_workspace(), trees.attribute_set())
+    if entries:
+        columns["profiles"] = F.transform(member_fields(), _profile)
+        columns["rejected"] = trees.rejected_items()
+        columns["entries"] = F.transform("entries", lambda it: it.dropFields("fields", "reason"))
+    nodes = trees.walk(scans, artifacts=artifacts, entries=entries)
+    return nodes.select(*trees.PLACE, *CONTENT, *(c.alias(name) for name, c in columns.items()))
+
+
+def member_fields() -> Column:
+    """All the fields of each of a tree's members, as one map per member; null for other nodes."""
+    members = F.filter("entries", lambda entry: entry["user_id"].isNotNull())
+    return F.when(trees.is_workspace() & F.col("reason").isNull(), members["fields"])
+
+
+def user_access(flat: DataFrame) -> DataFrame:
     """The distinct grants of each snapshot. A right on a workspace is not passed to its content."""
-    return trees.user_entries(nodes).select(*SNAPSHOT, *GRANT).distinct()
+    return trees.user_entries(flat).select(*SNAPSHOT, *GRANT).distinct()
 
 
-def workspace_content(nodes: DataFrame) -> DataFrame:
+def workspace_content(flat: DataFrame) -> DataFrame:
     """The bridge from a workspace to each artifact that it lists, repeats kept."""
-    return trees.artifacts(nodes).select(*SNAPSHOT, *CONTENT)
+    return trees.artifacts(flat).select(*SNAPSHOT, *CONTENT)
 
 
-def user_profiles(nodes: DataFrame) -> DataFrame:
+def user_profiles(flat: DataFrame) -> DataFrame:
     """The distinct member profiles of each snapshot. An absent field is ``''``; null stays null."""
+    profiles = flat.select(*SNAPSHOT, F.inline_outer("profiles"))
+    return profiles.where(F.col("graph_id").isNotNull()).distinct()
 
-    def optional(key: str) -> Column:
-        value = F.col("fields")[key]
-        return F.when(value.isNull(), "").otherwise(V.string(value))
 
-    profiles = trees.members(nodes).select(
-        *SNAPSHOT,
-        F.col("user_id").alias("graph_id"),
-        optional("emailAddress").alias("email_address"),
-        optional("displayName").alias("display_name"),
-    )
-    return profiles.distinct()
+def rejected_scan_items(flat: DataFrame) -> DataFrame:
+    """Every rejected document, collection element and user entry, with its place and text.
+
+    What lies inside a rejected item is not listed.
+    """
+    places = flat.withColumn("pos", F.col("pos").cast("bigint"))
+    items = places.select(*trees.PLACE, F.inline_outer("rejected"))
+    return items.where(F.col("reason").isNotNull())
 
 
 def distinct_member_records(nodes: DataFrame) -> DataFrame:
@@ -67,21 +92,15 @@ def distinct_member_records(nodes: DataFrame) -> DataFrame:
     return records.select(*SNAPSHOT, fields.alias("fields"))
 
 
-def artifact_attributes(nodes: DataFrame, collections: Sequence[str] | None = None) -> DataFrame:
+def artifact_attributes(flat: DataFrame, collections: Sequence[str] | None = None) -> DataFrame:
     """The attribute set of each artifact, optionally only for the named collections.
 
     ``source_id`` is the attribute ``id``. Unlike ``object_id`` it has no fallback.
     """
-    artifacts = trees.artifacts(nodes)
+    artifacts = trees.artifacts(flat)
     if collections is not None:
         artifacts = artifacts.where(F.col("collection_name").isin(list(collections)))
-    return artifacts.select(
-        *SNAPSHOT,
-        "collection_name",
-        "object_id",
-        trees.text_field("id").alias("source_id"),
-        trees.attribute_set().alias("attributes"),
-    )
+    return artifacts.select(*SNAPSHOT, "collection_name", "object_id", "source_id", "attributes")
 
 
 def parse_records(docs: DataFrame) -> DataFrame:
@@ -110,3 +129,14 @@ def workspace_records(records: DataFrame) -> DataFrame:
         V.string(F.col("fields")["id"]).alias("workspace_id"),
         F.map_filter("fields", lambda key, _: ~key.isin(STAMPS)).alias("fields"),
     )
+
+
+def _profile(fields: Column) -> Column:
+    def optional(key: str) -> Column:
+        return F.when(fields[key].isNull(), "").otherwise(V.string(fields[key]))
+
+    return F.struct(
+        V.cast(fields["graphId"], "string").alias("graph_id"),
+        optional("emailAddress").alias("email_address"),
+        optional("displayName").alias("display_name"),
+    )

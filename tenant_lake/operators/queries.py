@@ -17,18 +17,18 @@ from tenant_lake.sources.inputs import DEFAULT_RUN_DATE, Inputs
 def user_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who has which right on which workspace or artifact, for every tenant and run date."""
     scans = Inputs(spark, data_dir)["workspace_scans"]
-    return normalize.user_access(trees.walk(scans, entries=True))
+    return normalize.user_access(normalize.flatten(scans))
 
 
 def workspace_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct profiles of workspace members, for every tenant and run date."""
     scans = Inputs(spark, data_dir)["workspace_scans"]
-    return normalize.user_profiles(trees.walk(scans, artifacts=False, entries=True))
+    return normalize.user_profiles(normalize.flatten(scans, artifacts=False))
 
 
 def workspace_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every object that each workspace holds, of whatever type."""
-    return normalize.workspace_content(trees.walk(Inputs(spark, data_dir)["workspace_scans"]))
+    return normalize.workspace_content(_flat_artifacts(spark, data_dir))
 
 
 def cost_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,14 +89,14 @@ def artifact_grants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def string_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per artifact and field whose value is a JSON string, repeats kept."""
-    sets = normalize.artifact_attributes(trees.walk(Inputs(spark, data_dir)["workspace_scans"]))
+    sets = normalize.artifact_attributes(_flat_artifacts(spark, data_dir))
     pairs = F.inline("attributes").alias("attribute_name", "attribute_value")
     return sets.select(*SNAPSHOT, "collection_name", "object_id", pairs)
 
 
 def distinct_attribute_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artifacts after whole-row deduplication. Two different sets with one id both stay."""
-    sets = normalize.artifact_attributes(trees.walk(Inputs(spark, data_dir)["workspace_scans"]))
+    sets = normalize.artifact_attributes(_flat_artifacts(spark, data_dir))
     size = F.array_size("attributes").alias("attribute_count")
     return sets.distinct().select(*SNAPSHOT, "collection_name", "object_id", size)
 
@@ -118,9 +118,10 @@ def rejection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many items each bronze input would send to the quarantine, by tenant and reason."""
     inputs = Inputs(spark, data_dir)
     lists = normalize.parse_records(inputs["workspace_lists"])
+    scans = normalize.flatten(inputs["workspace_scans"])
     rejects = {
         "workspace_lists": normalize.rejected_records(lists),
-        "workspace_scans": trees.rejects(trees.walk(inputs["workspace_scans"], entries=True)),
+        "workspace_scans": normalize.rejected_scan_items(scans),
         "cost_files": costs.rejected_rows(costs.read_files(inputs["cost_files"])),
     }
     return _count_by_input(rejects, F.col("reason"))
@@ -162,7 +163,7 @@ def tenant_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grants of the newest run date that no earlier one had."""
     backlog, newest = (
-        normalize.user_access(trees.walk(scans, entries=True))
+        normalize.user_access(normalize.flatten(scans))
         for scans in backlog_and_newest(Inputs(spark, data_dir)["workspace_scans"])
     )
     return merge.new_rows(newest, backlog, ["client", *normalize.GRANT])
@@ -179,6 +180,10 @@ def stacked_cost_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.union_by_name(_stored_and_metered(Inputs(spark, data_dir)))
 
 
+def _flat_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.flatten(Inputs(spark, data_dir)["workspace_scans"], entries=False)
+
+
 def _stored_and_metered(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     stored = costs.valid_rows(costs.read_files(inputs["cost_files"]))
     return stored, costs.daily_totals(inputs["usage_records"])

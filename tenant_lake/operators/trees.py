@@ -113,11 +113,8 @@ def object_type(collection_name: Column) -> Column:
     return F.rtrim(collection_name, F.lit("s"))
 
 
-def rejects(nodes: DataFrame) -> DataFrame:
-    """Every rejected document, collection element and user entry, with its place and text.
-
-    ``nodes`` must have been walked with entries. What lies inside a rejected item is not listed.
-    """
+def rejected_items() -> Column:
+    """A rejected node itself, or else its rejected user entries, with reason and text."""
 
     def reject(user_index: Column, reason: Column, raw_text: Column) -> Column:
         return F.struct(
@@ -133,14 +130,13 @@ def rejects(nodes: DataFrame) -> DataFrame:
         )
 
     raw_text = F.when(is_workspace(), F.col("source")).otherwise(F.to_json("body"))
-    found = F.when(
+    return F.when(
         F.col("reason").isNotNull(),
         F.array(reject(F.lit(None).cast("int"), F.col("reason"), raw_text)),
     ).when(
         F.exists("entries", lambda entry: entry["reason"].isNotNull()),
         F.array_compact(let(V.elements(F.col("body"), "users"), entry_rejects)),
     )
-    return nodes.withColumn("pos", F.col("pos").cast("bigint")).select(*PLACE, F.inline(found))
 
 
 def _collections(tree: Column) -> Column:

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tenant_lake.functions import variants as V
-from tenant_lake.sources.loads import LOAD_NO
 from tenant_lake.sources.schemas import SOURCE_KEY, claim_name, source_fields
 
 MAX_COLUMNS = 10_000
@@ -80,7 +79,7 @@ def _collect_columns(columns: DataFrame) -> list[Row]:
 
 def _with_source_columns(rows: DataFrame, packed: str, columns: Mapping[str, Column]) -> DataFrame:
     own = [name for name in rows.columns if name != packed]
-    taken = {name.lower() for name in (*own, LOAD_NO)}
+    taken = {name.lower() for name in own}
     # Of keys that differ only in case, the lower-case one comes first and keeps its name.
     keys = sorted(columns, key=lambda key: (key.lower(), key.swapcase()))
     return rows.select(

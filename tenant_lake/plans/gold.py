@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tenant_lake.operators import costs, normalize
 from tenant_lake.operators.joins import join_on
-from tenant_lake.operators.merge import new_rows, union_by_name
+from tenant_lake.operators.merge import not_yet_in, union_by_name
 from tenant_lake.operators.ranking import first_row
 from tenant_lake.plans import run_log
 from tenant_lake.session import materialize, run_together
@@ -60,8 +60,8 @@ class LoadResult:
 
     def raise_on_failure(self) -> None:
         if self.failures:
-            cause = next(iter(self.failures.values()))
-            raise RuntimeError(f"Not loaded: {', '.join(sorted(self.failures))}") from cause
+            reasons = "".join(f"\n{name}: {failure}" for name, failure in self.failures.items())
+            raise RuntimeError(f"Not loaded:{reasons}") from next(iter(self.failures.values()))
 
 
 def load_gold(lake: Lake, run_date: date | None = None) -> LoadResult:
@@ -105,8 +105,7 @@ def merge_table(lake: Lake, table: GoldTable, offered: DataFrame) -> DataFrame:
     """
     key, target = [*table.key, "client"], lake.gold(table.name)
     offers = materialize(offered.groupBy(*key, "dwh_date").count())
-    winners = first_row(offers, key, ["dwh_date"])
-    winners = materialize(new_rows(winners, target.read(), key) if target.exists() else winners)
+    winners = materialize(first_row(not_yet_in(target, offers, key), key, ["dwh_date"]))
     target.append(join_on(offered.drop("run_date"), winners, [*key, "dwh_date"], "left_semi"))
 
     tallies = offers.select("client", "dwh_date", "count", F.lit(0).alias("inserted")).union(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenant_lake.functions import variants as V
-from tenant_lake.operators import normalize, trees, widen
+from tenant_lake.operators import normalize, widen
 from tenant_lake.operators.merge import union_by_name
 from tenant_lake.operators.normalize import stamp
 from tenant_lake.operators.snapshots import SNAPSHOT, backlog_and_newest
@@ -34,8 +34,10 @@ ATTRIBUTE_ROWS = (
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build silver for every tenant and run date, and count each table's rows."""
-    return silver.build_silver(Lake.scratch(spark), **_bi_feeds(Inputs(spark, data_dir)))
+    """Build silver for every tenant and run date, and count each table's stored rows."""
+    lake = Lake.scratch(spark)
+    silver.build_silver(lake, **_bi_feeds(Inputs(spark, data_dir)))
+    return silver.stored_counts(lake)
 
 
 def silver_snapshot(
@@ -124,7 +126,7 @@ def workspace_users_full(spark: SparkSession, data_dir: str) -> DataFrame:
 def artifact_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one wide table per collection, and read them all back as one row per attribute."""
     scans, lake = Feed.of(Inputs(spark, data_dir)["workspace_scans"]), Lake.scratch(spark)
-    silver.write_dimensions(lake, trees.walk(scans.rows), scans.scope)
+    silver.write_dimensions(lake, normalize.flatten(scans.rows, entries=False), scans.scope)
     rows = no_rows(spark, ATTRIBUTE_ROWS)
     for wide in (table.read() for table in lake.dimensions().stored()):
         pairs = F.inline(widen.source_values(wide))
@@ -159,7 +161,7 @@ def gold_users_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dimension, in which each user's first known profiles stay."""
     lake = Lake.scratch(spark)
     for scans in backlog_and_newest(Inputs(spark, data_dir)["workspace_scans"]):
-        profiles = normalize.user_profiles(trees.walk(scans, artifacts=False, entries=True))
+        profiles = normalize.user_profiles(normalize.flatten(scans, artifacts=False))
         gold.merge_table(lake, gold.USERS, materialize(stamp(profiles)))
     return lake.gold(gold.USERS.name).read()
 
@@ -168,7 +170,7 @@ def gold_reports_widening_merge(spark: SparkSession, data_dir: str) -> DataFrame
     """The report dimension, which gains a column whenever a new attribute appears."""
     lake = Lake.scratch(spark)
     for scans in backlog_and_newest(Inputs(spark, data_dir)["workspace_scans"]):
-        backfill.merge_artifacts(lake, gold.REPORTS, trees.walk(scans))
+        backfill.merge_artifacts(lake, gold.REPORTS, normalize.flatten(scans, entries=False))
     reports = lake.gold(gold.REPORTS.name).read()
     return reports.select(
         "client",
@@ -185,7 +187,7 @@ def gold_access_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The access fact: every grant ever seen, with the run date that first brought it."""
     lake = Lake.scratch(spark)
     for scans in backlog_and_newest(Inputs(spark, data_dir)["workspace_scans"]):
-        grants = normalize.user_access(trees.walk(scans, entries=True))
+        grants = normalize.user_access(normalize.flatten(scans))
         gold.merge_table(lake, gold.USER_ACCESS, materialize(stamp(grants)))
     return lake.gold(gold.USER_ACCESS.name).read()
 

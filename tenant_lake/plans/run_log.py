@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tenant_lake.functions import dates
 from tenant_lake.operators.merge import union_by_name
+from tenant_lake.sources.inputs import SCHEMAS
 from tenant_lake.sources.lake import Lake
+from tenant_lake.sources.schemas import no_rows
 
 KINDS = ["DEBUG", "INFO", "ERROR"]
 
@@ -31,10 +33,13 @@ def debug(rows: DataFrame, operation: str, template: str, *values: Column | str)
 
 
 def save(lake: Lake, process: str, run_date: date | None, *entries: DataFrame) -> None:
-    """Add entries to a process's log. Without a ``run_date``, each is filed under its own."""
+    """Add entries to a process's log. Without a ``run_date``, each is filed under its own.
+
+    Writers to one path share a staging folder, which the first to finish removes. Processes run at
+    the same time, so each writes straight into its own partition.
+    """
     now = F.current_timestamp()
     rows = union_by_name(entries).select(
-        F.lit(process).alias("process_name"),
         (F.lit(run_date) if run_date else F.coalesce("run_date", F.to_date(now))).alias("run_date"),
         "client",
         F.date_format(now, "dd-MM-yyyy").alias("log_date"),
@@ -43,7 +48,22 @@ def save(lake: Lake, process: str, run_date: date | None, *entries: DataFrame) -
         "kind",
         "log_text",
     )
-    lake.run_log().append(rows)
+    folder = lake.run_logs() / f"process_name={process}"
+    rows.hint("rebalance", "run_date").write.parquet(folder.path, "append", "run_date")
+
+
+def saved_entries(lake: Lake) -> DataFrame:
+    """What the jobs have logged, in the shape of the input table ``run_logs``."""
+    entries = no_rows(lake.spark, SCHEMAS["run_logs"])
+    if lake.run_logs().has_content():
+        stored = lake.spark.read.schema(entries.schema).parquet(lake.run_logs().path)
+        entries = entries.unionByName(stored)
+    return entries.where(F.col("run_date") == lake.run_date) if lake.run_date else entries
+
+
+def audit_day(lake: Lake, run_date: date) -> None:
+    """Put everything that the jobs of a run date have logged into the audit table."""
+    store_audit(lake.on(run_date), saved_entries(lake.on(run_date)))
 
 
 def store_audit(lake: Lake, entries: DataFrame) -> None:

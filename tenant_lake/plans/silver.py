@@ -22,10 +22,12 @@ from tenant_lake.operators.snapshots import SNAPSHOT
 from tenant_lake.plans import run_log
 from tenant_lake.plans.extracts.subscriptions import landed_cost_files
 from tenant_lake.plans.validation import require_none
-from tenant_lake.session import materialize, run_together
+from tenant_lake.session import materialize, run_together, stage
 from tenant_lake.sources.lake import Lake
 from tenant_lake.sources.partitioned import JsonLines
 
+FIXED_TABLES = ["workspaces", "activities", "spend", "users", "user_access", "workspace_content"]
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -53,7 +55,7 @@ def transform_day(
 
     def feed(table: JsonLines, rows: DataFrame | None = None) -> Feed:
         rows = table.read() if rows is None else rows
-        scope = table.partitions().select(*SNAPSHOT).distinct()
+        scope = table.slices().select(*SNAPSHOT).distinct()
         return Feed(rows.where(is_wanted), scope.where(is_wanted))
 
     audit = today.bronze_activities()
@@ -99,12 +101,21 @@ def build_silver(
     return counts
 
 
+def stored_counts(lake: Lake) -> DataFrame:
+    """The rows that each silver table holds, by tenant and run date."""
+    fixed = {name: lake.silver(name) for name in FIXED_TABLES}
+    counts = [_counts(t.read(), "fixed", F.lit(name)) for name, t in fixed.items() if t.exists()]
+    for table in lake.dimensions().stored():
+        counts.append(_counts(table.read(), "dimension", F.col("collection_name")))
+    return union_by_name(counts)
+
+
 def write_scan_tables(
     lake: Lake, scans: Feed, collections: Sequence[str] | None = None, strict: bool = False
 ) -> DataFrame:
     """Parse the scans once and write every table that comes from them."""
-    nodes = materialize(trees.walk(scans.rows, entries=True))
-    rejects = trees.rejects(nodes)
+    nodes = stage(normalize.flatten(scans.rows))
+    rejects = normalize.rejected_scan_items(nodes)
     if strict:
         require_none(rejects.drop("raw_text"), "rejected scan items")
 

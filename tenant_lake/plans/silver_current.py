@@ -33,13 +33,13 @@ def refresh_current(
     lake: Lake, scans: DataFrame, collections: Sequence[str] = DEFAULT_COLLECTIONS
 ) -> None:
     """Replace each tenant's tables from its latest snapshot among ``scans``."""
-    nodes = snapshots.latest(scans, partial(trees.walk, entries=True))
+    nodes = snapshots.latest(scans, partial(normalize.flatten, members=normalize.member_fields()))
     refreshed = materialize(trees.workspaces(nodes).groupBy(*SNAPSHOT).count())
     scope = refreshed.select("client")
     label = F.coalesce("collection_name", F.lit("workspace")).alias("type_label")
 
     def write_users() -> None:
-        members = trees.members(nodes).select(*SNAPSHOT, "fields")
+        members = nodes.select(*SNAPSHOT, F.explode("members").alias("fields"))
         lake.silver_current("users").replace(widen.widen_records(members), scope)
 
     def write_dimensions() -> None:
@@ -59,7 +59,7 @@ def refresh_current(
             partial(lake.silver_current("workspace_content").replace, content, scope),
         ],
     )
-    skipped = trees.rejects(nodes).groupBy(*SNAPSHOT, "reason").count()
+    skipped = normalize.rejected_scan_items(nodes).groupBy(*SNAPSHOT, "reason").count()
     operation = "Refresh current tables"
     run_log.save(
         lake,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tenant_lake.operators import costs
 from tenant_lake.operators.costs import FILE, SPEND_KEY, SUBSCRIPTION
 from tenant_lake.operators.joins import join_on
-from tenant_lake.operators.merge import first_offers, insert_new, new_rows
+from tenant_lake.operators.merge import first_offers, insert_new, not_yet_in
 from tenant_lake.operators.ranking import first_row
 from tenant_lake.plans.extracts.subscriptions import landed_cost_files
 from tenant_lake.session import materialize, run_together
@@ -19,6 +19,7 @@ from tenant_lake.sources.loads import UpsertTable
 
 SUBSCRIPTION_DAY = [*SUBSCRIPTION, "usage_date"]
 FILE_DAY = [*FILE, "usage_date"]
+SOURCE_FILE = [*SUBSCRIPTION, "source_kind", "source_run_date"]
 
 
 def update_spend_day(lake: Lake, run_date: date, keep_all: bool = False) -> None:
@@ -26,18 +27,22 @@ def update_spend_day(lake: Lake, run_date: date, keep_all: bool = False) -> None
     append_history(lake, landed_cost_files(lake.on(run_date)), keep_all)
 
 
+def restate_day(lake: Lake, run_date: date) -> None:
+    """Let the cost files that landed on a run date replace the days that they mention."""
+    apply_restatements(lake, landed_cost_files(lake.on(run_date)))
+
+
 def append_history(lake: Lake, files: DataFrame, keep_all: bool = False) -> None:
     """Seed the history of subscriptions that have none, and append the daily files to it.
 
     A row is left out if an earlier file brought its day and labels, so a restated cost never
-    replaces a stored one and a repeated run adds nothing. ``keep_all`` appends every daily row.
+    replaces a stored one. ``keep_all`` appends every row of every file instead. Either way a
+    repeated run adds nothing.
     """
     history = lake.silver_spend()
     rows = materialize(costs.read_files(files))
     valid = costs.valid_rows(rows)
-    seeds = seed_files(rows)
-    if history.exists():
-        seeds = new_rows(seeds, history.read(), SUBSCRIPTION)
+    seeds = not_yet_in(history, seed_files(rows), SUBSCRIPTION)
     daily = valid.where(F.col("file_kind") == "daily").withColumn("turn", F.unix_date("run_date"))
     base = join_on(valid, seeds, FILE, "left_semi").withColumn("turn", F.lit(-(2**31)))
     offered = base.unionByName(daily).select(
@@ -50,7 +55,7 @@ def append_history(lake: Lake, files: DataFrame, keep_all: bool = False) -> None
 
     def append() -> None:
         if keep_all:
-            history.append(offered.drop("turn"))
+            insert_new(history, offered.drop("turn"), SOURCE_FILE)
         else:
             firsts = first_offers(materialize(offered), SPEND_KEY, "turn")
             insert_new(history, firsts.drop("turn"), SPEND_KEY)
@@ -82,7 +87,8 @@ def apply_restatements(lake: Lake, files: DataFrame) -> None:
     unseen = totals.select(*FILE_DAY).distinct()
     rivals = unseen.withColumn("is_new", F.lit(True))
     if ledger.exists():
-        known = join_on(ledger.read(), unseen, SUBSCRIPTION_DAY, "left_semi")
+        days = unseen.select(*SUBSCRIPTION_DAY)
+        known = join_on(ledger.read_around(days), days, SUBSCRIPTION_DAY, "left_semi")
         rivals = rivals.unionByName(known.withColumn("is_new", F.lit(False)))
     newest_first: list[Column | str] = [F.desc("run_date"), "file_kind", "is_new"]
     winners = first_row(rivals, SUBSCRIPTION_DAY, newest_first).where("is_new")

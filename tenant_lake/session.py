@@ -57,6 +57,11 @@ def get_session(
     return configure(builder.getOrCreate())
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks for a step whose work is much larger than its input suggests."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's own folder under ``spark.checkpoint.dir``, which every executor can reach.
 

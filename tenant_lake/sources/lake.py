@@ -6,19 +6,21 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import DateType, StringType
 
 from tenant_lake.session import configure, scratch_path
 from tenant_lake.sources.dimensions import Dimensions
-from tenant_lake.sources.loads import AppendTable, UpsertTable
+from tenant_lake.sources.loads import AppendTable, TenantAppendTable, UpsertTable
 from tenant_lake.sources.location import Location
 from tenant_lake.sources.partitioned import (
     BY_DATE_AND_TENANT,
+    BY_TENANT,
     JsonLines,
     OrderedJsonLines,
     ParquetTable,
 )
 
-BY_DATE_AND_PROCESS = {"run_date": "date", "process_name": "string"}
+BY_DATE_AND_PROCESS = {"run_date": DateType(), "process_name": StringType()}
 
 
 class Lake:
@@ -44,13 +46,13 @@ class Lake:
 
     def bronze_activities(self) -> OrderedJsonLines:
         """Audit records by the run date that fetched them, tenant, and the day they are about."""
-        partitions = {**BY_DATE_AND_TENANT, "activity_date": "date"}
+        partitions = {**BY_DATE_AND_TENANT, "activity_date": DateType()}
         return OrderedJsonLines(self.root / "bronze/activities", partitions, self.run_date)
 
     def bronze_costs(self) -> JsonLines:
         """Cost responses by run date, tenant, subscription and kind of pull."""
-        partitions = {**BY_DATE_AND_TENANT, "subscription_id": "string", "file_kind": "string"}
-        return JsonLines(self.root / "bronze/costs", partitions, self.run_date)
+        by_pull = {"subscription_id": StringType(), "file_kind": StringType()}
+        return JsonLines(self.root / "bronze/costs", BY_DATE_AND_TENANT | by_pull, self.run_date)
 
     def converted(self, dataset: str) -> JsonLines:
         """Records taken over from whole-document files, by run date and tenant."""
@@ -62,7 +64,7 @@ class Lake:
 
     def silver_current(self, name: str) -> ParquetTable:
         """A flat table that holds only each tenant's newest scan."""
-        return ParquetTable(self.root / "silver/current" / name, {"client": "string"})
+        return ParquetTable(self.root / "silver/current" / name, BY_TENANT)
 
     def dimensions(self) -> Dimensions:
         """One dated silver table per artifact collection."""
@@ -72,8 +74,8 @@ class Lake:
         return Dimensions(self.silver_current)
 
     def silver_spend(self) -> AppendTable:
-        """The cost history of every subscription."""
-        return AppendTable(self.root / "silver/spend", ["client", "subscription_id"])
+        """The cost history, by tenant and subscription."""
+        return TenantAppendTable(self.root / "silver/spend", ["subscription_id", "usage_date"])
 
     def gold(self, name: str) -> AppendTable:
         """A ``dim_*`` or ``fact_*`` table of the star schema that all tenants share."""
@@ -96,9 +98,9 @@ class Lake:
         """The quarantine of a job that takes its input piece by piece, not a whole day at once."""
         return AppendTable(self.root / "quarantine" / name)
 
-    def run_log(self) -> ParquetTable:
-        """Log entries as the jobs wrote them, every attempt included."""
-        return ParquetTable(self.root / "logs/runs", BY_DATE_AND_PROCESS, self.run_date)
+    def run_logs(self) -> Location:
+        """Log entries as the jobs wrote them, by process and run date, every attempt included."""
+        return self.root / "logs/runs"
 
     def audit_log(self) -> ParquetTable:
         """Repaired and typed log entries."""

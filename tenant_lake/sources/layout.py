@@ -1,0 +1,37 @@
+"""Which folder a tenant's rows go to.
+
+Each tenant gets a folder of its own, ``tenant=<code>``, as long as that is sensible. Thousands of
+small tenants would mean thousands of files of a few rows for every table and day, each listed,
+opened and committed one by one. Such tenants share folders instead, ``tenant=group-<n>``, in which
+rows are sorted by tenant so that a reader skips the others by the Parquet statistics.
+
+Every row keeps its ``client`` column, and nothing relies on the name of a folder.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tenant_lake.sources.schemas import TENANT_FOLDER
+
+# A write may always make a few folders, and one more for each so many rows, up to a limit per date.
+FEW_FOLDERS = 32
+ROWS_PER_FOLDER = 250_000
+MAX_FOLDERS_PER_DATE = 1024
+
+
+def with_tenant_folder(rows: DataFrame, above: Sequence[str] = ()) -> DataFrame:
+    """Add the name of each row's folder below those of the columns ``above``. Reads ``rows`` once."""
+    sizes = rows.groupBy(*above, "client").count()
+    parent = F.struct(F.lit(0), *above)
+    total, wanted, dates = sizes.agg(F.sum("count"), F.count("*"), F.count_distinct(parent)).first()
+    earned = min(math.ceil((total or 0) / ROWS_PER_FOLDER), MAX_FOLDERS_PER_DATE * dates)
+    if wanted <= max(earned, FEW_FOLDERS):
+        name = F.regexp_replace(F.left("client", F.lit(100)), r"[^\w-]|\A\z", "-")
+    else:
+        name = F.concat(F.lit("group-"), F.pmod(F.xxhash64("client"), math.ceil(earned / dates)))
+    return rows.withColumn(TENANT_FOLDER, name)

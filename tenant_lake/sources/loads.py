@@ -7,62 +7,59 @@ holds. Each table must have one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from tenant_lake.operators.joins import join_on
+from tenant_lake.operators.joins import join_on, may_match
+from tenant_lake.session import materialize
+from tenant_lake.sources.layout import with_tenant_folder
 from tenant_lake.sources.location import Location
-from tenant_lake.sources.schemas import merge_retyped, no_rows
+from tenant_lake.sources.schemas import LOAD_NO, TENANT_FOLDER, merge_retyped, no_rows
 from tenant_lake.sources.stored_schema import StoredSchema
 
-LOAD_NO = "load_no"
 DELETED = "_deleted"
 FULL_COPY = "_FULL_COPY"
 
+# From this size on, thinning out a table before a join costs less than shuffling all of it.
+LARGE_TABLE_BYTES = 32 * 2**20
+
 
 class _Loaded:
-    def __init__(self, location: Location, partition_by: Sequence[str] = ()) -> None:
+    def __init__(self, location: Location) -> None:
         self.spark = location.spark
         self.location = location
-        self.partition_by = list(partition_by)
 
     def loads(self) -> list[int]:
         """The numbers of the finished loads, oldest first."""
-        return [no for no in self._started() if (self._folder(no) / "_SUCCESS").exists()]
+        return _numbers(self.location.folders_with("_SUCCESS"))
 
     def exists(self) -> bool:
         return bool(self.loads())
 
-    def _started(self) -> list[int]:
-        return sorted(int(name.removeprefix(f"{LOAD_NO}=")) for name in self.location.names())
-
     def _folder(self, load_no: int) -> Location:
         return self.location / f"{LOAD_NO}={load_no}"
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.hint("rebalance").write
+
     def _write(self, rows: DataFrame) -> int:
-        load_no = max(self._started(), default=0) + 1
-        (
-            rows.hint("rebalance", *self.partition_by)
-            .write.partitionBy(*self.partition_by)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(self._folder(load_no).path, compression="snappy")
-        )
+        load_no = max(_numbers(self.location.names()), default=0) + 1
+        writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(self._folder(load_no).path, compression="snappy")
         return load_no
 
     def _scan(self, loads: Sequence[int], schema: StructType) -> DataFrame:
         schema = StructType([*schema, StructField(LOAD_NO, IntegerType())])
-        folders = [self._folder(no) for no in loads]
-        if self.partition_by:
-            folders = [folder for folder in folders if folder.has_content()]
-        if not folders:
+        if not loads:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.location.path)
-        rows = reader.parquet(*(folder.path for folder in folders))
-        # Spark reads the folder of an empty string back as null.
-        return rows.fillna("", self.partition_by) if self.partition_by else rows
+        return reader.parquet(*(self._folder(load_no).path for load_no in loads))
+
+    def _thin_out(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return may_match(rows, keys) if self.location.size() > LARGE_TABLE_BYTES else rows
 
 
 class AppendTable(_Loaded):
@@ -78,6 +75,29 @@ class AppendTable(_Loaded):
         rows = self._scan(self.loads() if loads is None else loads, schema)
         return merge_retyped(rows.select(*schema.names))
 
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """All rows that equal a row of ``keys`` in its columns, and some others.
+
+        A small load that looks itself up this way shuffles little of a large table.
+        """
+        return self._thin_out(self.read(), keys)
+
+
+class TenantAppendTable(AppendTable):
+    """An append table whose loads are laid out by tenant, and within a tenant by ``order``."""
+
+    def __init__(self, location: Location, order: Sequence[str]) -> None:
+        super().__init__(location)
+        self.order = list(order)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return (
+            with_tenant_folder(materialize(rows))
+            .hint("rebalance", TENANT_FOLDER)
+            .sortWithinPartitions(TENANT_FOLDER, "client", *self.order)
+            .write.partitionBy(TENANT_FOLDER)
+        )
+
 
 class UpsertTable(_Loaded):
     """A table in which a load replaces or deletes all the rows of the keys that it names.
@@ -113,7 +133,7 @@ class UpsertTable(_Loaded):
         if where is not None:
             rows = rows.where(where)
         if among is not None:
-            rows = join_on(rows, among, among.columns, "left_semi")
+            rows = join_on(self._thin_out(rows, among), among, among.columns, "left_semi")
         if len(loads) > 1:
             changed = (
                 rows.where(F.col(LOAD_NO) > loads[0])
@@ -129,11 +149,9 @@ class UpsertTable(_Loaded):
 
     def live_loads(self) -> list[int]:
         """The loads that readers still need. A retention policy may remove older folders."""
-        live: list[int] = []
-        for load_no in reversed(self._started()):
-            folder = self._folder(load_no)
-            if (folder / "_SUCCESS").exists():
-                live.insert(0, load_no)
-                if (folder / FULL_COPY).exists():
-                    break
-        return live
+        last_copy = max(_numbers(self.location.folders_with(FULL_COPY)), default=0)
+        return [load_no for load_no in self.loads() if load_no >= last_copy]
+
+
+def _numbers(folder_names: Iterable[str]) -> list[int]:
+    return sorted(int(name.removeprefix(f"{LOAD_NO}=")) for name in folder_names)

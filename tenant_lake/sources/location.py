@@ -50,6 +50,15 @@ class Location:
                 return True
         return False
 
+    def folders_with(self, file_name: str) -> list[str]:
+        """The names of the folders in this one that hold a file of that name."""
+        found = self._file_system.globStatus((self / f"*/{file_name}")._hadoop_path)
+        return [entry.getPath().getParent().getName() for entry in found]
+
+    def size(self) -> int:
+        """The bytes in all the files under this path."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)
         try:

@@ -1,8 +1,8 @@
-"""Tables with one folder per partition, usually a run date and tenant, replaced as a whole.
+"""Tables that are replaced in *slices*, usually one per run date and tenant.
 
-Writes use Spark's dynamic partition overwrite, which leaves a partition alone when the new data
-has no rows for it. A writer therefore names its *scope*, the partitions that it answers for, and
-one that came out empty is overwritten with a placeholder that readers skip.
+Writes use Spark's dynamic partition overwrite, which leaves a folder alone when the new data has
+no rows for it. A writer therefore names its *scope*, the slices that it answers for, so that one
+that came out empty loses its earlier rows too. Each table must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -10,18 +10,27 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, DateType, StringType, StructField, StructType
 
-from tenant_lake.session import materialize
+from tenant_lake.operators.joins import join_on
+from tenant_lake.session import materialize, shuffle_width
+from tenant_lake.sources.layout import with_tenant_folder
 from tenant_lake.sources.location import Location
-from tenant_lake.sources.schemas import merge_retyped, no_rows
+from tenant_lake.sources.schemas import TENANT_FOLDER, merge_retyped, no_rows
 from tenant_lake.sources.stored_schema import StoredSchema
 
-BY_DATE_AND_TENANT = {"run_date": "date", "client": "string"}
+BY_TENANT = {"client": StringType()}
+BY_DATE_AND_TENANT = {"run_date": DateType(), **BY_TENANT}
+
+# Marks the one row that stands in a folder whose rows are all gone.
 PLACEHOLDER = "_placeholder"
 
+RECORDS_PER_FILE = 100_000
+
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class _Partitioned:
     """With a ``run_date``, only that date's folder is listed and read, and rows go into it."""
@@ -29,30 +38,23 @@ class _Partitioned:
     def __init__(
         self,
         location: Location,
-        partition_types: Mapping[str, str] = BY_DATE_AND_TENANT,
+        partition_types: Mapping[str, DataType] = BY_DATE_AND_TENANT,
         run_date: date | None = None,
     ) -> None:
         self.spark = location.spark
         self.location = location
         self.run_date = run_date
         self.partition_by = list(partition_types)
-        self._partition_fields = StructType.fromDDL(
-            ", ".join(f"{name} {data_type}" for name, data_type in partition_types.items())
-        )
+        self._partition_fields = [StructField(*column) for column in partition_types.items()]
         self._visible = location / f"run_date={run_date}" if run_date else location
 
-    def partitions(self) -> DataFrame:
-        """The stored partitions, empty ones included. Only the file listing is read."""
-        files = self._scan("binaryFile", StructType.fromDDL("path string"))
-        return files.select(*self.partition_by).distinct()
-
     def _dated(self, rows: DataFrame | None) -> DataFrame | None:
         if rows is None or self.run_date is None or "run_date" in rows.columns:
             return rows
         return rows.withColumn("run_date", F.lit(self.run_date))
 
-    def _scan(self, file_format: str, schema: StructType) -> DataFrame:
-        data_fields = [field for field in schema if field.name not in self.partition_by]
+    def _scan(self, file_format: str, *fields: StructField) -> DataFrame:
+        data_fields = [field for field in fields if field.name not in self.partition_by]
         schema = StructType([*data_fields, *self._partition_fields])
         if not self._visible.has_content():
             return no_rows(self.spark, schema)
@@ -62,66 +64,118 @@ class _Partitioned:
         texts = [f.name for f in self._partition_fields if isinstance(f.dataType, StringType)]
         return rows.fillna("", texts)
 
-    def _writer(self, rows: DataFrame, mode: str = "overwrite") -> DataFrameWriter:
-        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        return (
-            rows.hint("rebalance", *self.partition_by)
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.partition_by)
-        )
+    def _overwriter(self, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        return writer.partitionBy(*self.partition_by)
 
 
 class ParquetTable(_Partitioned):
-    """A partitioned Parquet table whose schema widens as new columns are written."""
+    """A Parquet table whose schema widens as new columns are written.
+
+    Its folders follow its slices, except that small tenants share them; see ``sources.layout``.
+    """
+
+    def __init__(
+        self,
+        location: Location,
+        slice_types: Mapping[str, DataType] = BY_DATE_AND_TENANT,
+        run_date: date | None = None,
+    ) -> None:
+        folders = {TENANT_FOLDER if n == "client" else n: kind for n, kind in slice_types.items()}
+        super().__init__(location, folders, run_date)
+        self.slice_by = list(slice_types)
 
     def exists(self) -> bool:
         return StoredSchema(self.location).exists()
 
     def replace(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
-        """Replace the partitions that have ``rows``, and empty the other ones in ``scope``."""
-        rows, scope = StoredSchema(self.location).admit(self._dated(rows)), self._dated(scope)
-        if scope is not None and self._visible.has_content():
-            earlier = materialize(self.partitions().join(scope, scope.columns, "left_semi"))
-            if not earlier.isEmpty():
-                emptied = earlier.join(rows, self.partition_by, "left_anti")
-                placeholders = emptied.withColumn(PLACEHOLDER, F.lit(True))
-                rows = rows.unionByName(placeholders, allowMissingColumns=True)
-        self._writer(rows).parquet(self.location.path, compression="snappy")
-
-    def append(self, rows: DataFrame) -> None:
+        """Replace the slices that have ``rows``, and empty the other ones in ``scope``.
+
+        ``rows`` is read more than once. Rebalancing gives a small folder one file and spreads a
+        large one over many tasks.
+        """
         rows = StoredSchema(self.location).admit(self._dated(rows))
-        self._writer(rows, "append").parquet(self.location.path, compression="snappy")
+        if "client" in self.slice_by:
+            rows = with_tenant_folder(rows, self.slice_by[:-1])
+        if self._visible.has_content():
+            rows = self._whole_folders(rows, self._dated(scope))
+        rows = rows.hint("rebalance", *self.partition_by)
+        rows = rows.sortWithinPartitions(*dict.fromkeys([*self.partition_by, *self.slice_by]))
+        self._overwriter(rows).parquet(self.location.path, compression="snappy")
 
     def read(self) -> DataFrame:
         """All rows with all columns ever written; older rows are null in newer columns."""
         schema = StoredSchema(self.location).read()
-        marked = StructType([*schema, StructField(PLACEHOLDER, BooleanType())])
-        rows = self._scan("parquet", marked).where(F.col(PLACEHOLDER).isNull())
-        return merge_retyped(rows.select(*schema.names))
+        return merge_retyped(self._stored(schema).select(*schema.names))
+
+    def _stored(self, schema: StructType) -> DataFrame:
+        rows = self._scan("parquet", *schema, StructField(PLACEHOLDER, BooleanType()))
+        return rows.where(F.col(PLACEHOLDER).isNull())
+
+    def _whole_folders(self, rows: DataFrame, scope: DataFrame | None) -> DataFrame:
+        """What the folders that gain or lose rows must hold afterwards.
+
+        That is ``rows``, the rows of other tenants in those folders, and a placeholder in a folder
+        that is left with neither. Only the names of those folders are collected.
+        """
+        folder, is_replaced = F.concat_ws("/", *self.partition_by), F.col("is_replaced")
+        place = list(dict.fromkeys([*self.partition_by, *self.slice_by]))
+        stored = self._stored(StoredSchema(self.location).read())
+        arriving = materialize(rows.select(*place).distinct())
+        replaced = arriving.select(*self.slice_by)
+        if scope is not None:
+            replaced = materialize(replaced.union(scope.select(*self.slice_by)).distinct())
+        touched = materialize(
+            stored.select(*place)
+            .distinct()
+            .join(replaced.withColumn("is_replaced", F.lit(True)), self.slice_by, "left")
+            .unionByName(arriving.withColumn("is_replaced", F.lit(False)))
+            .groupBy(*self.partition_by)
+            .agg(
+                F.bool_or(is_replaced.isNotNull()).alias("changes"),
+                F.bool_and(is_replaced.eqNullSafe(True)).alias(PLACEHOLDER),
+            )
+            .where("changes")
+            .drop("changes")
+        )
+        names = [row[0] for row in touched.select(folder).collect()]
+        neighbours = join_on(stored.where(folder.isin(names)), replaced, self.slice_by, "left_anti")
+        rows = rows.unionByName(neighbours, allowMissingColumns=True)
+        return rows.unionByName(touched.where(PLACEHOLDER), allowMissingColumns=True)
 
 
 class JsonLines(_Partitioned):
-    """JSON texts in the column ``doc``, one per line. An empty partition holds a blank line."""
+    """JSON texts in the column ``doc``, one per line, with a folder for each slice.
+
+    A slice without any holds a blank line, which tells it from one that was never written.
+    """
 
     def replace(self, docs: DataFrame, scope: DataFrame | None = None) -> None:
-        """Replace the partitions that have ``docs``, and store the rest of ``scope`` as empty.
+        """Replace the slices that have ``docs``, and store the rest of ``scope`` as empty.
 
-        A line break in valid JSON is always white space, so it can give way to a blank.
+        The number ``part`` cuts a large slice into pieces that different tasks write. A line break
+        in valid JSON is always white space, so it can give way to a blank.
         """
         docs, scope = self._dated(docs), self._dated(scope)
-        lines = docs.select(
-            *self.partition_by, F.regexp_replace("doc", r"[\r\n]", " ").alias("value")
-        )
+        piece, value = [*self.partition_by, "part"], F.col("value")
+        lines = docs.select(*piece, F.regexp_replace("doc", r"[\r\n]", " ").alias("value"))
         if scope is not None:
-            empty = scope.select(*self.partition_by).subtract(docs.select(*self.partition_by))
-            lines = lines.unionByName(empty.withColumn("value", F.lit("")))
-        self._writer(lines).text(self.location.path)
+            lines = lines.union(scope.select(*self.partition_by, F.lit(0), F.lit("")))
+        lines = lines.repartition(shuffle_width(self.spark), *piece)
+        if scope is not None:
+            is_empty = F.bool_and(value == "").over(Window.partitionBy(*piece))
+            lines = lines.withColumn("is_empty", is_empty).where((value != "") | F.col("is_empty"))
+        self._overwriter(lines.select(*self.partition_by, value)).text(self.location.path)
 
     def read(self) -> DataFrame:
-        lines = self._scan("text", StructType.fromDDL("value string")).where(F.col("value") != "")
+        lines = self._scan("text", StructField("value", StringType())).where(F.col("value") != "")
         return lines.select(*self.partition_by, F.col("value").alias("doc"))
 
+    def slices(self) -> DataFrame:
+        """The stored slices, empty ones included. Only the file listing is read."""
+        files = self._scan("binaryFile", *StructType.fromDDL(_BINARY_FILE))
+        return files.select(*self.partition_by).distinct()
+
 
 class OrderedJsonLines(JsonLines):
     """Records that keep their position, each stored as ``{"pos":7,"record":...}``.
@@ -138,7 +192,8 @@ class OrderedJsonLines(JsonLines):
             F.coalesce("doc", F.lit("null")),
             F.lit("}"),
         )
-        super().replace(docs.withColumn("doc", line), scope)
+        part = F.floor(F.col("pos") / RECORDS_PER_FILE)
+        super().replace(docs.withColumns({"doc": line, "part": part}), scope)
 
     def read(self) -> DataFrame:
         line = F.col("doc")

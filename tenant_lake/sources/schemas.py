@@ -17,6 +17,10 @@ from pyspark.sql.types import DataType, DoubleType, NumericType, StringType, Str
 
 SOURCE_KEY = "source_key"
 
+# Columns that only name folders. No column made from a key may be called like them.
+LOAD_NO = "load_no"
+TENANT_FOLDER = "tenant"
+
 
 def source_key(field: StructField) -> str | None:
     """The JSON key that a column was made from; None for the library's own columns."""
@@ -36,6 +40,7 @@ def source_column(rows: DataFrame, key: str) -> Column:
 
 def claim_name(key: str, taken: set[str]) -> str:
     """Choose a column name for ``key`` and add it to ``taken``, a set of lower-case names."""
+    taken |= {LOAD_NO, TENANT_FOLDER}
     name, attempt = key, 0
     while not re.fullmatch(r"[A-Za-z]\w{0,99}", name, re.ASCII) or name.lower() in taken:
         attempt += 1

@@ -74,18 +74,20 @@ def add_events(lake: Lake, batch: DataFrame) -> None:
 
 
 def update_hours(lake: Lake, batch: DataFrame) -> None:
+    """Count each touched hour anew, which unlike adding to its count can safely be repeated."""
+    ledger, hour = lake.ledger("hourly_views"), F.date_trunc("hour", "creation_time")
+
     def count() -> None:
-        in_time = batch.where(_is_in_time())
-        seen = _remember(lake.ledger("hourly_views"), in_time, "workspace_id")
-        hour = F.date_trunc("hour", "creation_time")
-        touched = in_time.where(events.is_view()).withColumn("hour_start", hour)
-        views = seen.where(events.is_view() & _near(touched, timedelta(hours=1)))
+        in_time = batch.where(_is_in_time()).withColumn("hour_start", hour)
+        _remember(ledger, in_time, "workspace_id", "hour_start")
+        touched = in_time.where(events.is_view())
+        hours = touched.select(*HOUR).distinct()
         counts = (
-            views.withColumn("hour_start", hour)
+            ledger.read_around(hours)
+            .where(events.is_view() & _near(touched, timedelta(hours=1)))
             .groupBy(*HOUR)
             .agg(F.count("*").alias("view_count"), F.max("creation_time").alias("last_view"))
         )
-        hours = touched.select(*HOUR).distinct()
         hourly_views(lake).upsert(join_on(counts, hours, HOUR, "left_semi"))
 
     def set_aside() -> None:
@@ -97,29 +99,32 @@ def update_hours(lake: Lake, batch: DataFrame) -> None:
 
 def update_sessions(lake: Lake, batch: DataFrame) -> None:
     """Cut each touched user's views anew, from the first session that a new view could reach."""
-    table, time = viewing_sessions(lake), F.col("creation_time")
-    seen = _remember(lake.ledger("viewing_sessions"), batch, "user_id", "object_id")
-    is_user_view = events.is_view() & F.col("user_id").isNotNull()
+    table, ledger = viewing_sessions(lake), lake.ledger("viewing_sessions")
+    _remember(ledger, batch, "user_id", "object_id")
+    time, is_user_view = F.col("creation_time"), events.is_view() & F.col("user_id").isNotNull()
     reopened = batch.where(is_user_view).groupBy(*USER).agg(F.min(time).alias("since"))
     superseded = None
     if table.exists():
         in_reach = F.col("session_end") >= F.col("since") - sessions.GAP
-        superseded = materialize(join_on(table.read(), reopened, USER, "left_semi", in_reach))
+        stored = table.read(among=reopened.select(*USER))
+        superseded = materialize(join_on(stored, reopened, USER, "left_semi", in_reach))
         reopened = reopened.union(superseded.select(*USER, "session_start"))
         reopened = reopened.groupBy(*USER).agg(F.min("since").alias("since"))
     reopened = materialize(reopened)
     earliest, _ = _time_span(reopened, "since")
-    recent = seen.where(is_user_view & (time >= earliest))
+    recent = ledger.read_around(reopened.select(*USER)).where(is_user_view & (time >= earliest))
     views = join_on(recent, reopened, USER, "left_semi", time >= F.col("since"))
     table.upsert(sessions.sessionize(views), delete=superseded)
 
 
 def add_pairs(lake: Lake, batch: DataFrame) -> None:
     """Match by half-hour slot: a view can only precede an export of its own slot or the next."""
-    seen = _remember(lake.ledger("exports_after_views"), batch, "user_id", "object_id")
+    ledger = lake.ledger("exports_after_views")
+    _remember(ledger, batch, "user_id", "object_id")
     use, is_export = [*USER, "object_id"], F.col("activity") == events.EXPORT
     touched = batch.where(events.is_view() | is_export)
-    nearby = seen.where(_near(touched, EXPORT_WINDOW)).dropna(subset=use)
+    seen = ledger.read_around(touched.select(*use))
+    nearby = materialize(seen.where(_near(touched, EXPORT_WINDOW)).dropna(subset=use))
     slot = dates.time_slot("creation_time", EXPORT_WINDOW)
 
     def side(name: str, is_side: Column, slots: Column) -> DataFrame:
@@ -138,18 +143,17 @@ def add_pairs(lake: Lake, batch: DataFrame) -> None:
         .where(F.col("view_time").between(export_time - EXPORT_WINDOW, export_time))
         .select(*key, "user_id", F.col("object_id").alias("report_id"), export_time, "view_time")
     )
-    insert_new(export_pairs(lake), pairs, key)
+    insert_new(export_pairs(lake), materialize(pairs), key)
 
 
 def _is_in_time() -> Column:
     return F.col("landed_at") <= F.col("creation_time") + MAX_DELAY
 
 
-def _remember(ledger: AppendTable, batch: DataFrame, *columns: str) -> DataFrame:
-    """Add the batch's unseen events to a ledger, and return all the events in it."""
+def _remember(ledger: AppendTable, batch: DataFrame, *columns: str) -> None:
+    """Add the batch's unseen events to a ledger."""
     firsts = events.first_deliveries(batch).select(*EVENT, "creation_time", "activity", *columns)
     insert_new(ledger, firsts, EVENT)
-    return ledger.read()
 
 
 def _time_span(rows: DataFrame, column: str) -> tuple[Column, Column]:
