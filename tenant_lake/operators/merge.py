@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
 from tenant_lake.operators.joins import join_on
+from tenant_lake.operators.ranking import first_row
 from tenant_lake.sources.loads import AppendTable
 
 
@@ -48,26 +49,31 @@ def merge_new_rows(stored: DataFrame | None, incoming: DataFrame, key: Sequence[
     return union_by_name([stored, new_rows(incoming, stored, key)])
 
 
-def first_offers(offered: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    """The rows with the smallest ``order`` of their key.
-
-    Merging these once gives the same table as merging one value of ``order`` after another, so a
-    backfill of many days is a single load. ``offered`` is read twice.
-    """
-    firsts = offered.groupBy(*key).agg(F.min(order).alias(order))
-    return join_on(offered, firsts, [*key, order], "left_semi")
+def not_yet_in(table: AppendTable, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The incoming rows whose key a table lacks; all of them if it does not exist yet."""
+    if not table.exists():
+        return incoming
+    return new_rows(incoming, table.read_around(incoming.select(*key)), key)
 
 
-def insert_new(table: AppendTable, incoming: DataFrame, key: Sequence[str]) -> int:
-    """Append the rows with new keys to a table, creating it if absent; gives the load's number.
+def insert_new(table: AppendTable, incoming: DataFrame, key: Sequence[str]) -> None:
+    """Append the rows with new keys to a table, creating it if absent.
 
     A load is stored whole or not at all, so repeating one loses and doubles nothing.
     """
-    return table.append(not_yet_in(table, incoming, key))
+    table.append(not_yet_in(table, incoming, key))
 
 
-def not_yet_in(table: AppendTable, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The incoming rows whose key a table lacks; all of them if it does not exist yet."""
+def first_of_new_keys(
+    table: AppendTable, incoming: DataFrame, key: Sequence[str], order: str
+) -> DataFrame:
+    """For each key that a table lacks, one incoming row: that with the smallest ``order``.
+
+    The stored keys take part in the ranking and always win. So one shuffle removes both repeats
+    and known keys, and each task sends at most one row of a key into it, however hot the key is.
+    """
     if not table.exists():
-        return incoming
-    return new_rows(incoming, table.read_around(incoming.select(*key)), key)
+        return first_row(incoming, key, [order])
+    stored = table.read_around(incoming.select(*key)).select(*key, F.lit(False).alias("_is_new"))
+    rivals = union_by_name([incoming.withColumn("_is_new", F.lit(True)), stored])
+    return first_row(rivals, key, ["_is_new", order]).where("_is_new").drop("_is_new")

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from tenant_lake.operators import costs, normalize
 from tenant_lake.operators.joins import join_on
-from tenant_lake.operators.merge import not_yet_in, union_by_name
-from tenant_lake.operators.ranking import first_row
+from tenant_lake.operators.merge import first_of_new_keys, union_by_name
 from tenant_lake.plans import run_log
 from tenant_lake.session import materialize, run_together
 from tenant_lake.sources.lake import Lake
@@ -105,7 +104,7 @@ def merge_table(lake: Lake, table: GoldTable, offered: DataFrame) -> DataFrame:
     """
     key, target = [*table.key, "client"], lake.gold(table.name)
     offers = materialize(offered.groupBy(*key, "dwh_date").count())
-    winners = materialize(first_row(not_yet_in(target, offers, key), key, ["dwh_date"]))
+    winners = materialize(first_of_new_keys(target, offers, key, "dwh_date"))
     target.append(join_on(offered.drop("run_date"), winners, [*key, "dwh_date"], "left_semi"))
 
     tallies = offers.select("client", "dwh_date", "count", F.lit(0).alias("inserted")).union(

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tenant_lake.operators import costs
 from tenant_lake.operators.costs import FILE, SPEND_KEY, SUBSCRIPTION
-from tenant_lake.operators.joins import join_on
-from tenant_lake.operators.merge import first_offers, insert_new, not_yet_in
+from tenant_lake.operators.joins import broadcast_if_small, join_on
+from tenant_lake.operators.merge import first_of_new_keys, insert_new, not_yet_in
 from tenant_lake.operators.ranking import first_row
 from tenant_lake.plans.extracts.subscriptions import landed_cost_files
 from tenant_lake.session import materialize, run_together
@@ -42,7 +42,7 @@ def append_history(lake: Lake, files: DataFrame, keep_all: bool = False) -> None
     history = lake.silver_spend()
     rows = materialize(costs.read_files(files))
     valid = costs.valid_rows(rows)
-    seeds = not_yet_in(history, seed_files(rows), SUBSCRIPTION)
+    seeds = broadcast_if_small(not_yet_in(history, seed_files(rows), SUBSCRIPTION))
     daily = valid.where(F.col("file_kind") == "daily").withColumn("turn", F.unix_date("run_date"))
     base = join_on(valid, seeds, FILE, "left_semi").withColumn("turn", F.lit(-(2**31)))
     offered = base.unionByName(daily).select(
@@ -57,8 +57,9 @@ def append_history(lake: Lake, files: DataFrame, keep_all: bool = False) -> None
         if keep_all:
             insert_new(history, offered.drop("turn"), SOURCE_FILE)
         else:
-            firsts = first_offers(materialize(offered), SPEND_KEY, "turn")
-            insert_new(history, firsts.drop("turn"), SPEND_KEY)
+            turns = offered.select(*SPEND_KEY, "turn")
+            winners = first_of_new_keys(history, turns, SPEND_KEY, "turn")
+            history.append(join_on(offered, winners, turns.columns, "left_semi").drop("turn"))
 
     def set_aside() -> None:
         insert_new(lake.rejects("cost_files"), costs.rejected_rows(rows), FILE)

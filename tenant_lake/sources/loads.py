@@ -65,9 +65,9 @@ class _Loaded:
 class AppendTable(_Loaded):
     """A table that only ever gains rows and columns."""
 
-    def append(self, rows: DataFrame) -> int:
-        """Add all of ``rows`` or none of them, and return the number of the load."""
-        return self._write(StoredSchema(self.location).admit(rows))
+    def append(self, rows: DataFrame) -> None:
+        """Add all of ``rows`` or none of them."""
+        self._write(StoredSchema(self.location).admit(rows))
 
     def read(self, loads: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given loads, by default of all; older rows are null in newer columns."""

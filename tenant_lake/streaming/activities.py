@@ -17,7 +17,7 @@ from tenant_lake.functions import dates
 from tenant_lake.operators import events, sessions
 from tenant_lake.operators.events import EVENT
 from tenant_lake.operators.joins import fan_out_join, join_on
-from tenant_lake.operators.merge import insert_new
+from tenant_lake.operators.merge import first_of_new_keys, insert_new
 from tenant_lake.plans import gold
 from tenant_lake.session import materialize, run_together
 from tenant_lake.sources.lake import Lake
@@ -69,8 +69,9 @@ def export_pairs(lake: Lake) -> AppendTable:
 
 
 def add_events(lake: Lake, batch: DataFrame) -> None:
-    stamped = events.first_deliveries(batch).withColumn("dwh_date", F.to_date("landed_at"))
-    insert_new(lake.gold(gold.ACTIVITIES.name), stamped, EVENT)
+    fact = lake.gold(gold.ACTIVITIES.name)
+    unseen = first_of_new_keys(fact, batch, EVENT, "landed_at")
+    fact.append(unseen.withColumn("dwh_date", F.to_date("landed_at")))
 
 
 def update_hours(lake: Lake, batch: DataFrame) -> None:
@@ -119,13 +120,14 @@ def update_sessions(lake: Lake, batch: DataFrame) -> None:
 
 def add_pairs(lake: Lake, batch: DataFrame) -> None:
     """Match by half-hour slot: a view can only precede an export of its own slot or the next."""
-    ledger = lake.ledger("exports_after_views")
-    _remember(ledger, batch, "user_id", "object_id")
+    ledger, slot = lake.ledger("exports_after_views"), F.col("slot")
+    batch = batch.withColumn("slot", dates.time_slot("creation_time", EXPORT_WINDOW))
+    _remember(ledger, batch, "user_id", "object_id", "slot")
     use, is_export = [*USER, "object_id"], F.col("activity") == events.EXPORT
     touched = batch.where(events.is_view() | is_export)
-    seen = ledger.read_around(touched.select(*use))
-    nearby = materialize(seen.where(_near(touched, EXPORT_WINDOW)).dropna(subset=use))
-    slot = dates.time_slot("creation_time", EXPORT_WINDOW)
+    around = touched.select(*use, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
+    nearby = ledger.read_around(around).where(_near(touched, EXPORT_WINDOW))
+    nearby = materialize(nearby.where(events.is_view() | is_export).dropna(subset=use))
 
     def side(name: str, is_side: Column, slots: Column) -> DataFrame:
         return nearby.where(is_side).select(
@@ -152,8 +154,8 @@ def _is_in_time() -> Column:
 
 def _remember(ledger: AppendTable, batch: DataFrame, *columns: str) -> None:
     """Add the batch's unseen events to a ledger."""
-    firsts = events.first_deliveries(batch).select(*EVENT, "creation_time", "activity", *columns)
-    insert_new(ledger, firsts, EVENT)
+    unseen = first_of_new_keys(ledger, batch, EVENT, "landed_at")
+    ledger.append(unseen.select(*EVENT, "creation_time", "activity", *columns))
 
 
 def _time_span(rows: DataFrame, column: str) -> tuple[Column, Column]:
