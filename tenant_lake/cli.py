@@ -6,11 +6,12 @@ import argparse
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tenant_lake.analytics import queries as report_queries
+from tenant_lake.functions.dates import today
 from tenant_lake.models import queries as model_queries
 from tenant_lake.plans import daily, gold, run_log, silver, silver_current, spend, state
 from tenant_lake.plans.backfill import backfill_gold
@@ -20,18 +21,8 @@ from tenant_lake.sources.inputs import Inputs
 from tenant_lake.sources.lake import Lake
 from tenant_lake.sources.live_service import LiveService
 from tenant_lake.sources.services import RecordedService, Service
-from tenant_lake.streaming import activities, members
 from tenant_lake.streaming.files import Inbox
-from tenant_lake.streaming.spend import track_spend
-
-STREAMS = {
-    "activities": activities.load_activities,
-    "hourly-views": activities.count_hourly_views,
-    "sessions": activities.track_sessions,
-    "exports": activities.pair_exports,
-    "members": members.track_members,
-    "spend": track_spend,
-}
+from tenant_lake.streaming.replay import STREAMS, replay
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -55,10 +46,7 @@ def build_parser() -> argparse.ArgumentParser:
     lake, dated, inputs, service = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     lake.add_argument("--lake", required=True, metavar="ROOT", help="the root folder of the lake")
     dated.add_argument(
-        "--run-date",
-        type=date.fromisoformat,
-        default=datetime.now(timezone.utc).date(),
-        help="by default today, in UTC",
+        "--run-date", type=date.fromisoformat, default=today(), help="by default today, in UTC"
     )
     inputs.add_argument("--inputs", required=True, metavar="FOLDER", help="the input tables")
     service.add_argument(
@@ -100,6 +88,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=STREAMS)
     command.add_argument("inbox", help="the folder in which files of JSON lines arrive")
     command.add_argument("--max-files", type=int, help="per batch; by default all that wait")
+    command = add("replay", _replay, lake, inputs)
+    command.add_argument("name", choices=STREAMS)
+    command.add_argument("inbox", help="the folder from which the stream will go on reading")
     command = add("report", _report, dated, inputs)
     command.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
     command.add_argument("--output", help="a new Parquet folder; by default some rows are printed")
@@ -166,7 +157,12 @@ def _convert(lake: Lake, options: Options) -> None:
 
 def _stream(lake: Lake, options: Options) -> None:
     """Let a streaming job take in the files that have arrived since it last ran."""
-    STREAMS[options.name](lake, Inbox(options.inbox, options.max_files))
+    STREAMS[options.name].run(lake, Inbox(options.inbox, options.max_files))
+
+
+def _replay(lake: Lake, options: Options) -> None:
+    """Start a streaming job's tables from the history in the input tables."""
+    replay(lake, Inbox(options.inbox), STREAMS[options.name], Inputs(lake.spark, options.inputs))
 
 
 def _report(spark: SparkSession, options: Options) -> None:

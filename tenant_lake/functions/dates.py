@@ -19,6 +19,10 @@ _TIME_OF_DAY = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 _ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
 
 
+def today() -> date:
+    return datetime.now(timezone.utc).date()
+
+
 def first_day(last_day: date, days: int = LOOKBACK_DAYS) -> date:
     """The first of the ``days`` days that end with ``last_day``."""
     return last_day - timedelta(days=days - 1)

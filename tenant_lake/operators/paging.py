@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenant_lake.functions import variants as V
 from tenant_lake.functions.expressions import with_once
+from tenant_lake.operators.joins import join_on
+from tenant_lake.operators.ranking import sums_before
 from tenant_lake.session import materialize
 
 CHAIN = ["client", "endpoint", "request_key"]
@@ -25,6 +27,8 @@ NEXT_LINK_KEY = "@odata.nextLink"
 TOKEN_KEY = "continuationToken"
 DEFAULT_PAGE_SIZE = 500
 
+_PAGES_PER_BLOCK = 10_000
+
 
 @dataclass(frozen=True)
 class Responses:
@@ -43,23 +47,25 @@ class Responses:
 def assemble(pages: DataFrame, chains: DataFrame) -> Responses:
     """Walk the requested ``chains`` through ``pages``, which are read only once.
 
-    Page bodies are spread by page, never by chain. Only a few numbers per page are put in order.
+    Pages are spread one by one, never by chain, so a long chain is no burden on any one task.
     """
     parsed = materialize(_parse(pages.where(F.col("page_no") >= 0).dropDuplicates(PAGE)))
-    steps = materialize(_walk(parsed, chains))
-    wanted = steps.where((F.col("status") == "complete") & (F.col("page_no") <= F.col("stop_page")))
+    steps = materialize(_line_up(parsed.drop("records")))
+    outcomes = materialize(_outcomes(steps, chains))
+    is_wanted = (F.col("status") == "complete") & (F.col("page_no") <= F.col("stop_page"))
+    wanted = join_on(steps, outcomes, CHAIN, "left_semi", is_wanted)
     records = (
         parsed.join(wanted.select(*PAGE, "records_before"), PAGE)
         .select(*CHAIN, "records_before", F.posexplode("records").alias("index", "doc"))
         .select(*CHAIN, (F.col("records_before") + F.col("index")).alias("pos"), "doc")
     )
-    return Responses(_outcomes(steps), records)
+    return Responses(outcomes, records)
 
 
 def audit_chains(pages: DataFrame) -> DataFrame:
     """How and where each recorded chain ends, what it holds, and how many pages lie beyond it."""
-    headers = _parse(pages.where(F.col("page_no") >= 0)).drop("records").distinct()
-    return _outcomes(_walk(headers, pages.select(*CHAIN).distinct()))
+    headers = materialize(_parse(pages.where(F.col("page_no") >= 0)).drop("records").distinct())
+    return _outcomes(_line_up(headers), pages.select(*CHAIN))
 
 
 def _parse(pages: DataFrame) -> DataFrame:
@@ -88,40 +94,34 @@ def _parse(pages: DataFrame) -> DataFrame:
     )
 
 
-def _walk(pages: DataFrame, chains: DataFrame) -> DataFrame:
-    """Mark each page with where its chain stops. The request is a page -1 that asks for page 0."""
-    requests = chains.select(
-        *CHAIN,
-        F.lit(-1).cast("bigint").alias("page_no"),
-        F.lit(None).cast("string").alias("ending"),
-        F.lit(0).alias("record_count"),
-    )
-    page_no, count = F.col("page_no"), F.col("record_count")
-    in_order = Window.partitionBy(*CHAIN).orderBy("page_no")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    stop = F.when(
-        F.col("ending").isNotNull(),
-        F.struct(page_no.alias("stop_page"), F.col("ending").alias("status")),
-    ).when(
-        ~F.lead("page_no").over(in_order).eqNullSafe(page_no + 1),
-        F.struct((page_no + 1).alias("stop_page"), F.lit("missing_page").alias("status")),
-    )
-    return (
-        requests.unionByName(pages.select(*requests.columns))
-        .withColumns({"stop": stop, "records_before": F.sum(count).over(in_order) - count})
-        .withColumn("stop", F.min("stop").over(whole))
-        .select(*PAGE, "record_count", "records_before", "stop.*")
-    )
+def _line_up(pages: DataFrame) -> DataFrame:
+    """Add how many pages and records of its chain come before each page."""
+    block = F.floor(F.col("page_no") / _PAGES_PER_BLOCK)
+    amounts = {"pages_before": F.lit(1), "records_before": F.col("record_count")}
+    return sums_before(pages, CHAIN, block, ["page_no"], **amounts)
 
 
-def _outcomes(steps: DataFrame) -> DataFrame:
-    page_no, stop_page = F.col("page_no"), F.col("stop_page")
-    is_read = (page_no < stop_page) | ((page_no == stop_page) & (F.col("status") == "complete"))
+def _outcomes(steps: DataFrame, chains: DataFrame) -> DataFrame:
+    """A chain stops at its first page with an ending, unless a page is missing before that."""
+    page_no, ending, count = F.col("page_no"), F.col("ending"), F.col("record_count")
+    has_no_gap = F.col("pages_before") == page_no
+    read = F.col("records_before") + F.when(ending == "complete", count).otherwise(0)
+    end = F.when(has_no_gap & ending.isNotNull(), F.struct(page_no, ending, read.alias("read")))
+    walked = F.coalesce(F.col("end.page_no") + 1, "pages_to_gap")
     return (
-        steps.groupBy(*CHAIN, "status", "stop_page")
+        steps.unionByName(chains.select(*CHAIN), allowMissingColumns=True)
+        .groupBy(*CHAIN)
         .agg(
-            F.sum(F.when(is_read, F.col("record_count")).otherwise(0)).alias("records_read"),
-            F.count_if(page_no > stop_page).alias("stray_pages"),
+            F.min(end).alias("end"),
+            F.count_if(has_no_gap).alias("pages_to_gap"),
+            F.sum(F.when(has_no_gap, count).otherwise(0)).alias("records_to_gap"),
+            F.count(page_no).alias("pages"),
+        )
+        .select(
+            *CHAIN,
+            F.coalesce("end.ending", F.lit("missing_page")).alias("status"),
+            F.coalesce("end.page_no", "pages_to_gap").cast("int").alias("stop_page"),
+            F.coalesce("end.read", "records_to_gap").alias("records_read"),
+            (F.col("pages") - walked).alias("stray_pages"),
         )
-        .withColumn("stop_page", stop_page.cast("int"))
     )

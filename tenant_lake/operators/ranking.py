@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 Ordering = Sequence[Column | str]
@@ -27,22 +27,30 @@ def first_row(rows: DataFrame, keys: Sequence[str], order: Ordering) -> DataFram
     return top_rows(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], block: Column, order: Ordering, name: str
+def sums_before(
+    rows: DataFrame, keys: Sequence[str], block: Column, order: Ordering, **amounts: Column
 ) -> DataFrame:
-    """Number all rows of each group from 0, by ``block`` and then by ``order``.
+    """Add the sum of each of ``amounts`` over the group's earlier rows, by ``block`` and ``order``.
 
-    Rows are sorted only within their block; across a group, only one count per block is summed.
-    Keys and blocks must not be null. ``rows`` is read twice.
+    Rows are sorted only within their block; across a group, only one total per block is summed.
+    Keys, blocks and amounts must not be null. ``rows`` is read twice.
     """
-    rows = rows.withColumn("_block", block)
-    blocks = [*keys, "_block"]
-    so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("_block"))
-    offsets = rows.groupBy(*blocks).count().select(*blocks, (so_far - F.col("count")).alias(name))
-    within = F.row_number().over(Window.partitionBy(*blocks).orderBy(*order)) - 1
-    return (
-        rows.withColumn("_within", within)
-        .join(offsets, blocks)
-        .withColumn(name, F.col(name) + F.col("_within"))
-        .drop("_block", "_within")
-    )
+
+    def before(amount: Column | str, window: WindowSpec) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+
+    rows, blocks = rows.withColumn("_block", block), [*keys, "_block"]
+    across = Window.partitionBy(*keys).orderBy("_block")
+    within = Window.partitionBy(*blocks).orderBy(*order)
+    totals = rows.groupBy(*blocks).agg(*(F.sum(each).alias(name) for name, each in amounts.items()))
+    offsets = totals.withColumns({name: before(name, across) for name in amounts})
+    sums = {name: F.col(name) + before(each, within) for name, each in amounts.items()}
+    return rows.join(offsets, blocks).withColumns(sums).drop("_block")
+
+
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], block: Column, order: Ordering, name: str
+) -> DataFrame:
+    """Number all rows of each group from 0, by ``block`` and then by ``order``."""
+    return sums_before(rows, keys, block, order, **{name: F.lit(1)})

@@ -19,5 +19,5 @@ def fetch_listing(service: Service, clients: DataFrame, endpoint: str) -> paging
 def broken_chains(responses: paging.Responses, operation: str) -> DataFrame:
     """A log entry for each chain that could not be read to its end."""
     broken = responses.outcomes.where(F.col("status") != "complete")
-    template = "Request %s stopped at page %d: %s"
+    template = "Request %s stopped at page %s: %s"
     return run_log.error(broken, operation, template, "request_key", "stop_page", "status")

@@ -81,13 +81,13 @@ def load_gold(lake: Lake, run_date: date | None = None) -> LoadResult:
 
     loaded = run_together(lake.spark, [partial(load, table) for table in STAR_SCHEMA])
     counts = materialize(union_by_name(loaded))
-    operation = "Merge gold"
+    operation, inserted = "Merge gold", "Inserted %s rows of %s into %s"
     system = lake.spark.range(1).withColumn("client", F.lit(run_log.SYSTEM))
     run_log.save(
         lake,
         "load",
         run_date,
-        run_log.info(counts, operation, "Inserted %d rows into %s", "rows_inserted", "table_name"),
+        run_log.info(counts, operation, inserted, "rows_inserted", "run_date", "table_name"),
         *(
             run_log.error(system, operation, "%s", F.lit(f"Could not load {name}: {failure}"))
             for name, failure in failures.items()

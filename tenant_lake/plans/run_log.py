@@ -20,7 +20,7 @@ SYSTEM = "system"
 
 
 def info(rows: DataFrame, operation: str, template: str, *values: Column | str) -> DataFrame:
-    """One entry per row, for its ``client``; ``template`` is filled with ``values`` like printf."""
+    """One entry per row, for its ``client``; each ``%s`` in ``template`` takes one of ``values``."""
     return _entries(rows, "INFO", operation, template, values)
 
 
@@ -33,14 +33,13 @@ def debug(rows: DataFrame, operation: str, template: str, *values: Column | str)
 
 
 def save(lake: Lake, process: str, run_date: date | None, *entries: DataFrame) -> None:
-    """Add entries to a process's log. Without a ``run_date``, each is filed under its own.
+    """Add entries to a process's log. A run over many dates has no ``run_date`` and logs under today.
 
     Writers to one path share a staging folder, which the first to finish removes. Processes run at
     the same time, so each writes straight into its own partition.
     """
     now = F.current_timestamp()
     rows = union_by_name(entries).select(
-        (F.lit(run_date) if run_date else F.coalesce("run_date", F.to_date(now))).alias("run_date"),
         "client",
         F.date_format(now, "dd-MM-yyyy").alias("log_date"),
         F.date_format(now, "HH:mm:ss").alias("log_time"),
@@ -48,8 +47,8 @@ def save(lake: Lake, process: str, run_date: date | None, *entries: DataFrame) -
         "kind",
         "log_text",
     )
-    folder = lake.run_logs() / f"process_name={process}"
-    rows.hint("rebalance", "run_date").write.parquet(folder.path, "append", "run_date")
+    folder = lake.run_logs() / f"run_date={run_date or dates.today()}/process_name={process}"
+    rows.hint("rebalance").write.parquet(folder.path, "append")
 
 
 def saved_entries(lake: Lake) -> DataFrame:
@@ -94,11 +93,10 @@ def shown_entries(lake: Lake) -> DataFrame:
 def _entries(
     rows: DataFrame, kind: str, operation: str, template: str, values: tuple[Column | str, ...]
 ) -> DataFrame:
-    own_date = F.col("run_date") if "run_date" in rows.columns else F.lit(None).cast("date")
+    texts = ((F.col(value) if isinstance(value, str) else value).cast("string") for value in values)
     return rows.select(
-        own_date.alias("run_date"),
         "client",
         F.lit(operation).alias("operation"),
         F.lit(kind).alias("kind"),
-        F.format_string(template, *values).alias("log_text"),
+        F.format_string(template, *texts).alias("log_text"),
     )

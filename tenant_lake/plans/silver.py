@@ -96,8 +96,10 @@ def build_silver(
     ]
     written = run_together(lake.spark, [partial(step, lake, feed) for step, feed in steps if feed])
     counts = materialize(union_by_name(written))
-    entries = run_log.info(counts, "Write silver", "Wrote %d rows to %s", "row_count", "table_name")
-    run_log.save(lake, "transform", None, entries)
+    entries = run_log.info(
+        counts, "Write silver", "Wrote %s rows of %s to %s", "row_count", "run_date", "table_name"
+    )
+    run_log.save(lake, "transform", lake.run_date, entries)
     return counts
 
 

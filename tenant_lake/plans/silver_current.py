@@ -26,7 +26,8 @@ def refresh_day(
     lake: Lake, run_date: date, collections: Sequence[str] = DEFAULT_COLLECTIONS
 ) -> None:
     """Replace the tables of the tenants whose scan landed on a run date."""
-    refresh_current(lake, lake.on(run_date).bronze("workspace_content").read(), collections)
+    today = lake.on(run_date)
+    refresh_current(today, today.bronze("workspace_content").read(), collections)
 
 
 def refresh_current(
@@ -64,7 +65,7 @@ def refresh_current(
     run_log.save(
         lake,
         "current_tables",
-        None,
-        run_log.info(refreshed, operation, "Refreshed from %d workspaces", "count"),
-        run_log.error(skipped, operation, "Skipped %d records: %s", "count", "reason"),
+        lake.run_date,
+        run_log.info(refreshed, operation, "Refreshed from %s workspaces", "count"),
+        run_log.error(skipped, operation, "Skipped %s records: %s", "count", "reason"),
     )

@@ -34,7 +34,9 @@ def configure(spark: SparkSession) -> SparkSession:
     """Give an existing session the settings that the library relies on."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    for name, value in DEFAULT_SETTINGS.items():
+    # Spark would otherwise start one task for each tenant's folder that it has to list.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_width(spark)}
+    for name, value in (DEFAULT_SETTINGS | listing).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

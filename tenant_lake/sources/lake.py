@@ -99,7 +99,7 @@ class Lake:
         return AppendTable(self.root / "quarantine" / name)
 
     def run_logs(self) -> Location:
-        """Log entries as the jobs wrote them, by process and run date, every attempt included."""
+        """Log entries as the jobs wrote them, by run date and process, every attempt included."""
         return self.root / "logs/runs"
 
     def audit_log(self) -> ParquetTable:

@@ -192,8 +192,9 @@ class OrderedJsonLines(JsonLines):
             F.coalesce("doc", F.lit("null")),
             F.lit("}"),
         )
-        part = F.floor(F.col("pos") / RECORDS_PER_FILE)
-        super().replace(docs.withColumns({"doc": line, "part": part}), scope)
+        if "part" not in docs.columns:
+            docs = docs.withColumn("part", F.floor(F.col("pos") / RECORDS_PER_FILE))
+        super().replace(docs.withColumn("doc", line), scope)
 
     def read(self) -> DataFrame:
         line = F.col("doc")

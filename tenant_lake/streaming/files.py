@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenant_lake.functions.variants import READER_OPTIONS
 from tenant_lake.session import materialize
 from tenant_lake.sources.inputs import SCHEMAS
 from tenant_lake.sources.lake import Lake
@@ -25,7 +26,7 @@ class Inbox:
 
     def stream(self, spark: SparkSession, table: str) -> DataFrame:
         """A line that does not fit the table's schema stops the job, rather than being skipped."""
-        reader = spark.readStream.schema(SCHEMAS[table]).option("mode", "FAILFAST")
+        reader = spark.readStream.schema(SCHEMAS[table]).options(mode="FAILFAST", **READER_OPTIONS)
         if self.max_files is not None:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
         return reader.json(self.folder)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,18 +10,12 @@ from tenant_lake.sources.inputs import Inputs
 from tenant_lake.sources.lake import Lake
 from tenant_lake.streaming import activities, members, spend
 from tenant_lake.streaming.files import Inbox
-from tenant_lake.streaming.replay import replay
-
-ARRIVAL_COLUMNS = {
-    "activity_events": "landed_at",
-    "workspace_scans": "run_date",
-    "usage_records": "posted_at",
-}
+from tenant_lake.streaming.replay import STREAMS, replay
 
 
 def stream_activities_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity fact, with each event as it was first delivered."""
-    lake = _replayed(spark, data_dir, "activity_events", activities.load_activities)
+    lake = _replayed(spark, data_dir, "activities")
     day = F.to_date("creation_time").alias("activity_date")
     details = ["creation_time", "landed_at", "activity", "user_id", "workspace_id", "object_id"]
     return lake.gold(gold.ACTIVITIES.name).read().select("client", "event_id", day, *details)
@@ -31,7 +23,7 @@ def stream_activities_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many new events each day's files added to the fact, and how many filled older gaps."""
-    lake = _replayed(spark, data_dir, "activity_events", activities.load_activities)
+    lake = _replayed(spark, data_dir, "activities")
     is_backfilled = F.datediff("dwh_date", "creation_time") > 1
     return (
         lake.gold(gold.ACTIVITIES.name)
@@ -43,38 +35,35 @@ def incremental_activities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per workspace and hour, corrected by the days that came late."""
-    lake = _replayed(spark, data_dir, "activity_events", activities.count_hourly_views)
+    lake = _replayed(spark, data_dir, "hourly-views")
     return activities.hourly_views(lake).read()
 
 
 def stream_viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's viewing sessions."""
-    lake = _replayed(spark, data_dir, "activity_events", activities.track_sessions)
+    lake = _replayed(spark, data_dir, "sessions")
     return activities.viewing_sessions(lake).read()
 
 
 def stream_exports_after_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export with the views of that report that led up to it."""
-    lake = _replayed(spark, data_dir, "activity_events", activities.pair_exports)
+    lake = _replayed(spark, data_dir, "exports")
     return activities.export_pairs(lake).read()
 
 
 def stream_current_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of each workspace according to its newest scan."""
-    lake = _replayed(spark, data_dir, "workspace_scans", members.track_members)
+    lake = _replayed(spark, data_dir, "members")
     return members.current_members(lake)
 
 
 def stream_month_to_date_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and month-to-date spend per subscription, late charges included."""
-    lake = _replayed(spark, data_dir, "usage_records", spend.track_spend)
+    lake = _replayed(spark, data_dir, "spend")
     return spend.month_to_date(lake).read()
 
 
-def _replayed(
-    spark: SparkSession, data_dir: str, table: str, job: Callable[[Lake, Inbox], None]
-) -> Lake:
+def _replayed(spark: SparkSession, data_dir: str, name: str) -> Lake:
     lake = Lake.scratch(spark)
-    inbox = Inbox((lake.root / "inbox" / table).path)
-    replay(lake, inbox, job, Inputs(spark, data_dir)[table], ARRIVAL_COLUMNS[table])
+    replay(lake, Inbox((lake.root / "inbox").path), STREAMS[name], Inputs(spark, data_dir))
     return lake

@@ -6,28 +6,42 @@ This builds a job's tables from history, and shows what the job would have made
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenant_lake.sources.inputs import Inputs
 from tenant_lake.sources.lake import Lake
+from tenant_lake.streaming import activities, members, spend
 from tenant_lake.streaming.files import Inbox
 
 
-def replay(
-    lake: Lake,
-    inbox: Inbox,
-    job: Callable[[Lake, Inbox], None],
-    rows: DataFrame,
-    arrival: str,
-    deliveries: int = 3,
-) -> None:
-    """Deliver ``rows`` in equal spans of their ``arrival`` time, restarting the job for each."""
-    moment = F.col(arrival).cast("timestamp")
+@dataclass(frozen=True)
+class Stream:
+    """A streaming job, the input table whose rows it takes, and the column that dates them."""
+
+    run: Callable[[Lake, Inbox], None]
+    table: str
+    arrival: str
+
+
+STREAMS = {
+    "activities": Stream(activities.load_activities, "activity_events", "landed_at"),
+    "hourly-views": Stream(activities.count_hourly_views, "activity_events", "landed_at"),
+    "sessions": Stream(activities.track_sessions, "activity_events", "landed_at"),
+    "exports": Stream(activities.pair_exports, "activity_events", "landed_at"),
+    "members": Stream(members.track_members, "workspace_scans", "run_date"),
+    "spend": Stream(spend.track_spend, "usage_records", "posted_at"),
+}
+
+
+def replay(lake: Lake, inbox: Inbox, stream: Stream, inputs: Inputs, deliveries: int = 3) -> None:
+    """Deliver the stream's table in equal spans of arrival time, restarting the job for each."""
+    rows, moment = inputs[stream.table], F.col(stream.arrival).cast("timestamp")
     first, last = rows.agg(F.min(F.unix_micros(moment)), F.max(F.unix_micros(moment))).first()
     first, span = (0, 1) if first is None else (first, last - first + 1)
     cuts = [first + span * step // deliveries for step in range(deliveries + 1)]
     for start, end in pairwise(F.timestamp_micros(F.lit(cut)) for cut in cuts):
         inbox.deliver(rows.where((moment >= start) & (moment < end)))
-        job(lake, inbox)
+        stream.run(lake, inbox)

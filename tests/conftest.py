@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 from tenant_lake import Inputs, Lake, get_session
 from tests.builders import write_inputs
 
+# Many short jobs never repay the JVM's optimising compiler.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -17,7 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             "spark.ui.showConsoleProgress": "false",

@@ -38,6 +38,12 @@ def landed(bronze):
     return records
 
 
+@pytest.fixture(autouse=True)
+def short_blocks(monkeypatch):
+    """Let even these few pages span several blocks, as a long chain does."""
+    monkeypatch.setattr(paging, "_PAGES_PER_BLOCK", 2)
+
+
 def test_chains_end_at_the_first_page_that_is_last_missing_or_bad(spark):
     more, last = {"value": [1, 2], "@odata.nextLink": None}, {"value": [3]}
     chains = {

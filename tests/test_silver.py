@@ -50,7 +50,7 @@ def test_the_three_inputs_give_stamped_tables_a_quarantine_and_a_log(spark, lake
     assert bag(workspaces, "client", "dwh_date", "unforeseen") == bag([("acme", DAY_1, 7)])
     assert bag(lake.quarantine("workspaces").read(), "raw_text") == bag(["{"])
     assert bag(lake.quarantine("scans").read(), "raw_text") == bag(['"junk"'])
-    assert logged(lake, "INFO")["acme", "Wrote 3 rows to workspace_content"] == 1
+    assert logged(lake, "INFO")["acme", "Wrote 3 rows of 2024-03-01 to workspace_content"] == 1
 
 
 def test_odd_collection_and_attribute_names_overwrite_nothing(spark, lake):
