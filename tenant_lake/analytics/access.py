@@ -20,6 +20,7 @@ USER = ["client", "user_id"]
 MEMBERSHIP = [*WORKSPACE, "user_id"]
 OBJECT = ["object_type", "object_id"]
 NO_RIGHT = "(none)"
+RESTRICTED = "Restricted"
 
 
 def effective_access(scans: DataFrame) -> DataFrame:
@@ -122,7 +123,7 @@ def orphaned_workspaces(scans: DataFrame, directory: Directory) -> DataFrame:
 
 
 def risky_accounts(scans: DataFrame, directory: Directory, deliveries: DataFrame) -> DataFrame:
-    """Departed, disabled and guest accounts that hold rights, with their reach and last activity."""
+    """Departed, disabled and guest accounts with rights, their reach and their last activity."""
     reach = (
         snapshots.entries(snapshots.current(scans, entries=True))
         .where(_is_person())
@@ -144,7 +145,7 @@ def risky_accounts(scans: DataFrame, directory: Directory, deliveries: DataFrame
         .join(directory.users, USER, "left")
         .select(*USER, reason.alias("reason"), "workspace_count", "artifact_count")
         .where(F.col("reason").isNotNull())
-        .join(_last_activity(deliveries, USER), USER, "left")
+        .join(events.last_activity(deliveries, USER), USER, "left")
     )
 
 
@@ -176,7 +177,7 @@ def check_grants(uses: DataFrame, scans: DataFrame) -> DataFrame:
     """Add a ``reason`` to each use of a report (client, user_id, object_id, day) without a right.
 
     It is ``unknown_report`` or ``no_grant``, by the latest snapshot up to that day. It is null if
-    the user is a member of the report's workspace, is named on the report, or no snapshot is as old.
+    the user is a member of the report's workspace, is named on the report, or no scan is as old.
     """
     nodes = materialize(snapshots.settled(scans, entries=True))
     reports = snapshots.reports(nodes)
@@ -196,6 +197,31 @@ def check_grants(uses: DataFrame, scans: DataFrame) -> DataFrame:
     return checked.select(*uses.columns, reason.alias("reason"))
 
 
+def restricted_report_outflow(
+    deliveries: DataFrame, scans: DataFrame, label: str = RESTRICTED
+) -> DataFrame:
+    """Who exported or shared a report while the scan in force gave it a sensitivity ``label``."""
+    nodes = materialize(snapshots.settled(scans, sensitivity=trees.text_field("sensitivity")))
+    labelled = snapshots.reports(nodes).where(F.col("sensitivity") == label)
+    activity = F.col("activity")
+    outflow = (
+        events.first_deliveries(deliveries)
+        .where(activity.isin(events.EXPORT, events.SHARE))
+        .withColumn("day", F.to_date("creation_time"))
+    )
+    judged = snapshots.in_force(outflow, nodes, "day")
+    return (
+        join_on(judged, labelled, ["object_id", *SNAPSHOT], "left_semi")
+        .groupBy(*USER, F.col("object_id").alias("report_id"))
+        .agg(
+            F.count_if(activity == events.EXPORT).alias("export_count"),
+            F.count_if(activity == events.SHARE).alias("share_count"),
+            F.min("creation_time").alias("first_time"),
+            F.max("creation_time").alias("last_time"),
+        )
+    )
+
+
 def dormant_memberships(scans: DataFrame, deliveries: DataFrame, run_date: date) -> DataFrame:
     """People's memberships that are older than the look-back and went unused throughout it."""
     first = dates.first_day(run_date)
@@ -206,7 +232,7 @@ def dormant_memberships(scans: DataFrame, deliveries: DataFrame, run_date: date)
     last = F.col("last_activity")
     return (
         since.join(held, MEMBERSHIP, "left_semi")
-        .join(_last_activity(deliveries, MEMBERSHIP), MEMBERSHIP, "left")
+        .join(events.last_activity(deliveries, MEMBERSHIP), MEMBERSHIP, "left")
         .where(last.isNull() | (last < dates.midnight(first)))
     )
 
@@ -257,8 +283,3 @@ def _listed(rights: Column) -> Column:
 
 def _listed_or_null(rights: str) -> Column:
     return F.when(F.array_size(rights) > 0, _listed(F.col(rights)))
-
-
-def _last_activity(deliveries: DataFrame, keys: list[str]) -> DataFrame:
-    last = F.max("creation_time").alias("last_activity")
-    return events.first_deliveries(deliveries).groupBy(*keys).agg(last)

@@ -17,6 +17,7 @@ from tenant_lake.operators import events, overlap, snapshots, trees
 from tenant_lake.operators.merge import union_by_name
 from tenant_lake.operators.ranking import first_row
 from tenant_lake.session import materialize
+from tenant_lake.sources.services import SCAN_CALL
 
 WORKSPACE = ["client", "workspace_id"]
 USUAL_TYPES = ["report", "dataset", "dashboard", "dataflow"]
@@ -72,7 +73,7 @@ def datasource_usage(calls: DataFrame, scans: DataFrame) -> DataFrame:
     instances = V.elements(V.parse(F.col("result_body")), "datasourceInstances")
     mentions = (
         calls.where(F.col("error_text").isNull())
-        .select("*", F.posexplode(instances).alias("index", "source"))
+        .select(*SCAN_CALL, F.posexplode(instances).alias("index", "source"))
         .select(
             "client",
             F.struct("batch_no", "detail_level", "index").alias("place"),

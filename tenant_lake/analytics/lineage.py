@@ -83,9 +83,7 @@ def usage_rollup(scans: DataFrame, deliveries: DataFrame, run_date: date) -> Dat
     """For everything that is read, the reports that it feeds and their use over the look-back."""
     nodes = _current(scans)
     report, upstream = ["client", "target"], ["client", "source"]
-    links = _links(nodes)
-    reports = snapshots.reports(nodes).select("client", F.col("object_id").alias("target"))
-    fed = materialize(join_on(graph.shortest_paths(links), reports, report, "left_semi"))
+    fed = materialize(_fed_reports(nodes))
     viewing = materialize(
         events.created_on(events.views(deliveries), dates.first_day(run_date), run_date)
         .groupBy("client", F.col("object_id").alias("target"), "user_id")
@@ -98,7 +96,8 @@ def usage_rollup(scans: DataFrame, deliveries: DataFrame, run_date: date) -> Dat
     )
     reach = fed.groupBy(*upstream).agg(F.count("*").alias("downstream_reports"))
     return (
-        links.select(*upstream)
+        _links(nodes)
+        .select(*upstream)
         .distinct()
         .join(reach, upstream, "left")
         .join(use, upstream, "left")
@@ -107,6 +106,50 @@ def usage_rollup(scans: DataFrame, deliveries: DataFrame, run_date: date) -> Dat
     )
 
 
+def refresh_value(scans: DataFrame, deliveries: DataFrame, run_date: date) -> DataFrame:
+    """Each current dataset's refreshes in the look-back, beside the views of the reports it feeds.
+
+    One that is refreshed for nobody is ``wasted``; one that is viewed unrefreshed is ``stale``.
+    """
+    nodes, dataset = _current(scans), ["client", "source"]
+    recent = events.created_on(
+        events.first_deliveries(deliveries), dates.first_day(run_date), run_date
+    )
+    counts = materialize(
+        recent.groupBy("client", F.col("object_id").alias("target")).agg(
+            F.count_if(events.is_view()).alias("views"),
+            F.count_if(F.col("activity") == events.REFRESH).alias("refresh_count"),
+        )
+    )
+    viewing = (
+        join_on(_fed_reports(nodes), counts, ["client", "target"])
+        .groupBy(*dataset)
+        .agg(F.sum("views").alias("view_count"))
+    )
+    is_refreshed, is_viewed = F.col("refresh_count") > 0, F.col("view_count") > 0
+    verdict = (
+        F.when(is_refreshed & is_viewed, "in_use")
+        .when(is_refreshed, "wasted")
+        .when(is_viewed, "stale")
+        .otherwise("idle")
+    )
+    return (
+        nodes.where(F.col("object_type") == "dataset")
+        .select("client", F.col("object_id").alias("source"), "workspace_id")
+        .join(counts.withColumnRenamed("target", "source").drop("views"), dataset, "left")
+        .join(viewing, dataset, "left")
+        .fillna(0)
+        .withColumn("verdict", verdict)
+        .withColumnRenamed("source", "dataset_id")
+    )
+
+
+def _fed_reports(nodes: DataFrame) -> DataFrame:
+    """Each ``source`` with each current report downstream of it, as ``target``."""
+    reports = snapshots.reports(nodes).select("client", F.col("object_id").alias("target"))
+    return join_on(graph.shortest_paths(_links(nodes)), reports, reports.columns, "left_semi")
+
+
 def _listed_ids(list_name: str) -> Column:
     listed = V.elements(F.col("body"), list_name)
     return F.array_compact(
@@ -119,7 +162,7 @@ def _current(scans: DataFrame) -> DataFrame:
 
 
 def _links(nodes: DataFrame) -> DataFrame:
-    """A link runs from an upstream id to the artifact that names it, which ``workspace_id`` holds."""
+    """A link runs from an upstream id to the artifact that names it, held in ``workspace_id``."""
     return trees.artifacts(nodes).select(
         "client",
         F.explode("upstream_ids").alias("source"),

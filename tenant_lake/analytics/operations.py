@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tenant_lake.functions import dates
 from tenant_lake.functions import variants as V
-from tenant_lake.functions.expressions import let
-from tenant_lake.operators import events, normalize, trees
+from tenant_lake.functions.expressions import let, with_once
+from tenant_lake.operators import costs, events, normalize, trees
+from tenant_lake.operators.costs import SUBSCRIPTION
 from tenant_lake.operators.joins import join_on
 from tenant_lake.operators.merge import union_by_name
+from tenant_lake.operators.snapshots import SNAPSHOT
 from tenant_lake.session import materialize
 
 
@@ -38,7 +40,7 @@ def failure_streaks(logs: DataFrame, tenants: DataFrame) -> DataFrame:
 
 
 def delivery_lag(deliveries: DataFrame) -> DataFrame:
-    """Per tenant and day, how late and how often its events came; days without any are shown too."""
+    """Per tenant and day, how late and how often its events came; days without any show too."""
     first_lag = F.datediff(F.min("landed_at"), F.min_by("creation_time", "landed_at"))
     day, lag = F.col("activity_date"), F.col("lag")
     counts = {
@@ -71,6 +73,67 @@ def delivery_lag(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def scan_coverage(lists: DataFrame, scans: DataFrame) -> DataFrame:
+    """Per tenant and run date, how far the scanned workspaces agree with the listed ones.
+
+    A workspace that a scan leaves out looks to every later job as if its content had been deleted.
+    """
+    workspace_id = let(V.parse(F.col("doc")), lambda record: V.identifier(record, "id"))
+    docs = union_by_name(
+        [lists.withColumn("is_scan", F.lit(False)), scans.withColumn("is_scan", F.lit(True))]
+    )
+    is_listed, is_scanned = F.col("is_listed"), F.col("is_scanned")
+    return (
+        with_once(docs, workspace_id=workspace_id)
+        .groupBy("workspace_id", *SNAPSHOT)
+        .agg(F.bool_or(~F.col("is_scan")).alias("is_listed"), F.max("is_scan").alias("is_scanned"))
+        .where(F.col("workspace_id").isNotNull())
+        .groupBy(*SNAPSHOT)
+        .agg(
+            F.count_if(is_listed).alias("listed"),
+            F.count_if(is_scanned).alias("scanned"),
+            F.count_if(~is_scanned).alias("not_scanned"),
+            F.count_if(~is_listed).alias("not_listed"),
+        )
+    )
+
+
+def cost_gaps(files: DataFrame, run_date: date) -> DataFrame:
+    """The spans of days before ``run_date`` for which a subscription has no usable cost file.
+
+    A daily pull asks only for yesterday, so a day that it missed stays missing until it is pulled
+    by hand. A day is covered if a readable file was asked for it, or any file has a row of it.
+    Days before the first that any file was asked for do not count.
+    """
+    rows, day, kind = materialize(costs.read_files(files)), F.col("day"), F.col("file_kind")
+    asked = F.when(kind == "daily", F.array(F.date_sub("run_date", 1))).when(
+        kind == "historical", F.sequence(F.date_sub("run_date", costs.HISTORY_DAYS - 1), "run_date")
+    )
+    fences = files.groupBy(*SUBSCRIPTION).agg(F.date_sub(F.min(F.get(asked, 0)), 1).alias("eve"))
+    marks = union_by_name(
+        [
+            fences.withColumn("day", F.explode(F.array("eve", F.lit(run_date)))),
+            costs.readable_files(rows).select(*SUBSCRIPTION, F.explode(asked).alias("day")),
+            costs.valid_rows(rows).select(*SUBSCRIPTION, F.col("usage_date").alias("day")),
+        ]
+    )
+    in_order = Window.partitionBy(*SUBSCRIPTION).orderBy(day)
+    return (
+        marks.where(day <= run_date)
+        .groupBy(*SUBSCRIPTION, day)
+        .agg(F.max("eve").alias("eve"))
+        .withColumns({"next_day": F.lead(day).over(in_order), "eve": F.max("eve").over(in_order)})
+        .where(day >= F.col("eve"))
+        .select(
+            *SUBSCRIPTION,
+            F.date_add(day, 1).alias("first_missing"),
+            F.date_sub("next_day", 1).alias("last_missing"),
+            (F.datediff("next_day", day) - 1).alias("missing_days"),
+        )
+        .where(F.col("missing_days") > 0)
+    )
+
+
 def schema_drift(scans: DataFrame) -> DataFrame:
     """The artifact fields and JSON types that each run date brings, across all tenants."""
     field, json_type = ["collection_name", "field_name"], F.col("json_type")
@@ -79,7 +142,7 @@ def schema_drift(scans: DataFrame) -> DataFrame:
     real_types = F.count_if(json_type != "null").over(Window.partitionBy(*field, "run_date"))
     return (
         trees.artifacts(trees.walk(scans))
-        .select("*", F.explode(types).alias("field_name", "json_type"))
+        .select(*SNAPSHOT, "collection_name", F.explode(types).alias("field_name", "json_type"))
         .groupBy("run_date", *field, "json_type")
         .agg(F.count("*").alias("artifact_count"), F.count_distinct("client").alias("client_count"))
         .withColumns({"first_seen": first_seen, "is_mixed": real_types > 1})

@@ -23,6 +23,19 @@ def activity_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.delivery_lag(Inputs(spark, data_dir)["activity_events"])
 
 
+def scan_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many listed workspaces each scan left out, and how many it added."""
+    inputs = Inputs(spark, data_dir)
+    return operations.scan_coverage(inputs["workspace_lists"], inputs["workspace_scans"])
+
+
+def cost_file_gaps(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The spans of days whose costs each subscription must pull again."""
+    return operations.cost_gaps(Inputs(spark, data_dir)["cost_files"], run_date)
+
+
 def scan_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artifact fields and their JSON types by run date."""
     return operations.schema_drift(Inputs(spark, data_dir)["workspace_scans"])
@@ -96,6 +109,12 @@ def views_without_grant(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.views_without_grant(inputs["activity_events"], inputs["workspace_scans"])
 
 
+def restricted_report_outflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports and shares of reports that were labelled as restricted at the time."""
+    inputs = Inputs(spark, data_dir)
+    return access.restricted_report_outflow(inputs["activity_events"], inputs["workspace_scans"])
+
+
 def dormant_memberships(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -127,6 +146,20 @@ def license_utilization(
     )
 
 
+def reclaimable_licenses(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The licences that could be taken back, and the workspaces to hand over first."""
+    inputs = Inputs(spark, data_dir)
+    return usage.reclaimable_licenses(
+        read_directory(inputs["api_pages"]),
+        inputs["license_lookups"],
+        inputs["activity_events"],
+        inputs["workspace_scans"],
+        run_date,
+    )
+
+
 def department_channel_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly views by department and channel."""
     inputs = Inputs(spark, data_dir)
@@ -158,6 +191,11 @@ def active_viewers_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.active_viewers_rolling(Inputs(spark, data_dir)["activity_events"])
 
 
+def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tenant's busiest minute per day, for sizing its capacity."""
+    return usage.peak_concurrency(Inputs(spark, data_dir)["activity_events"])
+
+
 def viewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many viewers of each weekly cohort come back."""
     return usage.viewer_retention(Inputs(spark, data_dir)["activity_events"])
@@ -218,6 +256,14 @@ def lineage_usage_rollup(
     return lineage.usage_rollup(inputs["workspace_scans"], inputs["activity_events"], run_date)
 
 
+def dataset_refresh_value(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Which datasets are refreshed for nobody, and which are viewed without being refreshed."""
+    inputs = Inputs(spark, data_dir)
+    return lineage.refresh_value(inputs["workspace_scans"], inputs["activity_events"], run_date)
+
+
 def approx_cost_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of daily cost by month and meter category."""
     return sketches.cost_percentiles(Inputs(spark, data_dir)["usage_records"])

@@ -93,9 +93,8 @@ def spikes(
 ) -> DataFrame:
     """Days that cost over ``factor`` times the exact median of their series' preceding days."""
     series = [*SUBSCRIPTION, "meter_category"]
-    before = (
-        Window.partitionBy(*series).orderBy(F.unix_date("usage_date")).rangeBetween(-window_days, -1)
-    )
+    by_day = Window.partitionBy(*series).orderBy(F.unix_date("usage_date"))
+    before = by_day.rangeBetween(-window_days, -1)
     days = F.array_size("baseline")
     middles = [F.get("baseline", F.shiftright(index, 1)) for index in (days - 1, days)]
     twice_median = middles[0] + middles[1]

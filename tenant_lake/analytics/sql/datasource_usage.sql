@@ -1,7 +1,8 @@
 WITH described AS (
     SELECT client, json_string(s.value, '$.datasourceId') AS datasource_id, s.value AS source
     FROM scan_calls,
-         json_each(to_json(json_extract(try_cast(result_body AS JSON), '$.datasourceInstances[*]'))) s
+         json_each(to_json(json_extract(try_cast(result_body AS JSON),
+                                        '$.datasourceInstances[*]'))) s
     WHERE error_text IS NULL AND datasource_id <> ''
     QUALIFY row_number() OVER (PARTITION BY client, datasource_id
                                ORDER BY batch_no, detail_level, s.key::INT) = 1

@@ -7,6 +7,7 @@ WITH counts AS (
     FROM collection_items, json_each(item) f WHERE object_id IS NOT NULL GROUP BY ALL
 )
 SELECT *, min(run_date) OVER (PARTITION BY collection_name, field_name, json_type) AS first_seen,
-       count(nullif(json_type, 'null')) OVER (PARTITION BY run_date, collection_name, field_name) > 1
+       count(nullif(json_type, 'null'))
+           OVER (PARTITION BY run_date, collection_name, field_name) > 1
            AS is_mixed
 FROM counts

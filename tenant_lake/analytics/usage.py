@@ -4,15 +4,16 @@ everybody opens is one row per day by the time it meets its dimension.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenant_lake.analytics.estate import ADMIN, WORKSPACE
 from tenant_lake.functions import dates
 from tenant_lake.functions import variants as V
 from tenant_lake.functions.expressions import let
-from tenant_lake.operators import events, overlap, snapshots, trees
+from tenant_lake.operators import events, overlap, sessions, snapshots, trees
 from tenant_lake.operators.directory import Directory
 from tenant_lake.operators.joins import join_on
 from tenant_lake.operators.ranking import top_rows
@@ -30,21 +31,14 @@ def license_utilization(
     directory: Directory, lookups: DataFrame, deliveries: DataFrame, run_date: date
 ) -> DataFrame:
     """Per tenant and licence, how many holders are active in the look-back, idle or disabled."""
-    licence = F.col("licence")
-    held = (
-        lookups.where(F.col("error_text").isNull())
-        .select(*USER, F.explode(V.elements(V.parse(F.col("body")), "value")).alias("licence"))
-        .groupBy(*USER, V.string(licence, "skuId").alias("sku_id"))
-        .agg(F.min(V.string(licence, "skuPartNumber")).alias("sku_name"))
-        .where(F.col("sku_id").isNotNull())
-    )
     recent = events.created_on(
         events.first_deliveries(deliveries), dates.first_day(run_date), run_date
     )
     active = recent.select(*USER).distinct().withColumn("is_active", F.lit(True))
     is_enabled = ~F.col("is_disabled")
     return (
-        held.join(directory.users, USER)
+        _held_licences(lookups)
+        .join(directory.users, USER)
         .join(active, USER, "left")
         .groupBy("client", "sku_id")
         .agg(
@@ -57,6 +51,43 @@ def license_utilization(
     )
 
 
+def reclaimable_licenses(
+    directory: Directory,
+    lookups: DataFrame,
+    deliveries: DataFrame,
+    scans: DataFrame,
+    run_date: date,
+) -> DataFrame:
+    """The licences of users who are disabled or did nothing throughout the look-back.
+
+    ``sole_admin_of`` counts the current workspaces that need another administrator first.
+    """
+    members = snapshots.members(snapshots.current(scans, artifacts=False, entries=True))
+    sole_admins = (
+        members.where(F.col("access_right") == ADMIN)
+        .groupBy(*WORKSPACE)
+        .agg(F.min("user_id").alias("user_id"), F.max("user_id").alias("last_admin"))
+        .where(F.col("user_id") == F.col("last_admin"))
+        .groupBy(*USER)
+        .agg(F.count("*").alias("sole_admin_of"))
+    )
+    last = F.col("last_activity")
+    reason = (
+        F.when(F.col("is_disabled"), "disabled")
+        .when(last.isNull(), "never_active")
+        .when(last < dates.midnight(dates.first_day(run_date)), "idle")
+    )
+    return (
+        _held_licences(lookups)
+        .join(directory.users, USER)
+        .join(events.last_activity(deliveries, USER), USER, "left")
+        .select(*USER, "sku_id", "sku_name", reason.alias("reason"), last)
+        .where(F.col("reason").isNotNull())
+        .join(sole_admins, USER, "left")
+        .fillna(0)
+    )
+
+
 def department_channel_views(deliveries: DataFrame, directory: Directory) -> DataFrame:
     """Monthly views by the viewer's department, with one column per way of opening a report."""
     method = let(V.parse(F.col("extra_json")), lambda extra: V.string(extra, "ConsumptionMethod"))
@@ -78,9 +109,8 @@ def department_channel_views(deliveries: DataFrame, directory: Directory) -> Dat
 def report_usage_daily(deliveries: DataFrame, scans: DataFrame) -> DataFrame:
     """Views and viewers per report and day, with the current report and workspace names."""
     nodes = snapshots.current(scans, name=trees.text_field("name"))
-    workspace = ["client", "workspace_id"]
-    names = trees.workspaces(nodes).select(*workspace, F.col("name").alias("workspace_name"))
-    reports = join_on(_named_reports(nodes), names, workspace)
+    names = trees.workspaces(nodes).select(*WORKSPACE, F.col("name").alias("workspace_name"))
+    reports = join_on(_named_reports(nodes), names, WORKSPACE)
     described = ["report_id", "report_name", "workspace_id", "workspace_name"]
     return (
         _report_views(deliveries)
@@ -186,6 +216,34 @@ def active_viewers_rolling(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def peak_concurrency(deliveries: DataFrame) -> DataFrame:
+    """Per tenant and day, the most viewing sessions that were open in one minute, and when first.
+
+    A session is one step up and one step down on each of its days. Steps are summed by minute, so
+    the running sum sees at most 1,441 rows of a day, however many sessions it has.
+    """
+    minute, tenant_day = timedelta(minutes=1), ["client", "view_date"]
+    start, end = (F.date_trunc("minute", name) for name in ("session_start", "session_end"))
+    midnight = F.col("view_date").cast("timestamp")
+    opens, closes = F.greatest(start, midnight), F.least(end + minute, midnight + timedelta(days=1))
+    steps = F.stack(F.lit(2), opens, F.lit(1), closes, F.lit(-1)).alias("minute", "step")
+    level = F.sum("change").over(Window.partitionBy(*tenant_day).orderBy("minute"))
+    return (
+        sessions.sessionize(_user_views(deliveries))
+        .withColumn("view_date", F.explode(F.sequence(F.to_date(start), F.to_date(end))))
+        .select(*tenant_day, steps)
+        .groupBy(*tenant_day, "minute")
+        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("opened"))
+        .withColumn("level", level)
+        .groupBy(*tenant_day)
+        .agg(
+            F.sum("opened").alias("session_count"),
+            F.max("level").alias("peak_sessions"),
+            F.min_by("minute", F.struct(-F.col("level"), "minute")).alias("peak_minute"),
+        )
+    )
+
+
 def viewer_retention(deliveries: DataFrame) -> DataFrame:
     """Weekly cohorts of first-time viewers, and how many of each come back in every later week."""
     cohort = ["client", "cohort_week"]
@@ -252,6 +310,17 @@ def reports_viewed_together(
     )
 
 
+def _held_licences(lookups: DataFrame) -> DataFrame:
+    licence = F.col("licence")
+    return (
+        lookups.where(F.col("error_text").isNull())
+        .select(*USER, F.explode(V.elements(V.parse(F.col("body")), "value")).alias("licence"))
+        .groupBy(*USER, V.string(licence, "skuId").alias("sku_id"))
+        .agg(F.min(V.string(licence, "skuPartNumber")).alias("sku_name"))
+        .where(F.col("sku_id").isNotNull())
+    )
+
+
 def _report_views(deliveries: DataFrame) -> DataFrame:
     return events.views(deliveries).withColumnRenamed("object_id", "report_id")
 

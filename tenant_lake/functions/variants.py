@@ -17,18 +17,29 @@ READER_OPTIONS = {
     "maxStringLen": str(2**31 - 1),
 }
 
-_END_MARK = '"end of text"'
+_END_MARK = '["end of text"]'
 
 
 def parse(text: Column) -> Column:
-    """The value of a JSON text; null unless the whole text is one valid value.
+    """The value of a JSON text; null unless the whole text is one valid value."""
+    return _parse_whole(text, "variant")
 
-    Spark stops reading after the first value and ignores what follows it, so the text is read as
+
+def parse_elements(text: Column) -> Column:
+    """The elements of a JSON text that is one valid array, else null.
+
+    Spark's limit of 128 MiB for a variant then applies to each element, not to the whole text.
+    """
+    return _parse_whole(text, "array<variant>")
+
+
+def _parse_whole(text: Column, data_type: str) -> Column:
+    """Spark stops reading after the first value and ignores what follows it, so the text is read as
     the first element of an array that must go on with an end mark.
     """
     wrapped = F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]"))
     return let(
-        F.from_json(wrapped, "array<variant>", READER_OPTIONS),
+        F.from_json(wrapped, f"array<{data_type}>", READER_OPTIONS),
         lambda values: F.when(
             (F.array_size(values) == 2) & (F.to_json(F.get(values, 1)) == _END_MARK),
             F.get(values, 0),
@@ -113,12 +124,11 @@ def split_text(text: Column, key: str | None = None) -> Column:
     return F.from_json(text, f"`{key}` array<string>", READER_OPTIONS)[key]
 
 
-def element_texts(text: Column, value: Column, key: str | None = None) -> Column:
+def element_texts(text: Column, parsed: Column, key: str | None = None) -> Column:
     """Each element of an array as one line of JSON, with key order and explicit nulls kept.
 
-    ``value`` is the parsed ``text``. The array is that value itself, or its field ``key``.
+    The array is ``text`` itself, or its field ``key``, and ``parsed`` holds its elements.
     """
-    parsed = cast(value, "array<variant>", *([key] if key else []))
     texts = F.zip_with(
         parsed,
         split_text(text, key),

@@ -31,7 +31,7 @@ def read_directory(pages: DataFrame) -> Directory:
 
 
 def directory_of(clients: DataFrame, records: DataFrame) -> Directory:
-    """The directories of ``clients`` from their records. Of several with one id, the last counts."""
+    """The directories of ``clients``. Of several records with one id, the last counts."""
     user = F.col("user")
     accounts = with_once(records, user=V.parse(F.col("doc"))).select(
         "client",

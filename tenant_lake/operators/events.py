@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from tenant_lake.operators.ranking import first_row
 EVENT = ["event_id", "client"]
 VIEW = "ViewReport"
 EXPORT = "ExportReport"
+SHARE = "ShareReport"
+REFRESH = "RefreshDataset"
 
 # The fields of an audit record that get a column of their own.
 TIME_FIELD = "CreationTime"
@@ -45,6 +48,12 @@ def views(deliveries: DataFrame) -> DataFrame:
     return first_deliveries(deliveries).where(is_view())
 
 
+def last_activity(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The time of each group's latest event, of any activity."""
+    last = F.max("creation_time").alias("last_activity")
+    return first_deliveries(deliveries).groupBy(*keys).agg(last)
+
+
 def created_on(rows: DataFrame, first: date, last: date) -> DataFrame:
     """The rows of the UTC days ``first`` to ``last``, up to the end of the last second."""
     return rows.where(dates.on_days("creation_time", first, last))

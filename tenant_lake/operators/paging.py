@@ -6,9 +6,10 @@ the first good page that does not ask for another, and broken at a missing or ba
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenant_lake.functions import variants as V
@@ -72,12 +73,12 @@ def _parse(pages: DataFrame) -> DataFrame:
     """``ending`` is the status that a page gives its chain, and null if it asks for another."""
     text, page, endpoint = F.col("body"), F.col("page"), F.col("endpoint")
     is_activities = endpoint == "activities"
-    count = F.when(is_activities, V.length(page, ACTIVITY_RECORDS_KEY)).otherwise(
-        V.length(page, RECORDS_KEY)
-    )
-    records = F.when(is_activities, V.element_texts(text, page, ACTIVITY_RECORDS_KEY)).otherwise(
-        V.element_texts(text, page, RECORDS_KEY)
-    )
+
+    def of_records(read: Callable[[str], Column]) -> Column:
+        return F.when(is_activities, read(ACTIVITY_RECORDS_KEY)).otherwise(read(RECORDS_KEY))
+
+    count = of_records(lambda key: V.length(page, key))
+    records = of_records(lambda key: V.element_texts(text, V.elements(page, key), key))
     asks = (
         F.when(is_activities, V.identifier(page, TOKEN_KEY).isNotNull())
         .when(endpoint == "users", V.get(page, NEXT_LINK_KEY).isNotNull())

@@ -1,7 +1,8 @@
 WITH matched AS (
     SELECT *,
            regexp_extract(file_path, '^([^/]+)_(workspaces|workspace_content|datasources|'
-               || 'activities|users|licensing|costs)_([0-9]{8})$', ['owner', 'dataset', 'day']) AS d,
+               || 'activities|users|licensing|costs)_([0-9]{8})$',
+               ['owner', 'dataset', 'day']) AS d,
            regexp_extract(file_path, '^logging/([0-9]{8})/([^/]+)\.json$', ['day', 'owner']) AS l,
            regexp_extract(file_path, '^([^/]+)_historical_costs$', 1) AS history_owner
     FROM lake_files WHERE NOT is_directory

@@ -89,7 +89,8 @@ def silver_current_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     silver_current.refresh_current(lake, Inputs(spark, data_dir)["workspace_scans"])
 
     def labelled(rows: DataFrame, name: Column, label: Column) -> DataFrame:
-        return rows.select("client", name.alias("table_name"), label.alias("type_label"), "run_date")
+        names = name.alias("table_name"), label.alias("type_label")
+        return rows.select("client", *names, "run_date")
 
     labels = {
         "users": F.lit("workspace"),

@@ -20,7 +20,7 @@ SYSTEM = "system"
 
 
 def info(rows: DataFrame, operation: str, template: str, *values: Column | str) -> DataFrame:
-    """One entry per row, for its ``client``; each ``%s`` in ``template`` takes one of ``values``."""
+    """One entry per row, for its ``client``; ``values`` fill the ``%s`` of ``template``."""
     return _entries(rows, "INFO", operation, template, values)
 
 
@@ -33,7 +33,7 @@ def debug(rows: DataFrame, operation: str, template: str, *values: Column | str)
 
 
 def save(lake: Lake, process: str, run_date: date | None, *entries: DataFrame) -> None:
-    """Add entries to a process's log. A run over many dates has no ``run_date`` and logs under today.
+    """Add entries to a process's log; that of today if the run covers no single ``run_date``.
 
     Writers to one path share a staging folder, which the first to finish removes. Processes run at
     the same time, so each writes straight into its own partition.

@@ -8,7 +8,8 @@ WITH entries AS (
 SELECT process_name, run_date, client,
        CASE WHEN strftime(moment, '%d-%m-%Y %H:%M:%S') = stamp THEN moment AT TIME ZONE 'UTC' END
            AS logged_at,
-       if(is_swapped, e.kind, e.operation) AS operation, if(is_swapped, e.operation, e.kind) AS kind,
+       if(is_swapped, e.kind, e.operation) AS operation,
+       if(is_swapped, e.operation, e.kind) AS kind,
        log_text
 FROM entries e
 WHERE if(is_swapped, e.operation, e.kind) IS DISTINCT FROM 'DEBUG'

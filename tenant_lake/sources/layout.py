@@ -25,7 +25,7 @@ MAX_FOLDERS_PER_DATE = 1024
 
 
 def with_tenant_folder(rows: DataFrame, above: Sequence[str] = ()) -> DataFrame:
-    """Add the name of each row's folder below those of the columns ``above``. Reads ``rows`` once."""
+    """Count ``rows``, and add the name of each one's folder within the folders ``above`` it."""
     sizes = rows.groupBy(*above, "client").count()
     parent = F.struct(F.lit(0), *above)
     total, wanted, dates = sizes.agg(F.sum("count"), F.count("*"), F.count_distinct(parent)).first()

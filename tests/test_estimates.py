@@ -36,7 +36,8 @@ def odd_tables(last_day: date = date(2024, 3, 10)) -> dict[str, list[tuple]]:
             "object_id": random.choice([None, "hot", "hot", f"r{int(random.expovariate(0.02))}"]),
             "workspace_id": random.choice([None, "", "w1", f"w{random.randrange(50)}"]),
         }
-        amount = random.choice([None, Decimal(0), *[Decimal(random.randint(-(10**6), 10**17)) / 10**6] * 8])
+        amount = Decimal(random.randint(-(10**6), 10**17)) / 10**6
+        amount = random.choice([None, Decimal(0), *[amount] * 8])
         labels = None, None, random.choice([None, "", "Compute"])
         if time.date() <= last_day:
             events += [delivery(f"e{n}", time.isoformat(), **ids)] * (1 + n % 2)
@@ -46,7 +47,9 @@ def odd_tables(last_day: date = date(2024, 3, 10)) -> dict[str, list[tuple]]:
 
 @pytest.fixture(params=["sample", "odd"])
 def folder(request, data_root, make_inputs):
-    return str(data_root / "sf0.01") if request.param == "sample" else make_inputs(**odd_tables()).folder
+    if request.param == "sample":
+        return str(data_root / "sf0.01")
+    return make_inputs(**odd_tables()).folder
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -92,12 +95,13 @@ def test_heavy_reports_are_found_and_light_ones_are_not(spark, folder):
     truth = {row[:-1]: row[-1] for row in exact(VIEWS + sql, folder)}
     found = {row[:-1]: row[-1] for row in bag(reports.approx_heavy_reports(spark, folder))}
     assert {key for key, count in truth.items() if count >= 0.02 * key[2]} <= found.keys()
-    assert all(abs(count - truth[key]) <= 0.01 * key[2] <= truth[key] for key, count in found.items())
+    for key, estimate in found.items():
+        assert abs(estimate - truth[key]) <= 0.01 * key[2] <= truth[key]
 
 
 def test_recommendations_beat_the_most_popular_reports(spark, sample):
     sql = f"""SELECT client, user_id, object_id, min(creation_time) < '{CUTOFF}' FROM views
-              WHERE user_id IS NOT NULL AND object_id IS NOT NULL GROUP BY client, user_id, object_id"""
+              WHERE user_id IS NOT NULL AND object_id IS NOT NULL GROUP BY ALL"""
     known, viewers, later = defaultdict(set), defaultdict(lambda: defaultdict(int)), set()
     for client, user_id, report, is_known in exact(VIEWS + sql, sample):
         if is_known:
@@ -162,7 +166,7 @@ def test_held_out_days_change_no_prediction(spark, make_inputs, model):
 def test_planted_odd_days_rank_first_with_their_reason(spark, make_inputs):
     odd = {
         "hours": [{"created": f"2024-03-05 03:0{n}"} for n in range(4)],
-        "exports": [{"created": f"2024-03-05 10:0{n}", "activity": "ExportReport"} for n in range(4)],
+        "exports": [{"created": "2024-03-05 10:00", "activity": "ExportReport"}] * 4,
         "volume": [{"created": f"2024-03-05 10:{n}"} for n in range(10, 50)],
         "no_grant": [{"created": f"2024-03-05 10:0{n}", "object_id": "secret"} for n in range(4)],
         "new_reports": [{"created": "2024-03-05 10:00", "object_id": f"new{n}"} for n in range(4)],

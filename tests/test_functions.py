@@ -34,6 +34,13 @@ def test_only_one_whole_valid_value_parses(spark):
     assert_maps(spark, lambda text: F.to_json(V.parse(text)), cases)
 
 
+def test_only_one_whole_valid_array_has_elements(spark):
+    valid = {' [1, {"a": [2]}, null]\n': 3, "[]": 0}
+    broken = ["[1] x", "[1],[2]", "[1]]", "[1,]", '[{},{"a"', '[{"a":1,\n{"b":2}]', "{}", "null"]
+    cases = valid | dict.fromkeys(broken)
+    assert_maps(spark, lambda text: F.array_size(V.parse_elements(text)), cases)
+
+
 def test_only_json_strings_are_strings(spark):
     cases = {
         '{"k":"7"}': "7",
@@ -56,7 +63,7 @@ def test_anything_but_an_array_is_empty(spark):
 
 def test_element_texts_keep_key_order_and_nulls(spark):
     cases = {'[{"b": null,\n "a": 1}, "x", 2, null]': '{"b":null,"a":1}|"x"|2|null', "{}": ""}
-    assert_maps(spark, lambda text: F.array_join(V.element_texts(text, V.parse(text)), "|"), cases)
+    assert_maps(spark, lambda t: F.array_join(V.element_texts(t, V.parse_elements(t)), "|"), cases)
 
 
 def test_file_dates_must_be_real_and_complete(spark):

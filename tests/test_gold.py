@@ -33,7 +33,12 @@ def two_days(spark, lake):
 
 def assert_both_days_are_loaded(lake):
     assert bag(lake.gold("dim_users").read(), "client", "display_name", "dwh_date") == bag(
-        [("acme", "Ann", DAY_1), ("acme", "ANN", DAY_1), ("acme", "", DAY_1), ("bolt", "Other", DAY_2)]
+        [
+            ("acme", "Ann", DAY_1),
+            ("acme", "ANN", DAY_1),
+            ("acme", "", DAY_1),
+            ("bolt", "Other", DAY_2),
+        ]
     )
     assert bag(lake.gold("dim_reports").read(), "object_id", "name", "label") == bag(
         [("r1", "old", None), ("no id", None, None), ("r2", None, "x")]
@@ -74,7 +79,7 @@ def test_a_failing_table_keeps_its_rows_and_stops_no_other(two_days):
     assert_both_days_are_loaded(two_days)
 
 
-def test_a_day_that_is_stopped_resumed_and_repeated_ends_like_one_that_is_not(spark, lake, data_root):
+def test_stopping_resuming_and_repeating_a_day_changes_nothing(spark, lake, data_root):
     inputs = Inputs(spark, str(data_root / "sf0.001"))
     day = TODAY, RecordedService(inputs), inputs
 

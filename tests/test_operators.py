@@ -29,7 +29,8 @@ def test_tiles_of_a_hot_key_give_every_match_once(spark):
 
 
 def test_containment_is_literal_and_case_sensitive(spark):
-    texts, needles = ["acme-sub-1", "ACME", "a.c%e", "aaa", "", None], ["acme", "aa", "a.c", "_", ""]
+    texts = ["acme-sub-1", "ACME", "a.c%e", "aaa", "", None]
+    needles = ["acme", "aa", "a.c", "_", ""]
     joined = joins.containment_join(
         table(spark, "text string", zip(texts)), "text", table(spark, "n string", zip(needles)), "n"
     )
@@ -56,11 +57,12 @@ def test_rows_are_numbered_across_blocks(spark):
     rows = [(key, n) for key in "ab" for n in Random(key).sample(range(200), 50)]
     block = F.floor(F.col("n") / 7)
     numbered = ranking.number_rows(table(spark, "k string, n int", rows), ["k"], block, ["n"], "no")
-    assert bag(numbered, "k", "n", "no") == bag((*row, no % 50) for no, row in enumerate(sorted(rows)))
+    expected = ((*row, no % 50) for no, row in enumerate(sorted(rows)))
+    assert bag(numbered, "k", "n", "no") == bag(expected)
 
 
 def random_sets(seed):
-    """Near copies of a few patterns, two tokens that almost all have, and one owner of everything."""
+    """Near copies of a few patterns, two tokens that almost all have, and an owner of the rest."""
     random, tokens = Random(seed), [f"t{n}" for n in range(30)]
     patterns = [random.sample(tokens, random.randint(1, 12)) for _ in range(6)]
     sets = {("acme", "all"): set(tokens), ("bolt", ""): {""}}

@@ -14,7 +14,7 @@ from tests.builders import DAY_1, DAY_2, bag, delivery, logged, scans_of, snapsh
 TREE = {
     "id": "w1",
     "users": [user("ann", "Admin", team="blue"), "junk"],
-    "reports": [{"id": "r1", "name": "Sales", "users": [user("bob")]}, {"id": "r1", "name": "Sales"}],
+    "reports": [{"id": "r1", "name": "Cash", "users": [user("bob")]}, {"id": "r1", "name": "Cash"}],
     "dataflows": [{"objectId": "f1"}],
 }
 
@@ -103,13 +103,14 @@ def test_full_member_records_get_a_column_per_field(spark, lake):
 
 
 def test_current_tables_keep_no_trace_of_an_older_scan(spark, lake):
-    land(lake, "workspace_content", snapshot("acme", DAY_1, TREE) + snapshot("bolt", DAY_1, TREE), [])
+    both = snapshot("acme", DAY_1, TREE) + snapshot("bolt", DAY_1, TREE)
+    land(lake, "workspace_content", both, ["acme", "bolt"])
     silver_current.refresh_day(lake, DAY_1)
     reports = lake.current_dimensions()["reports"]
     assert bag(reports.read(), "client") == {"acme": 2, "bolt": 2}
     assert not lake.current_dimensions()["dataflows"].exists()
 
-    newer = snapshot("acme", DAY_1, TREE) + snapshot("acme", DAY_2, {"id": "w", "users": [user("cy")]})
+    newer = both[:1] + snapshot("acme", DAY_2, {"id": "w2", "users": [user("cy")]})
     silver_current.refresh_current(lake, table(spark, "workspace_scans", newer))
     assert bag(reports.read(), "client") == {"bolt": 2}
     assert bag(lake.silver_current("users").read(), "client", "graphId") == bag(

@@ -21,7 +21,7 @@ def every_table_counts_as_large(monkeypatch):
 
 @pytest.fixture
 def feed(spark, lake, tmp_path):
-    """Run a job on each delivery. On the last it is stopped just after storing, and then resumed."""
+    """Run a job on each delivery. On the last it is stopped just after storing, and resumed."""
 
     def run(job, handler, schema, *deliveries):
         inbox = Inbox(str(tmp_path / "inbox"))
@@ -107,7 +107,7 @@ def test_only_the_newest_tree_decides_the_members(lake, feed):
         return {"id": workspace_id, "users": [user(name) for name in names]}
 
     deliveries = (
-        snapshot("acme", DAY_2, tree("w1", "ann", "bob"), tree("w2", "ann"), tree("w3", "cy", "cy")),
+        snapshot("acme", DAY_2, tree("w1", "ann", "bob"), tree("w2", "al"), tree("w3", "cy", "cy")),
         snapshot("acme", DAY_3, tree("w1", "eve"), tree("w1", "bob"), tree("w2")),
         snapshot("acme", DAY_1, tree("w2", "stale"), tree("", "nobody")),
     )
@@ -125,6 +125,12 @@ def test_a_late_charge_corrects_the_rest_of_its_month(lake, feed):
     on_time = [charge("2024-02-01", "1"), charge("2024-02-29", "2"), charge("2024-03-01", None)]
     late = [charge("2024-02-10", "10"), charge("2024-02-10", "-4"), charge("2024-03-01", "5")]
     feed(spend.track_spend, (spend, "correct_days"), "usage_records", on_time, late)
-    assert bag(spend.month_to_date(lake).read(), "usage_date", "day_cost", "month_to_date_cost") == bag(
-        [(date(2024, 2, 1), 1, 1), (date(2024, 2, 10), 6, 7), (date(2024, 2, 29), 2, 9), (DAY_1, 5, 5)]
+    days = spend.month_to_date(lake).read()
+    assert bag(days, "usage_date", "day_cost", "month_to_date_cost") == bag(
+        [
+            (date(2024, 2, 1), 1, 1),
+            (date(2024, 2, 10), 6, 7),
+            (date(2024, 2, 29), 2, 9),
+            (date(2024, 3, 1), 5, 5),
+        ]
     )
