@@ -280,33 +280,19 @@ def reports_viewed_together(
     deliveries: DataFrame, partners: int = 5, min_shared: int = 2
 ) -> DataFrame:
     """For each report, the reports of its tenant whose audiences overlap most with its own."""
-    audiences = materialize(
+    audiences = (
         _user_views(deliveries)
         .where(F.col("object_id").isNotNull())
         .select("client", F.col("object_id").alias("owner"), F.col("user_id").alias("token"))
         .distinct()
     )
-    sizes = audiences.groupBy("client", "owner").count()
-    pairs = overlap.overlap_counts(audiences, ["client"], min_shared)
-    for side in "ab":
-        size = sizes.toDF("client", f"owner_{side}", f"size_{side}")
-        pairs = join_on(pairs, size, ["client", f"owner_{side}"])
-    shared = F.col("shared")
-    both_ways = F.array(
-        *(
-            F.struct(F.col(one).alias("report_id"), F.col(other).alias("other_report_id"))
-            for one, other in (overlap.PAIR, overlap.PAIR[::-1])
-        )
-    )
-    scored = pairs.select(
+    return overlap.closest_sets(audiences, ["client"], partners, min_shared).select(
         "client",
-        F.inline(both_ways),
-        shared.alias("shared_viewers"),
-        (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("overlap"),
-    )
-    best_first = [F.desc("overlap"), F.desc("shared_viewers"), "other_report_id"]
-    return top_rows(scored, REPORT, best_first, partners, "partner_rank").select(
-        *REPORT, "partner_rank", "other_report_id", "shared_viewers", "overlap"
+        F.col("owner_a").alias("report_id"),
+        F.col("rank").alias("partner_rank"),
+        F.col("owner_b").alias("other_report_id"),
+        F.col("shared").alias("shared_viewers"),
+        F.col("similarity").alias("overlap"),
     )
 
 

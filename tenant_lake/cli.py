@@ -55,6 +55,11 @@ def build_parser() -> argparse.ArgumentParser:
         metavar="MODULE:FUNCTION",
         help="calls the remote services; without it, their recorded answers in the inputs are used",
     )
+    service.add_argument(
+        "--refetch-partial",
+        action="store_true",
+        help="fetch again the activity days that were landed before they had ended",
+    )
 
     def add(name: str, run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         command = commands.add_parser(
@@ -99,13 +104,20 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _daily(lake: Lake, options: Options) -> None:
     """Extract, transform and load a day, resuming where an earlier attempt stopped."""
-    sources = _service_and_inputs(lake, options)
-    daily.run_day(lake, options.run_date, *sources, options.stop_after, resume=not options.again)
+    daily.run_day(
+        lake,
+        options.run_date,
+        *_service_and_inputs(lake, options),
+        stop_after=options.stop_after,
+        resume=not options.again,
+        refetch_partial=options.refetch_partial,
+    )
 
 
 def _extract(lake: Lake, options: Options) -> None:
     """Land one dataset of a day in bronze."""
-    daily.run_extract(options.dataset, lake, options.run_date, *_service_and_inputs(lake, options))
+    sources = _service_and_inputs(lake, options)
+    daily.run_extract(options.dataset, lake, options.run_date, *sources, options.refetch_partial)
 
 
 def _transform(lake: Lake, options: Options) -> None:

@@ -1,10 +1,12 @@
 """Find the sets that overlap, exactly, without comparing all pairs.
 
 The input is distinct rows (``scope`` columns, ``owner``, ``token``): each owner's set of tokens.
-Both searches use prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). Put all tokens in one
-order, rarest first. Two sets that share k tokens then share one that is not among the last k - 1 of
-either. Pairs are generated only from those rare tokens, so a token that nearly every set has
-generates none. No set is ever collected into one row or sorted by one task.
+No set is ever collected into one row or sorted by one task.
+
+The searches with a threshold use prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). Put
+all tokens in one order, rarest first. Two sets that share k tokens then share one that is not among
+the last k - 1 of either. Pairs are generated only from those rare tokens, so a token that nearly
+every set has generates none.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from tenant_lake.session import materialize
 PAIR = ["owner_a", "owner_b"]
 
 _BLOCKS_PER_FREQUENCY = 256
+_BITS = 64
 
 
 def similar_sets(sets: DataFrame, scope: Sequence[str], threshold: Fraction) -> DataFrame:
@@ -64,6 +67,49 @@ def similar_sets(sets: DataFrame, scope: Sequence[str], threshold: Fraction) ->
     )
 
 
+def closest_sets(sets: DataFrame, scope: Sequence[str], count: int, min_shared: int) -> DataFrame:
+    """For each ``owner_a``, by ``rank``, the ``count`` others of highest Jaccard ``similarity``.
+
+    Only those with at least ``min_shared`` tokens ``shared`` compete. Ties go to the larger
+    intersection and then to the smaller owner.
+
+    A *hub*, a token that very many owners have, does not pair them all. Among owners with the same
+    hubs, the smallest sets are the most similar to anyone who shares nothing else with them. So a
+    hub leads only to those few, and any other that could beat them is found through a rarer token.
+    """
+    owner, is_rare, shared = [*scope, "owner"], F.col("hub") == 0, F.col("shared")
+    sets = materialize(_with_hub_bits(materialize(sets), scope))
+    owners = materialize(
+        sets.groupBy(*owner).agg(F.count("*").alias("size"), F.bit_or("hub").alias("hubs"))
+    )
+    with_hubs = owners.where(F.bit_count("hubs") >= min_shared)
+    smallest = top_rows(with_hubs, [*scope, "hubs"], ["size", "owner"], count + 1, "rank")
+    findable = materialize(
+        sets.where(is_rare).union(join_on(sets.where(~is_rare), smallest, owner, "left_semi"))
+    )
+    sides = _side(sets.drop("hub"), "a", "owner"), _side(findable, "b", "owner")
+    a, b = F.col("owner_a"), F.col("owner_b")
+    pairs = (
+        fan_out_join(*sides, [*scope, "token"])
+        .where(F.when(is_rare, a < b).otherwise(a != b))
+        .groupBy(*scope, F.least(a, b).alias("owner_a"), F.greatest(a, b).alias("owner_b"))
+        .agg(F.count_if(is_rare).alias("rare"))
+    )
+    for side in "ab":
+        described = _side(owners, side, "owner", "size", "hubs")
+        pairs = join_on(pairs, described, [*scope, f"owner_{side}"])
+    shared_hubs = F.bit_count(F.col("hubs_a").bitwiseAND(F.col("hubs_b")))
+    similarity = shared / (F.col("size_a") + F.col("size_b") - shared)
+    both_ways = F.stack(F.lit(2), a, b, b, a).alias(*PAIR)
+    scored = (
+        pairs.withColumn("shared", F.col("rare") + shared_hubs)
+        .where(shared >= min_shared)
+        .select(*scope, both_ways, shared, similarity.alias("similarity"))
+    )
+    best_first = [F.desc("similarity"), F.desc("shared"), "owner_b"]
+    return top_rows(scored, [*scope, "owner_a"], best_first, count, "rank")
+
+
 def overlap_counts(sets: DataFrame, scope: Sequence[str], min_shared: int) -> DataFrame:
     """Every pair ``owner_a`` < ``owner_b`` with at least ``min_shared`` tokens ``shared``."""
     sets = materialize(sets)
@@ -98,6 +144,21 @@ def _with_frequency(sets: DataFrame, scope: Sequence[str]) -> DataFrame:
     return join_on(sets, frequencies, [*scope, "token"])
 
 
+def _with_hub_bits(sets: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Add ``hub``: a bit of its own for each of a scope's hubs, and 0 for any other token.
+
+    Hubs are the commonest tokens, of those that would make more pairs than their scope has rows.
+    """
+    frequency = F.col("count")
+    frequencies = sets.groupBy(*scope, "token").count()
+    totals = sets.groupBy(*scope).agg(F.count("*").alias("total"))
+    common = join_on(frequencies, totals, scope, "left_semi", frequency > F.sqrt("total"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("rank") - 1)
+    hubs = top_rows(common, scope, [frequency.desc(), "token"], _BITS, "rank")
+    hubs = hubs.select(*scope, "token", bit.alias("hub"))
+    return join_on(sets, hubs, [*scope, "token"], "left").fillna(0, ["hub"])
+
+
 def _equal_sets(sets: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Each owner with its set's ``size``, and as ``leader`` the first owner of an equal set.
 

@@ -13,8 +13,8 @@ It owns addresses, sign-in, throttling and the wait for a scan to finish. The ca
 ``costs``       ``subscription_id``, ``first_day``, ``last_day``, ``next_link``
 =============== ==========================================================
 
-A lost task is run again, so a call may be made twice. The extracts store the answers before they
-use them, so every later step sees the same ones.
+A lost task is run again, so a call may be made twice. Answers are stored before they are shuffled
+or used, so the pages of a chain come from one attempt and every later step sees the same ones.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from pyspark.sql.types import StructType
 
 from tenant_lake.operators import paging
 from tenant_lake.operators.events import VIEW
+from tenant_lake.session import materialize
 from tenant_lake.sources.inputs import SCHEMAS
 
 Record = dict[str, Any]
@@ -71,7 +72,7 @@ class LiveService:
                 for answer in call(request):
                     yield pa.RecordBatch.from_pylist([request | answer], arrow_schema)
 
-        return requests.repartition(self.concurrency).mapInArrow(answer_all, schema)
+        return materialize(requests.repartition(self.concurrency).mapInArrow(answer_all, schema))
 
     def _try(self, request: Record, call: str, **arguments: Any) -> Record:
         try:

@@ -37,7 +37,7 @@ def load_activities(lake: Lake, inbox: Inbox) -> None:
 
 
 def count_hourly_views(lake: Lake, inbox: Inbox) -> None:
-    """Keep the views per workspace and hour current. Rows over ``MAX_DELAY`` late are set aside."""
+    """Keep the views per workspace and hour current; set aside rows over ``MAX_DELAY`` late."""
     drain(lake, "hourly_views", inbox.stream(lake.spark, "activity_events"), update_hours)
 
 

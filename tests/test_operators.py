@@ -106,6 +106,29 @@ def test_overlaps_are_exactly_those_of_all_pairs(spark, seed, least):
     )
 
 
+@pytest.mark.parametrize(("seed", "bits"), [(1, 64), (2, 3)])
+def test_closest_sets_are_the_best_of_all_pairs(spark, monkeypatch, seed, bits):
+    monkeypatch.setattr(overlap, "_BITS", bits)
+    sets, partners = random_sets(seed), defaultdict(list)
+    sets |= {("acme", f"loner{n}"): {"hub", "hub2", f"own{n}", f"own{n // 2}"} for n in range(30)}
+    for (client, a, b), shared, union in all_pairs(sets):
+        for one, other in [(a, b), (b, a)] if len(shared) >= 2 else []:
+            partners[client, one].append((-len(shared) / union, -len(shared), other))
+    expected = [
+        (*owner, other, -fewer, -distance, rank)
+        for owner, its in partners.items()
+        for rank, (distance, fewer, other) in enumerate(sorted(its)[:3], 1)
+    ]
+    assert bag(overlap.closest_sets(set_rows(spark, sets), ["client"], 3, 2)) == bag(expected)
+
+
+def test_robots_that_open_everything_do_not_pair_everything(spark):
+    owners = spark.range(100_000).select(F.lit("acme").alias("client"), F.col("id").alias("owner"))
+    sets = owners.withColumn("token", F.explode(F.array(F.lit(-1), F.lit(-2), "owner")))
+    closest = overlap.closest_sets(sets, ["client"], 1, 2)
+    assert bag(closest, "owner_b", "similarity") == {(0, 0.5): 99_999, (1, 0.5): 1}
+
+
 def random_edges(seed):
     """A long chain with shortcuts in one tenant; cycles, a loop and repeats in the other."""
     random = Random(seed)
