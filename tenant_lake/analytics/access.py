@@ -8,15 +8,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenant_lake.analytics.estate import ADMIN, WORKSPACE
+from tenant_lake.analytics.estate import ADMIN
 from tenant_lake.functions import dates
+from tenant_lake.keys import USER, WORKSPACE
 from tenant_lake.operators import events, overlap, snapshots, trees
 from tenant_lake.operators.directory import Directory
 from tenant_lake.operators.joins import broadcast_if_small, fan_out_join, join_on
 from tenant_lake.operators.snapshots import SNAPSHOT
 from tenant_lake.session import materialize
 
-USER = ["client", "user_id"]
 MEMBERSHIP = [*WORKSPACE, "user_id"]
 OBJECT = ["object_type", "object_id"]
 NO_RIGHT = "(none)"

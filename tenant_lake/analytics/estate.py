@@ -13,13 +13,13 @@ from tenant_lake.analytics.lineage import datasource_ids
 from tenant_lake.functions import dates, money
 from tenant_lake.functions import variants as V
 from tenant_lake.functions.expressions import let
+from tenant_lake.keys import WORKSPACE
 from tenant_lake.operators import events, overlap, snapshots, trees
 from tenant_lake.operators.merge import union_by_name
 from tenant_lake.operators.ranking import first_row
 from tenant_lake.session import materialize
 from tenant_lake.sources.services import SCAN_CALL
 
-WORKSPACE = ["client", "workspace_id"]
 USUAL_TYPES = ["report", "dataset", "dashboard", "dataflow"]
 ADMIN = "Admin"
 

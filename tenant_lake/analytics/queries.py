@@ -6,7 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenant_lake.analytics import access, estate, lineage, operations, sketches, spend, usage
+from tenant_lake.analytics import (
+    access,
+    estate,
+    licenses,
+    lineage,
+    operations,
+    sketches,
+    spend,
+    usage,
+)
 from tenant_lake.operators.directory import read_directory
 from tenant_lake.sources.inputs import DEFAULT_RUN_DATE, Inputs
 from tenant_lake.sources.lake import Lake
@@ -141,7 +150,7 @@ def license_utilization(
     """Active, idle and disabled holders of each licence."""
     inputs = Inputs(spark, data_dir)
     directory = read_directory(inputs["api_pages"])
-    return usage.license_utilization(
+    return licenses.license_utilization(
         directory, inputs["license_lookups"], inputs["activity_events"], run_date
     )
 
@@ -151,7 +160,7 @@ def reclaimable_licenses(
 ) -> DataFrame:
     """The licences that could be taken back, and the workspaces to hand over first."""
     inputs = Inputs(spark, data_dir)
-    return usage.reclaimable_licenses(
+    return licenses.reclaimable_licenses(
         read_directory(inputs["api_pages"]),
         inputs["license_lookups"],
         inputs["activity_events"],

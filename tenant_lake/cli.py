@@ -76,7 +76,13 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("transform", _transform, lake, dated)
     command.add_argument("--tenants", nargs="+", help="by default all")
     command.add_argument("--strict", action="store_true", help="fail on a rejected scan item")
-    add("load", _load, lake, dated)
+    command = add("load", _load, lake, dated)
+    command.add_argument(
+        "--repeats-since",
+        type=date.fromisoformat,
+        metavar="DATE",
+        help="look for repeated events and costs only among those loaded from this date on",
+    )
     command = add("spend", _spend, lake, dated)
     command.add_argument("--keep-all", action="store_true", help="also append restated days")
     add("restate", _restate, lake, dated)
@@ -127,7 +133,7 @@ def _transform(lake: Lake, options: Options) -> None:
 
 def _load(lake: Lake, options: Options) -> None:
     """Merge a day's silver into the star schema."""
-    gold.load_gold(lake, options.run_date).raise_on_failure()
+    gold.load_gold(lake, options.run_date, options.repeats_since).raise_on_failure()
 
 
 def _spend(lake: Lake, options: Options) -> None:

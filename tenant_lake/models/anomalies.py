@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from tenant_lake.analytics.access import check_grants
 from tenant_lake.functions.expressions import with_once
+from tenant_lake.keys import USER
 from tenant_lake.operators import events
 from tenant_lake.operators.merge import union_by_name
 from tenant_lake.operators.ranking import top_rows
 from tenant_lake.session import materialize
 
-USER = ["client", "user_id"]
 USER_DAY = [*USER, "day"]
 
 HOURS_PER_BAND = 3

@@ -13,10 +13,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenant_lake.keys import USER
 from tenant_lake.session import materialize
 
-USER = ["client", "user_id"]
-
 # Scores are rounded, so that the order in which tasks add up gradients does not show in them.
 SCORE_DIGITS = 6
 

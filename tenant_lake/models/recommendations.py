@@ -13,14 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenant_lake.keys import REPORT, USER, WORKSPACE
 from tenant_lake.operators.joins import join_on
 from tenant_lake.operators.ranking import first_row, number_rows, top_rows
 from tenant_lake.session import materialize
 
-USER = ["client", "user_id"]
-REPORT = ["client", "report_id"]
-WORKSPACE = ["client", "workspace_id"]
-
 REACH_WEIGHT = 0.01
 _TIE_BLOCKS = 64
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
@@ -65,15 +65,23 @@ def insert_new(table: AppendTable, incoming: DataFrame, key: Sequence[str]) -> N
 
 
 def first_of_new_keys(
-    table: AppendTable, incoming: DataFrame, key: Sequence[str], order: str
+    table: AppendTable,
+    incoming: DataFrame,
+    key: Sequence[str],
+    order: str,
+    remembered: Column | None = None,
 ) -> DataFrame:
     """For each key that a table lacks, one incoming row: that with the smallest ``order``.
 
     The stored keys take part in the ranking and always win. So one shuffle removes both repeats
     and known keys, and each task sends at most one row of a key into it, however hot the key is.
+    With ``remembered``, only the stored rows that meet that condition are looked at.
     """
     if not table.exists():
         return first_row(incoming, key, [order])
-    stored = table.read_around(incoming.select(*key)).select(*key, F.lit(False).alias("_is_new"))
+    stored = table.read_around(incoming.select(*key))
+    if remembered is not None:
+        stored = stored.where(remembered)
+    stored = stored.select(*key, F.lit(False).alias("_is_new"))
     rivals = union_by_name([incoming.withColumn("_is_new", F.lit(True)), stored])
     return first_row(rivals, key, ["_is_new", order]).where("_is_new").drop("_is_new")

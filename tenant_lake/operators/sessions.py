@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenant_lake.functions import dates
+from tenant_lake.keys import USER
 from tenant_lake.operators.joins import join_on
 from tenant_lake.session import materialize
 
 GAP = timedelta(minutes=30)
-USER = ["client", "user_id"]
 
 
 def sessionize(views: DataFrame, gap: timedelta = GAP) -> DataFrame:

@@ -27,12 +27,16 @@ COUNTS = "client string, table_name string, run_date date, rows_offered long, ro
 
 @dataclass(frozen=True)
 class GoldTable:
-    """A gold table, the silver table or collection that feeds it, and its key within a tenant."""
+    """A gold table, the silver table or collection that feeds it, and its key within a tenant.
+
+    A snapshot offers much the same rows every day. A journal offers each row about once.
+    """
 
     name: str
     source: str
     key: tuple[str, ...]
     is_artifact: bool = False
+    is_journal: bool = False
 
     def silver(self, lake: Lake) -> ParquetTable:
         return lake.dimensions()[self.source] if self.is_artifact else lake.silver(self.source)
@@ -44,8 +48,10 @@ REPORTS = GoldTable("dim_reports", "reports", ("source_id",), is_artifact=True)
 DATASETS = GoldTable("dim_datasets", "datasets", ("source_id",), is_artifact=True)
 USER_ACCESS = GoldTable("fact_user_access", "user_access", tuple(normalize.GRANT))
 CONTENT = GoldTable("fact_workspace_content", "workspace_content", tuple(normalize.CONTENT))
-ACTIVITIES = GoldTable("fact_activities", "activities", ("event_id",))
-SPEND = GoldTable("fact_spend", "spend", ("subscription_id", "usage_date", *costs.LABELS))
+ACTIVITIES = GoldTable("fact_activities", "activities", ("event_id",), is_journal=True)
+SPEND = GoldTable(
+    "fact_spend", "spend", ("subscription_id", "usage_date", *costs.LABELS), is_journal=True
+)
 
 STAR_SCHEMA = [ACTIVITIES, SPEND, USER_ACCESS, CONTENT, USERS, WORKSPACES, REPORTS, DATASETS]
 
@@ -63,10 +69,15 @@ class LoadResult:
             raise RuntimeError(f"Not loaded:{reasons}") from next(iter(self.failures.values()))
 
 
-def load_gold(lake: Lake, run_date: date | None = None) -> LoadResult:
+def load_gold(
+    lake: Lake, run_date: date | None = None, repeats_since: date | None = None
+) -> LoadResult:
     """Merge one run date of silver into gold, or all stored dates, the earlier ones first.
 
     A table that fails keeps its stored rows and is logged, while the others are loaded.
+
+    New rows are checked against all of gold. If the services never repeat an event or cost that was
+    loaded before some date, ``repeats_since`` lets the two journals skip their older files.
     """
     failures: dict[str, Exception] = {}
 
@@ -74,7 +85,7 @@ def load_gold(lake: Lake, run_date: date | None = None) -> LoadResult:
         try:
             silver = table.silver(lake.on(run_date))
             if silver.exists():
-                return merge_table(lake, table, silver.read())
+                return merge_table(lake, table, silver.read(), repeats_since)
         except Exception as failure:
             failures[table.name] = failure
         return no_rows(lake.spark, COUNTS)
@@ -96,7 +107,9 @@ def load_gold(lake: Lake, run_date: date | None = None) -> LoadResult:
     return LoadResult(counts, failures)
 
 
-def merge_table(lake: Lake, table: GoldTable, offered: DataFrame) -> DataFrame:
+def merge_table(
+    lake: Lake, table: GoldTable, offered: DataFrame, repeats_since: date | None = None
+) -> DataFrame:
     """Insert the stamped rows whose key neither gold nor an earlier ``dwh_date`` has; count them.
 
     All rows that share a new key on its first date enter. The decision is made on keys alone,
@@ -104,8 +117,10 @@ def merge_table(lake: Lake, table: GoldTable, offered: DataFrame) -> DataFrame:
     """
     key, target = [*table.key, "client"], lake.gold(table.name)
     offers = materialize(offered.groupBy(*key, "dwh_date").count())
-    winners = materialize(first_of_new_keys(target, offers, key, "dwh_date"))
-    target.append(join_on(offered.drop("run_date"), winners, [*key, "dwh_date"], "left_semi"))
+    remembered = loaded_since(repeats_since) if table.is_journal else None
+    winners = materialize(first_of_new_keys(target, offers, key, "dwh_date", remembered))
+    inserted = join_on(offered.drop("run_date"), winners, [*key, "dwh_date"], "left_semi")
+    target.append(inserted, rebalance=not table.is_journal)
 
     tallies = offers.select("client", "dwh_date", "count", F.lit(0).alias("inserted")).union(
         winners.select("client", "dwh_date", F.lit(0), "count")
@@ -114,3 +129,8 @@ def merge_table(lake: Lake, table: GoldTable, offered: DataFrame) -> DataFrame:
     return tallies.groupBy("client", name, run_date).agg(
         F.sum("count").alias("rows_offered"), F.sum("inserted").alias("rows_inserted")
     )
+
+
+def loaded_since(day: date | None) -> Column:
+    """Whether a gold row was loaded on or after ``day``; without one, every row was."""
+    return F.col("dwh_date") >= day if day else F.lit(True)

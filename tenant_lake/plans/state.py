@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tenant_lake.functions import variants as V
 from tenant_lake.functions.expressions import with_once
+from tenant_lake.keys import WORKSPACE
 from tenant_lake.operators import snapshots, trees
 from tenant_lake.operators.joins import broadcast_if_small, join_on
 from tenant_lake.session import materialize, run_together
 from tenant_lake.sources.lake import Lake
 from tenant_lake.sources.loads import UpsertTable
 
-WORKSPACE = ["client", "workspace_id"]
 ARTIFACT = ["client", "object_type", "object_id"]
 
 

@@ -42,12 +42,9 @@ class _Loaded:
     def _folder(self, load_no: int) -> Location:
         return self.location / f"{LOAD_NO}={load_no}"
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.hint("rebalance").write
-
-    def _write(self, rows: DataFrame) -> int:
+    def _write(self, writer: DataFrameWriter) -> int:
         load_no = max(_numbers(self.location.names()), default=0) + 1
-        writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(load_no).path, compression="snappy")
         return load_no
 
@@ -65,9 +62,13 @@ class _Loaded:
 class AppendTable(_Loaded):
     """A table that only ever gains rows and columns."""
 
-    def append(self, rows: DataFrame) -> None:
-        """Add all of ``rows`` or none of them."""
-        self._write(StoredSchema(self.location).admit(rows))
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add all of ``rows`` or none of them.
+
+        Rebalancing packs them into files of a good size. That shuffle can be left out for rows
+        that are nearly all that came out of the shuffle before.
+        """
+        self._write(self._writer(StoredSchema(self.location).admit(rows), rebalance))
 
     def read(self, loads: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given loads, by default of all; older rows are null in newer columns."""
@@ -82,6 +83,9 @@ class AppendTable(_Loaded):
         """
         return self._thin_out(self.read(), keys)
 
+    def _writer(self, rows: DataFrame, rebalance: bool) -> DataFrameWriter:
+        return (rows.hint("rebalance") if rebalance else rows).write
+
 
 class TenantAppendTable(AppendTable):
     """An append table whose loads are laid out by tenant, and within a tenant by ``order``."""
@@ -90,13 +94,11 @@ class TenantAppendTable(AppendTable):
         super().__init__(location)
         self.order = list(order)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return (
-            with_tenant_folder(materialize(rows))
-            .hint("rebalance", TENANT_FOLDER)
-            .sortWithinPartitions(TENANT_FOLDER, "client", *self.order)
-            .write.partitionBy(TENANT_FOLDER)
-        )
+    def _writer(self, rows: DataFrame, rebalance: bool) -> DataFrameWriter:
+        rows = with_tenant_folder(materialize(rows))
+        rows = rows.hint("rebalance", TENANT_FOLDER) if rebalance else rows
+        in_order = rows.sortWithinPartitions(TENANT_FOLDER, "client", *self.order)
+        return in_order.write.partitionBy(TENANT_FOLDER)
 
 
 class UpsertTable(_Loaded):
@@ -117,7 +119,7 @@ class UpsertTable(_Loaded):
         if delete is not None:
             deletions = delete.select(*self.key, F.lit(True).alias(DELETED))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        self._write(changes)
+        self._write(changes.hint("rebalance").write)
         if len(self.live_loads()) > self.compact_every:
             self.compact()
 
@@ -145,7 +147,8 @@ class UpsertTable(_Loaded):
         return rows.where(F.col(DELETED).isNull()).select(*schema.names)
 
     def compact(self) -> None:
-        self._folder(self._write(self.read())).add_file(FULL_COPY, "")
+        load_no = self._write(self.read().hint("rebalance").write)
+        self._folder(load_no).add_file(FULL_COPY, "")
 
     def live_loads(self) -> list[int]:
         """The loads that readers still need. A retention policy may remove older folders."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenant_lake.functions import dates
+from tenant_lake.keys import USER
 from tenant_lake.operators import costs
 from tenant_lake.operators.joins import join_on
 from tenant_lake.operators.paging import CHAIN
@@ -19,7 +20,6 @@ from tenant_lake.session import materialize
 from tenant_lake.sources.inputs import Inputs
 
 SCAN_CALL = ["client", "batch_no", "detail_level"]
-USER = ["client", "user_id"]
 
 
 class Service(Protocol):

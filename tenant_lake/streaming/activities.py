@@ -8,12 +8,14 @@ that a batch touches, from the ledger's events of that span of time.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenant_lake.functions import dates
+from tenant_lake.keys import USER
 from tenant_lake.operators import events, sessions
 from tenant_lake.operators.events import EVENT
 from tenant_lake.operators.joins import fan_out_join, join_on
@@ -27,13 +29,17 @@ from tenant_lake.streaming.files import Inbox, drain
 MAX_DELAY = timedelta(days=30)
 EXPORT_WINDOW = timedelta(minutes=30)
 
-USER = ["client", "user_id"]
 HOUR = ["client", "workspace_id", "hour_start"]
 
 
-def load_activities(lake: Lake, inbox: Inbox) -> None:
-    """Add each event to the activity fact once, however late or often it is delivered."""
-    drain(lake, "activities_to_gold", inbox.stream(lake.spark, "activity_events"), add_events)
+def load_activities(lake: Lake, inbox: Inbox, repeats_since: date | None = None) -> None:
+    """Add each event to the activity fact once, however late or often it is delivered.
+
+    With ``repeats_since``, events that landed before that date are taken never to come again, so
+    that a batch can skip the fact's older files.
+    """
+    stream = inbox.stream(lake.spark, "activity_events")
+    drain(lake, "activities_to_gold", stream, partial(add_events, repeats_since=repeats_since))
 
 
 def count_hourly_views(lake: Lake, inbox: Inbox) -> None:
@@ -68,10 +74,10 @@ def export_pairs(lake: Lake) -> AppendTable:
     return lake.gold("fact_exports_after_views")
 
 
-def add_events(lake: Lake, batch: DataFrame) -> None:
+def add_events(lake: Lake, batch: DataFrame, repeats_since: date | None = None) -> None:
     fact = lake.gold(gold.ACTIVITIES.name)
-    unseen = first_of_new_keys(fact, batch, EVENT, "landed_at")
-    fact.append(unseen.withColumn("dwh_date", F.to_date("landed_at")))
+    unseen = first_of_new_keys(fact, batch, EVENT, "landed_at", gold.loaded_since(repeats_since))
+    fact.append(unseen.withColumn("dwh_date", F.to_date("landed_at")), rebalance=False)
 
 
 def update_hours(lake: Lake, batch: DataFrame) -> None:
@@ -155,7 +161,7 @@ def _is_in_time() -> Column:
 def _remember(ledger: AppendTable, batch: DataFrame, *columns: str) -> None:
     """Add the batch's unseen events to a ledger."""
     unseen = first_of_new_keys(ledger, batch, EVENT, "landed_at")
-    ledger.append(unseen.select(*EVENT, "creation_time", "activity", *columns))
+    ledger.append(unseen.select(*EVENT, "creation_time", "activity", *columns), rebalance=False)
 
 
 def _time_span(rows: DataFrame, column: str) -> tuple[Column, Column]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenant_lake.keys import WORKSPACE
 from tenant_lake.operators import trees
 from tenant_lake.operators.joins import join_on
 from tenant_lake.operators.merge import insert_new
@@ -14,7 +15,6 @@ from tenant_lake.sources.lake import Lake
 from tenant_lake.sources.loads import AppendTable, UpsertTable
 from tenant_lake.streaming.files import Inbox, drain
 
-WORKSPACE = ["client", "workspace_id"]
 DOCUMENT = ["client", "run_date", "pos"]
 
 

@@ -9,7 +9,19 @@ from tenant_lake.plans import daily, gold, run_log, silver
 from tenant_lake.plans.silver import Feed
 from tenant_lake.sources.loads import AppendTable
 from tenant_lake.sources.services import RecordedService
-from tests.builders import DAY_1, DAY_2, TODAY, bag, logged, snapshot, stopping, table, user
+from tests.builders import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    TODAY,
+    bag,
+    delivery,
+    logged,
+    snapshot,
+    stopping,
+    table,
+    user,
+)
 
 FIRST = {
     "id": "w1",
@@ -61,10 +73,10 @@ def test_a_failing_table_keeps_its_rows_and_stops_no_other(two_days):
     gold.load_gold(two_days, DAY_1)
     append = AppendTable.append
 
-    def fail_for_reports(stored, rows):
+    def fail_for_reports(stored, rows, **options):
         if stored.location.path.endswith("dim_reports"):
             raise OSError("disk full")
-        return append(stored, rows)
+        append(stored, rows, **options)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(AppendTable, "append", fail_for_reports)
@@ -79,6 +91,17 @@ def test_a_failing_table_keeps_its_rows_and_stops_no_other(two_days):
     assert_both_days_are_loaded(two_days)
 
 
+def test_only_journals_forget_what_was_loaded_before_a_date(spark, two_days):
+    landings = [("old", DAY_1), ("recent", DAY_2), ("old", DAY_3), ("recent", DAY_3)]
+    rows = table(spark, "activity_events", [delivery(id, str(day)) for id, day in landings])
+    scans = table(spark, "workspace_scans", snapshot("acme", DAY_3, FIRST))
+    silver.build_silver(two_days, deliveries=Feed.of_deliveries(rows), scans=Feed.of(scans))
+    for run_date in (DAY_1, DAY_2, DAY_3):
+        gold.load_gold(two_days, run_date, repeats_since=DAY_2).raise_on_failure()
+    assert bag(two_days.gold("fact_activities").read(), "event_id") == {"old": 2, "recent": 1}
+    assert_both_days_are_loaded(two_days)
+
+
 def test_stopping_resuming_and_repeating_a_day_changes_nothing(spark, lake, data_root):
     inputs = Inputs(spark, str(data_root / "sf0.001"))
     day = TODAY, RecordedService(inputs), inputs
