@@ -33,20 +33,6 @@ def parse_elements(text: Column) -> Column:
     return _parse_whole(text, "array<variant>")
 
 
-def _parse_whole(text: Column, data_type: str) -> Column:
-    """Spark stops reading after the first value and ignores what follows it, so the text is read as
-    the first element of an array that must go on with an end mark.
-    """
-    wrapped = F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]"))
-    return let(
-        F.from_json(wrapped, f"array<{data_type}>", READER_OPTIONS),
-        lambda values: F.when(
-            (F.array_size(values) == 2) & (F.to_json(F.get(values, 1)) == _END_MARK),
-            F.get(values, 0),
-        ),
-    )
-
-
 def cast(value: Column, data_type: str, *keys: str) -> Column:
     """What lies under ``keys`` as ``data_type``; parts that do not fit become null."""
     return F.try_variant_get(value, "$" + "".join(f'["{key}"]' for key in keys), data_type)
@@ -137,3 +123,17 @@ def element_texts(text: Column, parsed: Column, key: str | None = None) -> Colum
         ),
     )
     return F.coalesce(texts, F.array())
+
+
+def _parse_whole(text: Column, data_type: str) -> Column:
+    """Spark stops reading after the first value and ignores what follows it, so the text is read as
+    the first element of an array that must go on with an end mark.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]"))
+    return let(
+        F.from_json(wrapped, f"array<{data_type}>", READER_OPTIONS),
+        lambda values: F.when(
+            (F.array_size(values) == 2) & (F.to_json(F.get(values, 1)) == _END_MARK),
+            F.get(values, 0),
+        ),
+    )

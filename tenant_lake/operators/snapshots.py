@@ -54,8 +54,8 @@ def latest(scans: DataFrame, read: Callable[[DataFrame], DataFrame]) -> DataFram
     Only a tenant's newest run date is parsed. Its older documents are read only if that date
     turns out to hold no tree; the nodes of all its dates from the latest snapshot on are kept.
     """
-    newest = broadcast_if_small(scans.groupBy("client").agg(F.max("run_date").alias("run_date")))
-    nodes = materialize(read(scans.join(newest, SNAPSHOT, "left_semi")))
+    newest = materialize(scans.groupBy("client").agg(F.max("run_date").alias("run_date")))
+    nodes = materialize(read(scans.join(broadcast_if_small(newest), SNAPSHOT, "left_semi")))
     served = trees.workspaces(nodes).select("client").distinct()
     lacking = newest.select("client").join(served, "client", "left_anti")
     if lacking.isEmpty():

@@ -6,10 +6,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -39,9 +41,23 @@ def configure(spark: SparkSession) -> SparkSession:
     for name, value in (DEFAULT_SETTINGS | listing).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+    _require_utf8(spark)
     return spark
 
 
+@lru_cache(maxsize=1)
+def _require_utf8(spark: SparkSession) -> None:
+    """Spark reads the text in a variant by the JVM's default encoding, which before Java 18 follows
+    the locale. Under any but UTF-8 it would silently garble names, so an executor is asked to try.
+    """
+    text = F.concat(F.lit('"é'), F.col("id").cast("string"), F.lit('"'))
+    probe = spark.range(1, numPartitions=1).select(F.parse_json(text).cast("string"))
+    if probe.first()[0] != "é0":
+        raise RuntimeError(
+            "Spark's JVMs must use UTF-8. Start them with LC_ALL=C.UTF-8 or -Dfile.encoding=UTF-8."
+        )
+
+
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -49,6 +65,7 @@ def get_session(
     builder = (
         SparkSession.builder.appName("tenant-lake")
         .config("spark.ui.enabled", "false")
+        .config("spark.executorEnv.LC_ALL", "C.UTF-8")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")

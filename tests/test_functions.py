@@ -1,4 +1,4 @@
-"""Strict reading of JSON values and of dates."""
+"""Strict reading of JSON values and of dates. The broken texts are made up for the tests."""
 
 from __future__ import annotations
 

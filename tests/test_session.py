@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -31,6 +35,18 @@ def test_a_cluster_must_name_its_shared_folder(master):
         session.shared_folder(cluster)
 
 
+def test_a_jvm_that_would_garble_text_is_refused():
+    attempt = subprocess.run(
+        [sys.executable, "-c", "import tenant_lake; tenant_lake.get_session('local[1]')"],
+        env={**os.environ, "JAVA_TOOL_OPTIONS": "-Dfile.encoding=US-ASCII"},
+        cwd=Path(__file__).parents[1],
+        capture_output=True,
+        text=True,
+        timeout=300,
+    )
+    assert "must use UTF-8" in attempt.stderr
+
+
 @pytest.mark.parametrize(
     ("query", "shuffles"), [(queries.user_access, 1), (queries.workspace_content, 0)]
 )
