@@ -1,10 +1,13 @@
-"""Tables that follow change: workspace states, artifact versions and the audit log."""
+"""Tables that follow change: workspace states, artifact versions and the logs."""
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from tenant_lake.plans import run_log, state
+from tenant_lake.session import run_together
 from tests.builders import DAY_1, DAY_2, DAY_3, DAY_4, at, bag, snapshot, table
 
 LISTS = [
@@ -80,3 +83,10 @@ def test_the_audit_log_repairs_entries_and_replaces_one_process_at_a_time(spark,
         ]
     )
     assert lake.audit_log().read().count() == 4
+
+
+def test_processes_can_save_their_logs_at_the_same_time(spark, lake):
+    processes = [f"process{number}" for number in range(16)]
+    entries = run_log.info(table(spark, "client string", [("acme",)]), "Work", "Done")
+    run_together(spark, [partial(run_log.save, lake, name, DAY_1, entries) for name in processes])
+    assert bag(run_log.saved_entries(lake), "process_name") == bag(processes)
