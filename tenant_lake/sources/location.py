@@ -66,12 +66,12 @@ class Location:
         finally:
             stream.close()
 
-    def add_file(self, name: str, text: str) -> None:
+    def add_file(self, name: str, content: str | bytes) -> None:
         """Create a file in this folder. Readers see all of it or nothing."""
         draft = (self / f".{uuid.uuid4().hex}")._hadoop_path
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         target = self / name
