@@ -24,8 +24,8 @@ from tenant_lake.llm.quality import fit_quality_model
 from tenant_lake.llm.repeats.dedup import remove_repeats
 from tenant_lake.llm.runtime import store
 
-# Fifty words, even if they are short ones.
-REPEAT_BYTES = 200
+# Fifty short words.
+REPEAT_BYTES = 250
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
