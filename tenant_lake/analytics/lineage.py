@@ -147,7 +147,7 @@ def refresh_value(scans: DataFrame, deliveries: DataFrame, run_date: date) -> Da
 def _fed_reports(nodes: DataFrame) -> DataFrame:
     """Each ``source`` with each current report downstream of it, as ``target``."""
     reports = snapshots.reports(nodes).select("client", F.col("object_id").alias("target"))
-    return join_on(graph.shortest_paths(_links(nodes)), reports, reports.columns, "left_semi")
+    return graph.ancestors(_links(nodes), reports)
 
 
 def _listed_ids(list_name: str) -> Column:

@@ -23,7 +23,7 @@ from tenant_lake.functions.expressions import with_once
 from tenant_lake.keys import USER
 from tenant_lake.operators import events
 from tenant_lake.operators.merge import union_by_name
-from tenant_lake.operators.ranking import top_rows
+from tenant_lake.operators.ranking import number_rows
 from tenant_lake.session import materialize
 
 USER_DAY = [*USER, "day"]
@@ -43,16 +43,17 @@ COUNTED_SIGNS = {
 PRIOR_COUNT = 0.5
 
 
-def unusual_days(
-    deliveries: DataFrame, scans: DataFrame, per_tenant: int = 20, min_other_days: int = 5
-) -> DataFrame:
-    """Each tenant's most unusual user days, with the counts behind them and the main reason."""
-    scored = score_days(describe_days(deliveries, scans), min_other_days)
-    most_unusual = [F.desc("score"), "user_id", "day"]
-    ranked = top_rows(scored.where("score > 0"), ["client"], most_unusual, per_tenant, "day_rank")
+def unusual_days(deliveries: DataFrame, scans: DataFrame, short_history: int = 5) -> DataFrame:
+    """All of a tenant's user days, most unusual first, with their counts and the main reason.
+
+    Users with fewer than ``short_history`` other days are marked, since their scores rest on little.
+    """
+    scored, score = materialize(score_days(describe_days(deliveries, scans))), F.col("score")
+    block = F.struct(-F.ceil(score * 100), F.when(score == 0, F.unix_date("day")).otherwise(0))
+    ranked = number_rows(scored, ["client"], block, [score.desc(), "day", "user_id"], "number")
     return ranked.select(
         "client",
-        "day_rank",
+        (F.col("number") + 1).alias("day_rank"),
         "user_id",
         F.col("day").alias("activity_date"),
         "score",
@@ -60,6 +61,7 @@ def unusual_days(
         *COUNTED_SIGNS.values(),
         "usual_events",
         "other_days",
+        (F.col("other_days") < short_history).alias("has_short_history"),
     )
 
 
@@ -100,15 +102,15 @@ def describe_days(deliveries: DataFrame, scans: DataFrame) -> DataFrame:
     )
 
 
-def score_days(days: DataFrame, min_other_days: int) -> DataFrame:
-    """Add ``score`` and ``main_reason`` to the days of users with enough other days."""
+def score_days(days: DataFrame) -> DataFrame:
+    """Add each day's ``score`` and, if that is positive, its ``main_reason``."""
     user = Window.partitionBy(*USER)
     counts = (*COUNTED_SIGNS.values(), *BANDS)
     others = {f"other_{name}": F.sum(name).over(user) - F.col(name) for name in counts}
     days = days.withColumns({**others, "other_days": F.count("*").over(user) - 1})
 
     def usual(name: str) -> Column:
-        return (F.col(f"other_{name}") + PRIOR_COUNT) / F.col("other_days")
+        return (F.col(f"other_{name}") + PRIOR_COUNT) / F.greatest("other_days", F.lit(1))
 
     def expected_in(band: str) -> Column:
         history = F.col("other_event_count") + PRIOR_COUNT * len(BANDS)
@@ -118,10 +120,10 @@ def score_days(days: DataFrame, min_other_days: int) -> DataFrame:
     signs["hours"] = reduce(add, (_excess(F.col(band), expected_in(band)) for band in BANDS))
     named = (F.struct(F.col(sign).alias("score"), F.lit(sign).alias("sign")) for sign in signs)
     return (
-        with_once(days.where(F.col("other_days") >= max(min_other_days, 1)), **signs)
+        with_once(days, **signs)
         .withColumn("score", F.round(reduce(add, map(F.col, signs)), 4))
-        .withColumn("main_reason", F.greatest(*named)["sign"])
-        .withColumn("usual_events", F.col("other_event_count") / F.col("other_days"))
+        .withColumn("main_reason", F.when(F.col("score") > 0, F.greatest(*named)["sign"]))
+        .withColumn("usual_events", F.try_divide("other_event_count", "other_days"))
     )
 
 

@@ -49,6 +49,6 @@ def viewer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tenant's twenty user days that depart most from that user's habits."""
+    """Each tenant's user days, ranked by how far they depart from that user's habits."""
     inputs = Inputs(spark, data_dir)
     return anomalies.unusual_days(inputs["activity_events"], inputs["workspace_scans"])

@@ -42,6 +42,28 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     return paths
 
 
+def ancestors(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each of the ``targets`` (client, target) with every other node that reaches it, as ``source``.
+
+    The search runs backwards, so it never holds more pairs than it returns. Along nodes with a
+    single input it also takes jumps, which double in length and number at most one per node.
+    """
+    via, end = ["client", "via"], {"source": "via"}
+    steps = stage(edges.select("client", F.col("target").alias("via"), "source").distinct())
+    inputs = steps.groupBy(*via).agg(F.max("source").alias("source"), F.count("*").alias("inputs"))
+    jumps = inputs.where(F.col("inputs") == 1).drop("inputs")
+    direct = join_on(steps.withColumnRenamed("via", "target"), targets, targets.columns, "semi")
+    pairs = newest = stage(direct.select(*EDGE))
+    while not newest.isEmpty():
+        doubled = join_on(jumps.toDF("client", "start", "via"), jumps, via)
+        jumps = stage(doubled.select("client", F.col("start").alias("via"), "source"))
+        stepped = fan_out_join(newest.withColumnsRenamed(end), steps, via).select(*EDGE)
+        jumped = join_on(pairs.withColumnsRenamed(end), jumps, via).select(*EDGE)
+        newest = stage(stepped.union(jumped).subtract(pairs))
+        pairs = pairs.union(newest)
+    return pairs.where(F.col("source") != F.col("target"))
+
+
 def longest_paths(edges: DataFrame) -> DataFrame:
     """For every target, as ``depth``, the longest path into it; null if it lies behind a cycle.
 
