@@ -87,7 +87,7 @@ def add_snapshots(lake: Lake, scans: DataFrame) -> None:
     to a tenant's last recorded change are passed over, so loading a date again changes nothing.
     """
     table = artifact_versions(lake)
-    stored = materialize(table.read()) if table.exists() else None
+    stored = materialize(_last_versions(table.read())) if table.exists() else None
     if stored is not None:
         last_change = F.max(F.greatest("valid_from", "valid_to")).alias("last_change")
         recorded = broadcast_if_small(stored.groupBy("client").agg(last_change))
@@ -114,6 +114,14 @@ def add_snapshots(lake: Lake, scans: DataFrame) -> None:
     table.upsert(_changed_versions(spans))
 
 
+def _last_versions(versions: DataFrame) -> DataFrame:
+    """The open versions, and of each artifact's closed ones only the last number and dates."""
+    is_open = F.col("valid_to").isNull()
+    lasts = (F.max(name).alias(name) for name in ("version_no", "valid_from", "valid_to"))
+    closed = versions.where(~is_open).groupBy(*ARTIFACT).agg(*lasts)
+    return versions.where(is_open).unionByName(closed, allowMissingColumns=True)
+
+
 def _stored_spans(stored: DataFrame, calendar: DataFrame) -> DataFrame:
     """The versions of the tenants in ``calendar``; open ones run up to the first new snapshot."""
     firsts = calendar.where(F.col("previous_run_date").isNull()).select("client", "run_date")
