@@ -9,6 +9,7 @@ from tenant_lake.analytics.spend import daily_series
 from tenant_lake.functions import dates, money
 from tenant_lake.operators import events
 from tenant_lake.operators.joins import join_on
+from tenant_lake.operators.merge import first_of_new_keys
 from tenant_lake.session import materialize
 from tenant_lake.sources.lake import Lake
 from tenant_lake.sources.loads import UpsertTable
@@ -30,14 +31,22 @@ def viewer_sketches(lake: Lake) -> UpsertTable:
 
 
 def store_viewer_sketches(lake: Lake, deliveries: DataFrame) -> None:
-    """Summarise the days that ``deliveries`` covers."""
+    """Summarise anew each day that ``deliveries`` touches, from all its events seen so far."""
+    ledger, day = lake.ledger("viewer_sketches"), ["client", "view_date"]
+    dated = deliveries.withColumn("view_date", F.to_date("creation_time"))
+    unseen = first_of_new_keys(ledger, dated, events.EVENT, "landed_at")
+    entries = unseen.select("event_id", *day, "activity", "user_id", "workspace_id")
+    ledger.append(entries.sortWithinPartitions("view_date"), rebalance=False, key=events.EVENT)
+    touched = materialize(dated.select(*day).distinct())
+    since = F.lit(touched.agg(F.min("view_date")).first()[0]).cast("date")
     # The sketch would ignore an empty string, so it is given a hash of the id.
     sketch = F.hll_sketch_agg(F.xxhash64("user_id"), VIEWER_SKETCH_BITS)
     viewer_sketches(lake).upsert(
-        events.views(deliveries)
-        .where(F.col("user_id").isNotNull())
-        .groupBy("client", "workspace_id", F.to_date("creation_time").alias("view_date"))
+        ledger.read()
+        .where(events.is_view() & F.col("user_id").isNotNull() & (F.col("view_date") >= since))
+        .groupBy(*day, "workspace_id")
         .agg(F.count("*").alias("view_count"), sketch.alias("viewers"))
+        .join(touched, day, "left_semi")
     )
 
 

@@ -16,11 +16,14 @@ from tenant_lake.models import queries as model_queries
 from tenant_lake.plans import daily, gold, run_log, silver, silver_current, spend, state
 from tenant_lake.plans.backfill import backfill_gold
 from tenant_lake.plans.conversion import convert_files
+from tenant_lake.plans.directory_and_sources import load_directory_and_sources
+from tenant_lake.plans.ingest import ingest_folder
 from tenant_lake.session import get_session
 from tenant_lake.sources.inputs import Inputs
 from tenant_lake.sources.lake import Lake
 from tenant_lake.sources.live_service import LiveService
 from tenant_lake.sources.services import RecordedService, Service
+from tenant_lake.streaming.activities import load_extracted
 from tenant_lake.streaming.files import Inbox
 from tenant_lake.streaming.replay import STREAMS, replay
 
@@ -76,13 +79,9 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("transform", _transform, lake, dated)
     command.add_argument("--tenants", nargs="+", help="by default all")
     command.add_argument("--strict", action="store_true", help="fail on a rejected scan item")
-    command = add("load", _load, lake, dated)
-    command.add_argument(
-        "--repeats-since",
-        type=date.fromisoformat,
-        metavar="DATE",
-        help="look for repeated events and costs only among those loaded from this date on",
-    )
+    add("load", _load, lake, dated)
+    add("directory", _directory, lake, dated)
+    add("seed", _seed, lake, inputs)
     command = add("spend", _spend, lake, dated)
     command.add_argument("--keep-all", action="store_true", help="also append restated days")
     add("restate", _restate, lake, dated)
@@ -95,10 +94,13 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("dataset", help="the middle part of the file names, such as workspaces")
     command.add_argument("folder")
     command.add_argument("--strict", action="store_true", help="fail on a malformed file")
+    command = add("ingest", _ingest, lake)
+    command.add_argument("folder", help="whole-document files of lists, scans and activities")
+    command.add_argument("--run-date", type=date.fromisoformat, help="by default all dates")
     command = add("stream", _stream, lake)
     command.add_argument("name", choices=STREAMS)
     command.add_argument("inbox", help="the folder in which files of JSON lines arrive")
-    command.add_argument("--max-files", type=int, help="per batch; by default all that wait")
+    add("follow", _follow, lake, dated, inputs, service)
     command = add("replay", _replay, lake, inputs)
     command.add_argument("name", choices=STREAMS)
     command.add_argument("inbox", help="the folder from which the stream will go on reading")
@@ -133,7 +135,17 @@ def _transform(lake: Lake, options: Options) -> None:
 
 def _load(lake: Lake, options: Options) -> None:
     """Merge a day's silver into the star schema."""
-    gold.load_gold(lake, options.run_date, options.repeats_since).raise_on_failure()
+    gold.load_gold(lake, options.run_date).raise_on_failure()
+
+
+def _directory(lake: Lake, options: Options) -> None:
+    """Carry a day's directory users, licences and data sources through silver to gold."""
+    load_directory_and_sources(lake, options.run_date).raise_on_failure()
+
+
+def _seed(lake: Lake, options: Options) -> None:
+    """Start or complete the cost history from the saved cost files in the input tables."""
+    spend.append_history(lake, Inputs(lake.spark, options.inputs)["cost_files"])
 
 
 def _spend(lake: Lake, options: Options) -> None:
@@ -169,13 +181,25 @@ def _backfill(lake: Lake, options: Options) -> None:
 
 
 def _convert(lake: Lake, options: Options) -> None:
-    """Rewrite whole-document JSON files as JSON lines."""
+    """Land one dataset's whole-document JSON files in bronze, as JSON lines."""
     convert_files(lake, options.folder, options.dataset, options.strict)
 
 
+def _ingest(lake: Lake, options: Options) -> None:
+    """Carry a folder of whole-document JSON files through bronze and silver to gold."""
+    ingest_folder(lake, options.folder, options.run_date)
+
+
+def _follow(lake: Lake, options: Options) -> None:
+    """Fetch the missing activity days, and stream all newly landed ones into the activity fact."""
+    sources = _service_and_inputs(lake, options)
+    daily.run_extract("activities", lake, options.run_date, *sources, options.refetch_partial)
+    load_extracted(lake)
+
+
 def _stream(lake: Lake, options: Options) -> None:
     """Let a streaming job take in the files that have arrived since it last ran."""
-    STREAMS[options.name].run(lake, Inbox(options.inbox, options.max_files))
+    STREAMS[options.name].run(lake, Inbox(options.inbox))
 
 
 def _replay(lake: Lake, options: Options) -> None:

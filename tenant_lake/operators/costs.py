@@ -53,8 +53,11 @@ def read_files(files: DataFrame) -> DataFrame:
     one without elements gives one row ``empty_file``. Bad ones keep their ``raw_text``.
 
     A service response lists arrays under ``properties.rows``. A ``silver`` file, which is a history
-    saved earlier, is an array of objects whose keys are the positions.
+    saved earlier, is an array of objects whose keys are the positions. A response may come in
+    pages, each with the index of its ``first_row``.
     """
+    if "first_row" not in files.columns:
+        files = files.withColumn("first_row", F.lit(0))
     body, element, values = F.col("body"), F.col("row.element"), F.col("values")
     # A variant holds a number with an exponent or over 38 digits as a double. A file that has one
     # is read a second time with its numbers in quotes, which keeps their digits.
@@ -62,6 +65,7 @@ def read_files(files: DataFrame) -> DataFrame:
     pairs = F.arrays_zip("element", F.coalesce("quoted", F.array()).alias("quoted"))
     rows = with_once(files, element=_elements(body), quoted=_elements(quoted)).select(
         *FILE,
+        "first_row",
         F.col("element").isNull().alias("is_unreadable"),
         F.when(F.col("element").isNull(), body).alias("bad_body"),
         pairs.alias("rows"),
@@ -85,7 +89,7 @@ def read_files(files: DataFrame) -> DataFrame:
     )
     return with_once(rows, **typed).select(
         *FILE,
-        "row_index",
+        (F.col("first_row") + F.col("row_index")).cast("int").alias("row_index"),
         status.alias("status"),
         *(F.when(is_valid, F.col(name)).alias(name) for name in COST_ROW),
         F.when(status != "ok", F.coalesce("bad_body", F.to_json(element))).alias("raw_text"),
@@ -112,8 +116,8 @@ def readable_files(rows: DataFrame) -> DataFrame:
 def to_envelopes(totals: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Pack daily totals into a response ``body`` for each subscription, with or without rows.
 
-    A subscription with more than ``ROWS_PER_ENVELOPE`` rows gets several responses, like the pages
-    of a long answer, so that no task holds all of it. ``totals`` is read twice.
+    A subscription with more than ``ROWS_PER_ENVELOPE`` rows gets several responses, numbered by
+    ``page_no``, so that no value holds all of it. ``totals`` is read twice.
     """
     labels = F.to_json(F.array(*LABELS))
     row = F.concat_ws(
@@ -134,7 +138,8 @@ def to_envelopes(totals: DataFrame, subscriptions: DataFrame) -> DataFrame:
     columns = json.dumps(RESPONSE_COLUMNS, separators=(",", ":"))
     head = '{"properties":{"columns":' + columns + ',"rows":['
     body = F.concat_ws("", F.lit(head), "rows", F.lit("]}}"))
-    return subscriptions.join(pages, SUBSCRIPTION, "left").select(*SUBSCRIPTION, body.alias("body"))
+    numbered = F.zeroifnull("page").alias("page_no"), body.alias("body")
+    return subscriptions.join(pages, SUBSCRIPTION, "left").select(*SUBSCRIPTION, *numbered)
 
 
 def _is_silver() -> Column:

@@ -69,3 +69,8 @@ def from_records(records: DataFrame) -> DataFrame:
         dates.read_iso_time(V.string(fields[TIME_FIELD])).alias("creation_time"),
         F.to_json(others).alias("extra_json"),
     )
+
+
+def from_bronze(records: DataFrame) -> DataFrame:
+    """Like :func:`from_records`, for records that landed at the start of their ``run_date``."""
+    return from_records(records).withColumn("landed_at", F.col("run_date").cast("timestamp"))

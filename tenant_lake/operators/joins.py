@@ -15,9 +15,6 @@ BROADCAST_BYTES = 32 * 2**20
 ROW_OVERHEAD_BYTES = 32
 TILE_ROWS = 1000
 
-# The size of a key filter in 64-bit words. It stays selective up to some ten million keys.
-FILTER_WORDS = 2**20
-
 
 def join_on(
     left: DataFrame,
@@ -52,23 +49,6 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
     return F.broadcast(rows) if size <= max_bytes else rows
 
 
-def may_match(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop most of the ``rows`` that equal no row of ``keys`` in its columns, without a shuffle.
-
-    No matching row is dropped, so an exact join can follow, which then moves only what is left of
-    a large table. The keys are folded into a Bloom filter of at most ``FILTER_WORDS`` rows, however
-    many they are, and only that is broadcast. Both sides must have the same key types.
-    """
-    digest = F.xxhash64(*keys.columns)
-    word = F.pmod(digest, F.lit(FILTER_WORDS))
-    offsets = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
-    one = F.lit(1).cast("bigint")
-    mask = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, n) for n in offsets))
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
-
-
 def fan_out_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:

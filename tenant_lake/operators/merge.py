@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
@@ -50,10 +50,16 @@ def merge_new_rows(stored: DataFrame | None, incoming: DataFrame, key: Sequence[
 
 
 def not_yet_in(table: AppendTable, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The incoming rows whose key a table lacks; all of them if it does not exist yet."""
+    """The incoming rows whose key a table lacks; all of them if it does not exist yet.
+
+    If the table has an index on that key, only the incoming rows are shuffled.
+    """
     if not table.exists():
         return incoming
-    return new_rows(incoming, table.read_around(incoming.select(*key)), key)
+    index = table.index_on(key)
+    if index is None:
+        return new_rows(incoming, table.read(), key)
+    return index.unknown(incoming, table.loads())
 
 
 def insert_new(table: AppendTable, incoming: DataFrame, key: Sequence[str]) -> None:
@@ -65,23 +71,10 @@ def insert_new(table: AppendTable, incoming: DataFrame, key: Sequence[str]) -> N
 
 
 def first_of_new_keys(
-    table: AppendTable,
-    incoming: DataFrame,
-    key: Sequence[str],
-    order: str,
-    remembered: Column | None = None,
+    table: AppendTable, incoming: DataFrame, key: Sequence[str], *order: str
 ) -> DataFrame:
-    """For each key that a table lacks, one incoming row: that with the smallest ``order``.
+    """For each key that a table lacks, one incoming row: the first by ``order``.
 
-    The stored keys take part in the ranking and always win. So one shuffle removes both repeats
-    and known keys, and each task sends at most one row of a key into it, however hot the key is.
-    With ``remembered``, only the stored rows that meet that condition are looked at.
+    Each task sends at most one row of a key into a shuffle, however hot the key is.
     """
-    if not table.exists():
-        return first_row(incoming, key, [order])
-    stored = table.read_around(incoming.select(*key))
-    if remembered is not None:
-        stored = stored.where(remembered)
-    stored = stored.select(*key, F.lit(False).alias("_is_new"))
-    rivals = union_by_name([incoming.withColumn("_is_new", F.lit(True)), stored])
-    return first_row(rivals, key, ["_is_new", order]).where("_is_new").drop("_is_new")
+    return not_yet_in(table, first_row(incoming, key, order), key)

@@ -121,12 +121,14 @@ def rejected_records(records: DataFrame) -> DataFrame:
 def workspace_records(records: DataFrame) -> DataFrame:
     """The parsed workspace list, stamped. The stamps replace source fields of their names.
 
-    ``workspace_id`` is the id if that is a JSON string, whatever type its own column gets.
+    ``workspace_id`` and ``workspace_name`` hold only JSON strings, whatever type the columns of
+    those fields get.
     """
     return stamp(records.where(F.col("fields").isNotNull())).select(
         *SNAPSHOT,
         "dwh_date",
         V.string(F.col("fields")["id"]).alias("workspace_id"),
+        V.string(F.col("fields")["name"]).alias("workspace_name"),
         F.map_filter("fields", lambda key, _: ~key.isin(STAMPS)).alias("fields"),
     )
 

@@ -6,7 +6,7 @@ the first good page that does not ask for another, and broken at a missing or ba
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -69,6 +69,19 @@ def audit_chains(pages: DataFrame) -> DataFrame:
     return _outcomes(_line_up(headers), pages.select(*CHAIN))
 
 
+def asks_for_more(endpoint: str, page: Mapping, page_size: int) -> bool:
+    """Whether a decoded page asks for another, for a client that has to decide before it is stored.
+
+    :func:`_parse` applies the same rule to stored pages.
+    """
+    records, token = page.get(RECORDS_KEY), page.get(TOKEN_KEY)
+    return {
+        "activities": isinstance(token, str) and token != "",
+        "users": NEXT_LINK_KEY in page,
+        "workspaces": isinstance(records, list) and len(records) == page_size,
+    }.get(endpoint, False)
+
+
 def _parse(pages: DataFrame) -> DataFrame:
     """``ending`` is the status that a page gives its chain, and null if it asks for another."""
     text, page, endpoint = F.col("body"), F.col("page"), F.col("endpoint")

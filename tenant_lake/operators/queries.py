@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenant_lake.functions import dates
+from tenant_lake.functions import variants as V
 from tenant_lake.operators import costs, events, manifest, merge, normalize, paging, trees, widen
+from tenant_lake.operators.ranking import first_row
 from tenant_lake.operators.snapshots import SNAPSHOT, backlog_and_newest
 from tenant_lake.session import materialize
 from tenant_lake.sources.inputs import DEFAULT_RUN_DATE, Inputs
@@ -127,14 +129,22 @@ def rejection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _count_by_input(rejects, F.col("reason"))
 
 
-def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records each bronze input brought, by tenant and run date."""
+def load_counts(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """How many records each input brought, and how many events were new, by tenant and run date."""
     inputs = Inputs(spark, data_dir)
+    deliveries = inputs["activity_events"].withColumn("run_date", F.to_date("landed_at"))
+    pages = inputs["api_pages"].where((F.col("endpoint") == "users") & (F.col("request_key") == "all"))
+    users = paging.assemble(pages, pages.select(*paging.CHAIN).distinct()).records
+    answers = inputs["license_lookups"].where(F.col("error_text").isNull()).distinct()
+    licenses = answers.select("client", F.explode(V.elements(V.parse(F.col("body")), "value")))
     records = {
         "workspace_lists": inputs["workspace_lists"],
         "workspace_scans": inputs["workspace_scans"],
-        "activity_events": inputs["activity_events"].withColumn("run_date", F.to_date("landed_at")),
+        "activity_events": deliveries,
+        "inserted_events": events.first_deliveries(deliveries),
         "cost_files": costs.valid_rows(costs.read_files(inputs["cost_files"])),
+        "users": users.withColumn("run_date", F.lit(run_date)),
+        "licenses": licenses.withColumn("run_date", F.lit(run_date)),
     }
     return _count_by_input(records, F.col("run_date"))
 
@@ -170,13 +180,13 @@ def new_grants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merged_cost_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the cost files, and the metered totals of the days and labels that they lack."""
+    """Costs as first reported, and the metered totals of the days and labels that no file has."""
     stored, metered = _stored_and_metered(Inputs(spark, data_dir))
     return merge.merge_new_rows(materialize(stored), metered, costs.SPEND_KEY)
 
 
 def stacked_cost_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the cost files and all metered totals, in one table with the columns of both."""
+    """Reported and metered costs side by side, for comparison; the metered have no file kind."""
     return merge.union_by_name(_stored_and_metered(Inputs(spark, data_dir)))
 
 
@@ -185,7 +195,9 @@ def _flat_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_and_metered(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    stored = costs.valid_rows(costs.read_files(inputs["cost_files"]))
+    """One row per day and labels from the cost files, which overlap, and one from the meters."""
+    reported = costs.valid_rows(costs.read_files(inputs["cost_files"]))
+    stored = first_row(reported, costs.SPEND_KEY, ["run_date", "file_kind", "total_cost"])
     return stored, costs.daily_totals(inputs["usage_records"])
 
 

@@ -1,19 +1,21 @@
 """Turn records with open keys into wide tables with one column per key, and back.
 
-Only the names and types of columns are ever collected, and their number is checked.
+Only the names and types of columns are ever collected. One write makes columns of the
+``MAX_COLUMNS`` keys that most rows have; the values of any others are kept as text in a map.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenant_lake.functions import variants as V
-from tenant_lake.sources.schemas import SOURCE_KEY, claim_name, source_fields
+from tenant_lake.operators.ranking import top_rows
+from tenant_lake.sources.schemas import SOURCE_KEY, SURPLUS, claim_name, source_fields
 
-MAX_COLUMNS = 10_000
+MAX_COLUMNS = 2000
 
 
 def widen_records(rows: DataFrame) -> DataFrame:
@@ -25,19 +27,22 @@ def widen_records(rows: DataFrame) -> DataFrame:
     value, kind = F.col("value"), F.col("kind")
     values = rows.select(F.explode("fields")).withColumn("kind", V.json_type(value))
     is_integer = F.when(kind == "number", F.schema_of_variant(value) == "BIGINT")
-    kinds = values.groupBy("key").agg(F.collect_set(F.when(is_integer, "integer").otherwise(kind)))
+    kinds = F.collect_set(F.when(is_integer, "integer").otherwise(kind))
+    keys = values.groupBy("key").agg(kinds, F.count("*").alias("count"))
     columns = {
         key: V.cast(F.col("fields")[key], _column_type(set(found) - {"null"}))
-        for key, found in _collect_columns(kinds)
+        for key, found, _ in keys.orderBy(F.desc("count"), "key").take(MAX_COLUMNS + 1)
     }
-    return _with_source_columns(rows, "fields", columns)
+    return _with_source_columns(rows, "fields", columns, lambda each: V.cast(each, "string"))
 
 
 def widen_collections(rows: DataFrame) -> dict[str, DataFrame]:
     """Split attribute sets by collection into tables whose columns are their own attributes."""
-    names = rows.select("collection_name", F.explode("attributes.key")).distinct()
+    names = rows.select("collection_name", F.explode("attributes.key").alias("key"))
+    counts, order = names.groupBy("collection_name", "key").count(), [F.desc("count"), "key"]
+    commonest = top_rows(counts, ["collection_name"], order, MAX_COLUMNS + 1, "rank")
     columns: dict[str, dict[str, Column]] = {}
-    for collection, key in _collect_columns(names):
+    for _, collection, key in sorted(commonest.select("rank", *names.columns).collect()):
         columns.setdefault(collection, {})[key] = F.col("attributes")[key]
     as_maps = rows.withColumn("attributes", F.map_from_entries("attributes"))
     return {
@@ -49,12 +54,15 @@ def widen_collections(rows: DataFrame) -> dict[str, DataFrame]:
 
 
 def source_values(wide: DataFrame) -> Column:
-    """The source columns of a wide row as an array of (key, value), with values as text."""
+    """The source fields of a wide row as an array of (key, value), with values as text."""
     pairs = (
         F.struct(F.lit(key).alias("key"), F.col(field.name).cast("string").alias("value"))
         for key, field in source_fields(wide).items()
     )
-    return F.array(*pairs).cast("array<struct<key:string,value:string>>")
+    values = F.array(*pairs).cast("array<struct<key:string,value:string>>")
+    if SURPLUS not in wide.columns:
+        return values
+    return F.concat(values, F.coalesce(F.map_entries(SURPLUS), F.array()))
 
 
 def filled_count(wide: DataFrame) -> Column:
@@ -70,18 +78,21 @@ def _column_type(kinds: set[str]) -> str:
     return "double" if kinds and kinds <= {"integer", "number"} else "string"
 
 
-def _collect_columns(columns: DataFrame) -> list[Row]:
-    found = columns.orderBy(columns.columns[0]).limit(MAX_COLUMNS + 1).collect()
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The records have over {MAX_COLUMNS} keys, too many for wide tables.")
-    return found
-
-
-def _with_source_columns(rows: DataFrame, packed: str, columns: Mapping[str, Column]) -> DataFrame:
+def _with_source_columns(
+    rows: DataFrame,
+    packed: str,
+    columns: Mapping[str, Column],
+    as_text: Callable[[Column], Column] = lambda value: value,
+) -> DataFrame:
+    """Unpack a map into ``columns``, which come commonest first."""
+    chosen = list(columns)[:MAX_COLUMNS]
+    if len(columns) > MAX_COLUMNS:
+        others = F.map_filter(packed, lambda key, _: ~key.isin(chosen))
+        rows = rows.withColumn(SURPLUS, F.transform_values(others, lambda _, each: as_text(each)))
     own = [name for name in rows.columns if name != packed]
     taken = {name.lower() for name in own}
     # Of keys that differ only in case, the lower-case one comes first and keeps its name.
-    keys = sorted(columns, key=lambda key: (key.lower(), key.swapcase()))
+    keys = sorted(chosen, key=lambda key: (key.lower(), key.swapcase()))
     return rows.select(
         *own,
         *(columns[key].alias(claim_name(key, taken), metadata={SOURCE_KEY: key}) for key in keys),

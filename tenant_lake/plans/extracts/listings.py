@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenant_lake.operators import paging
+from tenant_lake.operators.manifest import tenants_with
 from tenant_lake.plans import run_log
 from tenant_lake.sources.services import Service
 
@@ -16,6 +17,10 @@ def fetch_listing(service: Service, clients: DataFrame, endpoint: str) -> paging
     return paging.assemble(service.pages(chains), chains)
 
 
+def list_workspaces(service: Service, tenants: DataFrame) -> paging.Responses:
+    return fetch_listing(service, tenants_with(tenants, "bi"), "workspaces")
+
+
 def broken_chains(responses: paging.Responses, operation: str) -> DataFrame:
     """A log entry for each chain that could not be read to its end."""
     broken = responses.outcomes.where(F.col("status") != "complete")

@@ -1,5 +1,5 @@
 -- The report views of each due day that happened on that day.
-SELECT p.client, activity_date, record
+SELECT p.client, activity_date, pos, record
 FROM activity_refetch_plan p
 JOIN chain_records r
   ON r.client = p.client AND endpoint = 'activities' AND request_key = activity_date::VARCHAR

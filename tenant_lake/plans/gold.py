@@ -6,6 +6,7 @@ tables of ``plans.state`` and the latest silver snapshot show those.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -70,27 +71,27 @@ class LoadResult:
 
 
 def load_gold(
-    lake: Lake, run_date: date | None = None, repeats_since: date | None = None
+    lake: Lake,
+    run_date: date | None = None,
+    before: date = date.max,
+    tables: Sequence[GoldTable] = tuple(STAR_SCHEMA),
 ) -> LoadResult:
-    """Merge one run date of silver into gold, or all stored dates, the earlier ones first.
+    """Merge one run date of silver into gold, or all dates ``before`` one, the earlier first.
 
     A table that fails keeps its stored rows and is logged, while the others are loaded.
-
-    New rows are checked against all of gold. If the services never repeat an event or cost that was
-    loaded before some date, ``repeats_since`` lets the two journals skip their older files.
     """
     failures: dict[str, Exception] = {}
 
     def load(table: GoldTable) -> DataFrame:
         try:
             silver = table.silver(lake.on(run_date))
-            if silver.exists():
-                return merge_table(lake, table, silver.read(), repeats_since)
+            if silver.has_slices() or silver.exists() and not lake.gold(table.name).exists():
+                return merge_table(lake, table, silver.read().where(F.col("run_date") < before))
         except Exception as failure:
             failures[table.name] = failure
         return no_rows(lake.spark, COUNTS)
 
-    loaded = run_together(lake.spark, [partial(load, table) for table in STAR_SCHEMA])
+    loaded = run_together(lake.spark, [partial(load, table) for table in tables])
     counts = materialize(union_by_name(loaded))
     operation, inserted = "Merge gold", "Inserted %s rows of %s into %s"
     system = lake.spark.range(1).withColumn("client", F.lit(run_log.SYSTEM))
@@ -107,9 +108,7 @@ def load_gold(
     return LoadResult(counts, failures)
 
 
-def merge_table(
-    lake: Lake, table: GoldTable, offered: DataFrame, repeats_since: date | None = None
-) -> DataFrame:
+def merge_table(lake: Lake, table: GoldTable, offered: DataFrame) -> DataFrame:
     """Insert the stamped rows whose key neither gold nor an earlier ``dwh_date`` has; count them.
 
     All rows that share a new key on its first date enter. The decision is made on keys alone,
@@ -117,10 +116,9 @@ def merge_table(
     """
     key, target = [*table.key, "client"], lake.gold(table.name)
     offers = materialize(offered.groupBy(*key, "dwh_date").count())
-    remembered = loaded_since(repeats_since) if table.is_journal else None
-    winners = materialize(first_of_new_keys(target, offers, key, "dwh_date", remembered))
+    winners = materialize(first_of_new_keys(target, offers, key, "dwh_date"))
     inserted = join_on(offered.drop("run_date"), winners, [*key, "dwh_date"], "left_semi")
-    target.append(inserted, rebalance=not table.is_journal)
+    target.append(inserted, rebalance=not table.is_journal, key=key)
 
     tallies = offers.select("client", "dwh_date", "count", F.lit(0).alias("inserted")).union(
         winners.select("client", "dwh_date", F.lit(0), "count")
@@ -129,8 +127,3 @@ def merge_table(
     return tallies.groupBy("client", name, run_date).agg(
         F.sum("count").alias("rows_offered"), F.sum("inserted").alias("rows_inserted")
     )
-
-
-def loaded_since(day: date | None) -> Column:
-    """Whether a gold row was loaded on or after ``day``; without one, every row was."""
-    return F.col("dwh_date") >= day if day else F.lit(True)

@@ -7,24 +7,39 @@ the newest run date, which is merged into what the first run stored.
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenant_lake.functions import variants as V
 from tenant_lake.operators import normalize, widen
+from tenant_lake.operators.joins import join_on
 from tenant_lake.operators.merge import union_by_name
 from tenant_lake.operators.normalize import stamp
 from tenant_lake.operators.snapshots import SNAPSHOT, backlog_and_newest
-from tenant_lake.plans import backfill, daily, gold, run_log, silver, silver_current, spend, state
+from tenant_lake.plans import (
+    backfill,
+    daily,
+    directory_and_sources,
+    gold,
+    ingest,
+    run_log,
+    silver,
+    silver_current,
+    spend,
+    state,
+)
 from tenant_lake.plans.extracts.content import extract_workspace_content
+from tenant_lake.plans.extracts.directory import extract_directory
 from tenant_lake.plans.extracts.subscriptions import extract_costs
 from tenant_lake.plans.silver import Feed
 from tenant_lake.plans.validation import validate_scans
-from tenant_lake.session import materialize
+from tenant_lake.session import materialize, run_together
+from tenant_lake.sources import documents
 from tenant_lake.sources.inputs import DEFAULT_RUN_DATE, Inputs
 from tenant_lake.sources.lake import Lake
-from tenant_lake.sources.schemas import no_rows, source_column, source_fields
+from tenant_lake.sources.schemas import SURPLUS, no_rows, source_column, source_fields
 from tenant_lake.sources.services import RecordedService
 
 ATTRIBUTE_ROWS = (
@@ -54,10 +69,65 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     collections = [table.source for table in gold.STAR_SCHEMA if table.is_artifact]
     cost_files = Feed.of(inputs["cost_files"])
-    silver.build_silver(lake, **_bi_feeds(inputs), cost_files=cost_files, collections=collections)
-    result = gold.load_gold(lake)
-    result.raise_on_failure()
-    return result.counts
+    feeds = _bi_feeds(inputs) | {"cost_files": cost_files}
+    return _load_newest_apart(lake, silver.build_silver(lake, **feeds, collections=collections))
+
+
+def document_files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry whole-document files into the star schema; list its rows and the failed tenant days."""
+    lake, files = Lake.scratch(spark), _latest_versions(_day_files(spark, data_dir))
+    ingest.rebuild_days(lake, files)
+    _load_newest_apart(lake, files)
+    shown = {
+        gold.USERS: ("graph_id", None, None, "display_name"),
+        gold.WORKSPACES: ("workspace_id", None, None, "workspace_name"),
+        gold.REPORTS: ("source_id", None, None, "_name"),
+        gold.DATASETS: ("source_id", None, None, "_name"),
+        gold.USER_ACCESS: ("user_id", "object_id", "object_type", "access_right"),
+        gold.CONTENT: ("workspace_id", "object_id", "object_type", None),
+        gold.ACTIVITIES: ("event_id", "object_id", None, "user_id"),
+    }
+    rows = _gold_rows(lake, shown, "row_id", "object_id", "object_type", "detail")
+    return union_by_name([rows, ingest.failed_days(lake).withColumn("table_name", F.lit("failed"))])
+
+
+def silver_partial_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the tenant days with a redelivered file, and compare all tables before and after."""
+    lake, files = Lake.scratch(spark), _day_files(spark, data_dir)
+    ingest.rebuild_days(lake, files.where(~F.col("redelivered")))
+    before = materialize(_silver_rows(lake).withColumn("is_after", F.lit(False)))
+    changed = files.where("redelivered").select(*SNAPSHOT).distinct()
+    rebuilt = ingest.rebuild_days(lake, _latest_versions(files).join(changed, SNAPSHOT))
+    table, is_after = [*SNAPSHOT, "table_kind", "table_name"], F.col("is_after")
+    counts = (
+        before.union(_silver_rows(lake).withColumn("is_after", F.lit(True)))
+        .groupBy(*table, "content")
+        .agg(F.count_if(~is_after).alias("before"), F.count_if(is_after).alias("after"))
+        .withColumn("new", F.when(F.col("before") == 0, F.col("after")).otherwise(0))
+        .groupBy(*table)
+        .agg(*(F.sum(name).alias(f"rows_{name}") for name in ("before", "after", "new")))
+    )
+    is_sound = F.col("is_sound")
+    outcome = F.when(is_sound, "replaced").when(~is_sound, "failed").otherwise("untouched")
+    return counts.join(rebuilt, SNAPSHOT, "left").select(
+        *table, outcome.alias("outcome"), "rows_before", "rows_after", "rows_new"
+    )
+
+
+def directory_and_sources_to_gold(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Land directory users, licences and data sources, carry them to gold, and list its rows."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    day = lake, run_date, RecordedService(inputs), inputs["tenants"]
+    run_together(spark, [partial(extract_workspace_content, *day), partial(extract_directory, *day)])
+    directory_and_sources.load_directory_and_sources(lake, run_date).raise_on_failure()
+    shown = {
+        directory_and_sources.DIRECTORY_USERS: ("user_id", None, "display_name", "org_unit"),
+        directory_and_sources.USER_LICENSES: ("user_id", "sku_id", "sku_part_number", None),
+        directory_and_sources.DATASOURCES: ("datasource_id", None, "datasource_type", "server"),
+    }
+    return _gold_rows(lake, shown, "row_id", "sku_id", "label", "detail").drop("run_date")
 
 
 def daily_run_with_restart(
@@ -147,7 +217,13 @@ def workspace_records_table(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     ).cast("array<struct<column_name:string,column_type:string,row_count:long,filled_count:long>>")
     by_load = table.groupBy(*normalize.STAMPS).agg(profiles.alias("profiles"))
-    return by_load.select(*normalize.STAMPS, F.inline("profiles"))
+    columns = by_load.select(*normalize.STAMPS, F.inline("profiles"))
+    if SURPLUS not in table.columns:
+        return columns
+    values = table.select(*normalize.STAMPS, F.explode(SURPLUS))
+    filled = values.groupBy(*normalize.STAMPS, "key").agg(F.count("value").alias("filled"))
+    surplus = filled.join(table.groupBy(*normalize.STAMPS).count(), normalize.STAMPS)
+    return columns.union(surplus.select(*normalize.STAMPS, "key", F.lit("string"), "count", "filled"))
 
 
 def scan_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,3 +340,54 @@ def _bi_feeds(inputs: Inputs) -> dict[str, Feed]:
         "scans": Feed.of(inputs["workspace_scans"]),
         "deliveries": Feed.of_deliveries(inputs["activity_events"]),
     }
+
+
+def _load_newest_apart(lake: Lake, dated: DataFrame) -> DataFrame:
+    """Load all of silver but the last run date in ``dated``, then that date; return the counts."""
+    newest = dated.agg(F.max("run_date")).first()[0] or date.max
+    results = [gold.load_gold(lake, before=newest), gold.load_gold(lake, newest)]
+    for result in results:
+        result.raise_on_failure()
+    return union_by_name(result.counts for result in results)
+
+
+def _day_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return documents.day_files(Inputs(spark, data_dir)["bronze_files"])
+
+
+def _latest_versions(files: DataFrame) -> DataFrame:
+    again = files.where("redelivered")
+    return files.join(again.select("file_path"), "file_path", "left_anti").unionByName(again)
+
+
+def _gold_rows(lake: Lake, shown: dict[gold.GoldTable, tuple], *names: str) -> DataFrame:
+    """Some text columns of each gold table under common names; ``_name`` is the source's name."""
+    texts = ", ".join(f"{name} string" for name in names)
+    rows = no_rows(lake.spark, f"client string, table_name string, run_date date, {texts}")
+    for table, columns in shown.items():
+        if lake.gold(table.name).exists():
+            stored = lake.gold(table.name).read()
+            stored = stored.withColumn("_name", source_column(stored, "name"))
+            values = (column or F.lit(None) for column in columns)
+            rows = rows.union(stored.select("client", F.lit(table.name), "dwh_date", *values))
+    return rows
+
+
+def _silver_rows(lake: Lake) -> DataFrame:
+    """Every row of silver with its table, and as ``content`` what tells it from others."""
+    compared = {
+        "workspaces": ["workspace_id", "workspace_name"],
+        "activities": ["event_id"],
+        "users": ["graph_id", "email_address", "display_name"],
+        "user_access": normalize.GRANT,
+        "workspace_content": normalize.CONTENT,
+    }
+    tables = [(lake.silver(n).read(), "fixed", F.lit(n), F.array(*by)) for n, by in compared.items()]
+    for wide in (table.read() for table in lake.dimensions().stored()):
+        filled = F.filter(widen.source_values(wide), lambda pair: pair["value"].isNotNull())
+        tables.append((wide, "dimension", F.col("collection_name"), F.sort_array(filled)))
+    names = [*SNAPSHOT, "table_kind", "table_name", "content"]
+    return union_by_name(
+        rows.select(*SNAPSHOT, F.lit(kind), name, F.to_json(content)).toDF(*names)
+        for rows, kind, name, content in tables
+    )

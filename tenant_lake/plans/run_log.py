@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -51,6 +53,19 @@ def save(lake: Lake, process: str, run_date: date | None, *entries: DataFrame) -
     rows.hint("rebalance").write.parquet(folder.path, "append")
 
 
+@contextmanager
+def failure_logged(
+    lake: Lake, process: str, run_date: date | None, operation: str
+) -> Iterator[None]:
+    """Log any error of the block before it is passed on."""
+    try:
+        yield
+    except Exception as failure:
+        system = lake.spark.range(1).withColumn("client", F.lit(SYSTEM))
+        save(lake, process, run_date, error(system, operation, "Failed: %s", F.lit(str(failure))))
+        raise
+
+
 def saved_entries(lake: Lake) -> DataFrame:
     """What the jobs have logged, in the shape of the input table ``run_logs``."""
     entries = no_rows(lake.spark, SCHEMAS["run_logs"])

@@ -7,7 +7,7 @@ table is replaced for exactly the tenants and dates that its bronze input covers
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -50,26 +50,26 @@ def transform_day(
     lake: Lake, run_date: date, clients: Sequence[str] | None = None, strict: bool = False
 ) -> DataFrame:
     """Build silver from what the extracts landed on a run date, for all tenants or for some."""
-    today = lake.on(run_date)
     is_wanted = F.lit(True) if clients is None else F.col("client").isin(list(clients))
+    return transform_slices(lake.on(run_date), lambda rows: rows.where(is_wanted), strict)
+
+
+def transform_slices(
+    lake: Lake, choose: Callable[[DataFrame], DataFrame], strict: bool = False
+) -> DataFrame:
+    """Build silver from the bronze that ``choose`` keeps, going by ``client`` and ``run_date``."""
 
     def feed(table: JsonLines, rows: DataFrame | None = None) -> Feed:
         rows = table.read() if rows is None else rows
-        scope = table.slices().select(*SNAPSHOT).distinct()
-        return Feed(rows.where(is_wanted), scope.where(is_wanted))
-
-    audit = today.bronze_activities()
-    deliveries = (
-        events.from_records(audit.read())
-        .withColumn("landed_at", F.col("run_date").cast("timestamp"))
-        .drop("activity_date", "pos", "doc")
-    )
+        return Feed(choose(rows), choose(table.slices().select(*SNAPSHOT).distinct()))
+
+    audit = lake.bronze_activities()
     return build_silver(
-        today,
-        lists=feed(today.bronze("workspaces")),
-        scans=feed(today.bronze("workspace_content")),
-        deliveries=feed(audit, deliveries),
-        cost_files=feed(today.bronze_costs(), landed_cost_files(today)),
+        lake,
+        lists=feed(lake.bronze("workspaces")),
+        scans=feed(lake.bronze("workspace_content")),
+        deliveries=feed(audit, events.from_bronze(audit.read()).drop("activity_date", "pos", "doc")),
+        cost_files=feed(lake.bronze_costs(), landed_cost_files(lake)),
         strict=strict,
     )
 
@@ -94,8 +94,9 @@ def build_silver(
         (write_workspaces, lists),
         (write_spend, cost_files),
     ]
-    written = run_together(lake.spark, [partial(step, lake, feed) for step, feed in steps if feed])
-    counts = materialize(union_by_name(written))
+    writes = [partial(step, lake, feed) for step, feed in steps if feed]
+    with run_log.failure_logged(lake, "transform", lake.run_date, "Write silver"):
+        counts = materialize(union_by_name(run_together(lake.spark, writes)))
     entries = run_log.info(
         counts, "Write silver", "Wrote %s rows of %s to %s", "row_count", "run_date", "table_name"
     )
@@ -140,8 +141,12 @@ def write_scan_tables(
 def write_dimensions(
     lake: Lake, nodes: DataFrame, scope: DataFrame, collections: Sequence[str] | None = None
 ) -> DataFrame:
-    """Write the distinct attribute sets of each collection as a wide table of its own."""
-    sets = materialize(stamp(normalize.artifact_attributes(nodes, collections).distinct()))
+    """Write the distinct attribute sets of each collection as a wide table of its own.
+
+    The sets are staged in the order of their collections, so each table reads only its own pages.
+    """
+    distinct = stamp(normalize.artifact_attributes(nodes, collections).distinct())
+    sets = stage(distinct.sortWithinPartitions("collection_name"))
     lake.dimensions().replace(widen.widen_collections(sets), scope)
     return _counts(sets, "dimension", F.col("collection_name"))
 

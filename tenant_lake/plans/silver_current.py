@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenant_lake.operators import normalize, snapshots, trees, widen
+from tenant_lake.operators.joins import broadcast_if_small, join_on
 from tenant_lake.operators.snapshots import SNAPSHOT
 from tenant_lake.plans import run_log
 from tenant_lake.session import materialize, run_together
@@ -33,9 +34,17 @@ def refresh_day(
 def refresh_current(
     lake: Lake, scans: DataFrame, collections: Sequence[str] = DEFAULT_COLLECTIONS
 ) -> None:
-    """Replace each tenant's tables from its latest snapshot among ``scans``."""
+    """Replace each tenant's tables from its latest snapshot among ``scans``.
+
+    A snapshot that is older than the one that a tenant's tables show is passed over.
+    """
+    shown = lake.ledger("current_snapshots")
+    if shown.exists():
+        newest = broadcast_if_small(shown.read().groupBy("client").agg(F.max("shown").alias("shown")))
+        scans = join_on(scans, newest, ["client"], "left_anti", F.col("run_date") < F.col("shown"))
     nodes = snapshots.latest(scans, partial(normalize.flatten, members=normalize.member_fields()))
     refreshed = materialize(trees.workspaces(nodes).groupBy(*SNAPSHOT).count())
+    shown.append(refreshed.select("client", F.col("run_date").alias("shown")))
     scope = refreshed.select("client")
     label = F.coalesce("collection_name", F.lit("workspace")).alias("type_label")
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tenant_lake.operators import costs
 from tenant_lake.operators.costs import FILE, SPEND_KEY, SUBSCRIPTION
-from tenant_lake.operators.joins import broadcast_if_small, join_on
-from tenant_lake.operators.merge import first_of_new_keys, insert_new, not_yet_in
+from tenant_lake.operators.joins import join_on
+from tenant_lake.operators.merge import first_of_new_keys, insert_new, new_rows
 from tenant_lake.operators.ranking import first_row
 from tenant_lake.plans.extracts.subscriptions import landed_cost_files
 from tenant_lake.session import materialize, run_together
@@ -33,16 +33,19 @@ def restate_day(lake: Lake, run_date: date) -> None:
 
 
 def append_history(lake: Lake, files: DataFrame, keep_all: bool = False) -> None:
-    """Seed the history of subscriptions that have none, and append the daily files to it.
+    """Append each subscription's seed file, if it has one here, and then its daily files.
 
     A row is left out if an earlier file brought its day and labels, so a restated cost never
-    replaces a stored one. ``keep_all`` appends every row of every file instead. Either way a
+    replaces a stored one, and a seed that comes late fills in all that the history lacks.
+    ``keep_all`` appends every row of the first seed and of every daily file instead. Either way a
     repeated run adds nothing.
     """
     history = lake.silver_spend()
     rows = materialize(costs.read_files(files))
     valid = costs.valid_rows(rows)
-    seeds = broadcast_if_small(not_yet_in(history, seed_files(rows), SUBSCRIPTION))
+    seeds = seed_files(rows)
+    if keep_all and history.exists():
+        seeds = new_rows(seeds, history.read().where(F.col("source_kind") != "daily"), SUBSCRIPTION)
     daily = valid.where(F.col("file_kind") == "daily").withColumn("turn", F.unix_date("run_date"))
     base = join_on(valid, seeds, FILE, "left_semi").withColumn("turn", F.lit(-(2**31)))
     offered = base.unionByName(daily).select(
@@ -59,7 +62,8 @@ def append_history(lake: Lake, files: DataFrame, keep_all: bool = False) -> None
         else:
             turns = offered.select(*SPEND_KEY, "turn")
             winners = first_of_new_keys(history, turns, SPEND_KEY, "turn")
-            history.append(join_on(offered, winners, turns.columns, "left_semi").drop("turn"))
+            added = join_on(offered, winners, turns.columns, "left_semi")
+            history.append(added.drop("turn"), key=SPEND_KEY)
 
     def set_aside() -> None:
         insert_new(lake.rejects("cost_files"), costs.rejected_rows(rows), FILE)
@@ -89,7 +93,7 @@ def apply_restatements(lake: Lake, files: DataFrame) -> None:
     rivals = unseen.withColumn("is_new", F.lit(True))
     if ledger.exists():
         days = unseen.select(*SUBSCRIPTION_DAY)
-        known = join_on(ledger.read_around(days), days, SUBSCRIPTION_DAY, "left_semi")
+        known = join_on(ledger.read(), days, SUBSCRIPTION_DAY, "left_semi")
         rivals = rivals.unionByName(known.withColumn("is_new", F.lit(False)))
     newest_first: list[Column | str] = [F.desc("run_date"), "file_kind", "is_new"]
     winners = first_row(rivals, SUBSCRIPTION_DAY, newest_first).where("is_new")

@@ -41,6 +41,7 @@ SCHEMAS = {
     "cost_files": (
         "client string, subscription_id string, file_kind string, run_date date, body string"
     ),
+    "bronze_files": "file_path string, redelivered boolean, body string",
     "run_logs": (
         "process_name string, run_date date, client string, log_date string, log_time string, "
         "operation string, kind string, log_text string"

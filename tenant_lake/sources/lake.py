@@ -10,15 +10,9 @@ from pyspark.sql.types import DateType, StringType
 
 from tenant_lake.session import configure, scratch_path
 from tenant_lake.sources.dimensions import Dimensions
-from tenant_lake.sources.loads import AppendTable, TenantAppendTable, UpsertTable
+from tenant_lake.sources.loads import AppendTable, UpsertTable
 from tenant_lake.sources.location import Location
-from tenant_lake.sources.partitioned import (
-    BY_DATE_AND_TENANT,
-    BY_TENANT,
-    JsonLines,
-    OrderedJsonLines,
-    ParquetTable,
-)
+from tenant_lake.sources.partitioned import BY_DATE_AND_TENANT, BY_TENANT, JsonLines, ParquetTable
 
 BY_DATE_AND_PROCESS = {"run_date": DateType(), "process_name": StringType()}
 
@@ -40,24 +34,20 @@ class Lake:
         """The same lake, with its dated tables narrowed to one run date."""
         return Lake(self.spark, self.root.path, run_date)
 
-    def bronze(self, dataset: str) -> OrderedJsonLines:
+    def bronze(self, dataset: str) -> JsonLines:
         """Records as the services gave them, by run date and tenant."""
-        return OrderedJsonLines(self.root / "bronze" / dataset, run_date=self.run_date)
+        return JsonLines(self.root / "bronze" / dataset, run_date=self.run_date)
 
-    def bronze_activities(self) -> OrderedJsonLines:
+    def bronze_activities(self) -> JsonLines:
         """Audit records by the run date that fetched them, tenant, and the day they are about."""
         partitions = {**BY_DATE_AND_TENANT, "activity_date": DateType()}
-        return OrderedJsonLines(self.root / "bronze/activities", partitions, self.run_date)
+        return JsonLines(self.root / "bronze/activities", partitions, self.run_date)
 
     def bronze_costs(self) -> JsonLines:
-        """Cost responses by run date, tenant, subscription and kind of pull."""
+        """One file per pull, with a line per page; a page's position is that of its first row."""
         by_pull = {"subscription_id": StringType(), "file_kind": StringType()}
         return JsonLines(self.root / "bronze/costs", BY_DATE_AND_TENANT | by_pull, self.run_date)
 
-    def converted(self, dataset: str) -> JsonLines:
-        """Records taken over from whole-document files, by run date and tenant."""
-        return JsonLines(self.root / "bronze/converted" / dataset, run_date=self.run_date)
-
     def silver(self, name: str) -> ParquetTable:
         """A flat table by run date and tenant."""
         return ParquetTable(self.root / "silver/dated" / name, run_date=self.run_date)
@@ -75,7 +65,7 @@ class Lake:
 
     def silver_spend(self) -> AppendTable:
         """The cost history, by tenant and subscription."""
-        return TenantAppendTable(self.root / "silver/spend", ["subscription_id", "usage_date"])
+        return AppendTable(self.root / "silver/spend", ["client", "subscription_id"])
 
     def gold(self, name: str) -> AppendTable:
         """A ``dim_*`` or ``fact_*`` table of the star schema that all tenants share."""

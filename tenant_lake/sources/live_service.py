@@ -38,7 +38,7 @@ from tenant_lake.sources.inputs import SCHEMAS
 Record = dict[str, Any]
 Fetch = Callable[[str, str, Record], str]
 
-COST_ANSWERS = "client string, subscription_id string, body string, error_text string"
+COST_ANSWERS = "client string, subscription_id string, page_no int, body string, error_text string"
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,9 @@ class LiveService:
         return self._answer(chains.select(*paging.CHAIN), self._follow, SCHEMAS["api_pages"])
 
     def scans(self, batches: DataFrame) -> DataFrame:
-        return self._answer(batches, self._scan, SCHEMAS["scan_calls"])
+        """All scans are submitted before any result is asked for, so their waits overlap."""
+        submitted = self._answer(batches, self._submit, SCHEMAS["scan_calls"])
+        return self._answer(submitted, self._collect, SCHEMAS["scan_calls"])
 
     def licenses(self, users: DataFrame) -> DataFrame:
         return self._answer(users, self._look_up, SCHEMAS["license_lookups"])
@@ -81,45 +83,40 @@ class LiveService:
             return {"body": None, "error_text": f"{type(error).__name__}: {error}"}
 
     def _follow(self, chain: Record) -> Iterator[Record]:
-        page: Record | None = None
+        page: Record = {}
         for page_no in count():
-            arguments = self._next_request(chain, page_no, page)
-            if arguments is None:
-                return
-            answer = self._try(chain, chain["endpoint"], **arguments)
+            answer = self._page_after(page, chain, page_no)
             yield answer | {"page_no": page_no, "page_size": self.page_size}
             page = _as_object(answer["body"])
+            if not paging.asks_for_more(chain["endpoint"], page, self.page_size):
+                return
 
-    def _next_request(self, chain: Record, page_no: int, before: Record | None) -> Record | None:
-        """The arguments for a page, or None if the page ``before`` it ended the chain."""
-        is_first, page = before is None, before or {}
+    def _page_after(self, before: Record, chain: Record, page_no: int) -> Record:
         if chain["endpoint"] == "workspaces":
-            records = page.get(paging.RECORDS_KEY)
-            asks = isinstance(records, list) and len(records) == self.page_size
-            arguments = {"top": self.page_size, "skip": page_no * self.page_size}
-        elif chain["endpoint"] == "users":
-            asks = _is_text(page.get(paging.NEXT_LINK_KEY))
-            arguments = {"next_link": page.get(paging.NEXT_LINK_KEY)}
-        else:
-            asks = _is_text(page.get(paging.TOKEN_KEY))
-            arguments = {
-                "start": f"{chain['request_key']}T00:00:00.000Z",
-                "end": f"{chain['request_key']}T23:59:59.999Z",
-                "activity": VIEW,
-                "continuation_token": page.get(paging.TOKEN_KEY),
-            }
-        return arguments if is_first or asks else None
-
-    def _scan(self, batch: Record) -> Iterator[Record]:
+            return self._try(chain, "workspaces", top=self.page_size, skip=page_no * self.page_size)
+        if chain["endpoint"] == "users":
+            link = before.get(paging.NEXT_LINK_KEY)
+            if page_no and not _is_text(link):
+                return {"body": None, "error_text": f"The link to this page is {link!r}."}
+            return self._try(chain, "users", next_link=link)
+        return self._try(
+            chain,
+            "activities",
+            start=f"{chain['request_key']}T00:00:00.000Z",
+            end=f"{chain['request_key']}T23:59:59.999Z",
+            activity=VIEW,
+            continuation_token=before.get(paging.TOKEN_KEY),
+        )
+
+    def _submit(self, batch: Record) -> Iterator[Record]:
         ids, detail = batch["workspace_ids"], batch["detail_level"]
-        submitted = self._try(batch, "submit_scan", workspace_ids=ids, detail_level=detail)
-        scan_id = _as_object(submitted["body"]).get("id")
-        result = self._try(batch, "scan_result", scan_id=scan_id) if scan_id else {}
-        yield {
-            "submit_body": submitted["body"],
-            "result_body": result.get("body"),
-            "error_text": submitted["error_text"] or result.get("error_text"),
-        }
+        answer = self._try(batch, "submit_scan", workspace_ids=ids, detail_level=detail)
+        yield {"submit_body": answer["body"], "error_text": answer["error_text"]}
+
+    def _collect(self, call: Record) -> Iterator[Record]:
+        scan_id = _as_object(call["submit_body"]).get("id")
+        answer = self._try(call, "scan_result", scan_id=scan_id) if scan_id else {}
+        yield answer | {"result_body": answer.get("body")}
 
     def _look_up(self, user: Record) -> Iterator[Record]:
         yield self._try(user, "licenses", user_id=user["user_id"])
@@ -127,9 +124,9 @@ class LiveService:
     def _pull(self, pull: Record) -> Iterator[Record]:
         timeframe = {name: pull[name] for name in ("subscription_id", "first_day", "last_day")}
         next_link = None
-        while True:
+        for page_no in count():
             answer = self._try(pull, "costs", **timeframe, next_link=next_link)
-            yield answer
+            yield answer | {"page_no": page_no}
             properties = _as_object(answer["body"]).get("properties")
             next_link = properties.get("nextLink") if isinstance(properties, dict) else None
             if not _is_text(next_link):

@@ -1,6 +1,6 @@
 """Parquet tables that change by whole loads, so that a stopped job leaves them as they were.
 
-Every write goes to a new folder, ``load_no=N``, and counts only once Spark has marked it with
+Every write goes to a new folder, ``load_no=N``, and counts only once it is marked with
 ``_SUCCESS``. Stored files are never rewritten: a load costs what it changes, not what the table
 holds. Each table must have one writer at a time.
 """
@@ -13,19 +13,16 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from tenant_lake.operators.joins import join_on, may_match
-from tenant_lake.session import materialize
-from tenant_lake.sources.layout import with_tenant_folder
+from tenant_lake.operators.joins import join_on
+from tenant_lake.sources.key_index import KeyIndex
 from tenant_lake.sources.location import Location
-from tenant_lake.sources.schemas import LOAD_NO, TENANT_FOLDER, merge_retyped, no_rows
+from tenant_lake.sources.schemas import LOAD_NO, merge_retyped, no_rows
 from tenant_lake.sources.stored_schema import StoredSchema
 
 DELETED = "_deleted"
+FINISHED = "_SUCCESS"
 FULL_COPY = "_FULL_COPY"
 
-# From this size on, thinning out a table before a join costs less than shuffling all of it.
-LARGE_TABLE_BYTES = 32 * 2**20
-
 
 class _Loaded:
     def __init__(self, location: Location) -> None:
@@ -34,7 +31,7 @@ class _Loaded:
 
     def loads(self) -> list[int]:
         """The numbers of the finished loads, oldest first."""
-        return _numbers(self.location.folders_with("_SUCCESS"))
+        return _numbers(self.location.folders_with(FINISHED))
 
     def exists(self) -> bool:
         return bool(self.loads())
@@ -42,9 +39,9 @@ class _Loaded:
     def _folder(self, load_no: int) -> Location:
         return self.location / f"{LOAD_NO}={load_no}"
 
-    def _write(self, writer: DataFrameWriter) -> int:
+    def _write(self, writer: DataFrameWriter, finish: bool = True) -> int:
         load_no = max(_numbers(self.location.names()), default=0) + 1
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finish)
         writer.parquet(self._folder(load_no).path, compression="snappy")
         return load_no
 
@@ -55,50 +52,41 @@ class _Loaded:
         reader = self.spark.read.schema(schema).option("basePath", self.location.path)
         return reader.parquet(*(self._folder(load_no).path for load_no in loads))
 
-    def _thin_out(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        return may_match(rows, keys) if self.location.size() > LARGE_TABLE_BYTES else rows
-
 
 class AppendTable(_Loaded):
-    """A table that only ever gains rows and columns."""
+    """A table that only ever gains rows and columns. Loads may have folders by text columns."""
+
+    def __init__(self, location: Location, partition_by: Sequence[str] = ()) -> None:
+        super().__init__(location)
+        self.partition_by = list(partition_by)
 
-    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
+    def append(self, rows: DataFrame, rebalance: bool = True, key: Sequence[str] = ()) -> None:
         """Add all of ``rows`` or none of them.
 
         Rebalancing packs them into files of a good size. That shuffle can be left out for rows
-        that are nearly all that came out of the shuffle before.
+        that are nearly all that came out of the shuffle before. A table that is created with a
+        ``key`` keeps an index of it from then on.
         """
-        self._write(self._writer(StoredSchema(self.location).admit(rows), rebalance))
+        index = KeyIndex.of(self.location)
+        if key and index is None and not self.exists():
+            index = KeyIndex.create(self.location, key)
+        rows = StoredSchema(self.location).admit(rows)
+        packed = rows.hint("rebalance", *self.partition_by) if rebalance else rows
+        load_no = self._write(packed.write.partitionBy(self.partition_by), finish=index is None)
+        if index is not None:
+            index.add(load_no, self.read([load_no]))
+            self._folder(load_no).add_file(FINISHED, "")
 
     def read(self, loads: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given loads, by default of all; older rows are null in newer columns."""
         schema = StoredSchema(self.location).read()
         rows = self._scan(self.loads() if loads is None else loads, schema)
-        return merge_retyped(rows.select(*schema.names))
-
-    def read_around(self, keys: DataFrame) -> DataFrame:
-        """All rows that equal a row of ``keys`` in its columns, and some others.
-
-        A small load that looks itself up this way shuffles little of a large table.
-        """
-        return self._thin_out(self.read(), keys)
-
-    def _writer(self, rows: DataFrame, rebalance: bool) -> DataFrameWriter:
-        return (rows.hint("rebalance") if rebalance else rows).write
-
-
-class TenantAppendTable(AppendTable):
-    """An append table whose loads are laid out by tenant, and within a tenant by ``order``."""
-
-    def __init__(self, location: Location, order: Sequence[str]) -> None:
-        super().__init__(location)
-        self.order = list(order)
+        # Spark reads the folder of an empty string back as null.
+        return merge_retyped(rows.fillna("", self.partition_by).select(*schema.names))
 
-    def _writer(self, rows: DataFrame, rebalance: bool) -> DataFrameWriter:
-        rows = with_tenant_folder(materialize(rows))
-        rows = rows.hint("rebalance", TENANT_FOLDER) if rebalance else rows
-        in_order = rows.sortWithinPartitions(TENANT_FOLDER, "client", *self.order)
-        return in_order.write.partitionBy(TENANT_FOLDER)
+    def index_on(self, key: Sequence[str]) -> KeyIndex | None:
+        index = KeyIndex.of(self.location)
+        return index if index is not None and index.key == sorted(key) else None
 
 
 class UpsertTable(_Loaded):
@@ -127,7 +115,7 @@ class UpsertTable(_Loaded):
         """The live rows, optionally only those that match a row of ``among`` and ``where``.
 
         Both may use key columns only. They apply before the loads are compared, so that an update
-        shuffles only the keys that it touches.
+        compares only the keys that it touches.
         """
         schema = StoredSchema(self.location).read()
         loads = self.live_loads()
@@ -135,7 +123,7 @@ class UpsertTable(_Loaded):
         if where is not None:
             rows = rows.where(where)
         if among is not None:
-            rows = join_on(self._thin_out(rows, among), among, among.columns, "left_semi")
+            rows = join_on(rows, among, among.columns, "left_semi")
         if len(loads) > 1:
             changed = (
                 rows.where(F.col(LOAD_NO) > loads[0])

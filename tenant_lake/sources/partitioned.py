@@ -14,11 +14,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, StringType, StructField, StructType
 
-from tenant_lake.operators.joins import join_on
-from tenant_lake.session import materialize, shuffle_width
-from tenant_lake.sources.layout import with_tenant_folder
+from tenant_lake.session import shuffle_width
 from tenant_lake.sources.location import Location
-from tenant_lake.sources.schemas import TENANT_FOLDER, merge_retyped, no_rows
+from tenant_lake.sources.schemas import merge_retyped, no_rows
 from tenant_lake.sources.stored_schema import StoredSchema
 
 BY_TENANT = {"client": StringType()}
@@ -48,18 +46,26 @@ class _Partitioned:
         self._partition_fields = [StructField(*column) for column in partition_types.items()]
         self._visible = location / f"run_date={run_date}" if run_date else location
 
+    def slices(self) -> DataFrame:
+        """The stored slices, empty ones included. Only the file listing is read."""
+        files = self._scan("binaryFile", *StructType.fromDDL(_BINARY_FILE))
+        return files.select(*self.partition_by).distinct()
+
+    def has_slices(self) -> bool:
+        return self._visible.has_content()
+
     def _dated(self, rows: DataFrame | None) -> DataFrame | None:
         if rows is None or self.run_date is None or "run_date" in rows.columns:
             return rows
         return rows.withColumn("run_date", F.lit(self.run_date))
 
-    def _scan(self, file_format: str, *fields: StructField) -> DataFrame:
+    def _scan(self, file_format: str, *fields: StructField, stream: bool = False) -> DataFrame:
         data_fields = [field for field in fields if field.name not in self.partition_by]
         schema = StructType([*data_fields, *self._partition_fields])
-        if not self._visible.has_content():
+        if not self.has_slices():
             return no_rows(self.spark, schema)
-        reader = self.spark.read.format(file_format).schema(schema)
-        rows = reader.option("basePath", self.location.path).load(self._visible.path)
+        reader = self.spark.readStream if stream else self.spark.read
+        rows = reader.load(self._visible.path, file_format, schema, basePath=self.location.path)
         # Spark reads the folder of an empty string back as null.
         texts = [f.name for f in self._partition_fields if isinstance(f.dataType, StringType)]
         return rows.fillna("", texts)
@@ -70,20 +76,7 @@ class _Partitioned:
 
 
 class ParquetTable(_Partitioned):
-    """A Parquet table whose schema widens as new columns are written.
-
-    Its folders follow its slices, except that small tenants share them; see ``sources.layout``.
-    """
-
-    def __init__(
-        self,
-        location: Location,
-        slice_types: Mapping[str, DataType] = BY_DATE_AND_TENANT,
-        run_date: date | None = None,
-    ) -> None:
-        folders = {TENANT_FOLDER if n == "client" else n: kind for n, kind in slice_types.items()}
-        super().__init__(location, folders, run_date)
-        self.slice_by = list(slice_types)
+    """A Parquet table with a folder for each slice, whose schema widens with new columns."""
 
     def exists(self) -> bool:
         return StoredSchema(self.location).exists()
@@ -91,74 +84,45 @@ class ParquetTable(_Partitioned):
     def replace(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
         """Replace the slices that have ``rows``, and empty the other ones in ``scope``.
 
-        ``rows`` is read more than once. Rebalancing gives a small folder one file and spreads a
-        large one over many tasks.
+        No other slice's files are touched. Rebalancing gives a small folder one file and spreads
+        a large one over many tasks.
         """
         rows = StoredSchema(self.location).admit(self._dated(rows))
-        if "client" in self.slice_by:
-            rows = with_tenant_folder(rows, self.slice_by[:-1])
-        if self._visible.has_content():
-            rows = self._whole_folders(rows, self._dated(scope))
+        if scope is not None and self.has_slices():
+            stale = self.slices().join(self._dated(scope), self.partition_by, "left_semi")
+            emptied = stale.subtract(rows.select(*self.partition_by).distinct())
+            rows = rows.unionByName(emptied.withColumn(PLACEHOLDER, F.lit(True)), True)
         rows = rows.hint("rebalance", *self.partition_by)
-        rows = rows.sortWithinPartitions(*dict.fromkeys([*self.partition_by, *self.slice_by]))
         self._overwriter(rows).parquet(self.location.path, compression="snappy")
 
     def read(self) -> DataFrame:
         """All rows with all columns ever written; older rows are null in newer columns."""
         schema = StoredSchema(self.location).read()
-        return merge_retyped(self._stored(schema).select(*schema.names))
-
-    def _stored(self, schema: StructType) -> DataFrame:
         rows = self._scan("parquet", *schema, StructField(PLACEHOLDER, BooleanType()))
-        return rows.where(F.col(PLACEHOLDER).isNull())
-
-    def _whole_folders(self, rows: DataFrame, scope: DataFrame | None) -> DataFrame:
-        """What the folders that gain or lose rows must hold afterwards.
-
-        That is ``rows``, the rows of other tenants in those folders, and a placeholder in a folder
-        that is left with neither. Only the names of those folders are collected.
-        """
-        folder, is_replaced = F.concat_ws("/", *self.partition_by), F.col("is_replaced")
-        place = list(dict.fromkeys([*self.partition_by, *self.slice_by]))
-        stored = self._stored(StoredSchema(self.location).read())
-        arriving = materialize(rows.select(*place).distinct())
-        replaced = arriving.select(*self.slice_by)
-        if scope is not None:
-            replaced = materialize(replaced.union(scope.select(*self.slice_by)).distinct())
-        touched = materialize(
-            stored.select(*place)
-            .distinct()
-            .join(replaced.withColumn("is_replaced", F.lit(True)), self.slice_by, "left")
-            .unionByName(arriving.withColumn("is_replaced", F.lit(False)))
-            .groupBy(*self.partition_by)
-            .agg(
-                F.bool_or(is_replaced.isNotNull()).alias("changes"),
-                F.bool_and(is_replaced.eqNullSafe(True)).alias(PLACEHOLDER),
-            )
-            .where("changes")
-            .drop("changes")
-        )
-        names = [row[0] for row in touched.select(folder).collect()]
-        neighbours = join_on(stored.where(folder.isin(names)), replaced, self.slice_by, "left_anti")
-        rows = rows.unionByName(neighbours, allowMissingColumns=True)
-        return rows.unionByName(touched.where(PLACEHOLDER), allowMissingColumns=True)
+        return merge_retyped(rows.where(F.col(PLACEHOLDER).isNull()).select(*schema.names))
 
 
 class JsonLines(_Partitioned):
-    """JSON texts in the column ``doc``, one per line, with a folder for each slice.
+    """JSON texts ``doc`` that keep their position, one per line as ``{"pos":7,"record":...}``.
 
-    A slice without any holds a blank line, which tells it from one that was never written.
+    The position is in the line and not in the order of lines, so a large tenant's records can be
+    written and read by many tasks. A slice without any holds a blank line, which tells it from one
+    that was never written.
     """
 
     def replace(self, docs: DataFrame, scope: DataFrame | None = None) -> None:
         """Replace the slices that have ``docs``, and store the rest of ``scope`` as empty.
 
-        The number ``part`` cuts a large slice into pieces that different tasks write. A line break
-        in valid JSON is always white space, so it can give way to a blank.
+        The number ``part``, by default taken from the position, cuts a large slice into pieces that
+        different tasks write. A line break in valid JSON is white space, and gives way to a blank.
         """
         docs, scope = self._dated(docs), self._dated(scope)
+        if "part" not in docs.columns:
+            docs = docs.withColumn("part", F.floor(F.col("pos") / RECORDS_PER_FILE))
         piece, value = [*self.partition_by, "part"], F.col("value")
-        lines = docs.select(*piece, F.regexp_replace("doc", r"[\r\n]", " ").alias("value"))
+        record = F.coalesce(F.regexp_replace("doc", r"[\r\n]", " "), F.lit("null"))
+        line = F.format_string('{"pos":%s,"record":%s}', "pos", record)
+        lines = docs.select(*piece, line.alias("value"))
         if scope is not None:
             lines = lines.union(scope.select(*self.partition_by, F.lit(0), F.lit("")))
         lines = lines.repartition(shuffle_width(self.spark), *piece)
@@ -167,39 +131,15 @@ class JsonLines(_Partitioned):
             lines = lines.withColumn("is_empty", is_empty).where((value != "") | F.col("is_empty"))
         self._overwriter(lines.select(*self.partition_by, value)).text(self.location.path)
 
-    def read(self) -> DataFrame:
-        lines = self._scan("text", StructField("value", StringType())).where(F.col("value") != "")
-        return lines.select(*self.partition_by, F.col("value").alias("doc"))
-
-    def slices(self) -> DataFrame:
-        """The stored slices, empty ones included. Only the file listing is read."""
-        files = self._scan("binaryFile", *StructType.fromDDL(_BINARY_FILE))
-        return files.select(*self.partition_by).distinct()
-
-
-class OrderedJsonLines(JsonLines):
-    """Records that keep their position, each stored as ``{"pos":7,"record":...}``.
+    def read(self, stream: bool = False) -> DataFrame:
+        """The records, optionally as a stream of the files as they land.
 
-    The position is in the line and not in the order of lines, so a large tenant's records can be
-    written and read by many tasks.
-    """
-
-    def replace(self, docs: DataFrame, scope: DataFrame | None = None) -> None:
-        line = F.concat(
-            F.lit('{"pos":'),
-            F.col("pos").cast("string"),
-            F.lit(',"record":'),
-            F.coalesce("doc", F.lit("null")),
-            F.lit("}"),
-        )
-        if "part" not in docs.columns:
-            docs = docs.withColumn("part", F.floor(F.col("pos") / RECORDS_PER_FILE))
-        super().replace(docs.withColumn("doc", line), scope)
-
-    def read(self) -> DataFrame:
-        line = F.col("doc")
+        A line that has lost its frame has no position, and is its own ``doc``.
+        """
+        line = F.col("value")
         head = F.substring_index(line, ",", 1)
         start = F.length(head) + len(',"record":') + 1
-        pos = F.substring_index(head, ":", -1).cast("bigint")
-        record = line.substr(start, F.length(line) - start)
-        return super().read().select(*self.partition_by, pos.alias("pos"), record.alias("doc"))
+        pos = F.when(line.endswith("}"), F.substring_index(head, ":", -1).try_cast("bigint"))
+        doc = F.when(pos.isNull(), line).otherwise(line.substr(start, F.length(line) - start))
+        lines = self._scan("text", StructField("value", StringType()), stream=stream)
+        return lines.where(line != "").select(*self.partition_by, pos.alias("pos"), doc.alias("doc"))

@@ -17,9 +17,10 @@ from pyspark.sql.types import DataType, DoubleType, NumericType, StringType, Str
 
 SOURCE_KEY = "source_key"
 
-# Columns that only name folders. No column made from a key may be called like them.
+# The folder of a load, and the map of the keys that got no column of their own. No column made from
+# a key may be called like them.
 LOAD_NO = "load_no"
-TENANT_FOLDER = "tenant"
+SURPLUS = "surplus_fields"
 
 
 def source_key(field: StructField) -> str | None:
@@ -33,14 +34,15 @@ def source_fields(rows: DataFrame) -> dict[str, StructField]:
 
 
 def source_column(rows: DataFrame, key: str) -> Column:
-    """The column made from exactly this key, or nulls if no record had it."""
+    """The values of exactly this key, wherever they are kept; nulls if no record had it."""
     field = source_fields(rows).get(key)
-    return F.col(field.name) if field else F.lit(None).cast("string")
+    surplus = F.col(SURPLUS)[key] if SURPLUS in rows.columns else F.lit(None).cast("string")
+    return F.coalesce(field.name, surplus.try_cast(field.dataType)) if field else surplus
 
 
 def claim_name(key: str, taken: set[str]) -> str:
     """Choose a column name for ``key`` and add it to ``taken``, a set of lower-case names."""
-    taken |= {LOAD_NO, TENANT_FOLDER}
+    taken |= {LOAD_NO, SURPLUS}
     name, attempt = key, 0
     while not re.fullmatch(r"[A-Za-z]\w{0,99}", name, re.ASCII) or name.lower() in taken:
         attempt += 1

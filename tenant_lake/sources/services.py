@@ -36,7 +36,7 @@ class Service(Protocol):
         """For (client, user_id): body and error_text."""
 
     def costs(self, pulls: DataFrame) -> DataFrame:
-        """For (client, subscription_id, first_day, last_day): each body once, and error_text."""
+        """For (client, subscription_id, first_day, last_day): page_no, body and error_text."""
 
 
 class RecordedService:

@@ -8,8 +8,7 @@ that a batch touches, from the ledger's events of that span of time.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-from functools import partial
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,38 +23,44 @@ from tenant_lake.plans import gold
 from tenant_lake.session import materialize, run_together
 from tenant_lake.sources.lake import Lake
 from tenant_lake.sources.loads import AppendTable, UpsertTable
-from tenant_lake.streaming.files import Inbox, drain
+from tenant_lake.streaming.files import Inbox, drain, set_aside
 
 MAX_DELAY = timedelta(days=30)
 EXPORT_WINDOW = timedelta(minutes=30)
 
+EXTRACTED = "extracted_activities"
 HOUR = ["client", "workspace_id", "hour_start"]
 
 
-def load_activities(lake: Lake, inbox: Inbox, repeats_since: date | None = None) -> None:
-    """Add each event to the activity fact once, however late or often it is delivered.
+def load_activities(lake: Lake, inbox: Inbox) -> None:
+    """Add each event to the activity fact once, however late or often it is delivered."""
+    inbox.feed(lake, "activities_to_gold", "activity_events", add_events)
 
-    With ``repeats_since``, events that landed before that date are taken never to come again, so
-    that a batch can skip the fact's older files.
-    """
-    stream = inbox.stream(lake.spark, "activity_events")
-    drain(lake, "activities_to_gold", stream, partial(add_events, repeats_since=repeats_since))
+
+def load_extracted(lake: Lake) -> None:
+    """The same for the bronze files that the activity extract has landed since the last call."""
+    bronze = lake.on(None).bronze_activities()
+    if bronze.has_slices():
+        drain(lake, EXTRACTED, events.from_bronze(bronze.read(stream=True)), add_extracted)
 
 
 def count_hourly_views(lake: Lake, inbox: Inbox) -> None:
     """Keep the views per workspace and hour current; set aside rows over ``MAX_DELAY`` late."""
-    drain(lake, "hourly_views", inbox.stream(lake.spark, "activity_events"), update_hours)
+    inbox.feed(lake, "hourly_views", "activity_events", update_hours)
 
 
 def track_sessions(lake: Lake, inbox: Inbox) -> None:
     """Keep each user's viewing sessions current. A late view may extend one or join two."""
-    drain(lake, "viewing_sessions", inbox.stream(lake.spark, "activity_events"), update_sessions)
+    inbox.feed(lake, "viewing_sessions", "activity_events", update_sessions)
 
 
 def pair_exports(lake: Lake, inbox: Inbox) -> None:
     """Pair each export with the same user's views of that report in the half hour before it."""
-    stream = inbox.stream(lake.spark, "activity_events").where(_is_in_time())
-    drain(lake, "exports_after_views", stream, add_pairs)
+
+    def in_time(deliveries: DataFrame) -> DataFrame:
+        return deliveries.where(_is_in_time())
+
+    inbox.feed(lake, "exports_after_views", "activity_events", add_pairs, in_time)
 
 
 def hourly_views(lake: Lake) -> UpsertTable:
@@ -74,10 +79,20 @@ def export_pairs(lake: Lake) -> AppendTable:
     return lake.gold("fact_exports_after_views")
 
 
-def add_events(lake: Lake, batch: DataFrame, repeats_since: date | None = None) -> None:
+def add_events(lake: Lake, batch: DataFrame, *places: str) -> None:
+    """Insert the first delivery of each unseen event; ``places`` order those that landed together."""
     fact = lake.gold(gold.ACTIVITIES.name)
-    unseen = first_of_new_keys(fact, batch, EVENT, "landed_at", gold.loaded_since(repeats_since))
-    fact.append(unseen.withColumn("dwh_date", F.to_date("landed_at")), rebalance=False)
+    unseen = first_of_new_keys(fact, batch, EVENT, "landed_at", *places).drop(*places)
+    fact.append(unseen.withColumn("dwh_date", F.to_date("landed_at")), rebalance=False, key=EVENT)
+
+
+def add_extracted(lake: Lake, batch: DataFrame) -> None:
+    is_unreadable = F.col("pos").isNull() | F.col("extra_json").isNull()
+    reason = F.when(is_unreadable, "bad_line").when(F.concat_ws("", "event_id") == "", "no_key")
+    place = F.concat_ws("/", "run_date", "client", "activity_date", "pos")
+    rejects = batch.select(place, reason, "doc").toDF("place", "reason", "raw_text")
+    set_aside(EXTRACTED, lake, rejects.dropna())
+    add_events(lake, batch.where(reason.isNull()).drop("run_date", "doc"), "activity_date", "pos")
 
 
 def update_hours(lake: Lake, batch: DataFrame) -> None:
@@ -90,18 +105,18 @@ def update_hours(lake: Lake, batch: DataFrame) -> None:
         touched = in_time.where(events.is_view())
         hours = touched.select(*HOUR).distinct()
         counts = (
-            ledger.read_around(hours)
+            ledger.read()
             .where(events.is_view() & _near(touched, timedelta(hours=1)))
             .groupBy(*HOUR)
             .agg(F.count("*").alias("view_count"), F.max("creation_time").alias("last_view"))
         )
         hourly_views(lake).upsert(join_on(counts, hours, HOUR, "left_semi"))
 
-    def set_aside() -> None:
+    def reject_late() -> None:
         late = batch.where(~_is_in_time()).distinct()
         insert_new(too_late(lake), late, [*EVENT, "landed_at"])
 
-    run_together(lake.spark, [count, set_aside])
+    run_together(lake.spark, [count, reject_late])
 
 
 def update_sessions(lake: Lake, batch: DataFrame) -> None:
@@ -119,7 +134,7 @@ def update_sessions(lake: Lake, batch: DataFrame) -> None:
         reopened = reopened.groupBy(*USER).agg(F.min("since").alias("since"))
     reopened = materialize(reopened)
     earliest, _ = _time_span(reopened, "since")
-    recent = ledger.read_around(reopened.select(*USER)).where(is_user_view & (time >= earliest))
+    recent = ledger.read().where(is_user_view & (F.col("day") >= F.to_date(earliest)))
     views = join_on(recent, reopened, USER, "left_semi", time >= F.col("since"))
     table.upsert(sessions.sessionize(views), delete=superseded)
 
@@ -131,8 +146,7 @@ def add_pairs(lake: Lake, batch: DataFrame) -> None:
     _remember(ledger, batch, "user_id", "object_id", "slot")
     use, is_export = [*USER, "object_id"], F.col("activity") == events.EXPORT
     touched = batch.where(events.is_view() | is_export)
-    around = touched.select(*use, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
-    nearby = ledger.read_around(around).where(_near(touched, EXPORT_WINDOW))
+    nearby = ledger.read().where(_near(touched, EXPORT_WINDOW))
     nearby = materialize(nearby.where(events.is_view() | is_export).dropna(subset=use))
 
     def side(name: str, is_side: Column, slots: Column) -> DataFrame:
@@ -159,9 +173,11 @@ def _is_in_time() -> Column:
 
 
 def _remember(ledger: AppendTable, batch: DataFrame, *columns: str) -> None:
-    """Add the batch's unseen events to a ledger."""
+    """Add the batch's unseen events to a ledger, in the order of the ``day`` that scans skip by."""
     unseen = first_of_new_keys(ledger, batch, EVENT, "landed_at")
-    ledger.append(unseen.select(*EVENT, "creation_time", "activity", *columns), rebalance=False)
+    entries = unseen.select(*EVENT, "creation_time", "activity", *columns)
+    entries = entries.withColumn("day", F.to_date("creation_time")).sortWithinPartitions("day")
+    ledger.append(entries, rebalance=False, key=EVENT)
 
 
 def _time_span(rows: DataFrame, column: str) -> tuple[Column, Column]:
@@ -173,4 +189,5 @@ def _time_span(rows: DataFrame, column: str) -> tuple[Column, Column]:
 
 def _near(rows: DataFrame, margin: timedelta) -> Column:
     first, last = _time_span(rows, "creation_time")
-    return F.col("creation_time").between(first - margin, last + margin)
+    span = first - margin, last + margin
+    return F.col("day").between(*map(F.to_date, span)) & F.col("creation_time").between(*span)

@@ -1,49 +1,93 @@
-"""Read an inbox of JSON files as a stream, and drain a stream through a batch handler."""
+"""Read an inbox of JSON files as a stream, and drain a stream through a batch handler.
+
+A batch is always everything that is waiting. A smaller one could let the later copy of an event in
+before the earlier one, so that the result would depend on its size.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tenant_lake.functions.expressions import with_once
 from tenant_lake.functions.variants import READER_OPTIONS
-from tenant_lake.session import materialize
+from tenant_lake.operators.merge import insert_new
+from tenant_lake.session import materialize, run_together
 from tenant_lake.sources.inputs import SCHEMAS
 from tenant_lake.sources.lake import Lake
+from tenant_lake.sources.loads import AppendTable
 from tenant_lake.sources.schemas import no_rows
 
+# The columns without which a row of a streamed table cannot be placed.
+REQUIRED = {
+    "activity_events": ["client", "event_id", "landed_at", "creation_time"],
+    "workspace_scans": ["client", "run_date", "pos"],
+    "usage_records": ["client", "subscription_id", "usage_ts"],
+}
+
+Handler = Callable[[Lake, DataFrame], None]
+
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder in which files of JSON lines arrive, each line a row of one input table.
-
-    ``max_files`` bounds the size of a batch; by default, all waiting files make one.
-    """
+    """A folder in which files of JSON lines arrive, each line a row of one input table."""
 
     folder: str
-    max_files: int | None = None
-
-    def stream(self, spark: SparkSession, table: str) -> DataFrame:
-        """A line that does not fit the table's schema stops the job, rather than being skipped."""
-        reader = spark.readStream.schema(SCHEMAS[table]).options(mode="FAILFAST", **READER_OPTIONS)
-        if self.max_files is not None:
-            reader = reader.option("maxFilesPerTrigger", self.max_files)
-        return reader.json(self.folder)
 
     def deliver(self, rows: DataFrame) -> None:
         """Put rows into the inbox, with their times to the microsecond."""
         rows.write.json(self.folder, "append", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
 
+    def feed(
+        self,
+        lake: Lake,
+        job: str,
+        table: str,
+        handle: Handler,
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        output_mode: str = "append",
+    ) -> None:
+        """Drain the table's rows through ``prepare`` and ``handle``.
+
+        Lines that do not fit its schema or lack a key go to the quarantine. They have a stream of
+        their own, because ``prepare`` may aggregate.
+        """
+        schema = f"{SCHEMAS[table]}, _corrupt_record string"
+        lines = lake.spark.readStream.text(self.folder).select("_metadata.file_name", "value")
+        lines = with_once(lines, row=F.from_json("value", schema, READER_OPTIONS))
+        lines, row = lines.where(F.trim("value") != ""), F.col("row")
+        lacks_key = F.greatest(*(row[name].isNull() for name in REQUIRED[table]))
+        reason = F.when(row["_corrupt_record"].isNotNull(), "bad_line").when(lacks_key, "no_key")
+        rows = lines.where(reason.isNull()).select("row.*").drop("_corrupt_record")
+        rejects = lines.select("file_name", reason, "value").toDF("place", "reason", "raw_text")
+        quarantine = partial(set_aside, job)
+        run_together(
+            lake.spark,
+            [
+                partial(drain, lake, job, prepare(rows), handle, output_mode),
+                partial(drain, lake, f"{job}_rejects", rejects.dropna(), quarantine),
+            ],
+        )
+
+
+def rejected_lines(lake: Lake, job: str) -> AppendTable:
+    """The lines that a streaming job could not use: their ``place``, ``reason`` and text."""
+    return lake.rejects(f"{job}_lines")
+
+
+def set_aside(job: str, lake: Lake, rejects: DataFrame) -> None:
+    if not rejects.isEmpty():
+        insert_new(rejected_lines(lake, job), rejects, ["place", "raw_text"])
+
 
 def drain(
-    lake: Lake,
-    job: str,
-    stream: DataFrame,
-    handle: Callable[[Lake, DataFrame], None],
-    output_mode: str = "append",
+    lake: Lake, job: str, stream: DataFrame, handle: Handler, output_mode: str = "append"
 ) -> None:
-    """Pass everything that has arrived to ``handle``, batch by batch, and then end."""
+    """Pass everything that has arrived to ``handle``, and then end."""
 
     def handle_batch(batch: DataFrame, _batch_id: int) -> None:
         # A batch belongs to the stream's own session, which may have adaptive execution off.

@@ -13,15 +13,14 @@ from tenant_lake.operators.ranking import first_row
 from tenant_lake.session import materialize, run_together
 from tenant_lake.sources.lake import Lake
 from tenant_lake.sources.loads import AppendTable, UpsertTable
-from tenant_lake.streaming.files import Inbox, drain
+from tenant_lake.streaming.files import Inbox
 
 DOCUMENT = ["client", "run_date", "pos"]
 
 
 def track_members(lake: Lake, inbox: Inbox) -> None:
     """Let each workspace's newest tree replace its whole member list; older trees are ignored."""
-    scans = inbox.stream(lake.spark, "workspace_scans")
-    drain(lake, "current_members", member_lists(scans), apply_member_lists)
+    inbox.feed(lake, "current_members", "workspace_scans", apply_member_lists, member_lists)
 
 
 def current_members(lake: Lake) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenant_lake.plans import gold
-from tenant_lake.sources.inputs import Inputs
+from tenant_lake.plans.extracts.activities import extract_activities
+from tenant_lake.sources.inputs import DEFAULT_RUN_DATE, Inputs
 from tenant_lake.sources.lake import Lake
+from tenant_lake.sources.services import RecordedService
 from tenant_lake.streaming import activities, members, spend
 from tenant_lake.streaming.files import Inbox
 from tenant_lake.streaming.replay import STREAMS, replay
@@ -21,6 +25,25 @@ def stream_activities_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold(gold.ACTIVITIES.name).read().select("client", "event_id", day, *details)
 
 
+def stream_extracted_activities(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The activity fact after the missing days were fetched and streamed in, the older ones first."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    activities.add_events(lake, inputs["activity_events"])
+    sources = RecordedService(inputs), inputs["tenants"], inputs["lake_files"]
+    for last_day in (run_date - timedelta(days=1), run_date):
+        extract_activities(lake, run_date, *sources, last_day=last_day)
+        activities.load_extracted(lake)
+    fact = lake.gold(gold.ACTIVITIES.name)
+    history, *streamed = fact.loads()
+    rows = fact.read([history]).withColumn("is_new", F.lit(False))
+    rows = rows.union(fact.read(streamed).withColumn("is_new", F.lit(True)))
+    day = F.to_date("creation_time").alias("activity_date")
+    details = ["creation_time", "activity", "user_id", "workspace_id", "object_id", "is_new"]
+    return rows.select("client", "event_id", day, *details)
+
+
 def incremental_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many new events each day's files added to the fact, and how many filled older gaps."""
     lake = _replayed(spark, data_dir, "activities")

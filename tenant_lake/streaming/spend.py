@@ -9,7 +9,7 @@ from tenant_lake.functions import dates, money
 from tenant_lake.operators.costs import SUBSCRIPTION
 from tenant_lake.sources.lake import Lake
 from tenant_lake.sources.loads import UpsertTable
-from tenant_lake.streaming.files import Inbox, drain
+from tenant_lake.streaming.files import Inbox
 
 DAY = [*SUBSCRIPTION, "usage_date"]
 
@@ -18,16 +18,15 @@ def track_spend(lake: Lake, inbox: Inbox) -> None:
     """Sum charges by usage day in the stream's state, and store the days that a batch changes.
 
     A charge counts however late it is, so there is no watermark. The state is one small row per
-    subscription and day, whatever the number of charges.
+    subscription and day, whatever the number of charges, and RocksDB keeps it off the heap.
     """
-    days = (
-        inbox.stream(lake.spark, "usage_records")
-        .groupBy(*SUBSCRIPTION, F.to_date("usage_ts").alias("usage_date"))
-        .agg(
+
+    def by_day(charges: DataFrame) -> DataFrame:
+        return charges.groupBy(*SUBSCRIPTION, F.to_date("usage_ts").alias("usage_date")).agg(
             money.total("cost_amount").alias("day_cost"), F.max("posted_at").alias("last_posted_at")
         )
-    )
-    drain(lake, "month_to_date_spend", days, correct_days, output_mode="update")
+
+    inbox.feed(lake, "month_to_date_spend", "usage_records", correct_days, by_day, "update")
 
 
 def month_to_date(lake: Lake) -> UpsertTable:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from tenant_lake import Inputs, cli
 from tenant_lake.plans import run_log, spend, state
 from tenant_lake.streaming.files import Inbox
-from tests.builders import TODAY, bag, delivery, table
+from tests.builders import DAY_1, TODAY, bag, cost_file, delivery, logged, table, user
 
 
 def test_a_day_can_be_run_job_by_job(lake, data_root):
@@ -30,11 +32,50 @@ def test_a_day_can_be_run_job_by_job(lake, data_root):
     assert [stored.isEmpty() for stored in tables] == [False] * len(tables)
 
 
+@pytest.mark.parametrize("job_by_job", [True, False])
+def test_whole_document_files_reach_gold(lake, tmp_path, job_by_job):
+    folder, root = tmp_path / "files", ["--lake", lake.root.path]
+    documents = {
+        "workspace_content": [{"id": "w1", "users": [user("ann")], "reports": [{"id": "r1"}]}],
+        "activities": [{"Id": "e1", "UserId": "ann"}, 7],
+    }
+    folder.mkdir()
+    for dataset, records in documents.items():
+        (folder / f"acme_{dataset}_01032024").write_text(json.dumps(records, indent=1))
+    # A made-up cut file.
+    (folder / "bolt_activities_01032024").write_text('[{"Id": "e2"}')
+    if job_by_job:
+        for dataset in documents:
+            cli.main(["convert", dataset, str(folder), *root])
+        for job in ("transform", "load"):
+            cli.main([job, *root, "--run-date", str(DAY_1)])
+    else:
+        cli.main(["ingest", str(folder), *root])
+        assert [client for client, _ in logged(lake, "ERROR")] == ["bolt"]
+    assert bag(lake.gold("dim_reports").read(), "client", "source_id") == bag([("acme", "r1")])
+    assert bag(lake.gold("fact_user_access").read(), "user_id", "object_id") == bag([("ann", "w1")])
+    assert bag(lake.gold("fact_activities").read(), "event_id", "dwh_date") == bag([("e1", DAY_1)])
+
+
+def test_fetched_days_and_saved_costs_reach_their_tables(lake, make_inputs):
+    view = {"Id": "e1", "Activity": "ViewReport", "CreationTime": "2024-03-01T10:00:00Z"}
+    inputs = make_inputs(
+        tenants=[("acme", ["bi"])],
+        api_pages=[("acme", "activities", str(DAY_1), 0, None, {"activityEventEntities": [view]})],
+        cost_files=[cost_file("historical", DAY_1, (3, 20240201))],
+    )
+    folders = ["--lake", lake.root.path, "--inputs", inputs.folder]
+    cli.main(["follow", *folders, "--run-date", str(TODAY)])
+    cli.main(["seed", *folders])
+    assert bag(lake.gold("fact_activities").read(), "event_id", "dwh_date") == bag([("e1", TODAY)])
+    assert bag(lake.silver_spend().read(), "subscription_id", "total_cost") == bag([("s1", 3)])
+
+
 def test_a_stream_takes_in_its_inbox(spark, lake, tmp_path):
     inbox = Inbox(str(tmp_path / "inbox"))
     for event_id in ("e1", "e2", "e1"):
         inbox.deliver(table(spark, "activity_events", [delivery(event_id, "2024-03-01 10:00")]))
-    cli.main(["stream", "activities", inbox.folder, "--lake", lake.root.path, "--max-files", "1"])
+    cli.main(["stream", "activities", inbox.folder, "--lake", lake.root.path])
     assert bag(lake.gold("fact_activities").read(), "event_id") == bag(["e1", "e2"])
 
 

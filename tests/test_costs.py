@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from decimal import Decimal
 from itertools import permutations
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tenant_lake.operators import costs
 from tenant_lake.plans import spend
-from tests.builders import DAY_1, DAY_2, DAY_3, DAY_4, bag, cost_file, stopping, table
+from tenant_lake.plans.extracts import subscriptions
+from tenant_lake.sources.services import RecordedService
+from tests.builders import DAY_1, DAY_2, DAY_3, DAY_4, at, bag, cost_file, stopping, table
 
 AMOUNTS = {
     "1.5": "1.5",
@@ -102,6 +105,33 @@ def test_later_days_are_appended_once(spark, lake, keep_all, amounts):
         assert bag(lake.silver_spend().read(), "total_cost") == bag(amounts)
 
 
+@pytest.mark.parametrize("keep_all", [False, True])
+def test_a_backfill_after_a_daily_file_gives_the_history_of_both_at_once(spark, lake, keep_all):
+    daily = cost_file("daily", DAY_2, (1, 20240301))
+    backfill = cost_file("historical", DAY_3, (2, 20240228), (3, 20240229), (1, 20240301))
+    at_once = lake.scratch(spark)
+    spend.append_history(at_once, files(spark, daily, backfill), keep_all)
+    for file in (daily, backfill):
+        spend.append_history(lake, files(spark, file), keep_all)
+    for history in (at_once.silver_spend(), lake.silver_spend()):
+        assert bag(history.read(), "total_cost") == {1: 1 + keep_all, 2: 1, 3: 1}
+    assert list(Path(lake.root.path).glob("silver/spend/*/client=acme/subscription_id=s1"))
+
+
+def test_a_long_pull_lands_as_one_file_with_continuous_row_numbers(lake, make_inputs):
+    day, count = at("2024-03-01"), 70_000
+    inputs = make_inputs(
+        tenants=[("acme", ["cost"])],
+        subscription_registry=[("acme-sub", "s1")],
+        usage_records=[(n, "acme", "s1", day, day, f"group {n}") for n in range(count)],
+    )
+    settings = inputs["tenants"], inputs["subscription_registry"], inputs["lake_files"]
+    subscriptions.extract_costs(lake, DAY_2, RecordedService(inputs), *settings)
+    rows = costs.read_files(subscriptions.landed_cost_files(lake))
+    assert bag(rows, "row_index") == bag(range(count))
+    assert len(list(Path(lake.bronze_costs().location.path).rglob("part-*"))) == 1
+
+
 OLDER = cost_file("daily", DAY_2, (1, 20240301), [5, 20240301, "gone", "", ""], (3, 20240229))
 NEWER = cost_file("daily", DAY_3, (2, 20240301), (2, 20240301))
 RESTATED = bag([(4, DAY_3, 2), (3, DAY_2, 1)])

@@ -11,9 +11,14 @@ from random import Random
 import pytest
 
 from tenant_lake.analytics import queries as reports
-from tenant_lake.analytics.sketches import PERCENTILES
+from tenant_lake.analytics.sketches import (
+    PERCENTILES,
+    monthly_viewers,
+    store_viewer_sketches,
+    viewer_sketches,
+)
 from tenant_lake.models import queries as models
-from tests.builders import DAY_1, at, bag, delivery, snapshot, user
+from tests.builders import DAY_1, at, bag, delivery, snapshot, table, user
 from tests.comparison import run_sql
 
 CUTOFF = date(2024, 2, 26)
@@ -180,7 +185,18 @@ def test_planted_odd_days_rank_first_with_their_reason(spark, make_inputs):
     open_to_all = {"id": "w1", "users": [user(name) for name in odd], "reports": [{"id": "r1"}]}
     scans = snapshot("acme", DAY_1, open_to_all, {"id": "w2", "reports": [{"id": "secret"}]})
     inputs = make_inputs(activity_events=events, workspace_scans=scans)
-    top = models.unusual_user_days(spark, inputs.folder).where(f"day_rank <= {len(odd)}")
+    ranked = models.unusual_user_days(spark, inputs.folder)
+    assert bag(ranked, "day_rank") == bag(range(1, 19 * (len(odd) + 1) + len(odd) + 1))
+    top = ranked.where(f"day_rank <= {len(odd)}")
     assert bag(top, "user_id", "main_reason", "activity_date") == bag(
         (name, name, date(2024, 3, 5)) for name in odd
     )
+
+
+def test_a_late_delivery_adds_to_the_viewers_of_its_day(spark, lake):
+    first = delivery("e1", "2024-03-01 10:00")
+    late = [delivery(key, "2024-03-01 11:00", "2024-03-09", user_id=key) for key in ("e1", "e2")]
+    for rows in ([first], late, late):
+        store_viewer_sketches(lake, table(spark, "activity_events", rows))
+    months = monthly_viewers(viewer_sketches(lake).read())
+    assert bag(months, "view_count", "viewer_estimate") == {(2, 2): 2}

@@ -51,7 +51,7 @@ def test_documents_and_lines_are_converted_and_malformed_files_set_aside(lake, f
 def test_a_second_conversion_replaces_the_first(lake, folder_of):
     for text in ('[{"id": 1}, {"id": 2}]', "[", '{"id":3}'):
         convert_files(lake, folder_of({"acme_users_01032024": text}), "users")
-    assert bag(lake.converted("users").read(), "doc") == bag(['{"id":3}'])
+    assert bag(lake.bronze("users").read(), "doc") == bag(['{"id":3}'])
     assert lake.quarantine("users_files").read().isEmpty()
 
 

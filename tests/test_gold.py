@@ -91,14 +91,14 @@ def test_a_failing_table_keeps_its_rows_and_stops_no_other(two_days):
     assert_both_days_are_loaded(two_days)
 
 
-def test_only_journals_forget_what_was_loaded_before_a_date(spark, two_days):
+def test_an_event_that_comes_again_much_later_is_not_doubled(spark, two_days):
     landings = [("old", DAY_1), ("recent", DAY_2), ("old", DAY_3), ("recent", DAY_3)]
     rows = table(spark, "activity_events", [delivery(id, str(day)) for id, day in landings])
     scans = table(spark, "workspace_scans", snapshot("acme", DAY_3, FIRST))
     silver.build_silver(two_days, deliveries=Feed.of_deliveries(rows), scans=Feed.of(scans))
     for run_date in (DAY_1, DAY_2, DAY_3):
-        gold.load_gold(two_days, run_date, repeats_since=DAY_2).raise_on_failure()
-    assert bag(two_days.gold("fact_activities").read(), "event_id") == {"old": 2, "recent": 1}
+        gold.load_gold(two_days, run_date).raise_on_failure()
+    assert bag(two_days.gold("fact_activities").read(), "event_id") == {"old": 1, "recent": 1}
     assert_both_days_are_loaded(two_days)
 
 

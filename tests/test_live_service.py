@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 
 from tenant_lake import cli
+from tenant_lake.operators import paging
 from tenant_lake.plans import gold
-from tests.builders import TODAY, bag, logged, user
+from tenant_lake.sources.live_service import LiveService
+from tests.builders import TODAY, bag, logged, table, user
 
 WORKSPACES = 501
 
@@ -86,3 +88,25 @@ def test_a_day_runs_from_live_calls_to_gold(lake, make_inputs):
     assert [text for client, text in errors if client == "acme"] == [
         "Full scan of batch 0 failed; retried"
     ]
+
+
+def test_all_scans_are_submitted_before_any_result_is_asked_for(spark, tmp_path):
+    def record_call(client, call, arguments):
+        with (tmp_path / "calls").open("a") as calls:
+            calls.write(f"{call}\n")
+        return '{"id": "scan"}'
+
+    schema = "client string, batch_no int, detail_level string, workspace_ids array<string>"
+    batches = table(spark, schema, [("acme", number, "full", ["w"]) for number in range(5)])
+    LiveService(record_call, concurrency=2).scans(batches)
+    assert (tmp_path / "calls").read_text().split() == ["submit_scan"] * 5 + ["scan_result"] * 5
+
+
+def test_the_walker_and_the_audit_agree_on_where_a_chain_ends(spark):
+    def answer(client, call, arguments):
+        return json.dumps({paging.NEXT_LINK_KEY: None, paging.TOKEN_KEY: 7, "value": "none"})
+
+    endpoints = {"users": "error", "activities": "complete", "workspaces": "complete"}
+    chains = table(spark, "api_pages", [("acme", endpoint, "all") for endpoint in endpoints])
+    audit = paging.audit_chains(LiveService(answer, concurrency=1).pages(chains))
+    assert bag(audit, "endpoint", "status") == bag(endpoints.items())

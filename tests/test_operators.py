@@ -37,14 +37,14 @@ def test_containment_is_literal_and_case_sensitive(spark):
     assert bag(joined, "text", "n") == bag((t, n) for t in texts[:-1] for n in needles if n in t)
 
 
-@pytest.mark.parametrize(("words", "most_passed"), [(joins.FILTER_WORDS, 1010), (1, 20_000)])
-def test_a_key_filter_never_drops_a_match(spark, monkeypatch, words, most_passed):
-    monkeypatch.setattr(joins, "FILTER_WORDS", words)
-    rows = spark.range(20_000).select(F.nullif("id", F.lit(0)).alias("n"), F.lit("a").alias("k"))
-    keys = rows.where("n is null or n % 20 = 0")
-    passed = bag(joins.may_match(rows, keys))
-    assert bag(keys) <= passed
-    assert passed.total() <= most_passed
+def test_a_long_chain_into_one_target_takes_linear_space_and_few_passes(spark, monkeypatch):
+    staged, stage = [], graph.stage
+    monkeypatch.setattr(graph, "stage", lambda rows: staged.append(stage(rows)) or staged[-1])
+    links = [("acme", str(n + 1), str(n)) for n in range(30)] + [("acme", "0", "30")]
+    edges = table(spark, "client string, source string, target string", [*links, ("bolt", "x", "0")])
+    found = graph.ancestors(edges, table(spark, "client string, target string", [("acme", "0")]))
+    assert bag(found) == bag(("acme", str(n), "0") for n in range(1, 31))
+    assert len(staged) < 20 and max(rows.count() for rows in staged) <= 32
 
 
 def test_only_a_side_that_measures_small_is_marked_for_broadcast(spark, capsys):

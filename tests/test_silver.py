@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tenant_lake.operators import normalize
+from tenant_lake.operators import normalize, widen
 from tenant_lake.plans import silver, silver_current
 from tenant_lake.plans.silver import Feed
 from tenant_lake.plans.validation import RejectedInput, validate_scans
@@ -68,6 +68,18 @@ def test_odd_collection_and_attribute_names_overwrite_nothing(spark, lake):
     assert bag(lake.silver("user_access").read(), "user_id") == bag(["ann"])
 
 
+def test_a_record_with_too_many_keys_loses_nothing_and_harms_no_tenant(spark, lake, monkeypatch):
+    monkeypatch.setattr(widen, "MAX_COLUMNS", 20)
+    huge, usual = {"id": "r1", **{f"a{n}": str(n) for n in range(10_000)}}, {"id": "r2", "z": "last"}
+    records = snapshot("acme", DAY_1, huge) + snapshot("bolt", DAY_1, usual)
+    scans = [(*place, {"id": "w1", "reports": [record]}) for *place, record in records]
+    lists, scans = (Feed.of(table(spark, "workspace_scans", rows)) for rows in (records, scans))
+    silver.build_silver(lake, lists=lists, scans=scans)
+    for wide in (lake.silver("workspaces").read(), lake.dimensions()["reports"].read()):
+        values = widen.filled_count(wide), source_column(wide, "a9999"), source_column(wide, "z")
+        assert bag(wide, "id", *values) == bag([("r1", 10_001, "9999", None), ("r2", 2, None, "last")])
+
+
 def test_an_allow_list_limits_the_dimensions(spark, lake):
     silver.build_silver(lake, scans=Feed.of(scans_of(spark, TREE)), collections=["dataflows"])
     assert [bag(t.read(), "object_id") for t in lake.dimensions().stored()] == [bag(["f1"])]
@@ -94,6 +106,8 @@ def test_validation_passes_on_what_it_accepts_unless_it_is_strict(spark, lake):
     with pytest.raises(RejectedInput):
         silver.build_silver(lake, scans=Feed.of(scans_of(spark, TREE)), strict=True)
     assert not lake.silver("users").exists()
+    [(client, text)] = logged(lake, "ERROR")
+    assert client == "system" and text.startswith("Failed: 1 rejected scan items")
 
 
 def test_full_member_records_get_a_column_per_field(spark, lake):
@@ -117,3 +131,6 @@ def test_current_tables_keep_no_trace_of_an_older_scan(spark, lake):
         [("acme", "cy"), ("bolt", "ann")]
     )
     assert logged(lake, "ERROR")["bolt", "Skipped 1 records: not_an_object"] == 1
+
+    silver_current.refresh_day(lake, DAY_1)
+    assert bag(reports.read(), "client") == {"bolt": 2}

@@ -4,21 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
-from tenant_lake.sources import loads
 from tenant_lake.streaming import activities, members, spend
-from tenant_lake.streaming.files import Inbox
+from tenant_lake.streaming.files import Inbox, rejected_lines
 from tests.builders import DAY_1, DAY_2, DAY_3, at, bag, delivery, snapshot, stopping, table, user
 
 
-@pytest.fixture(autouse=True)
-def every_table_counts_as_large(monkeypatch):
-    """The comparisons with SQL cover small tables; these tests cover the other way to read one."""
-    monkeypatch.setattr(loads, "LARGE_TABLE_BYTES", 0)
-
-
 @pytest.fixture
 def feed(spark, lake, tmp_path):
     """Run a job on each delivery. On the last it is stopped just after storing, and resumed."""
@@ -46,6 +40,40 @@ def test_each_event_reaches_the_fact_once_as_first_delivered(lake, feed):
     assert bag(stored) == bag([first, very_late, elsewhere])
 
 
+def test_bad_lines_are_set_aside_and_the_rest_is_loaded(spark, lake, tmp_path):
+    inbox = Inbox(str(tmp_path / "inbox"))
+    inbox.deliver(table(spark, "activity_events", [delivery("e1", "2024-03-01 10:00")]))
+    # A cut line and one without an id, both made up.
+    (tmp_path / "inbox/broken.json").write_text('{"client":"acme"}\n\n{"event_id":"e2","cli')
+    for _ in range(2):
+        activities.load_activities(lake, inbox)
+    assert bag(lake.gold("fact_activities").read(), "event_id") == bag(["e1"])
+    assert bag(rejected_lines(lake, "activities_to_gold").read(), "place", "reason") == bag(
+        [("broken.json", "no_key"), ("broken.json", "bad_line")]
+    )
+
+
+def test_the_files_of_the_extract_are_streamed_in_by_day_and_position(spark, lake):
+    schema = "client string, activity_date date, pos int, doc string"
+    bronze = lake.on(DAY_3).bronze_activities()
+    first = [(DAY_1, 1, "e1", "second"), (DAY_1, 0, "e1", "first"), (DAY_1, 2, "", "nobody")]
+    later = [(DAY_3, 0, "e2", "second"), (DAY_2, 5, "e2", "first"), (DAY_2, 0, "e1", "third")]
+    activities.load_extracted(lake)
+    for records in (first, later):
+        rows = [("007", day, pos, {"Id": key, "UserId": who}) for day, pos, key, who in records]
+        bronze.replace(table(spark, schema, rows))
+        # A made-up cut line.
+        (min(Path(bronze.location.path).glob("*/*/*=*")) / "cut.txt").write_text('{"pos":9,"rec')
+        with stopping(activities, "add_extracted", after=True):
+            activities.load_extracted(lake)
+        activities.load_extracted(lake)
+    assert bag(lake.gold("fact_activities").read(), "client", "event_id", "user_id") == bag(
+        [("007", "e1", "first"), ("007", "e2", "first")]
+    )
+    rejects = rejected_lines(lake, activities.EXTRACTED).read()
+    assert bag(rejects, "reason") == bag(["no_key", "bad_line"])
+
+
 def test_late_views_correct_their_hour_for_thirty_days(lake, feed):
     on_time = [
         delivery("e1", "2024-01-01 10:05"),

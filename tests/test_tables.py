@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenant_lake.operators import merge, normalize, widen
-from tenant_lake.sources import layout, loads, partitioned
+from tenant_lake.sources import partitioned
+from tenant_lake.sources.key_index import KeyIndex
 from tenant_lake.sources.loads import UpsertTable
-from tests.builders import DAY_1, DAY_2, bag, scans_of, table
+from tests.builders import DAY_1, DAY_2, bag, scans_of, stopping, table
 
 ROWS = "client string, run_date date, n int"
 SLICES = "client string, run_date date"
@@ -27,23 +28,29 @@ def wide(spark, record):
     return widen.widen_records(parsed.select("client", "run_date", "fields"))
 
 
-def test_a_few_tenants_get_a_folder_each(spark, lake):
+def test_any_tenant_code_gets_a_folder_of_its_own(spark, lake):
     rows = [("acme", DAY_1, 1), ("a/b", DAY_1, 2), ("", DAY_1, 3), ("007", DAY_2, 4)]
     stored = lake.silver("t")
     stored.replace(table(spark, ROWS, rows))
     assert bag(stored.read()) == bag(rows)
     assert bag(lake.on(DAY_2).silver("t").read()) == bag(rows[3:])
     assert len(folders(stored)) == 4
-    assert "run_date=2024-03-01/tenant=acme" in folders(stored)
+    assert "run_date=2024-03-01/client=acme" in folders(stored)
 
 
-def test_many_small_tenants_share_as_many_folders_as_their_rows_fill(spark, lake, monkeypatch):
-    monkeypatch.setattr(layout, "ROWS_PER_FOLDER", 100)
-    rows = [(f"t{n}", DAY_1, n) for n in range(300)]
-    stored = lake.silver("t")
-    stored.replace(table(spark, ROWS, rows))
-    assert bag(stored.read()) == bag(rows)
-    assert folders(stored) == {f"run_date=2024-03-01/tenant=group-{n}" for n in range(3)}
+@pytest.mark.parametrize("tenants", [3, 300])
+def test_the_layout_is_the_same_at_any_size_and_a_rerun_touches_one_folder(spark, lake, tenants):
+    def files():
+        return {(path, path.stat().st_mtime_ns) for path in Path(lake.root.path).rglob("part-*")}
+
+    stored, scope = lake.silver("t"), table(spark, SLICES, [("t1", DAY_1)])
+    stored.replace(table(spark, ROWS, [(f"t{n}", DAY_1, n) for n in range(tenants)]))
+    assert folders(stored) == {f"run_date=2024-03-01/client=t{n}" for n in range(tenants)}
+    for rows in ([("t1", DAY_1, -1)], []):
+        before = files()
+        stored.replace(table(spark, ROWS, rows), scope)
+        assert {path.parent.name for path, _ in before ^ files()} == {"client=t1"}
+        assert bag(stored.read().where("client = 't1'")) == bag(rows)
 
 
 @pytest.mark.parametrize("tenants", [3, 50])
@@ -102,16 +109,35 @@ def test_an_unfinished_load_is_never_read(spark, lake):
     assert bag(stored.read()) == bag([("a", 1), ("b", 2)])
 
 
-@pytest.mark.parametrize("large_from", [0, loads.LARGE_TABLE_BYTES])
-def test_inserting_keeps_the_first_version_of_a_key(spark, lake, monkeypatch, large_from):
-    monkeypatch.setattr(loads, "LARGE_TABLE_BYTES", large_from)
+@pytest.mark.parametrize("indexed_key", [[], ["k"]])
+def test_inserting_keeps_the_first_version_of_a_key(spark, lake, indexed_key):
     stored, first = lake.gold("fact_t"), [("a", 1), (None, 2)]
     later = [("a", 9), (None, 9), ("b", 3), ("b", 4), ("", 5)]
+    stored.append(table(spark, KEYED, []), key=indexed_key)
     for rows in (first, later, later, []):
         merge.insert_new(stored, table(spark, KEYED, rows), ["k"])
     assert bag(stored.read()) == bag(first + later[2:])
 
 
+def test_a_merge_shuffles_only_the_incoming_rows(spark, lake, capsys):
+    stored = lake.gold("fact_t")
+    for key in "ab":
+        stored.append(table(spark, KEYED, [(key, 1)]), key=["k"])
+    merge.not_yet_in(stored, table(spark, KEYED, [("a", 2), ("c", 2)]).hint("merge"), ["k"]).explain()
+    incoming_side, _, stored_side = capsys.readouterr().out.partition("+- Sort [_digest")
+    assert "Exchange" in incoming_side
+    assert "Bucketed: true" in stored_side and "Exchange" not in stored_side
+
+
+def test_the_keys_of_an_unfinished_load_are_still_new(spark, lake):
+    stored = lake.gold("fact_t")
+    stored.append(table(spark, KEYED, [("a", 1)]), key=["k"])
+    with stopping(KeyIndex, "add", after=True):
+        merge.insert_new(stored, table(spark, KEYED, [("b", 1)]), ["k"])
+    merge.insert_new(stored, table(spark, KEYED, [("a", 2), ("b", 2)]), ["k"])
+    assert bag(stored.read()) == bag([("a", 1), ("b", 2)])
+
+
 def test_merging_values_aligns_columns_by_name(spark):
     stored = table(spark, KEYED, [("a", 1)])
     incoming = table(spark, "w int, v string, k string", [(7, "x", "a"), (8, "y", "b")])
