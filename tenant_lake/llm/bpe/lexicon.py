@@ -50,7 +50,7 @@ def compile_lexicon(entries: Iterable[tuple[bytes, Sequence[int]]]) -> bytes:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Arcs in the order of their ``keys``, state * 256 + byte, and then one that matches nothing."""
+    """Arcs in the order of their ``keys``, state * 256 + byte, then one that matches nothing."""
 
     root: int
     keys: np.ndarray
@@ -82,7 +82,8 @@ class Lexicon:
             walking, arcs, has_ended = walking[fits], arcs[fits], keys[fits] & 0xFF == END
             firsts = self.output_offsets[arcs].astype(np.int64)
             sizes = self.output_offsets[arcs + 1] - firsts
-            ids[ranges(starts[walking] + counts[walking], sizes)] = self.outputs[ranges(firsts, sizes)]
+            emitted = self.outputs[ranges(firsts, sizes)]
+            ids[ranges(starts[walking] + counts[walking], sizes)] = emitted
             counts[walking] += sizes
             is_known[walking[has_ended]] = True
             walking, states, depth = walking[~has_ended], self.targets[arcs[~has_ended]], depth + 1

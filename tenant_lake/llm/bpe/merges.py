@@ -125,7 +125,7 @@ class Vocabulary:
 
 
 def _alphabet() -> list[str]:
-    """The character that stands for each byte in the file: itself if printable, else one from 256."""
+    """The character for each byte in the file: itself if printable, else the next from 256 on."""
     stand_ins = iter(range(256, 512))
     return [chr(byte if byte in _PRINTABLE else next(stand_ins)) for byte in range(256)]
 
@@ -135,7 +135,8 @@ def _require_plain_byte_bpe(spec: dict, path: str) -> None:
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     unsupported = [
         model["type"] != "BPE" or splitter.get("type") != "ByteLevel",
-        spec["normalizer"] or splitter.get("add_prefix_space") or splitter.get("use_regex") is False,
+        spec["normalizer"],
+        splitter.get("add_prefix_space") or splitter.get("use_regex") is False,
         *(model.get(option) for option in options),
         *(each["single_word"] or each["lstrip"] or each["rstrip"] for each in spec["added_tokens"]),
     ]

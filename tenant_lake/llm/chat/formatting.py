@@ -130,7 +130,7 @@ def _format_turns(turns: Iterable[dict], flat: Flattener) -> dict:
 
 def _digest_sections(sections: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
-    sums = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_tokens", "n_attachments"], 0)
+    sums = dict(n_turns=0, loss_chars=0, formatted_chars=0, n_tokens=0, n_attachments=0)
     for section in sections:
         for role, content in template.read_turns(section["text"]):
             turns.update(f"{role}\n{content}\n".encode())

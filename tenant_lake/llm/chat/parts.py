@@ -98,14 +98,16 @@ class Flattener:
 
     @visit.register
     def _visit_audio(self, part: Audio) -> None:
-        self._attach("audio", part.uri, math.ceil(_size(part.seconds) * self.costs.tokens_per_second))
+        n_tokens = math.ceil(_size(part.seconds) * self.costs.tokens_per_second)
+        self._attach("audio", part.uri, n_tokens)
 
     @visit.register
     def _visit_document(self, part: Document) -> None:
-        self._attach("document", part.uri, math.ceil(_size(part.pages)) * self.costs.tokens_per_page)
+        n_tokens = math.ceil(_size(part.pages)) * self.costs.tokens_per_page
+        self._attach("document", part.uri, n_tokens)
 
     def _attach(self, kind: str, uri: str | None, n_tokens: int) -> None:
-        self.attachments.append({"type": kind, "uri": uri, "start": self.length, "n_tokens": n_tokens})
+        self.attachments.append(dict(type=kind, uri=uri, start=self.length, n_tokens=n_tokens))
         self._append(PLACEHOLDERS[kind], n_tokens)
 
     def _append(self, piece: str, n_tokens: int) -> None:

@@ -1,7 +1,7 @@
 """Find benchmark items in training texts by their word n-grams, and remove them.
 
 A to Z are lower-cased; words are runs of ASCII letters, digits and any other characters than ASCII.
-An item's windows are all its runs of ``width`` words, or all its words if it has fewer. Their hashes
+An item's windows are its runs of ``width`` words, or all its words if it has fewer. Their hashes
 are broadcast, every window of every text is looked up, and each hit is verified on the words.
 
 A null or empty text has no words, in a document as in an item, and texts of any length are read
@@ -149,7 +149,8 @@ class _Index:
             firsts = np.flatnonzero(self._hash_set.get_indexer(hashes) >= 0)
             text_ends = words.offsets[np.searchsorted(words.offsets, firsts, "right")]
             firsts = firsts[firsts + width <= text_ends]
-            entries = self._verify(hashes[firsts], _ngrams(words, firsts, np.full(len(firsts), width)))
+            ngrams = _ngrams(words, firsts, np.full(len(firsts), width))
+            entries = self._verify(hashes[firsts], ngrams)
             found.append(np.stack([firsts, firsts + width, entries])[:, entries >= 0])
         return np.concatenate(found, axis=1)
 

@@ -92,7 +92,8 @@ def neighbourhoods(
         .where(F.col("passed") > spare)
         .select("clique", "doc_id", "n_shingles")
     )
-    leaders = kept.groupBy("clique").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
+    extremes = F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")
+    leaders = kept.groupBy("clique").agg(*extremes)
     led = store(join_on(kept, leaders.where(F.col("hub") < F.col("last")), ["clique"]))
     pools = led.groupBy(F.col("doc_id").alias("hub")).agg(F.min("hub").alias("pool"))
     pooled = join_on(led, pools, ["hub"]).select(F.col("pool").alias("hub"), "doc_id", "n_shingles")

@@ -129,7 +129,8 @@ def _packed_sets(docs: DataFrame, members: DataFrame, scheme: PartEnum) -> DataF
         sets = scheme.shingle(Texts.of(column))
         return binary_array(sets.hashes, sets.offsets)
 
-    texts = docs.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi").distinct()
+    ids = broadcast_if_small(members.select("doc_id"))
+    texts = docs.join(ids, "doc_id", "left_semi").distinct()
     sets = texts.select("doc_id", text_udf(pack, "binary")("text").alias("shingles"))
     return store(sets.where(F.length("shingles") > 0))
 

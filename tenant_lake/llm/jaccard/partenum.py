@@ -91,7 +91,8 @@ class PartEnum:
         for first, end in pairwise(windows.offsets.tolist()):
             windows.hashes[first:end].sort()
         distinct = run_offsets(windows.hashes, owners_of(windows.offsets))
-        return ShingleSets(windows.hashes[distinct[:-1]], np.searchsorted(distinct, windows.offsets))
+        offsets = np.searchsorted(distinct, windows.offsets)
+        return ShingleSets(windows.hashes[distinct[:-1]], offsets)
 
     def sign(self, sets: ShingleSets) -> Signatures:
         owners, bands = self._bands(sets.sizes())

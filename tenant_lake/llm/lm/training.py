@@ -34,11 +34,14 @@ def train(model: MaxEnt, symbols: Symbols, docs: DataFrame, n_tokens: int, steps
     for step in range(steps if tasks else 0):
         part = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step)
         change = _mean_change(part.coalesce(tasks), model, squares, symbols.without_counts())
-        model, squares = replace(model, weights=model.weights + change[:, 1:]), squares + change[:, 0]
+        model = replace(model, weights=model.weights + change[:, 1:])
+        squares = squares + change[:, 0]
     return model
 
 
-def _mean_change(texts: DataFrame, model: MaxEnt, squares: np.ndarray, symbols: Symbols) -> np.ndarray:
+def _mean_change(
+    texts: DataFrame, model: MaxEnt, squares: np.ndarray, symbols: Symbols
+) -> np.ndarray:
     """Per row: what the tasks added to its sum of squares on average, then to its weights."""
     start = texts.sparkSession.sparkContext.broadcast((model, squares))
     n_rows, width = len(squares), model.weights.shape[1] + 1

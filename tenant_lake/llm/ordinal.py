@@ -73,7 +73,8 @@ def fit_ordinal(
         over, under, gaps = scores - edges[ranks + 1], edges[ranks] - scores, np.diff(thresholds)
         inner_counts = np.bincount(ranks)[1:-1]
         loss = (np.logaddexp(0, over) + np.logaddexp(0, under)).sum()
-        loss += penalty / 2 * point[:width] @ point[:width] - inner_counts @ np.log(-np.expm1(-gaps))
+        loss -= inner_counts @ np.log(-np.expm1(-gaps))
+        loss += penalty / 2 * point[:width] @ point[:width]
         too_high, too_low = _sigmoid(over), _sigmoid(under)
         by_weight = rows.column_sums(too_high - too_low, width) * scales + penalty * point[:width]
         by_threshold = np.bincount(ranks, too_low)[1:] - np.bincount(ranks, too_high)[:-1]

@@ -60,7 +60,8 @@ class QualityModel:
                 keep=is_unknown | (tails >= min_probability),
             )
 
-        return text_udf(score, "expected_grade double, tail_probability double, keep boolean")("text")
+        fields = "expected_grade double, tail_probability double, keep boolean"
+        return text_udf(score, fields)("text")
 
 
 def fit_quality_model(

@@ -77,7 +77,8 @@ def repeat_groups(
         *TEXT_KEY, group_id, (end - start).alias("length"), F.col("start") - F.col("before")
     )
     ids = docs.select(*_text_key(), "doc_id").distinct()
-    named = occurrences.toDF(*TEXT_KEY, "group_id", "length", "start").distinct().join(ids, TEXT_KEY)
+    distinct = occurrences.toDF(*TEXT_KEY, "group_id", "length", "start").distinct()
+    named = distinct.join(ids, TEXT_KEY)
     return named.select("group_id", "length", "doc_id", "start")
 
 
@@ -118,5 +119,6 @@ def _compare_with_models(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             stops = np.concatenate([[low - 1], np.flatnonzero(differs) + low, [high]])
             chosen = np.flatnonzero(model_starts - starts == shift)
             following = np.searchsorted(stops, starts[chosen])
-            before, after = starts[chosen] - stops[following - 1] - 1, stops[following] - ends[chosen]
-            yield pa.record_batch({"repeat": repeats.take(chosen), "before": before, "after": after})
+            before = starts[chosen] - stops[following - 1] - 1
+            after = stops[following] - ends[chosen]
+            yield pa.record_batch(dict(repeat=repeats.take(chosen), before=before, after=after))

@@ -110,7 +110,8 @@ def _fetch_variants(texts: DataFrame, segments: DataFrame) -> DataFrame:
 
     needed = join_on(texts, broadcast_if_small(wanted.select(*TEXT_KEY)), TEXT_KEY, "left_semi")
     schema = ", ".join([*(f"{name} bigint" for name in fields), "text binary"])
-    return store(join_on(needed, wanted, TEXT_KEY).select("text", "wanted").mapInArrow(fetch, schema))
+    requests = join_on(needed, wanted, TEXT_KEY).select("text", "wanted")
+    return store(requests.mapInArrow(fetch, schema))
 
 
 def _scan_partitions(variants: DataFrame, min_length: int) -> DataFrame:

@@ -87,7 +87,8 @@ def text_udf(
 
     def apply(*columns: pa.Array) -> pa.Array:
         batch = pa.record_batch({str(place): column for place, column in enumerate(columns)})
-        return pa.concat_arrays([function(*each.columns) for each in chunks([batch], "0", max_bytes)])
+        results = [function(*each.columns) for each in chunks([batch], "0", max_bytes)]
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(apply, result_type).asNondeterministic()
 

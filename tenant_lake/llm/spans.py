@@ -1,4 +1,4 @@
-"""Spans of a text's UTF-8 bytes, as ``array<struct<start, end>>``: merging them and cutting them."""
+"""Merge and cut spans of a text's UTF-8 bytes, which are held as ``array<struct<start, end>>``."""
 
 from __future__ import annotations
 
@@ -75,7 +75,8 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray, bases: np.ndarray) -> pa.L
     is_gap = np.ones(len(starts) + 1, bool)
     is_gap[1:-1] = (starts[1:] > ends[:-1]) | (rows[1:] != rows[:-1])
     rows = rows[is_gap[:-1]]
-    spans = struct_array(start=starts[is_gap[:-1]] - bases[rows], end=ends[is_gap[1:]] - bases[rows])
+    starts, ends = starts[is_gap[:-1]], ends[is_gap[1:]]
+    spans = struct_array(start=starts - bases[rows], end=ends - bases[rows])
     return list_array(spans, np.searchsorted(rows, np.arange(len(bases))))
 
 

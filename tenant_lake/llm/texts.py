@@ -21,7 +21,7 @@ from tenant_lake.llm.arrays import (
 
 
 def byte_class(pattern: bytes) -> bytes:
-    """A translation table that turns the bytes of a character class into 1 and the others into 0."""
+    """A translation table that turns the bytes of a character class into 1 and others into 0."""
     return bytes(bool(re.fullmatch(pattern, bytes([byte]))) for byte in range(256))
 
 

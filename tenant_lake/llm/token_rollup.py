@@ -26,7 +26,7 @@ _TOTALS = ", ".join([*(f"{key} string" for key in GROUP), *(f"{sum_} bigint" for
 
 
 def count_tokens(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
-    """Add ``tokenizer_version``, ``n_tokens`` and ``n_bytes``: the counts that deltas are made of."""
+    """Add ``tokenizer_version``, ``n_tokens`` and ``n_bytes``, of which deltas are made."""
     return docs.withColumns(
         {
             "tokenizer_version": F.lit(tokenizer.version),

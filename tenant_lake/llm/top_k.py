@@ -143,7 +143,8 @@ def _survivors(queries: _Columns, candidates: _Columns, bars: np.ndarray) -> tup
             break
     (numbers, places), scores = np.nonzero(is_alive), scores[is_alive]
     for block in range(done, n_blocks):
-        scores += (queries.block(block)[:, numbers] * candidates.block(block)[:, places]).sum(axis=0)
+        products = queries.block(block)[:, numbers] * candidates.block(block)[:, places]
+        scores += products.sum(axis=0)
         reach = scores + queries.norms[block + 1, numbers] * candidates.norms[block + 1, places]
         is_alive = reach >= bars[numbers]
         numbers, places, scores = numbers[is_alive], places[is_alive], scores[is_alive]

@@ -33,14 +33,16 @@ def components(ids: list[int], pairs: set[tuple[int, int]]) -> dict[int, int]:
 
 def repeated_spans(texts: list[str | None], length: int) -> list[list[tuple[int, int]]]:
     encoded = [(text or "").encode() for text in texts]
-    counts = Counter(text[i : i + length] for text in encoded for i in range(len(text) - length + 1))
+    windows = (text[i : i + length] for text in encoded for i in range(len(text) - length + 1))
+    counts = Counter(windows)
     results = []
     for text in encoded:
         is_covered = bytearray(len(text))
         for start in range(len(text) - length + 1):
             if counts[text[start : start + length]] > 1:
                 is_covered[start : start + length] = b"\1" * length
-        runs = (list(run) for inside, run in groupby(range(len(text)), is_covered.__getitem__) if inside)
+        groups = groupby(range(len(text)), is_covered.__getitem__)
+        runs = (list(run) for is_inside, run in groups if is_inside)
         results.append([(run[0], run[-1] + 1) for run in runs])
     return results
 

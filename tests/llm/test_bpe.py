@@ -53,7 +53,7 @@ def test_the_lexicon_knows_exactly_its_words(tmp_path):
 
 def test_words_share_their_endings_in_the_lexicon(tmp_path):
     endings = {b"": [], b"ed": [100], b"ing": [101]}
-    entries = [(bytes([stem]) + end, [stem, *ids]) for stem in b"ABCD" for end, ids in endings.items()]
+    entries = [(bytes([n]) + end, [n, *ids]) for n in b"ABCD" for end, ids in endings.items()]
     arcs = len(open_lexicon(tmp_path / "lexicon", entries).keys) - 1
     assert arcs == len("ABCD") + len("ed") + len("ing") + 2
 

@@ -38,7 +38,8 @@ def test_counts_are_exact_whether_broadcast_or_joined(spark, broadcast_words):
     counts = Counter(token for text in texts for token in tokens(text))
     total = counts.total() + len(counts) + 1
     assert model.symbols.masses.sum() == total - 1 + 16 - model.symbols.n_own
-    rows = [*enumerate(texts), (0, texts[0]), (None, "unseen words"), (-1, prose(rng, 100_000, "ab"))]
+    long = prose(rng, 100_000, "ab")
+    rows = [*enumerate(texts), (0, texts[0]), (None, "unseen words"), (-1, long)]
     scored = model.score(documents(spark, rows)).collect()
     assert len(scored) == len(rows)
     for row in scored:

@@ -22,7 +22,7 @@ def write_corpus(spark, folder, texts, labels, items) -> str:
     return str(folder)
 
 
-def test_every_stage_acts_on_its_planted_case_and_on_nothing_else(spark, tmp_path, library_tokenizer):
+def test_every_stage_acts_on_its_planted_case_alone(spark, tmp_path, library_tokenizer):
     rng = random.Random(1)
     base, passage, question = prose(rng, 200), prose(rng, 60), prose(rng, 15)
     clean = {n: prose(rng, 120) for n in range(40)} | {40: prose(rng, 50_000), 41: base}
@@ -37,7 +37,8 @@ def test_every_stage_acts_on_its_planted_case_and_on_nothing_else(spark, tmp_pat
     labels += [*((n, 0, 0) for n in range(100, 110)), *((n, 1, 1) for n in range(200, 210))]
     nameless = prose(rng, 90)
     odd = [(0, clean[0]), (600, None), (601, ""), (None, nameless)]
-    folder = write_corpus(spark, tmp_path, [*texts.items(), *odd], labels, [(1, question), (2, None)])
+    items = [(1, question), (2, None)]
+    folder = write_corpus(spark, tmp_path, [*texts.items(), *odd], labels, items)
 
     rows = corpus_pipeline.run(spark, folder).collect()
 

@@ -45,7 +45,8 @@ def test_odd_rows_are_scored_like_any_others(spark):
     rng = random.Random(2)
     rows = [(n, prose(rng, 40) if n % 2 else "### !!! " * 20) for n in range(40)]
     grades = [*((n, n % 2) for n in range(40)), (1, 1), (None, 0), (3, None), (99, 1)]
-    model = fit_quality_model(documents(spark, [*rows, *rows[:3], (99, None)]), ratings(spark, grades))
+    rated = documents(spark, [*rows, *rows[:3], (99, None)])
+    model = fit_quality_model(rated, ratings(spark, grades))
     long = prose(rng, 200_000)
     odd = documents(spark, [(1, long), (1, long), (None, "### !!!"), (2, None), (3, "")])
     scored = {row.doc_id: row for row in model.score(odd, min_grade=1).collect()}

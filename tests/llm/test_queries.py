@@ -86,4 +86,5 @@ def test_repeated_passages_match_brute_force(spark, folder, texts):
         kept = b"".join(whole[start:end] for start, end in zip(edges[::2], edges[1::2]))
         sizes = len(whole), len(whole) - len(kept), len(spans)
         expected.append((doc_id, *sizes, sha256(kept).hexdigest()))
-    assert sorted(map(tuple, queries.repeated_passages(spark, folder).collect())) == sorted(expected)
+    found = queries.repeated_passages(spark, folder).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)

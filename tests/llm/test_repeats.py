@@ -53,7 +53,8 @@ def test_spans_match_brute_force_however_partitions_are_split(spark, min_length,
     twice = prose(random.Random(2), 100)
     rows = [*enumerate(odd_corpus()), (-1, twice), (-1, twice), (-1, "other"), (None, "c" * 500)]
     expected = brute_force.repeated_spans([text for _, text in rows], min_length)
-    marked = with_repeated_spans(documents(spark, rows), min_length, max_variants, "spans").collect()
+    docs = documents(spark, rows)
+    marked = with_repeated_spans(docs, min_length, max_variants, "spans").collect()
     found = Counter((row.doc_id, row.text, *map(tuple, row.spans)) for row in marked)
     assert found == Counter((*row, *spans) for row, spans in zip(rows, expected))
 
