@@ -46,7 +46,7 @@ PRIOR_COUNT = 0.5
 def unusual_days(deliveries: DataFrame, scans: DataFrame, short_history: int = 5) -> DataFrame:
     """All of a tenant's user days, most unusual first, with their counts and the main reason.
 
-    Users with fewer than ``short_history`` other days are marked, since their scores rest on little.
+    Users with fewer than ``short_history`` other days are marked: their scores rest on little.
     """
     scored, score = materialize(score_days(describe_days(deliveries, scans))), F.col("score")
     block = F.struct(-F.ceil(score * 100), F.when(score == 0, F.unix_date("day")).otherwise(0))

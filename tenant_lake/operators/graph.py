@@ -43,7 +43,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
 
 def ancestors(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each of the ``targets`` (client, target) with every other node that reaches it, as ``source``.
+    """Each of the ``targets`` (client, target) with every other ``source`` that reaches it.
 
     The search runs backwards, so it never holds more pairs than it returns. Along nodes with a
     single input it also takes jumps, which double in length and number at most one per node.

@@ -133,7 +133,8 @@ def load_counts(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN
     """How many records each input brought, and how many events were new, by tenant and run date."""
     inputs = Inputs(spark, data_dir)
     deliveries = inputs["activity_events"].withColumn("run_date", F.to_date("landed_at"))
-    pages = inputs["api_pages"].where((F.col("endpoint") == "users") & (F.col("request_key") == "all"))
+    is_directory = (F.col("endpoint") == "users") & (F.col("request_key") == "all")
+    pages = inputs["api_pages"].where(is_directory)
     users = paging.assemble(pages, pages.select(*paging.CHAIN).distinct()).records
     answers = inputs["license_lookups"].where(F.col("error_text").isNull()).distinct()
     licenses = answers.select("client", F.explode(V.elements(V.parse(F.col("body")), "value")))

@@ -120,7 +120,8 @@ def directory_and_sources_to_gold(
     """Land directory users, licences and data sources, carry them to gold, and list its rows."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     day = lake, run_date, RecordedService(inputs), inputs["tenants"]
-    run_together(spark, [partial(extract_workspace_content, *day), partial(extract_directory, *day)])
+    extracts = extract_workspace_content, extract_directory
+    run_together(spark, [partial(extract, *day) for extract in extracts])
     directory_and_sources.load_directory_and_sources(lake, run_date).raise_on_failure()
     shown = {
         directory_and_sources.DIRECTORY_USERS: ("user_id", None, "display_name", "org_unit"),
@@ -223,7 +224,8 @@ def workspace_records_table(spark: SparkSession, data_dir: str) -> DataFrame:
     values = table.select(*normalize.STAMPS, F.explode(SURPLUS))
     filled = values.groupBy(*normalize.STAMPS, "key").agg(F.count("value").alias("filled"))
     surplus = filled.join(table.groupBy(*normalize.STAMPS).count(), normalize.STAMPS)
-    return columns.union(surplus.select(*normalize.STAMPS, "key", F.lit("string"), "count", "filled"))
+    as_texts = surplus.select(*normalize.STAMPS, "key", F.lit("string"), "count", "filled")
+    return columns.union(as_texts)
 
 
 def scan_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,7 +384,10 @@ def _silver_rows(lake: Lake) -> DataFrame:
         "user_access": normalize.GRANT,
         "workspace_content": normalize.CONTENT,
     }
-    tables = [(lake.silver(n).read(), "fixed", F.lit(n), F.array(*by)) for n, by in compared.items()]
+    tables = [
+        (lake.silver(name).read(), "fixed", F.lit(name), F.array(*columns))
+        for name, columns in compared.items()
+    ]
     for wide in (table.read() for table in lake.dimensions().stored()):
         filled = F.filter(widen.source_values(wide), lambda pair: pair["value"].isNotNull())
         tables.append((wide, "dimension", F.col("collection_name"), F.sort_array(filled)))

@@ -64,11 +64,12 @@ def transform_slices(
         return Feed(choose(rows), choose(table.slices().select(*SNAPSHOT).distinct()))
 
     audit = lake.bronze_activities()
+    deliveries = events.from_bronze(audit.read()).drop("activity_date", "pos", "doc")
     return build_silver(
         lake,
         lists=feed(lake.bronze("workspaces")),
         scans=feed(lake.bronze("workspace_content")),
-        deliveries=feed(audit, events.from_bronze(audit.read()).drop("activity_date", "pos", "doc")),
+        deliveries=feed(audit, deliveries),
         cost_files=feed(lake.bronze_costs(), landed_cost_files(lake)),
         strict=strict,
     )

@@ -40,7 +40,8 @@ def refresh_current(
     """
     shown = lake.ledger("current_snapshots")
     if shown.exists():
-        newest = broadcast_if_small(shown.read().groupBy("client").agg(F.max("shown").alias("shown")))
+        last_dates = shown.read().groupBy("client").agg(F.max("shown").alias("shown"))
+        newest = broadcast_if_small(last_dates)
         scans = join_on(scans, newest, ["client"], "left_anti", F.col("run_date") < F.col("shown"))
     nodes = snapshots.latest(scans, partial(normalize.flatten, members=normalize.member_fields()))
     refreshed = materialize(trees.workspaces(nodes).groupBy(*SNAPSHOT).count())

@@ -142,4 +142,5 @@ class JsonLines(_Partitioned):
         pos = F.when(line.endswith("}"), F.substring_index(head, ":", -1).try_cast("bigint"))
         doc = F.when(pos.isNull(), line).otherwise(line.substr(start, F.length(line) - start))
         lines = self._scan("text", StructField("value", StringType()), stream=stream)
-        return lines.where(line != "").select(*self.partition_by, pos.alias("pos"), doc.alias("doc"))
+        records = lines.where(line != "").withColumns({"pos": pos, "doc": doc})
+        return records.select(*self.partition_by, "pos", "doc")

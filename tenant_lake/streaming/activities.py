@@ -80,7 +80,7 @@ def export_pairs(lake: Lake) -> AppendTable:
 
 
 def add_events(lake: Lake, batch: DataFrame, *places: str) -> None:
-    """Insert the first delivery of each unseen event; ``places`` order those that landed together."""
+    """Insert the first delivery of each unseen event; ``places`` order those of one landing."""
     fact = lake.gold(gold.ACTIVITIES.name)
     unseen = first_of_new_keys(fact, batch, EVENT, "landed_at", *places).drop(*places)
     fact.append(unseen.withColumn("dwh_date", F.to_date("landed_at")), rebalance=False, key=EVENT)

@@ -28,7 +28,7 @@ def stream_activities_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_extracted_activities(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """The activity fact after the missing days were fetched and streamed in, the older ones first."""
+    """The activity fact after the missing days were fetched and streamed in, older ones first."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     activities.add_events(lake, inputs["activity_events"])
     sources = RecordedService(inputs), inputs["tenants"], inputs["lake_files"]

@@ -13,7 +13,8 @@ from tests.builders import write_inputs
 # Many short jobs never repay the JVM's optimising compiler, and on a local disk Hadoop starts a
 # process for every file that it writes.
 QUICK_START = (
-    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK"
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-Djdk.lang.Process.launchMechanism=VFORK"
 )
 
 

@@ -41,7 +41,8 @@ def test_a_long_chain_into_one_target_takes_linear_space_and_few_passes(spark, m
     staged, stage = [], graph.stage
     monkeypatch.setattr(graph, "stage", lambda rows: staged.append(stage(rows)) or staged[-1])
     links = [("acme", str(n + 1), str(n)) for n in range(30)] + [("acme", "0", "30")]
-    edges = table(spark, "client string, source string, target string", [*links, ("bolt", "x", "0")])
+    links.append(("bolt", "x", "0"))
+    edges = table(spark, "client string, source string, target string", links)
     found = graph.ancestors(edges, table(spark, "client string, target string", [("acme", "0")]))
     assert bag(found) == bag(("acme", str(n), "0") for n in range(1, 31))
     assert len(staged) < 20 and max(rows.count() for rows in staged) <= 32

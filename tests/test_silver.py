@@ -70,14 +70,16 @@ def test_odd_collection_and_attribute_names_overwrite_nothing(spark, lake):
 
 def test_a_record_with_too_many_keys_loses_nothing_and_harms_no_tenant(spark, lake, monkeypatch):
     monkeypatch.setattr(widen, "MAX_COLUMNS", 20)
-    huge, usual = {"id": "r1", **{f"a{n}": str(n) for n in range(10_000)}}, {"id": "r2", "z": "last"}
+    huge = {"id": "r1", **{f"a{n}": str(n) for n in range(10_000)}}
+    usual = {"id": "r2", "z": "last"}
     records = snapshot("acme", DAY_1, huge) + snapshot("bolt", DAY_1, usual)
     scans = [(*place, {"id": "w1", "reports": [record]}) for *place, record in records]
     lists, scans = (Feed.of(table(spark, "workspace_scans", rows)) for rows in (records, scans))
     silver.build_silver(lake, lists=lists, scans=scans)
     for wide in (lake.silver("workspaces").read(), lake.dimensions()["reports"].read()):
         values = widen.filled_count(wide), source_column(wide, "a9999"), source_column(wide, "z")
-        assert bag(wide, "id", *values) == bag([("r1", 10_001, "9999", None), ("r2", 2, None, "last")])
+        expected = [("r1", 10_001, "9999", None), ("r2", 2, None, "last")]
+        assert bag(wide, "id", *values) == bag(expected)
 
 
 def test_an_allow_list_limits_the_dimensions(spark, lake):

@@ -123,7 +123,8 @@ def test_a_merge_shuffles_only_the_incoming_rows(spark, lake, capsys):
     stored = lake.gold("fact_t")
     for key in "ab":
         stored.append(table(spark, KEYED, [(key, 1)]), key=["k"])
-    merge.not_yet_in(stored, table(spark, KEYED, [("a", 2), ("c", 2)]).hint("merge"), ["k"]).explain()
+    incoming = table(spark, KEYED, [("a", 2), ("c", 2)]).hint("merge")
+    merge.not_yet_in(stored, incoming, ["k"]).explain()
     incoming_side, _, stored_side = capsys.readouterr().out.partition("+- Sort [_digest")
     assert "Exchange" in incoming_side
     assert "Bucketed: true" in stored_side and "Exchange" not in stored_side
