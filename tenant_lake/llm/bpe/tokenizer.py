@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tenant_lake.llm.arrays import list_array, list_parts
+from tenant_lake.llm.arrays import list_array, list_parts, struct_array
 from tenant_lake.llm.bpe.lexicon import Lexicon, compile_lexicon
 from tenant_lake.llm.bpe.merges import Vocabulary
 from tenant_lake.llm.bpe.splitting import split_words
@@ -20,6 +20,9 @@ from tenant_lake.llm.vocabulary import most_frequent, word_counts
 
 LEXICON_WORDS = 150_000
 
+# Each distinct word of this much text is looked up or merged only once.
+ENCODED_BYTES = 2**21
+
 
 def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, max_words: int = LEXICON_WORDS) -> bytes:
     """Count all words of ``docs`` (text), and compile up to ``max_words`` of the most frequent.
@@ -55,7 +58,7 @@ class BpeTokenizer:
         No special token is added, but one that is spelled out in the text gets its id.
         """
         codec = self._codec
-        return text_udf(lambda texts: codec.value.encode(texts), "array<int>", 2**21)(text)
+        return text_udf(lambda texts: codec.value.encode(texts), "array<int>", ENCODED_BYTES)(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of ids, special tokens included; empty for a null list.
@@ -65,6 +68,16 @@ class BpeTokenizer:
         codec = self._codec
         return text_udf(lambda lists: codec.value.decode(lists), "string")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and what they are ``decoded`` to, from one Python worker."""
+        codec = self._codec
+
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            ids = codec.value.encode(texts)
+            return struct_array(ids=ids, decoded=codec.value.decode(ids))
+
+        return text_udf(encode_and_decode, "ids array<int>, decoded string", ENCODED_BYTES)(text)
+
 
 @dataclass(frozen=True)
 class _Codec:

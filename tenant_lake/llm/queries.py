@@ -16,6 +16,7 @@ from tenant_lake.llm.language_id import fit_language_model
 from tenant_lake.llm.lm.scoring import fit_corpus_model
 from tenant_lake.llm.quality import fit_quality_model
 from tenant_lake.llm.repeats.dedup import with_repeated_spans
+from tenant_lake.llm.runtime import with_fields
 from tenant_lake.llm.spans import bytes_outside
 from tenant_lake.llm.top_k import is_finite, top_k_search
 
@@ -36,11 +37,11 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
     docs = read_table(spark, folder, "documents")
     tokenizer = BpeTokenizer.for_corpus(docs, tokenizer_path())
-    return docs.select("doc_id", tokenizer.encode("text").alias("ids")).select(
+    return with_fields(docs, tokenizer.round_trip("text")).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         _list_digest(F.col("ids").cast("array<string>")).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
