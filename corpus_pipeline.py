@@ -22,7 +22,7 @@ from tenant_lake.llm.decontamination import Decontaminator
 from tenant_lake.llm.jaccard.join import drop_near_duplicates
 from tenant_lake.llm.quality import fit_quality_model
 from tenant_lake.llm.repeats.dedup import remove_repeats
-from tenant_lake.llm.runtime import store
+from tenant_lake.llm.runtime import private_name, store
 
 # Fifty short words.
 REPEAT_BYTES = 250
@@ -64,12 +64,14 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     They replace any columns of those names. A null text is encoded as an empty one.
     """
     tokenizer = BpeTokenizer.for_corpus(docs, tokenizer_path())
-    return docs.withColumn("token_ids", tokenizer.encode("text")).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("bigint"),
-            "round_trip": tokenizer.decode("token_ids") == F.coalesce("text", F.lit("")),
-        }
-    )
+    name = private_name()
+    ids, decoded = F.col(name)["ids"], F.col(name)["decoded"]
+    results = {
+        "token_ids": ids,
+        "n_tokens": F.size(ids).cast("bigint"),
+        "round_trip": decoded == F.coalesce("text", F.lit("")),
+    }
+    return docs.withColumn(name, tokenizer.round_trip("text")).withColumns(results).drop(name)
 
 
 STAGES = [
