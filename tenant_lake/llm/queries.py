@@ -93,7 +93,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in repeats of 400 bytes or more, and a digest of the rest."""
     marked = with_repeated_spans(read_table(spark, folder, "documents"), name="spans")
-    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, span: n + span.end - span.start)
+    nothing = F.lit(0).cast("bigint")
+    removed = F.aggregate("spans", nothing, lambda total, span: total + span.end - span.start)
     return marked.select(
         "doc_id",
         F.zeroifnull(F.octet_length("text")).cast("bigint").alias("n_bytes"),
