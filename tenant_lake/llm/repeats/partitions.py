@@ -7,7 +7,6 @@ ones collapse into one variant with a count, and only then are any bytes fetched
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -29,52 +28,52 @@ from tenant_lake.operators.ranking import first_row
 TEXT_KEY = ["id", "digest"]
 VARIANT = ["core", "variant"]
 
+Spans = Iterator[tuple[int, int, int, bytes | None]]
+Report = Callable[[Sequence[Segment], int], Spans]
 
-@dataclass(frozen=True)
-class Scan:
-    """The ``segments`` that share a partition, and the ``repeats`` found in their variants.
 
-    A repeat is named by the hash of its bytes and comes with all its occurrences. It is maximal
-    within the segments, so a longer passage appears as a chain of overlapping sections.
-    """
+def each_occurrence(segments: Sequence[Segment], min_length: int) -> Spans:
+    """Every occurrence of every repeat, as (segment, start, end, hash of the repeat's bytes).
 
-    segments: DataFrame
-    repeats: DataFrame
+    A repeat is maximal within the segments, so a longer passage comes as overlapping sections.
+    """
+    for text, places in maximal_repeats(segments, min_length):
+        repeat = xxh3_128_digest(text)
+        for number, start in places:
+            yield number, start, start + len(text), repeat
 
-    def occurrences(self) -> DataFrame:
-        """Every (id, digest, start, end, repeat) in the texts."""
-        return self._in_texts(self.repeats, "repeat")
 
-    def covered(self) -> DataFrame:
-        """Spans (id, digest, start, end) that cover the same bytes, at most one per segment.
+def covered_bytes(segments: Sequence[Segment], min_length: int) -> Spans:
+    """The same bytes in at most one unnamed span per segment, however deeply its repeats nest.
 
-        The occurrences in a segment all contain its anchor, so together they are one span.
-        """
-        extents = F.min("start").alias("start"), F.max("end").alias("end")
-        return self._in_texts(self.repeats.groupBy(*VARIANT).agg(*extents))
+    The occurrences in a segment all contain its anchor, so together they leave no gap.
+    """
+    extents: dict[int, tuple[int, int]] = {}
+    for number, start, end, _ in each_occurrence(segments, min_length):
+        first, last = extents.get(number, (start, end))
+        extents[number] = min(first, start), max(last, end)
+    return ((number, *extent, None) for number, extent in extents.items())
 
-    def _in_texts(self, spans: DataFrame, *others: str) -> DataFrame:
-        places = self.segments.select(*TEXT_KEY, *VARIANT, F.col("start").alias("base"))
-        edges = ((F.col("base") + F.col(edge)).alias(edge) for edge in ("start", "end"))
-        return join_on(places, spans, VARIANT).select(*TEXT_KEY, *edges, *others)
 
+def scan_corpus(texts: DataFrame, min_length: int, max_variants: int, report: Report) -> DataFrame:
+    """The spans (id, digest, start, end, repeat) of a ``report`` on texts (id, digest, text).
 
-def scan_corpus(texts: DataFrame, min_length: int, max_variants: int) -> Scan:
-    """Scan texts (id, digest, text). No suffix array gets more than ``max_variants`` segments."""
+    No suffix array gets more than ``max_variants`` segments.
+    """
     if min(min_length, max_variants) < 1:
         raise ValueError("min_length and max_variants must be positive.")
     segmenter = Segmenter(min_length)
 
-    def scan(texts: DataFrame, cut: Callable, steps: Sequence[int]) -> Scan:
+    def scan(texts: DataFrame, cut: Callable, steps: Sequence[int]) -> DataFrame:
         segments = _shared(texts.mapInArrow(lambda rows: map(cut, chunks(rows)), SEGMENTS))
-        variants = _fetch_variants(texts, segments)
-        repeats = _scan_partitions(variants.where(F.col("n_variants") <= max_variants), min_length)
-        crowded = variants.where(F.col("n_variants") > max_variants)
+        variants, is_crowded = _fetch_variants(texts, segments), F.col("n_variants") > max_variants
+        spans = _scan_partitions(variants.where(~is_crowded), min_length, report)
+        crowded = variants.where(is_crowded).withColumnsRenamed(dict(zip(VARIANT, TEXT_KEY)))
         if not crowded.isEmpty():
-            as_texts = crowded.withColumnsRenamed(dict(zip(VARIANT, TEXT_KEY)))
-            finer = scan(as_texts, partial(segmenter.recut, step=steps[0]), steps[1:])
-            repeats = repeats.union(finer.occurrences())
-        return Scan(segments, repeats)
+            spans = spans.union(scan(crowded, partial(segmenter.recut, step=steps[0]), steps[1:]))
+        places = segments.select(*TEXT_KEY, *VARIANT, F.col("start").alias("base"))
+        edges = ((F.col("base") + F.col(edge)).alias(edge) for edge in ("start", "end"))
+        return join_on(places, spans, VARIANT).select(*TEXT_KEY, *edges, "repeat")
 
     texts = texts.withColumn("copies", F.lit(1).cast("bigint"))
     return scan(texts, segmenter.cut, segmenter.finer_steps())
@@ -114,16 +113,14 @@ def _fetch_variants(texts: DataFrame, segments: DataFrame) -> DataFrame:
     return store(requests.mapInArrow(fetch, schema))
 
 
-def _scan_partitions(variants: DataFrame, min_length: int) -> DataFrame:
+def _scan_partitions(variants: DataFrame, min_length: int, report: Report) -> DataFrame:
     def occurrences(rows: Iterator[dict]) -> Iterator[dict]:
         for core, group in groupby(rows, itemgetter("core")):
             partition = list(group)
             segments = [Segment(row["text"], row["lead"], row["copies"]) for row in partition]
-            for text, places in maximal_repeats(segments, min_length):
-                found = {"core": core, "repeat": xxh3_128_digest(text)}
-                for number, start in places:
-                    variant = partition[number]["variant"]
-                    yield found | {"variant": variant, "start": start, "end": start + len(text)}
+            for number, start, end, repeat in report(segments, min_length):
+                variant = partition[number]["variant"]
+                yield dict(core=core, variant=variant, start=start, end=end, repeat=repeat)
 
     in_order = variants.drop("n_variants").repartition("core").sortWithinPartitions("core")
     schema = "core bigint, variant bigint, start bigint, end bigint, repeat binary"
