@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tenant_lake.functions import variants as V
 from tenant_lake.operators import normalize, widen
-from tenant_lake.operators.joins import join_on
 from tenant_lake.operators.merge import union_by_name
 from tenant_lake.operators.normalize import stamp
 from tenant_lake.operators.snapshots import SNAPSHOT, backlog_and_newest
