@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenant_lake.llm.repeats.partitions import TEXT_KEY, covered_bytes, each_occurrence, scan_corpus
+from tenant_lake.llm.repeats.partitions import TEXT_KEY, scan_corpus
 from tenant_lake.llm.runtime import prepare, private_name, store
 from tenant_lake.llm.spans import merged, no_spans, text_outside
 from tenant_lake.operators.joins import broadcast_if_small, join_on
@@ -35,7 +35,7 @@ def with_repeated_spans(
     name: str = "repeated_spans",
 ) -> DataFrame:
     """Add the maximal runs (start, end) of bytes that lie in an occurrence of a repeat."""
-    covered = scan_corpus(_keyed_texts(docs), min_length, max_variants, covered_bytes)
+    covered = scan_corpus(_keyed_texts(docs), min_length, max_variants, merge=True)
     lists = covered.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     found = private_name()
     spans = lists.select(F.struct(*TEXT_KEY, merged(F.col("spans")).alias("spans")).alias(found))
@@ -66,7 +66,7 @@ def repeat_groups(
     cover exactly the repeated spans. Rows that are repeated as a whole are listed once.
     """
     texts = _keyed_texts(docs)
-    sections = store(scan_corpus(texts, min_length, max_variants, each_occurrence))
+    sections = store(scan_corpus(texts, min_length, max_variants, merge=False))
     models = first_row(sections, ["repeat"], [*TEXT_KEY, "start"])
     models = store(models.toDF(*_MODEL_KEY, "model_start", "model_end", "repeat"))
     reaches = _reaches(join_on(sections, models, ["repeat"]), store(texts.distinct()))

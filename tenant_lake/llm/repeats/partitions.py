@@ -13,7 +13,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -27,6 +27,8 @@ from tenant_lake.operators.ranking import first_row
 
 TEXT_KEY = ["id", "digest"]
 VARIANT = ["core", "variant"]
+# Where one copy of a variant lies: the text's key, and the segment's start in it.
+EXAMPLE = {"example_id": "id", "example_digest": "digest", "base": "start"}
 
 Spans = Iterator[tuple[int, int, int, bytes | None]]
 Report = Callable[[Sequence[Segment], int], Spans]
@@ -55,14 +57,15 @@ def covered_bytes(segments: Sequence[Segment], min_length: int) -> Spans:
     return ((number, *extent, None) for number, extent in extents.items())
 
 
-def scan_corpus(texts: DataFrame, min_length: int, max_variants: int, report: Report) -> DataFrame:
-    """The spans (id, digest, start, end, repeat) of a ``report`` on texts (id, digest, text).
+def scan_corpus(texts: DataFrame, min_length: int, max_variants: int, merge: bool) -> DataFrame:
+    """The repeated spans (id, digest, start, end, repeat) of texts (id, digest, text).
 
+    They are those of :func:`each_occurrence`, or with ``merge`` those of :func:`covered_bytes`.
     No suffix array gets more than ``max_variants`` segments.
     """
     if min(min_length, max_variants) < 1:
         raise ValueError("min_length and max_variants must be positive.")
-    segmenter = Segmenter(min_length)
+    segmenter, report = Segmenter(min_length), covered_bytes if merge else each_occurrence
 
     def scan(texts: DataFrame, cut: Callable, steps: Sequence[int]) -> DataFrame:
         segments = _shared(texts.mapInArrow(lambda rows: map(cut, chunks(rows)), SEGMENTS))
@@ -70,15 +73,57 @@ def scan_corpus(texts: DataFrame, min_length: int, max_variants: int, report: Re
         spans = _scan_partitions(variants.where(~is_crowded), min_length, report)
         crowded = variants.where(is_crowded).withColumnsRenamed(dict(zip(VARIANT, TEXT_KEY)))
         if not crowded.isEmpty():
-            spans = spans.union(scan(crowded, partial(segmenter.recut, step=steps[0]), steps[1:]))
-        places = segments.select(*TEXT_KEY, *VARIANT, F.col("start").alias("base"))
-        edges = ((F.col("base") + F.col(edge)).alias(edge) for edge in ("start", "end"))
-        return join_on(places, spans, VARIANT).select(*TEXT_KEY, *edges, "repeat")
+            finer = scan(crowded, partial(segmenter.recut, step=steps[0]), steps[1:])
+            spans = spans.union(_extents(finer) if merge else finer)
+        return _trim(segments, variants, spans) if merge else _in_each_copy(segments, spans)
 
     texts = texts.withColumn("copies", F.lit(1).cast("bigint"))
     return scan(texts, segmenter.cut, segmenter.finer_steps())
 
 
+def _extents(spans: DataFrame) -> DataFrame:
+    """Put the spans of a segment's pieces together again. They all contain its anchor."""
+    return spans.groupBy(*TEXT_KEY).agg(F.min("start"), F.max("end"), _unnamed())
+
+
+def _in_each_copy(segments: DataFrame, spans: DataFrame) -> DataFrame:
+    """Give every segment the spans of its variant."""
+    places = segments.select(*TEXT_KEY, *VARIANT, F.col("start").alias("base"))
+    return join_on(places, spans, VARIANT).select(*TEXT_KEY, *_edges_in_text(), "repeat")
+
+
+def _trim(segments: DataFrame, variants: DataFrame, spans: DataFrame) -> DataFrame:
+    """The same for one span per variant at most, without shuffling the segments by variant.
+
+    Copies repeat one another in full. So a variant that the scan did not cover occurs only at its
+    example, and only that segment has to be cut short. Much copied passages meet in no task.
+    """
+    short = (
+        variants.join(spans, VARIANT, "left")
+        .fillna(0, ["start", "end"])
+        .where(F.col("end") - F.col("start") < F.col("length"))
+        .select(*EXAMPLE, "start", "end")
+    )
+    whole = segments.select(*TEXT_KEY, "start", F.lit(0), "length")
+    return (
+        whole.toDF(*TEXT_KEY, "base", "start", "end")
+        .union(short)
+        .repartition(*TEXT_KEY)
+        .groupBy(*TEXT_KEY, "base")
+        .agg(F.max("start").alias("start"), F.min("end").alias("end"))
+        .where(F.col("start") < F.col("end"))
+        .select(*TEXT_KEY, *_edges_in_text(), _unnamed())
+    )
+
+
+def _edges_in_text() -> list[Column]:
+    return [(F.col("base") + F.col(edge)).alias(edge) for edge in ("start", "end")]
+
+
+def _unnamed() -> Column:
+    return F.lit(None).cast("binary").alias("repeat")
+
+
 def _shared(segments: DataFrame) -> DataFrame:
     """Store the segments that are not alone in their partition."""
     segments = store(segments)
@@ -87,21 +132,22 @@ def _shared(segments: DataFrame) -> DataFrame:
 
 
 def _fetch_variants(texts: DataFrame, segments: DataFrame) -> DataFrame:
-    """Store each variant with its bytes, its copies and the number of variants in its partition."""
+    """Store each variant with its bytes, copies, example, and the size of its partition."""
     counts = segments.groupBy(*VARIANT).agg(F.sum("copies").alias("copies"))
     sizes = counts.groupBy("core").agg(F.count("copies").alias("n_variants"))
     examples = first_row(segments.drop("copies"), VARIANT, [*TEXT_KEY, "start"])
-    fields = [*VARIANT, "copies", "n_variants", "lead"]
+    fields = [*VARIANT, *EXAMPLE, "copies", "n_variants", "lead", "length"]
     wanted = store(
         join_on(examples.join(counts, VARIANT), sizes, ["core"])
+        .withColumns({name: F.col(source) for name, source in EXAMPLE.items()})
         .groupBy(*TEXT_KEY)
-        .agg(F.collect_list(F.struct(*fields, "start", "length")).alias("wanted"))
+        .agg(F.collect_list(F.struct(*fields)).alias("wanted"))
     )
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             whole, (spans, offsets) = Texts.of(chunk["text"]), list_parts(chunk["wanted"])
-            starts = spans.field("start").to_numpy() + whole.offsets[owners_of(offsets)]
+            starts = spans.field("base").to_numpy() + whole.offsets[owners_of(offsets)]
             edges = np.column_stack([starts, starts + spans.field("length").to_numpy()])
             data = whole.data.tobytes()
             parts = pa.array([data[start:end] for start, end in edges.tolist()], pa.binary())
@@ -122,6 +168,7 @@ def _scan_partitions(variants: DataFrame, min_length: int, report: Report) -> Da
                 variant = partition[number]["variant"]
                 yield dict(core=core, variant=variant, start=start, end=end, repeat=repeat)
 
-    in_order = variants.drop("n_variants").repartition("core").sortWithinPartitions("core")
+    variants = variants.select(*VARIANT, *Segment._fields)
+    in_order = variants.repartition("core").sortWithinPartitions("core")
     schema = "core bigint, variant bigint, start bigint, end bigint, repeat binary"
     return map_rows(in_order, occurrences, schema)

@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tenant_lake.llm.repeats.dedup import remove_repeats, repeat_groups, with_repeated_spans
+from tenant_lake.llm.repeats.partitions import scan_corpus
 from tenant_lake.llm.repeats.suffix_array import DIVERSE, Segment, lcp_intervals, maximal_repeats
 from tests.llm import brute_force
 from tests.llm.samples import bag, documents, edited, prose
@@ -59,6 +60,15 @@ def test_spans_match_brute_force_however_partitions_are_split(spark, min_length,
     assert found == Counter((*row, *spans) for row, spans in zip(rows, expected))
 
 
+def test_splitting_a_crowded_partition_does_not_multiply_its_spans(spark):
+    rng = random.Random(5)
+    passage = prose(rng, 40)
+    docs = documents(spark, [(n, f"{prose(rng, 20)} {passage} {prose(rng, 20)}") for n in range(9)])
+    texts = docs.selectExpr("doc_id AS id", "doc_id AS digest", "text")
+    whole, split = (scan_corpus(texts, 100, limit, merge=True) for limit in (1024, 2))
+    assert bag(split, "id", "start", "end") == bag(whole, "id", "start", "end") != Counter()
+
+
 def test_groups_are_maximal_repeats_with_all_their_occurrences(spark):
     rng, length = random.Random(3), 40
     passage, base = prose(rng, 30), prose(rng, 120)
