@@ -33,6 +33,18 @@ def parse_elements(text: Column) -> Column:
     return _parse_whole(text, "array<variant>")
 
 
+def parse_object(text: Column, members: str) -> Column:
+    """The ``members`` of a JSON text that is one valid object, else null.
+
+    They are given as the fields of a struct type, such as ``rows: array<variant>``. An object too
+    large for one variant is read in those parts, and Spark's limit applies to each of them.
+    """
+    in_parts = _parse_whole(text, f"struct<{members}, _end: variant>", f'{{"_end":{_END_MARK}}}')
+    return F.coalesce(
+        cast(parse(text), f"struct<{members}>"), let(in_parts, lambda own: own.dropFields("_end"))
+    )
+
+
 def cast(value: Column, data_type: str, *keys: str) -> Column:
     """What lies under ``keys`` as ``data_type``; parts that do not fit become null."""
     return F.try_variant_get(value, "$" + "".join(f'["{key}"]' for key in keys), data_type)
@@ -125,15 +137,15 @@ def element_texts(text: Column, parsed: Column, key: str | None = None) -> Colum
     return F.coalesce(texts, F.array())
 
 
-def _parse_whole(text: Column, data_type: str) -> Column:
+def _parse_whole(text: Column, data_type: str, end_mark: str = _END_MARK) -> Column:
     """Spark stops reading after the first value and ignores what follows it, so the text is read as
     the first element of an array that must go on with an end mark.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]"))
+    wrapped = F.concat(F.lit("["), text, F.lit(f",{end_mark}]"))
     return let(
         F.from_json(wrapped, f"array<{data_type}>", READER_OPTIONS),
         lambda values: F.when(
-            (F.array_size(values) == 2) & (F.to_json(F.get(values, 1)) == _END_MARK),
+            (F.array_size(values) == 2) & (F.to_json(F.get(values, 1)) == end_mark),
             F.get(values, 0),
         ),
     )

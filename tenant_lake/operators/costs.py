@@ -147,12 +147,8 @@ def _is_silver() -> Column:
 
 
 def _elements(body: Column) -> Column:
-    return let(
-        V.parse(body),
-        lambda file: F.when(_is_silver(), V.cast(file, "array<variant>")).otherwise(
-            V.cast(file, "array<variant>", "properties", "rows")
-        ),
-    )
+    response = V.parse_object(body, "properties: struct<rows: array<variant>>")
+    return F.when(_is_silver(), V.parse_elements(body)).otherwise(response["properties"]["rows"])
 
 
 def _values(element: Column) -> Column:

@@ -87,3 +87,20 @@ def test_iso_times_are_utc_unless_they_say_otherwise(spark):
         "yesterday": None,
     }
     assert_maps(spark, dates.read_iso_time, cases)
+
+
+def test_only_one_whole_object_has_members(spark):
+    def length(text):
+        members = V.parse_object(text, "rows: array<variant>")
+        return F.when(members.isNotNull(), F.coalesce(F.array_size(members["rows"]), F.lit(-1)))
+
+    cases = {'{"rows": [1, null], "x": 2}': 2, '{"rows": "[1]"}': -1, '{"Rows": [1]}': -1}
+    broken = ['[{"rows": [1]}]', '{"rows": [1]} 2', '{"rows": [1], "x": }', "null", '""', ""]
+    assert_maps(spark, length, cases | dict.fromkeys(broken))
+
+
+def test_an_object_too_large_for_one_variant_loses_no_element(spark):
+    element = F.concat(F.lit('"'), F.repeat(F.col("id").cast("string"), 2**20), F.lit('",'))
+    text = F.concat(F.lit('{"page": {"rows": ['), F.repeat(element, 130), F.lit("null]}}"))
+    rows = V.parse_object(text, "page: struct<rows: array<variant>>")["page"]["rows"]
+    assert spark.range(1, numPartitions=1).select(F.array_size(rows)).first()[0] == 131
