@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 from pathlib import Path
 
@@ -21,7 +21,8 @@ from tenant_lake.llm.spans import SPANS
 TRAINED_ROLE = "assistant"
 
 _EXAMPLES = (
-    f"conv_id bigint, section bigint, n_turns bigint, text string, loss_spans {SPANS}, "
+    "conv_id bigint, section bigint, piece bigint, n_turns bigint, text string, "
+    f"loss_spans {SPANS}, "
     "attachments array<struct<type: string, uri: string, start: bigint, n_tokens: bigint>>, "
     "n_tokens bigint"
 )
@@ -45,10 +46,12 @@ def format_chats(
     """Format ``messages`` (conv_id, turn, role, parts), with parts as in ``parts.PART``.
 
     There is one example per conversation and ``section`` of ``section_turns`` turn numbers, so an
-    endless conversation is spread over tasks; its sections in order hold all of its turns. An
-    example has its ``text``, the ``loss_spans`` of what the assistant says, the ``attachments`` in
-    the order of their placeholders, and ``n_tokens`` once those are expanded. Places are counted in
-    code points, text by the tokenizer in the given file, and a marker as one token.
+    endless conversation is spread over tasks. Where ties give a section more turns than that, it
+    goes on in a further ``piece``. The sections and pieces in order hold all of the turns.
+
+    An example has its ``text``, the ``loss_spans`` of what the assistant says, the ``attachments``
+    in the order of their placeholders, and ``n_tokens`` once those are expanded. Places are counted
+    in code points, text by the tokenizer in the given file, and a marker as one token.
 
     A null role or text is empty, and so are null parts. Null ids form one conversation. Messages
     without a turn come last, in a section of their own; ties go by role and then by parts. Repeated
@@ -64,8 +67,9 @@ def format_chats(
             return len(tokenizer.encode(text, add_special_tokens=False))
 
         for (conv_id, section), turns in groupby(rows, itemgetter("conv_id", "section")):
-            example = _format_turns(turns, Flattener(count_tokens, costs))
-            yield {"conv_id": conv_id, "section": section, **example}
+            for piece, some in enumerate(_pieces(turns, section_turns)):
+                example = _format_turns(some, Flattener(count_tokens, costs))
+                yield {"conv_id": conv_id, "section": section, "piece": piece, **example}
 
     section = F.floor(F.col("turn") / section_turns).alias("section")
     in_order = (
@@ -90,7 +94,7 @@ def digest_chats(examples: DataFrame) -> DataFrame:
 
     prepare(examples.sparkSession)
     in_order = examples.repartition("conv_id").sortWithinPartitions(
-        "conv_id", F.asc_nulls_last("section")
+        "conv_id", F.asc_nulls_last("section"), "piece"
     )
     return map_rows(in_order, digest, _DIGESTS)
 
@@ -104,6 +108,11 @@ def _load_tokenizer(content: str) -> Tokenizer:
     return tokenizer
 
 
+def _pieces(turns: Iterator[dict], size: int) -> Iterator[list[dict]]:
+    while some := list(islice(turns, size)):
+        yield some
+
+
 def _format_turns(turns: Iterable[dict], flat: Flattener) -> dict:
     loss_spans, n_turns = [], 0
     flat.mark(template.BEGIN)

@@ -81,5 +81,16 @@ def test_conversations_are_read_back_whole_in_any_sections(spark, section_turns)
         assert (row.loss_chars, row.loss_sha256) == (12, sha256(trained.encode()).hexdigest())
 
 
+@pytest.mark.parametrize("turn", [7, None])
+def test_any_number_of_tied_turns_comes_in_bounded_examples(spark, turn):
+    texts = [f"answer {number:03}" for number in range(250)]
+    rows = [(1, turn, "assistant", text) for text in reversed(texts)]
+    messages = table(spark, rows, f"{MESSAGE}, text string").withColumn("parts", text_parts("text"))
+    examples = format_chats(messages, tokenizer_path(), section_turns=100)
+    assert dict(examples.select("piece", "n_turns").collect()) == {0: 100, 1: 100, 2: 50}
+    [digest] = digest_chats(examples).collect()
+    assert digest.loss_sha256 == sha256("".join(texts).encode()).hexdigest()
+
+
 def test_no_messages_give_no_examples(spark):
     assert formatted(spark, []) == []
