@@ -12,7 +12,7 @@ count as one; an item without an id marks words but is not listed. An empty benc
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -34,7 +34,7 @@ from tenant_lake.llm.arrays import (
     struct_array,
 )
 from tenant_lake.llm.runtime import chunks, prepare, private_name, store, text_udf, with_fields
-from tenant_lake.llm.spans import SPANS, merge_spans, no_spans, place_spans, text_outside
+from tenant_lake.llm.spans import SPANS, cut_characters, merge_spans, no_spans, place_spans
 from tenant_lake.llm.texts import ALPHANUMERIC, Texts, Words, run_hashes
 from tenant_lake.operators.joins import broadcast_if_small
 
@@ -65,30 +65,28 @@ class Decontaminator:
         bytes, and the ids of the ``items`` found, as sorted strings.
         """
         overlap = private_name()
-        return with_fields(self._scan(docs, overlap), F.col(overlap)).drop(overlap)
+        return with_fields(self._scan(docs, overlap, _overlap), F.col(overlap)).drop(overlap)
 
     def drop_documents(self, docs: DataFrame) -> DataFrame:
         """The rows in which no window occurs."""
         overlap = private_name()
-        return self._scan(docs, overlap).where(F.col(overlap)["n_hit"] == 0).drop(overlap)
+        return self._scan(docs, overlap, _overlap).where(F.col(overlap)["n_hit"] == 0).drop(overlap)
 
     def cut_spans(self, docs: DataFrame) -> DataFrame:
         """All rows, with the occurrences cut out of ``text``. Null stays null."""
-        overlap = private_name()
-        rest = text_outside("text", F.col(overlap)["hit_spans"])
-        return self._scan(docs, overlap).withColumn("text", rest).drop(overlap)
+        return self._scan(docs, "text", _without_overlap)
 
-    def _scan(self, docs: DataFrame, name: str) -> DataFrame:
+    def _scan(self, docs: DataFrame, name: str, result: Callable[..., Column]) -> DataFrame:
         """Look for the first shard, and merge in what separate passes found of the others."""
         if self._shards == 1:
-            return docs.withColumn(name, _overlap(self._broadcast(0)))
+            return docs.withColumn(name, result(self._broadcast(0)))
         passes = (self._pass(docs, shard) for shard in range(1, self._shards))
         lists = (F.flatten(F.collect_list(each)).alias(each) for each in ("hit_spans", "items"))
         hits = reduce(DataFrame.union, passes).groupBy("digest").agg(*lists)
         found = private_name()
         hits = broadcast_if_small(hits.select(F.struct("*").alias(found)))
         marked = docs.join(hits, F.col(found)["digest"] == F.sha2("text", 256), "left")
-        return marked.withColumn(name, _overlap(self._broadcast(0), F.col(found))).drop(found)
+        return marked.withColumn(name, result(self._broadcast(0), F.col(found))).drop(found)
 
     def _pass(self, docs: DataFrame, shard: int) -> DataFrame:
         """Store the hits of one shard, once for each distinct text that has any."""
@@ -176,9 +174,22 @@ class _Index:
 
 def _overlap(index: Broadcast, known: Column | None = None) -> Column:
     scan = text_udf(lambda *columns: index.value.scan(*columns), _OVERLAP)
+    return scan("text", *_spans_and_items(known))
+
+
+def _without_overlap(index: Broadcast, known: Column | None = None) -> Column:
+    """Texts are cut where they are scanned, so that each goes to Python only once."""
+
+    def cut(texts: pa.Array, *known_hits: pa.Array) -> pa.Array:
+        return cut_characters(texts, index.value.scan(texts, *known_hits).field("hit_spans"))
+
+    return text_udf(cut, "string")("text", *_spans_and_items(known))
+
+
+def _spans_and_items(known: Column | None) -> tuple[Column, Column]:
     if known is None:
-        return scan("text", no_spans(), F.array().cast("array<string>"))
-    return scan("text", known["hit_spans"], known["items"])
+        return no_spans(), F.array().cast("array<string>")
+    return known["hit_spans"], known["items"]
 
 
 def _words(texts: Texts) -> Words:

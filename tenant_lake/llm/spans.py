@@ -48,17 +48,18 @@ def bytes_outside(text: Column | str, spans: Column | str) -> Column:
 
 def text_outside(text: Column | str, spans: Column | str) -> Column:
     """A text without the characters that begin in its merged spans. Null stays null."""
-
-    def cut(column: pa.Array, lists: pa.Array) -> pa.Array:
-        texts = Texts.of(column)
-        padded = np.append(texts.data, np.uint8(0))
-        edges = np.stack(place_spans(lists, texts.offsets))
-        while (is_inside_character := padded[edges] >> 6 == 0b10).any():
-            edges += is_inside_character
-        rest = _outside(texts, *edges).view(pa.string())
-        return pc.if_else(column.is_valid(), rest, None)
-
-    return text_udf(cut, "string")(text, spans)
+    return text_udf(cut_characters, "string")(text, spans)
+
+
+def cut_characters(column: pa.Array, lists: pa.Array) -> pa.Array:
+    """:func:`text_outside` on arrays, for a task that has just found the spans itself."""
+    texts = Texts.of(column)
+    padded = np.append(texts.data, np.uint8(0))
+    edges = np.stack(place_spans(lists, texts.offsets))
+    while (is_inside_character := padded[edges] >> 6 == 0b10).any():
+        edges += is_inside_character
+    rest = _outside(texts, *edges).view(pa.string())
+    return pc.if_else(column.is_valid(), rest, None)
 
 
 def place_spans(lists: pa.ListArray, bases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -49,6 +49,16 @@ def test_documents_or_only_their_spans_are_removed(spark):
     assert bag(cut, "text") == Counter([("Before: . After",), ("clean",), (None,)])
 
 
+@pytest.mark.parametrize("max_index_bytes", [2**20, 1500])
+def test_the_spans_of_all_shards_are_cut_by_one_worker(spark, capsys, max_index_bytes):
+    docs = documents(spark, [(1, f"é {QUESTION}; é {OTHER}; two words"), (2, ""), (3, None)])
+    cut = Decontaminator(benchmark(spark, ITEMS), max_index_bytes=max_index_bytes).cut_spans(docs)
+    cut.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert cut.columns == docs.columns
+    assert bag(cut, "text") == Counter([("é ; é ; ",), ("",), (None,)])
+
+
 def test_an_equal_hash_without_equal_words_is_no_hit():
     text = pa.array(["two words"])
     hashes = Texts.of(text).words(ALPHANUMERIC).windows(2).hashes.view(np.int64)
