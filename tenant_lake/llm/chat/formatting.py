@@ -17,6 +17,7 @@ from tenant_lake.llm.chat import template
 from tenant_lake.llm.chat.parts import Flattener, MediaCosts, Text, read_parts
 from tenant_lake.llm.runtime import map_rows, prepare
 from tenant_lake.llm.spans import SPANS
+from tenant_lake.operators.joins import broadcast_if_small, join_on
 
 TRAINED_ROLE = "assistant"
 
@@ -30,6 +31,8 @@ _DIGESTS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
     "formatted_chars bigint, n_tokens bigint, n_attachments bigint"
 )
+_COUNTS = ["n_turns", "loss_chars", "formatted_chars", "n_tokens", "n_attachments"]
+_HASHED_TEXTS = {"turns_sha256": "transcript", "loss_sha256": "trained"}
 
 
 def text_parts(text: Column | str) -> Column:
@@ -47,7 +50,8 @@ def format_chats(
 
     There is one example per conversation and ``section`` of ``section_turns`` turn numbers, so an
     endless conversation is spread over tasks. Where ties give a section more turns than that, it
-    goes on in a further ``piece``. The sections and pieces in order hold all of the turns.
+    goes on in a further ``piece``. The sections and pieces in order hold all of the turns, and
+    ``is_whole`` tells that an example is the only one of its conversation.
 
     An example has its ``text``, the ``loss_spans`` of what the assistant says, the ``attachments``
     in the order of their placeholders, and ``n_tokens`` once those are expanded. Places are counted
@@ -71,32 +75,68 @@ def format_chats(
                 example = _format_turns(some, Flattener(count_tokens, costs))
                 yield {"conv_id": conv_id, "section": section, "piece": piece, **example}
 
+    def examples(some: DataFrame, is_whole: bool) -> DataFrame:
+        in_order = some.repartition("conv_id", "section").sortWithinPartitions(
+            "conv_id", F.asc_nulls_last("turn"), "role", "parts"
+        )
+        formatted = map_rows(in_order, format_sections, _EXAMPLES)
+        return formatted.withColumn("is_whole", F.lit(is_whole))
+
     section = F.floor(F.col("turn") / section_turns).alias("section")
-    in_order = (
-        messages.select(F.col("conv_id").cast("bigint"), section, "turn", "role", "parts")
-        .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "parts")
-    )
-    return map_rows(in_order, format_sections, _EXAMPLES)
+    placed = messages.select(F.col("conv_id").cast("bigint"), section, "turn", "role", "parts")
+    divided = broadcast_if_small(_divided_conversations(placed, section_turns))
+    # As two branches, so that a filter on ``is_whole`` spares all the work of the other one.
+    whole, rest = (join_on(placed, divided, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+    return examples(whole, is_whole=True).union(examples(rest, is_whole=False))
 
 
 def digest_chats(examples: DataFrame) -> DataFrame:
     """Read each conversation back from its formatted text, and fingerprint what was found.
 
     ``turns_sha256`` covers role, newline, content and newline of every turn; ``loss_sha256`` and
-    ``loss_chars`` the unescaped text under the mask. A hash has to see its input in order, so a
-    conversation's sections stream through one task, which holds one of them at a time.
+    ``loss_chars`` the unescaped text under the mask. A whole example is hashed where it is. Only
+    divided conversations are shuffled: a hash has to see its input in order, so their examples
+    stream through one task, which holds one batch of them at a time.
     """
 
     def digest(rows: Iterator[dict]) -> Iterator[dict]:
-        for conv_id, sections in groupby(rows, itemgetter("conv_id")):
-            yield {"conv_id": conv_id, **_digest_sections(sections)}
+        for conv_id, pieces in groupby(rows, itemgetter("conv_id")):
+            yield {"conv_id": conv_id, **_digest_pieces(pieces)}
 
     prepare(examples.sparkSession)
-    in_order = examples.repartition("conv_id").sortWithinPartitions(
-        "conv_id", F.asc_nulls_last("section"), "piece"
+    read, is_whole = _read_back(examples), F.col("is_whole")
+    in_order = (
+        read.where(~is_whole)
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "piece")
     )
-    return map_rows(in_order, digest, _DIGESTS)
+    divided = map_rows(in_order, digest, _DIGESTS)
+    hashes = {name: F.sha2(text, 256) for name, text in _HASHED_TEXTS.items()}
+    return divided.union(read.where(is_whole).withColumns(hashes).select(*divided.columns))
+
+
+def _divided_conversations(messages: DataFrame, section_turns: int) -> DataFrame:
+    """The ids of the conversations that make more than one example. No text is read for this."""
+    section = F.coalesce("section", F.lit(2**63 - 1))
+    is_divided = (F.count("*") > section_turns) | (F.min(section) < F.max(section))
+    sizes = messages.groupBy("conv_id").agg(is_divided.alias("is_divided"))
+    return sizes.where("is_divided").select("conv_id")
+
+
+def _read_back(examples: DataFrame) -> DataFrame:
+    text = F.col("text")
+
+    def under(span: Column) -> Column:
+        return text.substr((span.start + 1).cast("int"), (span.end - span.start).cast("int"))
+
+    return examples.select(
+        *["conv_id", "section", "piece", "is_whole", "n_tokens"],
+        template.turn_count(text).alias("n_turns"),
+        template.transcript(text).alias("transcript"),
+        template.unescaped(F.array_join(F.transform("loss_spans", under), "")).alias("trained"),
+        F.char_length(text).alias("formatted_chars"),
+        F.size("attachments").alias("n_attachments"),
+    ).withColumn("loss_chars", F.char_length("trained"))
 
 
 @lru_cache(maxsize=1)
@@ -137,18 +177,11 @@ def _format_turns(turns: Iterable[dict], flat: Flattener) -> dict:
     }
 
 
-def _digest_sections(sections: Iterable[dict]) -> dict:
-    turns, loss = hashlib.sha256(), hashlib.sha256()
-    sums = dict(n_turns=0, loss_chars=0, formatted_chars=0, n_tokens=0, n_attachments=0)
-    for section in sections:
-        for role, content in template.read_turns(section["text"]):
-            turns.update(f"{role}\n{content}\n".encode())
-            sums["n_turns"] += 1
-        for span in section["loss_spans"]:
-            trained = template.unescape(section["text"][span["start"] : span["end"]])
-            loss.update(trained.encode())
-            sums["loss_chars"] += len(trained)
-        sums["formatted_chars"] += len(section["text"])
-        sums["n_tokens"] += section["n_tokens"]
-        sums["n_attachments"] += len(section["attachments"])
-    return {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **sums}
+def _digest_pieces(pieces: Iterable[dict]) -> dict:
+    hashes, sums = {name: hashlib.sha256() for name in _HASHED_TEXTS}, dict.fromkeys(_COUNTS, 0)
+    for piece in pieces:
+        for name, text in _HASHED_TEXTS.items():
+            hashes[name].update(piece[text].encode())
+        for name in _COUNTS:
+            sums[name] += piece[name]
+    return sums | {name: each.hexdigest() for name, each in hashes.items()}

@@ -3,7 +3,8 @@
     <s>[SYSTEM]Be brief.[/SYSTEM][INST]What is in [IMAGE]?[/INST][ANSWER]A cat.</s>
 
 Any other role is spelled out, as in ``[ROLE]tool[TEXT]42[/ROLE]``. Within a text, a backslash is
-doubled and a control string gets one after its first character: ``[\\INST]``.
+doubled and a control string gets one after its first character: ``[\\INST]``. Formatted text
+can be read from a string, as a training loader would, or from a column.
 """
 
 from __future__ import annotations
@@ -11,6 +12,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 BEGIN = "<s>"
 TURN_MARKERS = {
     "system": ("[SYSTEM]", "[/SYSTEM]"),
@@ -46,3 +50,22 @@ def read_turns(formatted: str) -> Iterator[tuple[str, str]]:
             yield _ROLE_OF_OPENER[marker], unescape(content)
         elif marker == OTHER_TURN_MARKERS[0]:
             yield unescape(before), unescape(content)
+
+
+def unescaped(text: Column) -> Column:
+    return F.regexp_replace(text, f"(?s){_ESCAPED.pattern}", "$1")
+
+
+def turn_count(formatted: Column) -> Column:
+    openers = [*_ROLE_OF_OPENER, OTHER_ROLE]
+    return F.regexp_count(formatted, F.lit("|".join(map(re.escape, openers))))
+
+
+def transcript(formatted: Column) -> Column:
+    """What :func:`read_turns` finds, as one text with a newline after each role and content."""
+    spellings = {BEGIN: "", OTHER_ROLE: "", **dict.fromkeys(OTHER_TURN_MARKERS, "\n")}
+    for role, (opener, closer) in TURN_MARKERS.items():
+        spellings |= {opener: f"{role}\n", closer: "\n"}
+    for marker, spelling in spellings.items():
+        formatted = F.replace(formatted, F.lit(marker), F.lit(spelling))
+    return unescaped(formatted)

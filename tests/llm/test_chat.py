@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from hashlib import sha256
 
 import pytest
@@ -92,5 +93,29 @@ def test_any_number_of_tied_turns_comes_in_bounded_examples(spark, turn):
     assert digest.loss_sha256 == sha256("".join(texts).encode()).hexdigest()
 
 
+def test_both_readers_recover_texts_that_are_made_of_control_strings(spark):
+    rng, bits = random.Random(1), [*CONTROL_STRINGS, *"\\[]</s>\n\r$1🐈", "INST", "ROLE"]
+
+    def jumble():
+        return "".join(rng.choices(bits, k=rng.randrange(8)))
+
+    chats = [
+        [(rng.choice(["user", "assistant", jumble()]), jumble()) for _ in range(1 + n % 5)]
+        for n in range(300)
+    ]
+    rows = [(n, turn, *said) for n, chat in enumerate(chats) for turn, said in enumerate(chat)]
+    messages = table(spark, rows, f"{MESSAGE}, text string").withColumn("parts", text_parts("text"))
+    examples = format_chats(messages, tokenizer_path(), section_turns=3)
+    whole = examples.where("is_whole").collect()
+    assert {row.conv_id: list(read_turns(row.text)) for row in whole} == {
+        n: chat for n, chat in enumerate(chats) if len(chat) <= 3
+    }
+    digests = digest_chats(examples).select("conv_id", "n_turns", "turns_sha256").collect()
+    transcripts = ["".join(f"{role}\n{text}\n" for role, text in chat) for chat in chats]
+    assert sorted(map(tuple, digests)) == [
+        (n, len(chats[n]), sha256(text.encode()).hexdigest()) for n, text in enumerate(transcripts)
+    ]
+
+
 def test_no_messages_give_no_examples(spark):
     assert formatted(spark, []) == []
