@@ -4,18 +4,16 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import groupby, islice
 from operator import itemgetter
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tenant_lake.llm.chat import template
+from tenant_lake.llm.chat.counting import TokenCounter, load_counter
 from tenant_lake.llm.chat.parts import Flattener, MediaCosts, Text, read_parts
-from tenant_lake.llm.runtime import map_rows, prepare
+from tenant_lake.llm.runtime import CHUNK_BYTES, map_rows, prepare
 from tenant_lake.llm.spans import SPANS
 from tenant_lake.operators.joins import broadcast_if_small, join_on
 
@@ -62,17 +60,16 @@ def format_chats(
     rows are repeated turns, no text is cut, other columns are ignored, and no rows give no rows.
     """
     spark = prepare(messages.sparkSession)
-    tokenizer_json = spark.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    counter = spark.sparkContext.broadcast(load_counter(tokenizer_path))
 
     def format_sections(rows: Iterator[dict]) -> Iterator[dict]:
-        tokenizer = _load_tokenizer(tokenizer_json.value)
-
-        def count_tokens(text: str) -> int:
-            return len(tokenizer.encode(text, add_special_tokens=False))
+        for batch in _batches(flatten(rows)):
+            yield from _add_text_tokens(batch, counter.value)
 
+    def flatten(rows: Iterator[dict]) -> Iterator[dict]:
         for (conv_id, section), turns in groupby(rows, itemgetter("conv_id", "section")):
             for piece, some in enumerate(_pieces(turns, section_turns)):
-                example = _format_turns(some, Flattener(count_tokens, costs))
+                example = _format_turns(some, Flattener(costs))
                 yield {"conv_id": conv_id, "section": section, "piece": piece, **example}
 
     def examples(some: DataFrame, is_whole: bool) -> DataFrame:
@@ -139,13 +136,23 @@ def _read_back(examples: DataFrame) -> DataFrame:
     ).withColumn("loss_chars", F.char_length("trained"))
 
 
-@lru_cache(maxsize=1)
-def _load_tokenizer(content: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(content)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+def _batches(examples: Iterable[dict]) -> Iterator[list[dict]]:
+    batch, size = [], 0
+    for example in examples:
+        batch.append(example)
+        size += len(example["text"])
+        if size >= CHUNK_BYTES:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
+def _add_text_tokens(examples: list[dict], count: TokenCounter) -> list[dict]:
+    counts = iter(count([text for example in examples for text in example["texts"]]).tolist())
+    for example in examples:
+        example["n_tokens"] += sum(islice(counts, len(example.pop("texts"))))
+    return examples
 
 
 def _pieces(turns: Iterator[dict], size: int) -> Iterator[list[dict]]:
@@ -174,6 +181,7 @@ def _format_turns(turns: Iterable[dict], flat: Flattener) -> dict:
         "loss_spans": loss_spans,
         "attachments": flat.attachments,
         "n_tokens": flat.n_tokens,
+        "texts": flat.texts,
     }
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, fields
 from functools import singledispatchmethod
 from itertools import groupby
@@ -70,11 +70,15 @@ class MediaCosts:
 
 @dataclass
 class Flattener:
-    """Visits markers and parts in order, and collects their text, attachments and token count."""
+    """Visits markers and parts in order, and collects their text and attachments.
+
+    ``n_tokens`` counts the markers and the expanded placeholders. The ``texts`` between them are
+    left to a tokenizer, which is far quicker on those of many conversations at once.
+    """
 
-    count_tokens: Callable[[str], int]
     costs: MediaCosts
     pieces: list[str] = field(default_factory=list)
+    texts: list[str] = field(default_factory=list)
     attachments: list[dict] = field(default_factory=list)
     length: int = 0
     n_tokens: int = 0
@@ -88,8 +92,8 @@ class Flattener:
 
     @visit.register
     def _visit_text(self, part: Text) -> None:
-        escaped = escape(part.text or "")
-        self._append(escaped, self.count_tokens(escaped))
+        self.texts.append(escape(part.text or ""))
+        self._append(self.texts[-1], 0)
 
     @visit.register
     def _visit_image(self, part: Image) -> None:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
+from tenant_lake.llm.chat.counting import load_counter
 from tenant_lake.llm.chat.formatting import digest_chats, format_chats, text_parts
 from tenant_lake.llm.chat.parts import PART
 from tenant_lake.llm.chat.template import CONTROL_STRINGS, escape, read_turns, unescape
@@ -30,6 +33,18 @@ def test_escaping_removes_every_control_string_and_can_be_undone(text):
     assert list(read_turns(f"<s>[ROLE]{escape(text)}[TEXT]{escape(text)}[/ROLE]")) == [(text, text)]
 
 
+@pytest.mark.parametrize("file_name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_are_counted_as_the_tokenizer_counts_them(file_name):
+    path = str(Path(tokenizer_path()).with_name(file_name))
+    count, tokenizer = load_counter(path), Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    rng, bits = random.Random(1), ["<|endoftext|>", "it's", " the", "x" * 60, *" \n\t'12é中🐈?\\"]
+    jumbles = ["".join(rng.choices(bits, k=rng.randrange(12))) for _ in range(2000)]
+    for texts in (jumbles, [""], []):
+        encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts)
+        assert count(texts).tolist() == list(map(len, encodings))
+
+
 def test_parts_become_ordered_placeholders_with_references_and_costs(spark, library_tokenizer):
     question = [
         {"type": "image", "uri": "files/cat.png", "width": 56, "height": 29},
