@@ -27,6 +27,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON text compresses about twentyfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # Few bytes can mean hundreds of tenants' folders to write, too many to leave to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # State that no watermark ever drops must not live on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
