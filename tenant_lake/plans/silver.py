@@ -2,7 +2,8 @@
 
 Scans give ``users``, ``user_access``, ``workspace_content`` and one dimension per collection.
 Workspace lists give ``workspaces``, audit records ``activities``, and cost files ``spend``. Each
-table is replaced for exactly the tenants and dates that its bronze input covers.
+table is replaced for exactly the tenants and dates that its bronze input covers. Their writers
+return the tenant, date and table of each written row, so that one aggregation counts them all.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from tenant_lake.plans.extracts.subscriptions import landed_cost_files
 from tenant_lake.plans.validation import require_none
 from tenant_lake.session import materialize, run_together, stage
 from tenant_lake.sources.lake import Lake
-from tenant_lake.sources.partitioned import JsonLines
+from tenant_lake.sources.partitioned import JsonLines, ParquetTable
 
 FIXED_TABLES = ["workspaces", "activities", "spend", "users", "user_access", "workspace_content"]
 
@@ -97,7 +98,7 @@ def build_silver(
     ]
     writes = [partial(step, lake, feed) for step, feed in steps if feed]
     with run_log.failure_logged(lake, "transform", lake.run_date, "Write silver"):
-        counts = materialize(union_by_name(run_together(lake.spark, writes)))
+        counts = materialize(_counts(run_together(lake.spark, writes)))
     entries = run_log.info(
         counts, "Write silver", "Wrote %s rows of %s to %s", "row_count", "run_date", "table_name"
     )
@@ -107,11 +108,14 @@ def build_silver(
 
 def stored_counts(lake: Lake) -> DataFrame:
     """The rows that each silver table holds, by tenant and run date."""
-    fixed = {name: lake.silver(name) for name in FIXED_TABLES}
-    counts = [_counts(t.read(), "fixed", F.lit(name)) for name, t in fixed.items() if t.exists()]
-    for table in lake.dimensions().stored():
-        counts.append(_counts(table.read(), "dimension", F.col("collection_name")))
-    return union_by_name(counts)
+
+    def read(table: ParquetTable, kind: str, name: Column) -> DataFrame:
+        return _labelled(table.read(), kind, name)
+
+    tables = [(lake.silver(name), "fixed", F.lit(name)) for name in FIXED_TABLES]
+    tables += [(each, "dimension", F.col("collection_name")) for each in lake.dimensions().stored()]
+    reads = [partial(read, table, *label) for table, *label in tables if table.exists()]
+    return _counts(run_together(lake.spark, reads))
 
 
 def write_scan_tables(
@@ -126,7 +130,7 @@ def write_scan_tables(
     def write(name: str, rows: DataFrame) -> DataFrame:
         return _write(lake, name, materialize(stamp(rows)), scans.scope)
 
-    *counts, _ = run_together(
+    *written, _ = run_together(
         lake.spark,
         [
             partial(write_dimensions, lake, nodes, scans.scope, collections),
@@ -136,7 +140,7 @@ def write_scan_tables(
             partial(lake.quarantine("scans").replace, rejects, scans.scope),
         ],
     )
-    return union_by_name(counts)
+    return union_by_name(written)
 
 
 def write_dimensions(
@@ -149,7 +153,7 @@ def write_dimensions(
     distinct = stamp(normalize.artifact_attributes(nodes, collections).distinct())
     sets = stage(distinct.sortWithinPartitions("collection_name"))
     lake.dimensions().replace(widen.widen_collections(sets), scope)
-    return _counts(sets, "dimension", F.col("collection_name"))
+    return _labelled(sets, "dimension", F.col("collection_name"))
 
 
 def write_member_records(lake: Lake, scans: Feed) -> DataFrame:
@@ -183,17 +187,21 @@ def write_spend(lake: Lake, files: Feed) -> DataFrame:
 
 def _write(lake: Lake, name: str, rows: DataFrame, scope: DataFrame) -> DataFrame:
     lake.silver(name).replace(rows, scope)
-    return _counts(rows, "fixed", F.lit(name))
+    return _labelled(rows, "fixed", F.lit(name))
 
 
 def _write_with_rejects(
     lake: Lake, name: str, rows: DataFrame, rejects: DataFrame, scope: DataFrame
 ) -> DataFrame:
     quarantine = partial(lake.quarantine(name).replace, rejects, scope)
-    counts, _ = run_together(lake.spark, [partial(_write, lake, name, rows, scope), quarantine])
-    return counts
+    written, _ = run_together(lake.spark, [partial(_write, lake, name, rows, scope), quarantine])
+    return written
+
+
+def _labelled(rows: DataFrame, kind: str, name: Column) -> DataFrame:
+    return rows.select(*SNAPSHOT, F.lit(kind).alias("table_kind"), name.alias("table_name"))
 
 
-def _counts(rows: DataFrame, kind: str, name: Column) -> DataFrame:
-    table = (F.lit(kind).alias("table_kind"), name.alias("table_name"))
-    return rows.groupBy(*SNAPSHOT, *table).agg(F.count("*").alias("row_count"))
+def _counts(tables: Sequence[DataFrame]) -> DataFrame:
+    rows = union_by_name(tables)
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
