@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tenant_lake.operators import costs, normalize
 from tenant_lake.operators.joins import join_on
-from tenant_lake.operators.merge import first_of_new_keys, union_by_name
+from tenant_lake.operators.merge import first_of_new_keys, not_yet_in, union_by_name
 from tenant_lake.plans import run_log
 from tenant_lake.session import materialize, run_together
 from tenant_lake.sources.lake import Lake
@@ -86,13 +86,15 @@ def load_gold(
         try:
             silver = table.silver(lake.on(run_date))
             if silver.has_slices() or silver.exists() and not lake.gold(table.name).exists():
-                return merge_table(lake, table, silver.read().where(F.col("run_date") < before))
+                offered = silver.read().where(F.col("run_date") < before)
+                return merge_table(lake, table, offered, one_date=run_date is not None)
         except Exception as failure:
             failures[table.name] = failure
         return no_rows(lake.spark, COUNTS)
 
-    loaded = run_together(lake.spark, [partial(load, table) for table in tables])
-    counts = materialize(union_by_name(loaded))
+    tallies = union_by_name(run_together(lake.spark, [partial(load, table) for table in tables]))
+    sums = (F.sum(name).alias(name) for name in ("rows_offered", "rows_inserted"))
+    counts = materialize(tallies.groupBy("client", "table_name", "run_date").agg(*sums))
     operation, inserted = "Merge gold", "Inserted %s rows of %s into %s"
     system = lake.spark.range(1).withColumn("client", F.lit(run_log.SYSTEM))
     run_log.save(
@@ -108,22 +110,24 @@ def load_gold(
     return LoadResult(counts, failures)
 
 
-def merge_table(lake: Lake, table: GoldTable, offered: DataFrame) -> DataFrame:
-    """Insert the stamped rows whose key neither gold nor an earlier ``dwh_date`` has; count them.
+def merge_table(
+    lake: Lake, table: GoldTable, offered: DataFrame, one_date: bool = False
+) -> DataFrame:
+    """Insert the stamped rows whose key neither gold nor an earlier ``dwh_date`` has.
 
     All rows that share a new key on its first date enter. The decision is made on keys alone,
-    counted before they are shuffled, and gold is only appended to, never rewritten.
+    counted before they are shuffled, and gold is only appended to, never rewritten. Rows that are
+    known to be of ``one_date`` save a shuffle. Returns ``COUNTS`` that are yet to be added up.
     """
     key, target = [*table.key, "client"], lake.gold(table.name)
     offers = materialize(offered.groupBy(*key, "dwh_date").count())
-    winners = materialize(first_of_new_keys(target, offers, key, "dwh_date"))
+    if one_date:
+        winners = materialize(not_yet_in(target, offers, key))
+    else:
+        winners = materialize(first_of_new_keys(target, offers, key, "dwh_date"))
     inserted = join_on(offered.drop("run_date"), winners, [*key, "dwh_date"], "left_semi")
     target.append(inserted, rebalance=not table.is_journal, key=key)
 
-    tallies = offers.select("client", "dwh_date", "count", F.lit(0).alias("inserted")).union(
-        winners.select("client", "dwh_date", F.lit(0), "count")
-    )
-    name, run_date = F.lit(table.name).alias("table_name"), F.col("dwh_date").alias("run_date")
-    return tallies.groupBy("client", name, run_date).agg(
-        F.sum("count").alias("rows_offered"), F.sum("inserted").alias("rows_inserted")
-    )
+    load, none = ("client", F.lit(table.name), "dwh_date"), F.lit(0)
+    tallies = offers.select(*load, "count", none).union(winners.select(*load, none, "count"))
+    return tallies.toDF("client", "table_name", "run_date", "rows_offered", "rows_inserted")
