@@ -92,8 +92,9 @@ class AppendTable(_Loaded):
 class UpsertTable(_Loaded):
     """A table in which a load replaces or deletes all the rows of the keys that it names.
 
-    Every ``compact_every`` loads the live rows are written as a full copy, after which readers
-    skip the earlier folders.
+    From time to time the live rows are written as a full copy, after which readers skip the earlier
+    folders. That takes ``compact_every`` loads which together are half as large as the last copy,
+    so copying costs a fixed multiple of the changes, however large the table is.
     """
 
     def __init__(self, location: Location, key: Sequence[str], compact_every: int = 20) -> None:
@@ -108,8 +109,10 @@ class UpsertTable(_Loaded):
             deletions = delete.select(*self.key, F.lit(True).alias(DELETED))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
         self._write(changes.hint("rebalance").write)
-        if len(self.live_loads()) > self.compact_every:
-            self.compact()
+        if len(loads := self.live_loads()) > self.compact_every:
+            last_copy, *later = (self._folder(load_no).size() for load_no in loads)
+            if 2 * sum(later) >= last_copy:
+                self.compact()
 
     def read(self, among: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The live rows, optionally only those that match a row of ``among`` and ``where``.

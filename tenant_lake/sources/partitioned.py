@@ -27,6 +27,14 @@ PLACEHOLDER = "_placeholder"
 
 RECORDS_PER_FILE = 100_000
 
+# On a mounted disk Hadoop would write a checksum file beside each Parquet file. Parquet has a
+# checksum on every page, which readers verify instead. Other file systems are not affected.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+_VERIFY_PAGES = {"parquet.page.verify-checksum.enabled": "true"}
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -64,7 +72,7 @@ class _Partitioned:
         schema = StructType([*data_fields, *self._partition_fields])
         if not self.has_slices():
             return no_rows(self.spark, schema)
-        reader = self.spark.readStream if stream else self.spark.read
+        reader = (self.spark.readStream if stream else self.spark.read).options(**_VERIFY_PAGES)
         rows = reader.load(self._visible.path, file_format, schema, basePath=self.location.path)
         # Spark reads the folder of an empty string back as null.
         texts = [f.name for f in self._partition_fields if isinstance(f.dataType, StringType)]
@@ -92,8 +100,8 @@ class ParquetTable(_Partitioned):
             stale = self.slices().join(self._dated(scope), self.partition_by, "left_semi")
             emptied = stale.subtract(rows.select(*self.partition_by).distinct())
             rows = rows.unionByName(emptied.withColumn(PLACEHOLDER, F.lit(True)), True)
-        rows = rows.hint("rebalance", *self.partition_by)
-        self._overwriter(rows).parquet(self.location.path, compression="snappy")
+        writer = self._overwriter(rows.hint("rebalance", *self.partition_by))
+        writer.options(**_NO_CHECKSUM_FILES).parquet(self.location.path, compression="snappy")
 
     def read(self) -> DataFrame:
         """All rows with all columns ever written; older rows are null in newer columns."""

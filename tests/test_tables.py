@@ -79,6 +79,16 @@ def test_a_failed_replacement_changes_nothing(spark, lake):
     assert bag(stored.read()) == bag([("acme", DAY_1, 0)])
 
 
+def test_a_damaged_page_is_noticed_without_a_checksum_file(spark, lake):
+    stored = lake.silver("t")
+    stored.replace(table(spark, f"{SLICES}, note string", [("acme", DAY_1, "sound value")]))
+    [file] = Path(stored.location.path).rglob("*part-*")
+    # The damage is made up for the test.
+    file.write_bytes(file.read_bytes().replace(b"sound value", b"wrong value"))
+    with pytest.raises(Exception, match="checksum verification failed"):
+        stored.read().collect()
+
+
 def test_json_lines_keep_positions_across_files_and_show_empty_slices(spark, lake, monkeypatch):
     monkeypatch.setattr(partitioned, "RECORDS_PER_FILE", 2)
     docs = [("a b/c", pos, f'{{"b":null,"a":"\\n,{pos}"}}') for pos in range(9)]
@@ -158,6 +168,18 @@ def test_upserts_replace_and_delete_whole_keys(spark, lake, compact_every):
     assert len(stored.live_loads()) == (1 if compact_every == 2 else 3)
 
 
+def test_a_large_table_is_copied_only_once_its_changes_are_large_too(spark, lake):
+    stored = UpsertTable(lake.root / "t", ["k"], compact_every=1)
+    rows = spark.range(5000).select(F.md5(F.col("id").cast("string")).alias("k"), F.lit(0))
+    stored.upsert(rows.toDF("k", "v"))
+    for value in (1, 2):
+        stored.upsert(table(spark, KEYED, [("a", value)]))
+    assert stored.live_loads() == [1, 2, 3]
+    stored.upsert(rows.toDF("k", "v"))
+    assert stored.live_loads() == [5]
+    assert bag(stored.read(), "v") == {0: 5000, 2: 1}
+
+
 def test_a_failed_upsert_leaves_the_table_readable(spark, lake):
     stored = lake.state("t", ["k"])
     stored.upsert(table(spark, KEYED, [("a", 0)]))
