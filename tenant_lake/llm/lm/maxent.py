@@ -1,10 +1,11 @@
-"""A maximum-entropy model of the next symbol, with hashed features and a class-factored softmax.
-
-Symbols are ranked by frequency into as many classes as a class has members. The model predicts the
-class and then the member, so a token costs two small softmaxes instead of one large one (Goodman,
-2001; Mikolov et al., 2011). Each feature of the context is hashed to one row of weights for the
-classes, and together with the class to another for its members. Rows add to the log of the unigram
-distribution, so a context that was never seen predicts just that.
+"""A maximum-entropy model of the next word, with hashed features and a class-factored softmax.
+
+Words are the leaves of a tree. Symbols are ranked by frequency into as many classes as a class has
+members, and below a symbol come as many further levels as its words need. The model predicts each
+branch on the way to a word, so a token costs a few small softmaxes instead of one large one
+(Goodman, 2001; Mikolov et al., 2011). Each feature of the context is hashed, together with the
+node, to one row of weights. Rows add to the log of the unigram distribution, so a context that was
+never seen predicts just that.
 """
 
 from __future__ import annotations
@@ -12,13 +13,17 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
-from tenant_lake.llm.arrays import mix, owners_of, ranges, run_offsets
+from tenant_lake.llm.arrays import GOLDEN, mix, owners_of, ranges, run_offsets
 
-# Each feature lists how far back its symbols lie: a bigram, a trigram and a skip bigram.
-FEATURES = ((1,), (1, 2), (2,))
+# Each feature lists how far back its words lie: a bigram, a trigram and a skip bigram.
+WORD_FEATURES = ((1,), (1, 2), (2,))
+# The symbol of the last word still tells something where that word is rare or unseen.
+SYMBOL_FEATURES = ((1,),)
+N_FEATURES = len(WORD_FEATURES) + len(SYMBOL_FEATURES)
 BATCH_TOKENS = 2048
 LEARNING_RATE = 1.0
 
@@ -28,33 +33,56 @@ INITIAL_SQUARES = 16.0
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """``priors`` has a row for the members of each class and a last one for the classes."""
+    """``priors`` has a row for each inner node of the tree, and in it a cell for each branch.
+
+    ``word_cells`` and ``node_cells`` tell which cell leads to a word or node; the root has -1.
+    ``symbols`` has the symbol of each word.
+    """
 
-    ranks: np.ndarray
+    symbols: np.ndarray
+    word_cells: np.ndarray
+    node_cells: np.ndarray
     priors: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def unigram(cls, masses: np.ndarray, rows_per_feature: int) -> MaxEnt:
-        """The untrained model for a square number of symbols with these frequencies."""
-        side, order = math.isqrt(len(masses)), np.argsort(-masses, kind="stable")
-        by_class = masses[order].reshape(side, side)
-        priors = np.vstack([by_class, by_class.sum(axis=1)])
-        priors = np.log(priors / priors.sum(axis=1, keepdims=True)).astype(np.float32)
-        weights = np.zeros((len(FEATURES) * rows_per_feature, side), np.float32)
-        return cls(np.argsort(order), priors, weights)
-
-    def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each symbol's probability, after those before it in its text."""
+    def unigram(
+        cls, masses: np.ndarray, rows_per_feature: int, symbols: np.ndarray | None = None
+    ) -> MaxEnt:
+        """The untrained model for words with these frequencies, in a square number of symbols.
+
+        Without ``symbols``, each word has its own.
+        """
+        symbols = np.arange(len(masses)) if symbols is None else symbols
+        totals = np.bincount(symbols, masses)
+        side, order = math.isqrt(len(totals)), np.argsort(-totals, kind="stable")
+        by_class = totals[order].reshape(side, side)
+        priors = [_log_shares(np.vstack([by_class, by_class.sum(axis=1)]))]
+        node_cells, n_nodes = [np.append(side * side + np.arange(side), -1)], side + 1
+        word_cells, by_symbol = np.empty(len(masses), np.int64), np.argsort(symbols, kind="stable")
+        for cell, (first, end) in zip(np.argsort(order), pairwise(run_offsets(symbols[by_symbol]))):
+            words = by_symbol[first:end]
+            cells, branches = _huffman_tree(masses[words], side)
+            cells = np.append(cells + n_nodes * side, cell)
+            word_cells[words] = cells[: len(words)]
+            node_cells.append(cells[len(words) :])
+            priors.append(_log_shares(branches))
+            n_nodes += len(branches)
+        word_cells = word_cells.astype(np.min_scalar_type(n_nodes * side))
+        weights = np.zeros((N_FEATURES * rows_per_feature, side), np.float32)
+        return cls(symbols, word_cells, np.concatenate(node_cells), np.vstack(priors), weights)
+
+    def log_probabilities(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each word's probability, after those before it in its text."""
         results = [np.zeros(0)]
-        for rows, priors, outcomes in self._batches(symbols, offsets):
+        for rows, priors, outcomes, tokens in self._batches(words, offsets):
             chosen = self._softmax(rows, priors)[np.arange(len(outcomes)), outcomes]
-            results.append(np.log(chosen, dtype=np.float64).reshape(2, -1).sum(axis=0))
+            results.append(np.bincount(tokens, np.log(chosen, dtype=np.float64)))
         return np.concatenate(results)
 
-    def learn(self, symbols: np.ndarray, offsets: np.ndarray, squares: np.ndarray) -> None:
+    def learn(self, words: np.ndarray, offsets: np.ndarray, squares: np.ndarray) -> None:
         """Take AdaGrad steps on the weights; ``squares`` is each row's sum of squared gradients."""
-        for rows, priors, outcomes in self._batches(symbols, offsets, interleave=True):
+        for rows, priors, outcomes, _ in self._batches(words, offsets, interleave=True):
             errors = self._softmax(rows, priors)
             errors[np.arange(len(outcomes)), outcomes] -= 1
             for feature_rows in rows:
@@ -64,34 +92,45 @@ class MaxEnt:
                 self.weights[touched] = self.weights.take(touched, axis=0) - gradients
 
     def _batches(
-        self, symbols: np.ndarray, offsets: np.ndarray, interleave: bool = False
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Decisions: their rows by feature, prior and outcome. The classes come before the members.
+        self, words: np.ndarray, offsets: np.ndarray, interleave: bool = False
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Decisions: their rows by feature, node, outcome, and their token's place in the batch.
 
         Interleaved batches each draw on all the texts, so that no single text drives a step.
         """
-        side, per_feature = self.weights.shape[1], len(self.weights) // len(FEATURES)
-        classes, members = np.divmod(self.ranks[symbols], side)
-        contexts = self._contexts(symbols, offsets) * (side + 1)
-        bases = np.arange(len(FEATURES))[:, None] * per_feature
-        count = math.ceil(len(symbols) / BATCH_TOKENS)
+        side, per_feature = self.weights.shape[1], len(self.weights) // N_FEATURES
+        leaves, contexts = self.word_cells[words].astype(np.int64), self._contexts(words, offsets)
+        bases = np.arange(N_FEATURES)[:, None] * per_feature
+        count = math.ceil(len(words) / BATCH_TOKENS)
         for number in range(count):
             adjacent = slice(number * BATCH_TOKENS, (number + 1) * BATCH_TOKENS)
             part = slice(number, None, count) if interleave else adjacent
-            priors = np.concatenate([np.full_like(classes[part], side), classes[part]])
-            hashes = mix((np.tile(contexts[:, part], 2) + priors).view(np.uint64))
+            cells, tokens = self._paths(leaves[part])
+            nodes, outcomes = np.divmod(cells, side)
+            hashes = mix(contexts[:, part].take(tokens, axis=1) + nodes.view(np.uint64))
             rows = bases + ((hashes >> 32) * per_feature >> 32).view(np.int64)
-            yield rows, priors, np.concatenate([classes[part], members[part]])
-
-    def _contexts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """By feature and token, its symbols as one number. A special symbol precedes each text."""
-        lengths, start = np.diff(offsets), len(self.ranks)
+            yield rows, nodes, outcomes, tokens
+
+    def _paths(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All cells from these up to the root, and for each the place of the one it came from."""
+        cells, places = [leaves], [np.arange(len(leaves))]
+        while len(cells[-1]):
+            above = self.node_cells[cells[-1] // self.weights.shape[1]]
+            cells.append(above[above >= 0])
+            places.append(places[-1][above >= 0])
+        return np.concatenate(cells), np.concatenate(places)
+
+    def _contexts(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """By feature and token, a hash of its words or symbols. A special one precedes a text."""
+        lengths, symbols = np.diff(offsets), self.symbols[words].astype(np.int64)
         places = ranges(np.zeros_like(lengths), lengths)
-        contexts = np.zeros((len(FEATURES), len(symbols)), np.int64)
-        for context, distances in zip(contexts, FEATURES):
+        features = [(words, each) for each in WORD_FEATURES]
+        features += [(symbols, each) for each in SYMBOL_FEATURES]
+        contexts = np.zeros((N_FEATURES, len(words)), np.uint64)
+        for context, (values, distances) in zip(contexts, features):
             for distance in distances:
-                context *= start + 1
-                context += np.where(places >= distance, np.roll(symbols, distance), start)
+                earlier = np.where(places >= distance, np.roll(values, distance), -1)
+                context[:] = mix(context + earlier.astype(np.uint64) + GOLDEN)
         return contexts
 
     def _softmax(self, rows: np.ndarray, priors: np.ndarray) -> np.ndarray:
@@ -103,6 +142,33 @@ class MaxEnt:
         return scores
 
 
+def _huffman_tree(masses: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tree of ``side`` branches a node that reaches these leaves in the fewest decisions.
+
+    Returns the cell of each leaf and then of each inner node, except for the root, which is the
+    last; and a row of masses for each inner node. Spare branches have no mass.
+    """
+    n_spare, n_items = (1 - len(masses)) % (side - 1), len(masses)
+    waiting, masses = np.arange(-n_spare, n_items), np.append(np.zeros(n_spare), masses)
+    placed, branches = [waiting[:0]], [np.zeros((0, side))]
+    while len(waiting) > 1:
+        order = np.argsort(masses, kind="stable")
+        waiting, masses = waiting[order], masses[order]
+        # Whatever weighs no more than the lightest new node can be joined in the same pass.
+        count = np.searchsorted(masses, masses[:side].sum(), "right") // side
+        placed.append(waiting[: count * side])
+        branches.append(masses[: count * side].reshape(count, side))
+        waiting = np.append(waiting[count * side :], n_items + np.arange(count))
+        masses = np.append(masses[count * side :], branches[-1].sum(axis=1))
+        n_items += count
+    return np.argsort(np.concatenate(placed))[n_spare:], np.vstack(branches)
+
+
+def _log_shares(masses: np.ndarray) -> np.ndarray:
+    with np.errstate(divide="ignore"):
+        return np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
+
+
 def _sum_by_row(rows: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows and the sums of their errors. Only repeats need the slow scattered add."""
     order = np.argsort(rows)

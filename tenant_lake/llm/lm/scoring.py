@@ -12,27 +12,32 @@ from pyspark.sql import functions as F
 
 from tenant_lake.llm.arrays import list_array, offsets_of, row_sums, struct_array
 from tenant_lake.llm.lm.maxent import MaxEnt
-from tenant_lake.llm.lm.symbols import Symbols, tokenize
+from tenant_lake.llm.lm.symbols import Lexicon, Symbols, tokenize
 from tenant_lake.llm.lm.training import train
 from tenant_lake.llm.runtime import prepare, store, text_udf, with_fields
 from tenant_lake.llm.texts import Texts
 from tenant_lake.llm.vocabulary import word_counts
 
-_PARTS = "n_tokens bigint, log_symbols double, log_weights double, rare array<binary>"
+MIN_ROWS = 2**15
+ROWS_PER_ROOT_TOKEN = 16
+
+_PARTS = "n_tokens bigint, score double, log_weights double, rare array<binary>"
 
 
 @dataclass(frozen=True)
 class CorpusModel:
-    """P(word | context) is P(symbol | context) times the word's share of its symbol.
+    """P(word | context) for every word of the corpus, from the whole words before it.
 
-    ``counts`` (word, n) is the whole vocabulary, which stays distributed. The frequent words are
-    broadcast with the weights, and the rare ones are looked up by a join.
+    ``counts`` (word, n) is the whole vocabulary. Its hashes and tree are broadcast with the
+    weights, at about 18 bytes a word. So are the exact counts of the frequent words, for the
+    unigram score; the rare ones are looked up by a join.
     """
 
     counts: DataFrame
     n_tokens: int
     n_words: int
     symbols: Symbols
+    lexicon: Lexicon
     maxent: MaxEnt
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -43,7 +48,8 @@ class CorpusModel:
         A null or empty text is just its end token, and texts of any length are scored whole. Ids
         are only passed on, so they may be null or repeated. Other columns are ignored.
         """
-        shared = prepare(docs.sparkSession).sparkContext.broadcast((self.symbols, self.maxent))
+        context = prepare(docs.sparkSession).sparkContext
+        shared = context.broadcast((self.symbols, self.lexicon, self.maxent))
         parts = text_udf(lambda texts: _score_texts(texts, *shared.value), _PARTS, 2**21)
         rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
         rows = store(with_fields(rows, parts("text")).drop("text"))
@@ -61,39 +67,44 @@ class CorpusModel:
             "n_tokens",
             (F.col("n_frequent") + F.zeroifnull("n_seen")).alias("n_known"),
             (weights - F.col("n_tokens") * log_total).alias("base_score"),
-            (weights + F.col("log_symbols")).alias("score"),
+            "score",
         )
 
 
 def fit_corpus_model(
     docs: DataFrame,
     n_classes: int = 32,
-    rows_per_feature: int = 2**15,
+    rows_per_feature: int | None = None,
     steps: int = 3,
     broadcast_words: int = 2**18,
 ) -> CorpusModel:
     """Count all tokens of ``docs`` (text) exactly, and train on all of them once.
 
-    There are ``n_classes`` squared symbols. Repeated rows count as often as they come, and a null
-    text as an empty one. Without any rows, every word is unseen and equally likely.
+    There are ``n_classes`` squared symbols, and below them as many levels as give every word a
+    leaf. Unless it is given, ``rows_per_feature`` grows with the square root of the number of
+    tokens, roughly as a vocabulary does. Repeated rows count as often as they come, and a null text
+    as an empty one. Without any rows, every word is unseen and equally likely.
     """
     prepare(docs.sparkSession)
     counts = store(word_counts(docs, tokenize))
     n_tokens, n_words = counts.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
     symbols = Symbols.fit(counts, n_classes**2, broadcast_words)
-    maxent = train(MaxEnt.unigram(symbols.masses, rows_per_feature), symbols, docs, n_tokens, steps)
-    return CorpusModel(counts, n_tokens, n_words, symbols, maxent)
+    lexicon, masses, owners = Lexicon.fit(counts, symbols)
+    if rows_per_feature is None:
+        rows_per_feature = max(MIN_ROWS, ROWS_PER_ROOT_TOKEN * math.isqrt(n_tokens))
+    maxent = train(MaxEnt.unigram(masses, rows_per_feature, owners), lexicon, docs, n_tokens, steps)
+    return CorpusModel(counts, n_tokens, n_words, symbols, lexicon, maxent)
 
 
-def _score_texts(column: pa.Array, symbols: Symbols, maxent: MaxEnt) -> pa.Array:
-    """All of each text's score that needs no join, and the ``rare`` words that do."""
+def _score_texts(column: pa.Array, symbols: Symbols, lexicon: Lexicon, maxent: MaxEnt) -> pa.Array:
+    """All of each text's scores that needs no join, and the ``rare`` words that do."""
     tokens = tokenize(Texts.of(column))
     strings, offsets = tokens.strings(), tokens.offsets
-    found, counts = symbols.look_up(strings)
-    per_weight = maxent.log_probabilities(found, offsets) - np.log(symbols.masses)[found]
+    _, counts = symbols.look_up(strings)
+    log_probabilities = maxent.log_probabilities(lexicon.numbers(tokens), offsets)
     return struct_array(
         n_tokens=tokens.counts(),
-        log_symbols=row_sums(per_weight, offsets) / math.log(10),
+        score=row_sums(log_probabilities, offsets) / math.log(10),
         log_weights=row_sums(np.log10(counts + 1), offsets),
         rare=list_array(strings.filter(counts == 0), offsets_of(row_sums(counts == 0, offsets))),
     )

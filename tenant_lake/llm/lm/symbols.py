@@ -1,7 +1,8 @@
-"""The tokens of a text, and the symbols that the softmax predicts in their place."""
+"""The tokens of a text, the symbols that group words for the softmax, and each word's number."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -68,3 +69,47 @@ class Symbols:
         starts = np.maximum(ends - ENDING_BYTES, texts.offsets[:-1])
         hashes = Words(texts.data, starts, ends, np.arange(len(texts) + 1)).hashes()
         return self.n_own + (hashes % (len(self.masses) - self.n_own)).view(np.int64)
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """Numbers every word of the corpus, however rare or long, by its place among sorted ``hashes``.
+
+    After those comes one number for the unseen words of each shared symbol.
+    """
+
+    hashes: np.ndarray
+    symbols: Symbols
+
+    @classmethod
+    def fit(
+        cls, word_counts: DataFrame, symbols: Symbols
+    ) -> tuple[Lexicon, np.ndarray, np.ndarray]:
+        """The lexicon, and the weight and symbol of each of its numbers."""
+        symbols = symbols.without_counts()
+
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                texts = Texts.of(batch["word"])
+                edges = texts.offsets
+                hashes = Words(texts.data, edges[:-1], edges[1:], np.arange(len(edges))).hashes()
+                found = symbols.look_up(batch["word"])[0].astype(np.int32)
+                yield pa.record_batch(dict(hash=hashes.view(np.int64), symbol=found, n=batch["n"]))
+
+        words = word_counts.mapInArrow(describe, "hash bigint, symbol int, n bigint").toArrow()
+        hashes = words["hash"].to_numpy().view(np.uint64)
+        order, shared = np.argsort(hashes), np.arange(symbols.n_own, len(symbols.masses))
+        masses = np.append(words["n"].to_numpy()[order] + 1, np.ones(len(shared)))
+        owners = np.append(words["symbol"].to_numpy()[order], shared)
+        return cls(hashes[order], symbols), masses, owners.astype(np.min_scalar_type(shared[-1]))
+
+    def numbers(self, tokens: Words) -> np.ndarray:
+        distinct, places = np.unique(tokens.hashes(), return_inverse=True)
+        found = np.searchsorted(self.hashes, distinct)
+        is_seen = found < len(self.hashes)
+        is_seen[is_seen] = self.hashes[found[is_seen]] == distinct[is_seen]
+        numbers, unseen = found[places], np.flatnonzero(~is_seen[places])
+        if len(unseen):
+            symbols, _ = self.symbols.look_up(tokens.strings().take(unseen))
+            numbers[unseen] = len(self.hashes) + symbols - self.symbols.n_own
+        return numbers

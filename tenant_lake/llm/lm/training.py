@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tenant_lake.llm.arrays import binary_array, binary_parts
 from tenant_lake.llm.lm.maxent import MaxEnt
-from tenant_lake.llm.lm.symbols import Symbols, tokenize
+from tenant_lake.llm.lm.symbols import Lexicon, tokenize
 from tenant_lake.llm.runtime import chunks
 from tenant_lake.llm.texts import Texts
 
@@ -22,8 +22,8 @@ MAX_TASKS = 4096
 BLOCK_ROWS = 256
 
 
-def train(model: MaxEnt, symbols: Symbols, docs: DataFrame, n_tokens: int, steps: int) -> MaxEnt:
-    """One pass over all texts, in ``steps`` parts.
+def train(model: MaxEnt, lexicon: Lexicon, docs: DataFrame, n_tokens: int, steps: int) -> MaxEnt:
+    """One pass over all texts, in ``steps`` parts. The weights are changed in place.
 
     In each step, every task improves its own copy of the weights on its texts. Spark averages the
     changes block by block, so that only one table comes back however many tasks there are. A lost
@@ -33,25 +33,23 @@ def train(model: MaxEnt, symbols: Symbols, docs: DataFrame, n_tokens: int, steps
     squares = np.zeros(len(model.weights), np.float32)
     for step in range(steps if tasks else 0):
         part = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step)
-        change = _mean_change(part.coalesce(tasks), model, squares, symbols.without_counts())
-        model = replace(model, weights=model.weights + change[:, 1:])
-        squares = squares + change[:, 0]
+        _add_mean_change(part.coalesce(tasks), model, squares, lexicon)
     return model
 
 
-def _mean_change(
-    texts: DataFrame, model: MaxEnt, squares: np.ndarray, symbols: Symbols
-) -> np.ndarray:
-    """Per row: what the tasks added to its sum of squares on average, then to its weights."""
-    start = texts.sparkSession.sparkContext.broadcast((model, squares))
+def _add_mean_change(
+    texts: DataFrame, model: MaxEnt, squares: np.ndarray, lexicon: Lexicon
+) -> None:
+    """Add to each row's sum of squares and weights what the tasks added on average."""
+    start = texts.sparkSession.sparkContext.broadcast((model, squares, lexicon))
     n_rows, width = len(squares), model.weights.shape[1] + 1
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, first_squares = start.value
+        first, first_squares, words = start.value
         own, own_squares = replace(first, weights=first.weights.copy()), first_squares.copy()
         for chunk in chunks(batches):
             tokens = tokenize(Texts.of(chunk["text"]))
-            own.learn(symbols.look_up(tokens.strings())[0], tokens.offsets, own_squares)
+            own.learn(words.numbers(tokens), tokens.offsets, own_squares)
         change = np.empty((n_rows, width), np.float16)
         change[:, 0] = np.sqrt(own_squares - first_squares).clip(max=np.finfo(np.float16).max)
         np.subtract(own.weights, first.weights, out=change[:, 1:])
@@ -67,9 +65,12 @@ def _mean_change(
 
     schema = "first_row bigint, change binary"
     blocks = texts.mapInArrow(learn, schema).groupBy("first_row").applyInArrow(average, schema)
-    change, _ = binary_parts(blocks.toArrow().sort_by("first_row")["change"], np.float32)
+    means = blocks.toArrow()
     start.destroy()
-    return change.reshape(n_rows, width) if len(change) else np.zeros((n_rows, width), np.float32)
+    for first_row, packed in zip(means["first_row"].to_pylist(), means["change"]):
+        change = np.frombuffer(packed.as_buffer(), np.float32).reshape(-1, width)
+        squares[first_row : first_row + len(change)] += change[:, 0]
+        model.weights[first_row : first_row + len(change)] += change[:, 1:]
 
 
 def _blocks(table: np.ndarray, first_row: int) -> pa.RecordBatch:

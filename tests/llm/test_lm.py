@@ -60,6 +60,32 @@ def test_word_order_matters_to_the_model_but_not_to_the_base(spark):
     assert forward.score > forward.base_score / 3 and backward.score < backward.base_score
 
 
+@pytest.mark.parametrize("broadcast_words", [2**18, 5])
+def test_rare_words_of_one_ending_predict_and_are_predicted(spark, broadcast_words):
+    # Made-up words: 600 frequent ones, and 80 rarer ones that all end alike.
+    frequent = [" ".join(f"w{n}" for n in range(600))] * 50
+    pairs = [f"a{n}on b{n}on" for n in range(40)]
+    docs = documents(spark, enumerate(frequent + pairs * 40))
+    model = fit_corpus_model(docs, broadcast_words=broadcast_words)
+    crossed = [f"a{n}on b{(n + 1) % 40}on" for n in range(40)]
+    rows = sorted(model.score(documents(spark, enumerate(pairs + crossed))).collect())
+    assert all(seen.score > other.score + 0.3 for seen, other in zip(rows[:40], rows[40:]))
+
+
+def test_a_deep_tree_starts_as_the_unigrams_and_stays_a_distribution():
+    rng, size = np.random.default_rng(4), 700
+    masses = rng.zipf(1.5, size).clip(max=10_000).astype(float)
+    model = MaxEnt.unigram(masses, 2**10, np.append(np.arange(16), rng.integers(8, 16, size - 16)))
+
+    def first_words() -> np.ndarray:
+        return np.exp(model.log_probabilities(np.arange(size), np.arange(size + 1)))
+
+    assert first_words() == pytest.approx(masses / masses.sum(), rel=1e-4)
+    squares = np.zeros(len(model.weights), np.float32)
+    model.learn(np.full(40_000, size - 1), np.arange(40_001), squares)
+    assert first_words().sum() == pytest.approx(1, abs=1e-5) and first_words()[-1] > 0.7
+
+
 def test_empty_tables(spark):
     model = fit_corpus_model(documents(spark, []), n_classes=4)
     [row] = model.score(documents(spark, [(1, "two words")])).collect()
