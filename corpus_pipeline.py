@@ -24,7 +24,8 @@ from tenant_lake.llm.quality import fit_quality_model
 from tenant_lake.llm.repeats.dedup import remove_repeats
 from tenant_lake.llm.runtime import private_name, store
 
-# Fifty short words.
+# A repeated passage is cut if it has over fifty words, or as many bytes as fifty short ones.
+REPEAT_WORDS = 51
 REPEAT_BYTES = 250
 
 
@@ -49,7 +50,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     No row goes: one that is all repeats, as repeated rows are, is left empty. Null stays null.
     """
-    rest = remove_repeats(docs, REPEAT_BYTES)
+    rest = remove_repeats(docs, REPEAT_BYTES, min_words=REPEAT_WORDS)
     return rest.withColumn("n_chars", F.char_length("text").cast("bigint"))
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenant_lake.llm.repeats.partitions import TEXT_KEY, scan_corpus
+from tenant_lake.llm.repeats.partitions import TEXT_KEY, scan_corpus, scan_word_runs
 from tenant_lake.llm.runtime import prepare, private_name, store
 from tenant_lake.llm.spans import merged, no_spans, text_outside
 from tenant_lake.operators.joins import broadcast_if_small, join_on
@@ -33,9 +33,16 @@ def with_repeated_spans(
     min_length: int = MIN_LENGTH,
     max_variants: int = MAX_VARIANTS,
     name: str = "repeated_spans",
+    min_words: int | None = None,
 ) -> DataFrame:
-    """Add the maximal runs (start, end) of bytes that lie in an occurrence of a repeat."""
-    covered = scan_corpus(_keyed_texts(docs), min_length, max_variants, merge=True)
+    """Add the maximal runs (start, end) of bytes that lie in an occurrence of a repeat.
+
+    With ``min_words``, a repeat of that many words between white space counts however short it is.
+    """
+    texts = _keyed_texts(docs)
+    covered = scan_corpus(texts, min_length, max_variants, merge=True)
+    if min_words is not None:
+        covered = covered.union(scan_word_runs(texts, min_words, min_length))
     lists = covered.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     found = private_name()
     spans = lists.select(F.struct(*TEXT_KEY, merged(F.col("spans")).alias("spans")).alias(found))
@@ -45,14 +52,17 @@ def with_repeated_spans(
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = MIN_LENGTH, max_variants: int = MAX_VARIANTS
+    docs: DataFrame,
+    min_length: int = MIN_LENGTH,
+    max_variants: int = MAX_VARIANTS,
+    min_words: int | None = None,
 ) -> DataFrame:
     """The same rows and columns, with the repeats cut out of ``text``. Null stays null.
 
     A character goes with its first byte, so the texts remain valid UTF-8.
     """
     spans = private_name()
-    marked = with_repeated_spans(docs, min_length, max_variants, spans)
+    marked = with_repeated_spans(docs, min_length, max_variants, spans, min_words)
     return marked.withColumn("text", text_outside("text", spans)).drop(spans)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tenant_lake.llm.arrays import list_parts, owners_of
-from tenant_lake.llm.repeats.segments import SEGMENTS, Segmenter
+from tenant_lake.llm.repeats.segments import SEGMENTS, WORD_RUNS, Segmenter, short_word_runs
 from tenant_lake.llm.repeats.suffix_array import Segment, maximal_repeats
 from tenant_lake.llm.runtime import chunks, map_rows, store
 from tenant_lake.llm.texts import Texts
@@ -81,6 +81,16 @@ def scan_corpus(texts: DataFrame, min_length: int, max_variants: int, merge: boo
     return scan(texts, segmenter.cut, segmenter.finer_steps())
 
 
+def scan_word_runs(texts: DataFrame, min_words: int, min_length: int) -> DataFrame:
+    """The spans of repeated runs of ``min_words`` words in under ``min_length`` bytes."""
+    if min_words < 1:
+        raise ValueError("min_words must be positive.")
+    cut = partial(short_word_runs, n_words=min_words, length=min_length)
+    runs = texts.mapInArrow(lambda rows: map(cut, chunks(rows)), WORD_RUNS)
+    repeated = _shared(runs.withColumn("copies", F.lit(1)))
+    return repeated.select(*TEXT_KEY, "start", "end", _unnamed())
+
+
 def _extents(spans: DataFrame) -> DataFrame:
     """Put the spans of a segment's pieces together again. They all contain its anchor."""
     return spans.groupBy(*TEXT_KEY).agg(F.min("start"), F.max("end"), _unnamed())

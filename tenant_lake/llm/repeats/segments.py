@@ -20,12 +20,13 @@ import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 from tenant_lake.llm.arrays import ranges, run_offsets
-from tenant_lake.llm.texts import Texts
+from tenant_lake.llm.texts import NOT_SPACE, Texts
 
 SEGMENTS = (
     "id bigint, digest bigint, copies bigint, start bigint, length bigint, lead bigint, "
     "core bigint, variant bigint"
 )
+WORD_RUNS = "id bigint, digest bigint, start bigint, end bigint, core bigint"
 
 _STRETCH_BYTES = 2**16
 
@@ -109,6 +110,25 @@ class Segmenter:
         return np.concatenate(changes)[distinct], np.concatenate(anchors)[distinct]
 
 
+def short_word_runs(chunk: pa.RecordBatch, n_words: int, length: int) -> pa.RecordBatch:
+    """The runs of ``n_words`` words in under ``length`` bytes, with their hash as ``core``."""
+    texts = Texts.of(chunk["text"])
+    words = texts.words(NOT_SPACE)
+    ends = words.ends[n_words - 1 :]
+    firsts = np.flatnonzero(ends - words.starts[: len(ends)] < length)
+    rows = np.searchsorted(words.offsets, firsts, "right") - 1
+    fits = firsts + n_words <= words.offsets[rows + 1]
+    starts, ends, rows = words.starts[firsts[fits]], ends[firsts[fits]], rows[fits]
+    return pa.record_batch(
+        {
+            **{name: chunk[name].take(rows) for name in ("id", "digest")},
+            "start": starts - texts.offsets[rows],
+            "end": ends - texts.offsets[rows],
+            "core": _hash_spans(texts.data, starts, ends),
+        }
+    )
+
+
 def _slide(
     values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> np.ndarray:

@@ -51,6 +51,17 @@ def test_every_stage_acts_on_its_planted_case_alone(spark, tmp_path, library_tok
         assert row.keep == row["odd.name"] == "extra"
 
 
+def test_repeated_passages_of_over_fifty_words_are_cut_however_short(spark):
+    rng = random.Random(2)
+    # Made-up passages of one-letter words, the shortest that there can be.
+    over, fifty, once = (" ".join(rng.choices("abcdefgh", k=count)) for count in (51, 50, 80))
+    kept = {3: f"p {fifty} q", 4: f"r {fifty} s", 5: once, 6: None, 7: over[:49], 8: over[50:]}
+    texts = {1: f"é {over} u", 2: over} | kept
+    docs = table(spark, texts.items(), "doc_id bigint, text string")
+    rows = corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()
+    assert {row.doc_id: row.text for row in rows} == {1: "é  u", 2: ""} | kept
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_no_documents_give_no_rows_with_the_same_columns(spark, tmp_path, name, stage):
     folder = write_corpus(spark, tmp_path, [], [], [])
