@@ -13,19 +13,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenant_lake.llm.repeats.partitions import TEXT_KEY, scan_corpus, scan_word_runs
+from tenant_lake.llm.repeats.suffix_array import DIVERSE
 from tenant_lake.llm.runtime import prepare, private_name, store
 from tenant_lake.llm.spans import merged, no_spans, text_outside
 from tenant_lake.operators.joins import broadcast_if_small, join_on
+from tenant_lake.operators.merge import union_by_name
 from tenant_lake.operators.ranking import first_row
 
 MIN_LENGTH = 400
 MAX_VARIANTS = 1024
 
 _MODEL_KEY = ["model_id", "model_digest"]
+_REACHES = (
+    "id bigint, digest bigint, copies bigint, repeat binary, start bigint, length bigint, "
+    "preceding bigint, following bigint"
+)
 
 
 def with_repeated_spans(
@@ -69,27 +75,27 @@ def remove_repeats(
 def repeat_groups(
     docs: DataFrame, min_length: int = MIN_LENGTH, max_variants: int = MAX_VARIANTS
 ) -> DataFrame:
-    """Maximal repeats with all their occurrences: rows (group_id, length, doc_id, start).
+    """All maximal repeats with all their occurrences: rows (group_id, length, doc_id, start).
 
-    No group can be extended by a byte on either side without losing an occurrence. Every repeated
-    string of ``min_length`` bytes lies in a group that has just its occurrences, so the groups
-    cover exactly the repeated spans. Rows that are repeated as a whole are listed once.
+    No group can be extended by a byte on either side without losing an occurrence. Groups nest, so
+    a family of near copies can give many more rows than it has documents. Rows that are repeated as
+    a whole are listed once.
+
+    Every maximal repeat begins with a section that the scan finds. Each pass compares a section's
+    occurrences with one of them; those that part from it alike meet again in the next pass.
     """
     texts = _keyed_texts(docs)
-    sections = store(scan_corpus(texts, min_length, max_variants, merge=False))
-    models = first_row(sections, ["repeat"], [*TEXT_KEY, "start"])
-    models = store(models.toDF(*_MODEL_KEY, "model_start", "model_end", "repeat"))
-    reaches = _reaches(join_on(sections, models, ["repeat"]), store(texts.distinct()))
-    groups = models.join(reaches, "repeat")
-    start, end = F.col("model_start") - F.col("before"), F.col("model_end") + F.col("after")
-    group_id = F.md5(F.concat_ws(" ", *_MODEL_KEY, start, end)).alias("group_id")
-    occurrences = join_on(sections, groups, ["repeat"]).select(
-        *TEXT_KEY, group_id, (end - start).alias("length"), F.col("start") - F.col("before")
-    )
-    ids = docs.select(*_text_key(), "doc_id").distinct()
-    distinct = occurrences.toDF(*TEXT_KEY, "group_id", "length", "start").distinct()
-    named = distinct.join(ids, TEXT_KEY)
-    return named.select("group_id", "length", "doc_id", "start")
+    sections = scan_corpus(texts, min_length, max_variants, merge=False)
+    texts = store(texts.groupBy(*TEXT_KEY, "text").agg(F.count("*").alias("copies")))
+    passes = [_reaches(store(sections.select(*TEXT_KEY, "repeat", "start").distinct()), texts)]
+    while not (branches := store(_branches(passes[-1]))).isEmpty():
+        passes.append(_reaches(branches, texts))
+    reaches = store(union_by_name(passes))
+    is_member = F.col("length") >= F.col("depth")
+    occurrences = join_on(reaches, _maximal_depths(reaches), ["repeat"], "inner", is_member)
+    distinct = occurrences.select(*TEXT_KEY, "group_id", "depth", "start").distinct()
+    named = distinct.join(docs.select(*_text_key(), "doc_id").distinct(), TEXT_KEY)
+    return named.select("group_id", F.col("depth").alias("length"), "doc_id", "start")
 
 
 def _text_key() -> list[Column]:
@@ -103,32 +109,79 @@ def _keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*_text_key(), "text")
 
 
-def _reaches(sections: DataFrame, texts: DataFrame) -> DataFrame:
-    """Per repeat, for how many bytes ``before`` and ``after`` it all occurrences still agree."""
-    section = F.struct("repeat", "start", "end", "model_start")
-    pairs = sections.groupBy(*TEXT_KEY, *_MODEL_KEY).agg(F.collect_list(section).alias("sections"))
-    with_texts = join_on(pairs, texts, TEXT_KEY)
-    with_models = join_on(with_texts, texts.toDF(*_MODEL_KEY, "model"), _MODEL_KEY)
+def _reaches(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """Store for what ``length`` each occurrence agrees with its repeat's model, and the bytes
+    ``preceding`` and ``following`` that stretch. Models are drawn by hash, which keeps passes few.
+    """
+    drawn = places.withColumn("draw", F.xxhash64(*places.columns))
+    models = first_row(drawn, ["repeat"], ["draw", *TEXT_KEY, "start"])
+    models = models.select(*TEXT_KEY, "start", "repeat").toDF(*_MODEL_KEY, "model_start", "repeat")
+    sections = F.collect_list(F.struct("repeat", "start", "model_start")).alias("sections")
+    pairs = join_on(places, store(models), ["repeat"]).groupBy(*TEXT_KEY, *_MODEL_KEY).agg(sections)
+    model_texts = texts.drop("copies").toDF(*_MODEL_KEY, "model")
+    compared = join_on(join_on(pairs, texts, TEXT_KEY), model_texts, _MODEL_KEY)
+    compared = compared.select(*TEXT_KEY, "copies", "text", "model", "sections")
+    return store(compared.mapInArrow(_compare_with_models, _REACHES))
+
+
+def _branches(reaches: DataFrame) -> DataFrame:
+    """The occurrences that leave their model at the same place by the same byte, as new repeats."""
+    branch = F.unhex(F.md5(F.concat_ws(" ", F.hex("repeat"), "length", "following")))
+    parted = reaches.where(F.col("following") != DIVERSE).withColumn("repeat", branch)
+    wanted = parted.groupBy("repeat").agg(*_summary()).where(_is_left_maximal()).select("repeat")
+    return join_on(parted, wanted, ["repeat"], "left_semi").select(*TEXT_KEY, "repeat", "start")
+
+
+def _maximal_depths(reaches: DataFrame) -> DataFrame:
+    """Each ``depth`` at which the occurrences that reach so far are a maximal repeat.
+
+    Its ``group_id`` comes from its first occurrence, so it is the same from whichever section.
+    """
+    deeper = Window.partitionBy("repeat").orderBy(F.desc("depth"))
+    totals = {"n": F.sum, "lowest": F.min, "highest": F.max, "first": F.min}
+    group_id = F.md5(F.concat_ws(" ", "first.id", "first.digest", "first.start", "depth"))
     return (
-        with_models.select("text", "model", "sections")
-        .mapInArrow(_compare_with_models, "repeat binary, before bigint, after bigint")
-        .groupBy("repeat")
-        .agg(F.min("before").alias("before"), F.min("after").alias("after"))
+        reaches.groupBy("repeat", F.col("length").alias("depth"))
+        .agg(*_summary(), F.min(F.struct(*TEXT_KEY, "start")).alias("first"))
+        .withColumns({name: total(name).over(deeper) for name, total in totals.items()})
+        .where(_is_left_maximal())
+        .select("repeat", "depth", group_id.alias("group_id"))
     )
 
 
+def _summary() -> list[Column]:
+    lowest, highest = F.min("preceding").alias("lowest"), F.max("preceding").alias("highest")
+    return [F.sum("copies").alias("n"), lowest, highest]
+
+
+def _is_left_maximal() -> Column:
+    """Whether a :func:`_summary` is of several occurrences that no one byte precedes."""
+    lowest = F.col("lowest")
+    return (F.col("n") > 1) & ((lowest == DIVERSE) | (lowest < F.col("highest")))
+
+
 def _compare_with_models(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lay a text over its model once per distinct shift, and find the mismatches next to spans."""
-    for text, model, sections in (row for batch in batches for row in zip(*batch.columns)):
+    """Lay a text over its model once per distinct shift, and find the mismatch after each start."""
+    for *key, text, model, sections in (row for batch in batches for row in zip(*batch.columns)):
         own, other = (np.frombuffer(each.as_buffer(), np.uint8) for each in (text, model))
         repeats, *numbers = sections.values.flatten()
-        starts, ends, model_starts = (column.to_numpy() for column in numbers)
+        starts, model_starts = (column.to_numpy() for column in numbers)
+        ends = np.empty_like(starts)
         for shift in np.unique(model_starts - starts):
             low, high = max(0, -shift), min(len(own), len(other) - shift)
             differs = own[low:high] != other[low + shift : high + shift]
-            stops = np.concatenate([[low - 1], np.flatnonzero(differs) + low, [high]])
-            chosen = np.flatnonzero(model_starts - starts == shift)
-            following = np.searchsorted(stops, starts[chosen])
-            before = starts[chosen] - stops[following - 1] - 1
-            after = stops[following] - ends[chosen]
-            yield pa.record_batch(dict(repeat=repeats.take(chosen), before=before, after=after))
+            stops = np.append(np.flatnonzero(differs) + low, high)
+            chosen = model_starts - starts == shift
+            ends[chosen] = stops[np.searchsorted(stops, starts[chosen])]
+        before, after = (own.take(at, mode="clip").astype(np.int64) for at in (starts - 1, ends))
+        constants = zip([*TEXT_KEY, "copies"], key)
+        yield pa.record_batch(
+            {
+                **{name: pa.repeat(value, len(starts)) for name, value in constants},
+                "repeat": repeats,
+                "start": starts,
+                "length": ends - starts,
+                "preceding": np.where(starts > 0, before, DIVERSE),
+                "following": np.where(ends < len(own), after, DIVERSE),
+            }
+        )

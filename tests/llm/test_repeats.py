@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 from os.path import commonprefix
 
 import pytest
@@ -94,6 +95,30 @@ def test_groups_are_maximal_repeats_with_all_their_occurrences(spark):
     assert covered == {(n, place) for n, own in spans for span in own for place in range(*span)}
 
 
+def test_every_maximal_repeat_is_listed_even_if_others_share_all_its_sections(spark):
+    rng, length = random.Random(6), 30
+    base, twice = prose(rng, 50, "abcdefgh"), prose(rng, 10, "xyz")
+    texts = [f"<{base}>", f"({base})", f"<{base[:100]}", f"({base[:110]}"]
+    texts += [base[start : start + 120] for start in range(0, len(base), 40)]
+    rows = [*enumerate([*texts, "ab" * 20]), (-1, twice), (-1, twice)]
+    starts = defaultdict(list)
+    for doc_id, text in rows:
+        for start in range(len(text) - length + 1):
+            starts[text[start : start + length]].append((doc_id, start, text))
+    expected = set()
+    for places in starts.values():
+        for (_, a, one), (_, b, other) in combinations(places, 2):
+            if not a or not b or one[a - 1] != other[b - 1]:
+                repeat = commonprefix([one[a:], other[b:]])
+                found = frozenset((n, at) for n, at, text in places if text.startswith(repeat, at))
+                expected.add((len(repeat), *sorted(found)))
+    groups = defaultdict(list)
+    for row in repeat_groups(documents(spark, rows), length).collect():
+        groups[row.group_id, row.length].append((row.doc_id, row.start))
+    listed = [(size, *sorted(places)) for (_, size), places in groups.items()]
+    assert sorted(listed) == sorted(expected) and (len(base), (0, 1), (1, 1)) in listed
+
+
 def test_removal_keeps_whole_characters_nulls_and_other_columns(spark):
     passage = prose(random.Random(4), 20, "abc")
     docs = documents(spark, [(1, f"1ä{passage}ä1"), (2, f"2Ĥ{passage}ö2"), (3, None), (4, "")])
