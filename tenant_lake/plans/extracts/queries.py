@@ -74,10 +74,22 @@ def extract_subscription_costs(
     return rows.select(*costs.SUBSCRIPTION, pull_mode, "usage_date", *costs.LABELS, "total_cost")
 
 
-def paged_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Request each tenant's workspace list and directory, and tell how far each request got."""
+def paged_fetch(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Request each tenant's workspace list, directory and activities, and tell how far each got.
+
+    Activities are requested for every day that is recorded or that a tenant lacks.
+    """
     inputs = Inputs(spark, data_dir)
-    responses = [_listing(inputs, "bi", "workspaces"), _listing(inputs, "directory", "users")]
+    recorded = inputs["api_pages"].where(F.col("endpoint") == "activities").select(*paging.CHAIN)
+    due = missing_activity_dates(spark, data_dir, run_date).select(
+        "client", F.lit("activities"), F.col("activity_date").cast("string")
+    )
+    days = materialize(recorded.union(due).distinct())
+    responses = [
+        _listing(inputs, "bi", "workspaces"),
+        _listing(inputs, "directory", "users"),
+        paging.assemble(RecordedService(inputs).pages(days), days),
+    ]
     return union_by_name(response.outcomes for response in responses).drop("stray_pages")
 
 

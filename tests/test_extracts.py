@@ -13,10 +13,11 @@ from tenant_lake.plans import run_log
 from tenant_lake.plans.extracts.activities import due_days, extract_activities
 from tenant_lake.plans.extracts.content import extract_workspace_content
 from tenant_lake.plans.extracts.directory import extract_directory
+from tenant_lake.plans.extracts.queries import paged_fetch
 from tenant_lake.plans.extracts.subscriptions import extract_costs, landed_cost_files
 from tenant_lake.plans.extracts.workspaces import extract_workspaces
 from tenant_lake.sources.services import RecordedService
-from tests.builders import TODAY, at, bag, logged, stopping, table
+from tests.builders import TODAY, at, bag, logged, stopping, table, write_inputs
 
 SERVICES = ["bi", "cost", "directory"]
 TENANTS = [("acme", SERVICES), ("bolt", SERVICES), ("gone", [])]
@@ -239,3 +240,18 @@ def test_a_subscription_is_backfilled_once_and_then_pulled_daily(lake, make_inpu
     assert bag(lake.on(TODAY).quarantine("registry").read(), "client", "reason") == bag(
         [("acme", "ambiguous_entry"), ("bolt", "ambiguous_entry"), ("bolt", "no_subscription_id")]
     )
+
+
+def test_paged_fetch_follows_continuation_tokens_and_shows_unanswered_days(spark, tmp_path):
+    more = {"activityEventEntities": [{"Id": "e1"}], "continuationToken": "next"}
+    pages = [
+        ("acme", "activities", "2024-03-10", 0, None, more),
+        ("acme", "activities", "2024-03-10", 1, None, {"activityEventEntities": [{"Id": "e2"}]}),
+        ("acme", "activities", "2023-01-01", 0, None, more),
+    ]
+    write_inputs(tmp_path, {"tenants": TENANTS[:1], "api_pages": pages})
+    days = paged_fetch(spark, str(tmp_path)).where("endpoint = 'activities'")
+    outcomes = bag(days, "request_key", "status", "stop_page", "records_read")
+    assert outcomes["2024-03-10", "complete", 1, 2] == 1
+    assert outcomes["2023-01-01", "missing_page", 1, 1] == 1
+    assert outcomes["2024-03-09", "missing_page", 0, 0] == 1
