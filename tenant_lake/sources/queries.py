@@ -14,11 +14,18 @@ from tenant_lake.sources.lake import Lake
 
 
 def json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid documents of the workspace lists after a trip through bronze JSON lines."""
-    lists = Inputs(spark, data_dir)["workspace_lists"]
-    table = Lake.scratch(spark).bronze("workspaces")
-    table.replace(lists.where(V.parse(F.col("doc")).isNotNull()))
-    return table.read().select(*SNAPSHOT, "pos", "doc")
+    """Every row of the workspace lists, read back from where its ``status`` says that it went.
+
+    Valid documents are ``stored`` as bronze JSON lines. Null and broken ones are ``quarantined``.
+    """
+    lists, lake = Inputs(spark, data_dir)["workspace_lists"], Lake.scratch(spark)
+    table, quarantine = lake.bronze("workspaces"), lake.quarantine("workspaces")
+    is_valid = V.parse(F.col("doc")).isNotNull()
+    table.replace(lists.where(is_valid))
+    quarantine.replace(normalize.rejected_records(normalize.parse_records(lists.where(~is_valid))))
+    stored = table.read().select(*SNAPSHOT, "pos", "doc", F.lit("stored").alias("status"))
+    rejected = quarantine.read().select(*SNAPSHOT, "pos", "raw_text", F.lit("quarantined"))
+    return stored.union(rejected)
 
 
 def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from tenant_lake.operators import manifest
 from tenant_lake.plans.conversion import convert_files, profile_converted
 from tenant_lake.plans.validation import RejectedInput
 from tenant_lake.sources import documents
-from tests.builders import DAY_1, DAY_2, bag, table
+from tenant_lake.sources.queries import json_sink
+from tests.builders import DAY_1, DAY_2, bag, snapshot, table, write_inputs
 
 
 @pytest.fixture
@@ -76,3 +77,11 @@ def test_a_real_folder_is_catalogued_by_its_file_names(spark, folder_of):
     assert bag(manifest.catalogue(listing).drop("modified_at")) == bag(
         (path, *description, 2) for path, description in described.items()
     )
+
+
+@pytest.mark.parametrize("broken", [[], ['{"id":\n', None, ""]])
+def test_the_json_sink_returns_broken_documents_from_the_quarantine(spark, tmp_path, broken):
+    write_inputs(tmp_path, {"workspace_lists": snapshot("acme", DAY_1, "{}", *broken)})
+    rejected = [(pos, doc, "quarantined") for pos, doc in enumerate(broken, 1)]
+    rows = json_sink(spark, str(tmp_path))
+    assert bag(rows, "pos", "doc", "status") == bag([(0, "{}", "stored"), *rejected])
