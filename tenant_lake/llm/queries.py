@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tenant_lake.llm.bpe.tokenizer import BpeTokenizer
 from tenant_lake.llm.corpus import CLEAN, read_ratings, read_table, tokenizer_path
 from tenant_lake.llm.decontamination import Decontaminator
+from tenant_lake.llm.filter_audit import audit_filters
 from tenant_lake.llm.jaccard.join import JaccardJoin
 from tenant_lake.llm.language_id import fit_language_model
 from tenant_lake.llm.lm.scoring import fit_corpus_model
@@ -18,6 +19,7 @@ from tenant_lake.llm.quality import fit_quality_model
 from tenant_lake.llm.repeats.dedup import with_repeated_spans
 from tenant_lake.llm.runtime import with_fields
 from tenant_lake.llm.spans import bytes_outside
+from tenant_lake.llm.text_filters import FLAGS, TextFilters
 from tenant_lake.llm.top_k import is_finite, top_k_search
 
 
@@ -104,6 +106,17 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What the five text filters, lettered A to E, remove from each source in each order."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
+    marks = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    ratings = read_table(spark, folder, "labels").groupBy("doc_id")
+    ratings = ratings.agg(*(F.bool_or(mark).alias(name) for name, mark in marks.items()))
+    rows = TextFilters().flag(docs).join(ratings, "doc_id", "left")
+    failures = {letter: F.col(flag) for letter, flag in zip("ABCDE", FLAGS)}
+    return audit_filters(rows, failures, F.col("source"), {name: F.col(name) for name in marks})
+
+
 def _fold(count: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % count
 

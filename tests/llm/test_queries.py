@@ -29,7 +29,7 @@ def texts(folder) -> dict[int, str]:
 def assert_matches_sql(result, name: str, folder: str) -> None:
     with duckdb.connect() as connection:
         connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), [str], int)
-        for table in ("documents", "benchmark", "embeddings"):
+        for table in ("documents", "benchmark", "embeddings", "labels"):
             connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         statement = connection.sql(sql_for(name))
         columns, expected = statement.columns, sorted(statement.fetchall())
@@ -42,7 +42,10 @@ def approx_if_float(value):
     return pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
 
 
-@pytest.mark.parametrize("name", ["near_duplicate_classes", "benchmark_overlap", "nearest_vectors"])
+@pytest.mark.parametrize(
+    "name",
+    ["near_duplicate_classes", "benchmark_overlap", "nearest_vectors", "filter_interactions"],
+)
 def test_query_matches_its_sql(spark, folder, name):
     assert_matches_sql(getattr(queries, name)(spark, folder), name, folder)
 
