@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache
+from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenant_lake.sources.location import Location
+
 T = TypeVar("T")
 
 # Results depend on these: days are UTC days, and a JSON object may repeat a key.
@@ -106,6 +111,24 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this library to the executors, once, for the steps that run Python there."""
+    _ship(spark.sparkContext, shared_folder(spark))
+
+
+@lru_cache(maxsize=1)
+def _ship(context: SparkContext, folder: str) -> None:
+    package, archive, name = Path(__file__).parent, io.BytesIO(), f"{uuid.uuid4().hex}.zip"
+    if not package.is_dir():
+        return
+    with zipfile.ZipFile(archive, "w") as modules:
+        for module in package.rglob("*.py"):
+            modules.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+    shared = Location(SparkSession.active(), folder)
+    shared.add_file(name, archive.getvalue())
+    context.addPyFile((shared / name).uri())
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once for several readers. The result survives the loss of executors."""
     shared_folder(rows.sparkSession)
