@@ -2,25 +2,20 @@
 
 from __future__ import annotations
 
-import io
 import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 from itertools import islice, pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tenant_lake.llm.arrays import run_offsets
-from tenant_lake.session import shared_folder, stage
+from tenant_lake.session import shared_folder, ship_library, stage
 from tenant_lake.sources.location import Location
 
 CHUNK_BYTES = 2**20
@@ -40,7 +35,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     for name, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    _ship_library(spark.sparkContext)
+    ship_library(spark)
     return spark
 
 
@@ -120,18 +115,6 @@ def private_name() -> str:
     return f"_{uuid.uuid4().hex[:12]}"
 
 
-@lru_cache(maxsize=1)
-def _ship_library(context: SparkContext) -> None:
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
-        return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as modules:
-        for module in package.rglob("*.py"):
-            modules.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    context.addPyFile(_write_shared(SparkSession.active(), ".zip", archive.getvalue()).uri())
-
-
 def _write_shared(spark: SparkSession, suffix: str, content: bytes) -> Location:
     folder, name = Location(spark, shared_folder(spark)), uuid.uuid4().hex + suffix
     folder.add_file(name, content)
