@@ -49,25 +49,28 @@ def merge_new_rows(stored: DataFrame | None, incoming: DataFrame, key: Sequence[
     return union_by_name([stored, new_rows(incoming, stored, key)])
 
 
-def not_yet_in(table: AppendTable, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+def not_yet_in(
+    table: AppendTable, incoming: DataFrame, key: Sequence[str], offered: DataFrame | None = None
+) -> DataFrame:
     """The incoming rows whose key a table lacks; all of them if it does not exist yet.
 
-    If the table has an index on that key, only the incoming rows are shuffled.
+    If the table has an index on that key, its stored keys are neither shuffled nor sorted. The
+    incoming keys are then read several times: from ``offered``, if that has them more cheaply.
     """
     if not table.exists():
         return incoming
     index = table.index_on(key)
     if index is None:
         return new_rows(incoming, table.read(), key)
-    return index.unknown(incoming, table.loads())
+    return index.unknown(incoming, incoming if offered is None else offered, table.without_replaced)
 
 
-def insert_new(table: AppendTable, incoming: DataFrame, key: Sequence[str]) -> None:
-    """Append the rows with new keys to a table, creating it if absent.
+def insert_new(table: AppendTable, incoming: DataFrame, key: Sequence[str]) -> int:
+    """Append the rows with new keys to a table, creating it if absent, and return their number.
 
     A load is stored whole or not at all, so repeating one loses and doubles nothing.
     """
-    table.append(not_yet_in(table, incoming, key))
+    return table.append(not_yet_in(table, incoming, key))
 
 
 def first_of_new_keys(
@@ -77,4 +80,4 @@ def first_of_new_keys(
 
     Each task sends at most one row of a key into a shuffle, however hot the key is.
     """
-    return not_yet_in(table, first_row(incoming, key, order), key)
+    return not_yet_in(table, first_row(incoming, key, order), key, incoming)

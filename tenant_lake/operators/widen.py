@@ -1,19 +1,24 @@
-"""Turn records with open keys into wide tables with one column per key, and back.
+"""Turn records with open keys into wide tables with one typed column per key, and back.
 
-Only the names and types of columns are ever collected. One write makes columns of the
-``MAX_COLUMNS`` keys that most rows have; the values of any others are kept as text in a map.
+A wide table may have any number of such columns. Spark plans and Parquet footers cannot, so a write
+lays out at most ``MAX_COLUMNS`` of them, and packs the rest as variants into the map
+``rare_fields``. That is only a layout: :func:`columns_of`, :func:`column_profiles` and
+:func:`with_keys` give every key the same type and values wherever it is kept.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenant_lake.functions import variants as V
-from tenant_lake.operators.ranking import top_rows
-from tenant_lake.sources.schemas import SOURCE_KEY, SURPLUS, claim_name, source_fields
+from tenant_lake.operators import catalogue
+from tenant_lake.operators.catalogue import ValueType
+from tenant_lake.operators.joins import fan_out_join, join_on
+from tenant_lake.session import stage
+from tenant_lake.sources.schemas import RARE, SOURCE_KEY, claim_name, source_column, source_fields
 
 MAX_COLUMNS = 2000
 
@@ -22,47 +27,92 @@ def widen_records(rows: DataFrame) -> DataFrame:
     """Replace ``fields``, a map of JSON values, by one typed column per key found in any row.
 
     A column is boolean, bigint or double if all its values allow that. Otherwise it is a string
-    column, in which values that are no strings keep their JSON text. ``rows`` is read twice.
+    column, in which values that are no strings keep their JSON text. ``rows`` is read again for
+    the types, so pass stored rows.
     """
-    value, kind = F.col("value"), F.col("kind")
-    values = rows.select(F.explode("fields")).withColumn("kind", V.json_type(value))
-    is_integer = F.when(kind == "number", F.schema_of_variant(value) == "BIGINT")
-    kinds = F.collect_set(F.when(is_integer, "integer").otherwise(kind))
-    keys = values.groupBy("key").agg(kinds, F.count("*").alias("count"))
-    columns = {
-        key: V.cast(F.col("fields")[key], _column_type(set(found) - {"null"}))
-        for key, found, _ in keys.orderBy(F.desc("count"), "key").take(MAX_COLUMNS + 1)
-    }
-    return _with_source_columns(rows, "fields", columns, lambda each: V.cast(each, "string"))
+    tenant = ["client"] if "client" in rows.columns else []
+    types, has_more = layout(catalogue.key_uses(rows, *tenant))
+    columns = {key: V.cast(F.col("fields")[key], name) for key, name in types.items()}
+    return _unpacked(rows, "fields", columns, has_more)
 
 
 def widen_collections(rows: DataFrame) -> dict[str, DataFrame]:
     """Split attribute sets by collection into tables whose columns are their own attributes."""
-    names = rows.select("collection_name", F.explode("attributes.key").alias("key"))
-    counts, order = names.groupBy("collection_name", "key").count(), [F.desc("count"), "key"]
-    commonest = top_rows(counts, ["collection_name"], order, MAX_COLUMNS + 1, "rank")
-    columns: dict[str, dict[str, Column]] = {}
-    for _, collection, key in sorted(commonest.select("rank", *names.columns).collect()):
-        columns.setdefault(collection, {})[key] = F.col("attributes")[key]
+    keys = F.explode("attributes.key").alias("key"), F.lit(ValueType.STRING.value).alias("types")
+    uses = rows.select("collection_name", "client", *keys)
+    layouts = catalogue.leading_keys(uses, MAX_COLUMNS, ["collection_name"])
     as_maps = rows.withColumn("attributes", F.map_from_entries("attributes"))
     return {
-        collection: _with_source_columns(
-            as_maps.where(F.col("collection_name") == collection), "attributes", its_columns
+        collection: _unpacked(
+            as_maps.where(F.col("collection_name") == collection),
+            "attributes",
+            {key: F.col("attributes")[key] for key in types},
+            has_more,
         )
-        for collection, its_columns in sorted(columns.items())
+        for (collection,), (types, has_more) in sorted(layouts.items())
     }
 
 
-def source_values(wide: DataFrame) -> Column:
-    """The source fields of a wide row as an array of (key, value), with values as text."""
+def layout(uses: DataFrame) -> tuple[dict[str, str], bool]:
+    """The types of the keys that a write lays out as columns, and whether it has to pack others."""
+    return catalogue.leading_keys(uses, MAX_COLUMNS).get((), ({}, False))
+
+
+def source_columns(columns: Mapping[str, Column], beside: Iterable[str]) -> list[Column]:
+    """Give the column of each key a safe name that none of those ``beside`` them has."""
+    taken = {name.lower() for name in beside}
+    # Of keys that differ only in case, the lower-case one comes first and keeps its name.
+    keys = sorted(columns, key=lambda key: (key.lower(), key.swapcase()))
+    return [columns[key].alias(claim_name(key, taken), metadata={SOURCE_KEY: key}) for key in keys]
+
+
+def columns_of(wide: DataFrame) -> DataFrame:
+    """The ``key`` and ``column_type`` of every source column of a wide table."""
+    return catalogue.key_catalogue(_fillings(wide, [])).drop("use_count")
+
+
+def column_profiles(wide: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For each group of rows and each source column, even one that the group never fills: its
+    ``column_name`` and ``column_type``, the group's ``row_count``, and the ``filled_count``.
+    """
+    cells = _fillings(wide, by)
+    if RARE in wide.columns:
+        cells, anywhere = stage(cells), F.lit(0).alias("_all")
+        groups = stage(wide.groupBy(*by).agg(F.count("*").alias("row_count"), anywhere))
+        keys = stage(cells.groupBy("key").agg(F.bit_or("types").alias("types"), anywhere))
+        filled = cells.groupBy(*by, "key").agg(F.sum("filled_count").alias("filled_count"))
+        cells = join_on(fan_out_join(groups, keys, ["_all"]), filled, [*by, "key"], "left")
+    else:
+        cells = cells.withColumn("types", F.col("laid_out_as"))
+    return cells.select(
+        *by,
+        F.col("key").alias("column_name"),
+        catalogue.column_type(F.col("types")).alias("column_type"),
+        "row_count",
+        F.zeroifnull("filled_count").alias("filled_count"),
+    )
+
+
+def with_keys(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table's own columns and a typed column for each of ``keys``; text if no row has it."""
+    found = dict(columns_of(wide).where(F.col("key").isin(list(keys))).collect())
+    columns = {key: source_column(wide, key, found.get(key, "string")) for key in keys}
+    hidden = {RARE, *(field.name for field in source_fields(wide).values())}
+    own = [name for name in wide.columns if name not in hidden]
+    return wide.select(*own, *source_columns(columns, own))
+
+
+def source_values(wide: DataFrame, data_type: str = "string") -> Column:
+    """The source fields of a wide row as an array of (key, value), as text or as ``variant``."""
     pairs = (
-        F.struct(F.lit(key).alias("key"), F.col(field.name).cast("string").alias("value"))
+        F.struct(F.lit(key).alias("key"), F.col(field.name).cast(data_type).alias("value"))
         for key, field in source_fields(wide).items()
     )
-    values = F.array(*pairs).cast("array<struct<key:string,value:string>>")
-    if SURPLUS not in wide.columns:
+    values = F.array(*pairs).cast(f"array<struct<key:string,value:{data_type}>>")
+    if RARE not in wide.columns:
         return values
-    return F.concat(values, F.coalesce(F.map_entries(SURPLUS), F.array()))
+    rare = F.transform_values(RARE, lambda _, value: V.cast(value, data_type))
+    return F.concat(values, F.coalesce(F.map_entries(rare), F.array()))
 
 
 def filled_count(wide: DataFrame) -> Column:
@@ -70,30 +120,34 @@ def filled_count(wide: DataFrame) -> Column:
     return F.array_size(F.array_compact(source_values(wide)["value"]))
 
 
-def _column_type(kinds: set[str]) -> str:
-    if kinds == {"boolean"}:
-        return "boolean"
-    if kinds == {"integer"}:
-        return "bigint"
-    return "double" if kinds and kinds <= {"integer", "number"} else "string"
+def _fillings(wide: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, key and place where it is kept: how many values it has there, and their types."""
 
+    def summary(key: str, name: str, types: int) -> Column:
+        filled = F.count(name)
+        held = F.when(filled > 0, types).otherwise(0)
+        return F.struct(F.lit(key), held, F.lit(types), filled, F.count("*"))
 
-def _with_source_columns(
-    rows: DataFrame,
-    packed: str,
-    columns: Mapping[str, Column],
-    as_text: Callable[[Column], Column] = lambda value: value,
+    summaries = F.array(
+        *(
+            summary(key, field.name, ValueType[field.dataType.simpleString().upper()].value)
+            for key, field in source_fields(wide).items()
+        )
+    ).cast("array<struct<key:string,types:int,laid_out_as:int,filled_count:long,row_count:long>>")
+    laid_out = wide.groupBy(*by).agg(summaries.alias("columns")).select(*by, F.inline("columns"))
+    if RARE not in wide.columns:
+        return laid_out
+    uses = catalogue.key_uses(wide.select(*by, F.col(RARE).alias("fields")), *by)
+    filled = F.count_if(F.col("types") != 0).alias("filled_count")
+    packed = uses.groupBy(*by, "key").agg(F.bit_or("types").alias("types"), filled)
+    return laid_out.unionByName(packed, allowMissingColumns=True)
+
+
+def _unpacked(
+    rows: DataFrame, packed: str, columns: Mapping[str, Column], has_more: bool
 ) -> DataFrame:
-    """Unpack a map into ``columns``, which come commonest first."""
-    chosen = list(columns)[:MAX_COLUMNS]
-    if len(columns) > MAX_COLUMNS:
-        others = F.map_filter(packed, lambda key, _: ~key.isin(chosen))
-        rows = rows.withColumn(SURPLUS, F.transform_values(others, lambda _, each: as_text(each)))
+    if has_more:
+        others = F.map_filter(packed, lambda key, _: ~key.isin(list(columns)))
+        rows = rows.withColumn(RARE, others.cast("map<string,variant>"))
     own = [name for name in rows.columns if name != packed]
-    taken = {name.lower() for name in own}
-    # Of keys that differ only in case, the lower-case one comes first and keeps its name.
-    keys = sorted(chosen, key=lambda key: (key.lower(), key.swapcase()))
-    return rows.select(
-        *own,
-        *(columns[key].alias(claim_name(key, taken), metadata={SOURCE_KEY: key}) for key in keys),
-    )
+    return rows.select(*own, *source_columns(columns, own))

@@ -18,7 +18,8 @@ from tenant_lake.operators import costs, normalize
 from tenant_lake.operators.joins import join_on
 from tenant_lake.operators.merge import first_of_new_keys, not_yet_in, union_by_name
 from tenant_lake.plans import run_log
-from tenant_lake.session import materialize, run_together
+from tenant_lake.plans.outcome import Outcome, each_table
+from tenant_lake.session import materialize
 from tenant_lake.sources.lake import Lake
 from tenant_lake.sources.partitioned import ParquetTable
 from tenant_lake.sources.schemas import no_rows
@@ -39,6 +40,10 @@ class GoldTable:
     is_artifact: bool = False
     is_journal: bool = False
 
+    @property
+    def full_key(self) -> list[str]:
+        return [*self.key, "client"]
+
     def silver(self, lake: Lake) -> ParquetTable:
         return lake.dimensions()[self.source] if self.is_artifact else lake.silver(self.source)
 
@@ -55,19 +60,15 @@ SPEND = GoldTable(
 )
 
 STAR_SCHEMA = [ACTIVITIES, SPEND, USER_ACCESS, CONTENT, USERS, WORKSPACES, REPORTS, DATASETS]
+BI_TABLES = [table for table in STAR_SCHEMA if table != SPEND]
+COLLECTIONS = [table.source for table in STAR_SCHEMA if table.is_artifact]
 
 
 @dataclass(frozen=True)
-class LoadResult:
-    """Offered and inserted rows by tenant, table and run date, and each failed table's error."""
+class LoadResult(Outcome):
+    """``counts`` has the offered and inserted rows by tenant, table and run date."""
 
     counts: DataFrame
-    failures: dict[str, Exception]
-
-    def raise_on_failure(self) -> None:
-        if self.failures:
-            reasons = "".join(f"\n{name}: {failure}" for name, failure in self.failures.items())
-            raise RuntimeError(f"Not loaded:{reasons}") from next(iter(self.failures.values()))
 
 
 def load_gold(
@@ -75,59 +76,52 @@ def load_gold(
     run_date: date | None = None,
     before: date = date.max,
     tables: Sequence[GoldTable] = tuple(STAR_SCHEMA),
+    since: date | None = None,
 ) -> LoadResult:
-    """Merge one run date of silver into gold, or all dates ``before`` one, the earlier first.
+    """Merge one run date of silver into gold, or all from ``since`` and ``before`` one, in order.
 
     A table that fails keeps its stored rows and is logged, while the others are loaded.
     """
-    failures: dict[str, Exception] = {}
-
-    def load(table: GoldTable) -> DataFrame:
-        try:
-            silver = table.silver(lake.on(run_date))
-            if silver.has_slices() or silver.exists() and not lake.gold(table.name).exists():
-                offered = silver.read().where(F.col("run_date") < before)
-                return merge_table(lake, table, offered, one_date=run_date is not None)
-        except Exception as failure:
-            failures[table.name] = failure
-        return no_rows(lake.spark, COUNTS)
-
-    tallies = union_by_name(run_together(lake.spark, [partial(load, table) for table in tables]))
+    is_wanted = F.col("run_date") < before
+    if since is not None:
+        is_wanted &= F.col("run_date") >= since
+
+    def load(table: GoldTable) -> tuple[DataFrame, int]:
+        silver = table.silver(lake.on(run_date))
+        if silver.has_slices() or silver.exists() and not lake.gold(table.name).exists():
+            return merge_table(lake, table, silver.read().where(is_wanted), run_date is not None)
+        return no_rows(lake.spark, COUNTS), 0
+
+    merged, failures = each_table(lake.spark, {each.name: partial(load, each) for each in tables})
+    tallies = union_by_name([no_rows(lake.spark, COUNTS), *(each for each, _ in merged.values())])
     sums = (F.sum(name).alias(name) for name in ("rows_offered", "rows_inserted"))
     counts = materialize(tallies.groupBy("client", "table_name", "run_date").agg(*sums))
+    result = LoadResult({name: total for name, (_, total) in merged.items()}, failures, counts)
     operation, inserted = "Merge gold", "Inserted %s rows of %s into %s"
-    system = lake.spark.range(1).withColumn("client", F.lit(run_log.SYSTEM))
-    run_log.save(
-        lake,
-        "load",
-        run_date,
-        run_log.info(counts, operation, inserted, "rows_inserted", "run_date", "table_name"),
-        *(
-            run_log.error(system, operation, "%s", F.lit(f"Could not load {name}: {failure}"))
-            for name, failure in failures.items()
-        ),
-    )
-    return LoadResult(counts, failures)
+    by_tenant = run_log.info(counts, operation, inserted, "rows_inserted", "run_date", "table_name")
+    run_log.save(lake, "load", run_date, by_tenant, result.entries(lake.spark, operation, "load"))
+    return result
 
 
 def merge_table(
     lake: Lake, table: GoldTable, offered: DataFrame, one_date: bool = False
-) -> DataFrame:
+) -> tuple[DataFrame, int]:
     """Insert the stamped rows whose key neither gold nor an earlier ``dwh_date`` has.
 
     All rows that share a new key on its first date enter. The decision is made on keys alone,
     counted before they are shuffled, and gold is only appended to, never rewritten. Rows that are
-    known to be of ``one_date`` save a shuffle. Returns ``COUNTS`` that are yet to be added up.
+    known to be of ``one_date`` save a shuffle. Returns ``COUNTS`` that are yet to be added up, and
+    the number of rows that the write counted.
     """
-    key, target = [*table.key, "client"], lake.gold(table.name)
+    key, target = table.full_key, lake.gold(table.name)
     offers = materialize(offered.groupBy(*key, "dwh_date").count())
     if one_date:
         winners = materialize(not_yet_in(target, offers, key))
     else:
         winners = materialize(first_of_new_keys(target, offers, key, "dwh_date"))
     inserted = join_on(offered.drop("run_date"), winners, [*key, "dwh_date"], "left_semi")
-    target.append(inserted, rebalance=not table.is_journal, key=key)
+    total = target.append(inserted, rebalance=not table.is_journal, key=key)
 
     load, none = ("client", F.lit(table.name), "dwh_date"), F.lit(0)
     tallies = offers.select(*load, "count", none).union(winners.select(*load, none, "count"))
-    return tallies.toDF("client", "table_name", "run_date", "rows_offered", "rows_inserted")
+    return tallies.toDF("client", "table_name", "run_date", "rows_offered", "rows_inserted"), total

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenant_lake.functions import dates
@@ -34,6 +34,19 @@ def debug(rows: DataFrame, operation: str, template: str, *values: Column | str)
     return _entries(rows, "DEBUG", operation, template, values)
 
 
+def notes(spark: SparkSession, kind: str, operation: str, texts: Iterable[str]) -> DataFrame:
+    """Entries that are about no single tenant."""
+    text = F.explode(F.lit(list(texts)).cast("array<string>")).alias("text")
+    rows = spark.range(1, numPartitions=1).select(F.lit(SYSTEM).alias("client"), text)
+    return _entries(rows, kind, operation, "%s", ("text",))
+
+
+def totals(spark: SparkSession, operation: str, written: Mapping[str, int]) -> DataFrame:
+    """An entry for each table, with the number of rows that its write counted."""
+    texts = (f"Wrote {count} rows in all to {table}" for table, count in written.items())
+    return notes(spark, "INFO", operation, texts)
+
+
 def save(lake: Lake, process: str, run_date: date | None, *entries: DataFrame) -> None:
     """Add entries to a process's log; that of today if the run covers no single ``run_date``.
 
@@ -61,8 +74,7 @@ def failure_logged(
     try:
         yield
     except Exception as failure:
-        system = lake.spark.range(1).withColumn("client", F.lit(SYSTEM))
-        save(lake, process, run_date, error(system, operation, "Failed: %s", F.lit(str(failure))))
+        save(lake, process, run_date, notes(lake.spark, "ERROR", operation, [f"Failed: {failure}"]))
         raise
 
 

@@ -2,8 +2,8 @@
 
 Scans give ``users``, ``user_access``, ``workspace_content`` and one dimension per collection.
 Workspace lists give ``workspaces``, audit records ``activities``, and cost files ``spend``. Each
-table is replaced for exactly the tenants and dates that its bronze input covers. Their writers
-return the tenant, date and table of each written row, so that one aggregation counts them all.
+table is replaced for exactly the tenants and dates that its bronze input covers. Its total is
+counted by its write, and one aggregation breaks all the totals down by tenant and date.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from tenant_lake.plans import run_log
 from tenant_lake.plans.extracts.subscriptions import landed_cost_files
 from tenant_lake.plans.validation import require_none
 from tenant_lake.session import materialize, run_together, stage
+from tenant_lake.sources.inputs import Inputs
 from tenant_lake.sources.lake import Lake
 from tenant_lake.sources.partitioned import JsonLines, ParquetTable
 
@@ -47,6 +48,28 @@ class Feed:
         return cls.of(deliveries.withColumn("run_date", F.to_date("landed_at")))
 
 
+@dataclass(frozen=True)
+class Written:
+    """The tenant, date and table of each written row, and the total of each table's write."""
+
+    labels: DataFrame
+    totals: dict[str, int]
+
+    @classmethod
+    def together(cls, parts: Sequence[Written]) -> Written:
+        totals = {table: count for part in parts for table, count in part.totals.items()}
+        return cls(union_by_name(part.labels for part in parts), totals)
+
+
+def bi_feeds(inputs: Inputs) -> dict[str, Feed]:
+    """The lists, scans and audit records of the input tables, for :func:`build_silver`."""
+    return {
+        "lists": Feed.of(inputs["workspace_lists"]),
+        "scans": Feed.of(inputs["workspace_scans"]),
+        "deliveries": Feed.of_deliveries(inputs["activity_events"]),
+    }
+
+
 def transform_day(
     lake: Lake, run_date: date, clients: Sequence[str] | None = None, strict: bool = False
 ) -> DataFrame:
@@ -97,12 +120,15 @@ def build_silver(
         (write_spend, cost_files),
     ]
     writes = [partial(step, lake, feed) for step, feed in steps if feed]
-    with run_log.failure_logged(lake, "transform", lake.run_date, "Write silver"):
-        counts = materialize(_counts(run_together(lake.spark, writes)))
+    operation = "Write silver"
+    with run_log.failure_logged(lake, "transform", lake.run_date, operation):
+        written = Written.together(run_together(lake.spark, writes))
+        counts = materialize(_counts([written.labels]))
     entries = run_log.info(
-        counts, "Write silver", "Wrote %s rows of %s to %s", "row_count", "run_date", "table_name"
+        counts, operation, "Wrote %s rows of %s to %s", "row_count", "run_date", "table_name"
     )
-    run_log.save(lake, "transform", lake.run_date, entries)
+    totals = run_log.totals(lake.spark, operation, written.totals)
+    run_log.save(lake, "transform", lake.run_date, entries, totals)
     return counts
 
 
@@ -120,40 +146,42 @@ def stored_counts(lake: Lake) -> DataFrame:
 
 def write_scan_tables(
     lake: Lake, scans: Feed, collections: Sequence[str] | None = None, strict: bool = False
-) -> DataFrame:
+) -> Written:
     """Parse the scans once and write every table that comes from them."""
     nodes = stage(normalize.flatten(scans.rows))
     rejects = normalize.rejected_scan_items(nodes)
     if strict:
         require_none(rejects.drop("raw_text"), "rejected scan items")
 
-    def write(name: str, rows: DataFrame) -> DataFrame:
+    def write(name: str, rows: DataFrame) -> Written:
         return _write(lake, name, materialize(stamp(rows)), scans.scope)
 
+    content = stamp(normalize.workspace_content(nodes))
     *written, _ = run_together(
         lake.spark,
         [
             partial(write_dimensions, lake, nodes, scans.scope, collections),
             partial(write, "users", normalize.user_profiles(nodes)),
             partial(write, "user_access", normalize.user_access(nodes)),
-            partial(write, "workspace_content", normalize.workspace_content(nodes)),
+            partial(_write, lake, "workspace_content", content, scans.scope),
             partial(lake.quarantine("scans").replace, rejects, scans.scope),
         ],
     )
-    return union_by_name(written)
+    return Written.together(written)
 
 
 def write_dimensions(
     lake: Lake, nodes: DataFrame, scope: DataFrame, collections: Sequence[str] | None = None
-) -> DataFrame:
+) -> Written:
     """Write the distinct attribute sets of each collection as a wide table of its own.
 
     The sets are staged in the order of their collections, so each table reads only its own pages.
     """
     distinct = stamp(normalize.artifact_attributes(nodes, collections).distinct())
     sets = stage(distinct.sortWithinPartitions("collection_name"))
-    lake.dimensions().replace(widen.widen_collections(sets), scope)
-    return _labelled(sets, "dimension", F.col("collection_name"))
+    counts = lake.dimensions().replace(widen.widen_collections(sets), scope)
+    totals = {f"dimensions/{collection}": count for collection, count in counts.items()}
+    return Written(_labelled(sets, "dimension", F.col("collection_name")), totals)
 
 
 def write_member_records(lake: Lake, scans: Feed) -> DataFrame:
@@ -167,7 +195,7 @@ def write_member_records(lake: Lake, scans: Feed) -> DataFrame:
     return records
 
 
-def write_workspaces(lake: Lake, lists: Feed) -> DataFrame:
+def write_workspaces(lake: Lake, lists: Feed) -> Written:
     """Write workspace records with one typed column per key; quarantine what is no record."""
     parsed = materialize(normalize.parse_records(lists.rows))
     wide = widen.widen_records(normalize.workspace_records(parsed))
@@ -175,24 +203,24 @@ def write_workspaces(lake: Lake, lists: Feed) -> DataFrame:
     return _write_with_rejects(lake, "workspaces", wide, rejects, lists.scope)
 
 
-def write_activities(lake: Lake, deliveries: Feed) -> DataFrame:
+def write_activities(lake: Lake, deliveries: Feed) -> Written:
     return _write(lake, "activities", stamp(deliveries.rows), deliveries.scope)
 
 
-def write_spend(lake: Lake, files: Feed) -> DataFrame:
+def write_spend(lake: Lake, files: Feed) -> Written:
     rows = materialize(costs.read_files(files.rows))
     valid, rejects = stamp(costs.valid_rows(rows)), costs.rejected_rows(rows)
     return _write_with_rejects(lake, "spend", valid, rejects, files.scope)
 
 
-def _write(lake: Lake, name: str, rows: DataFrame, scope: DataFrame) -> DataFrame:
-    lake.silver(name).replace(rows, scope)
-    return _labelled(rows, "fixed", F.lit(name))
+def _write(lake: Lake, name: str, rows: DataFrame, scope: DataFrame) -> Written:
+    total = lake.silver(name).replace(rows, scope)
+    return Written(_labelled(rows, "fixed", F.lit(name)), {name: total})
 
 
 def _write_with_rejects(
     lake: Lake, name: str, rows: DataFrame, rejects: DataFrame, scope: DataFrame
-) -> DataFrame:
+) -> Written:
     quarantine = partial(lake.quarantine(name).replace, rejects, scope)
     written, _ = run_together(lake.spark, [partial(_write, lake, name, rows, scope), quarantine])
     return written

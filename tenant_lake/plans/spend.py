@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tenant_lake.operators import costs
 from tenant_lake.operators.costs import FILE, SPEND_KEY, SUBSCRIPTION
 from tenant_lake.operators.joins import join_on
-from tenant_lake.operators.merge import first_of_new_keys, insert_new, new_rows
+from tenant_lake.operators.merge import first_of_new_keys, insert_new, not_yet_in
 from tenant_lake.operators.ranking import first_row
 from tenant_lake.plans.extracts.subscriptions import landed_cost_files
 from tenant_lake.session import materialize, run_together
@@ -22,9 +22,11 @@ FILE_DAY = [*FILE, "usage_date"]
 SOURCE_FILE = [*SUBSCRIPTION, "source_kind", "source_run_date"]
 
 
-def update_spend_day(lake: Lake, run_date: date, keep_all: bool = False) -> None:
+def update_spend_day(
+    lake: Lake, run_date: date, keep_all: bool = False, fill_gaps: bool = False
+) -> None:
     """Add the cost files that landed on a run date to the history."""
-    append_history(lake, landed_cost_files(lake.on(run_date)), keep_all)
+    append_history(lake, landed_cost_files(lake.on(run_date)), keep_all, fill_gaps)
 
 
 def restate_day(lake: Lake, run_date: date) -> None:
@@ -32,20 +34,23 @@ def restate_day(lake: Lake, run_date: date) -> None:
     apply_restatements(lake, landed_cost_files(lake.on(run_date)))
 
 
-def append_history(lake: Lake, files: DataFrame, keep_all: bool = False) -> None:
+def append_history(
+    lake: Lake, files: DataFrame, keep_all: bool = False, fill_gaps: bool = False
+) -> None:
     """Append each subscription's seed file, if it has one here, and then its daily files.
 
     A row is left out if an earlier file brought its day and labels, so a restated cost never
-    replaces a stored one, and a seed that comes late fills in all that the history lacks.
-    ``keep_all`` appends every row of the first seed and of every daily file instead. Either way a
-    repeated run adds nothing.
+    replaces a stored one; ``keep_all`` appends every row instead. A subscription is seeded once.
+    With ``fill_gaps`` a further seed adds what the history lacks. A repeated run adds nothing.
     """
-    history = lake.silver_spend()
+    if keep_all and fill_gaps:
+        raise ValueError("A history that keeps every row cannot tell which rows would fill a gap.")
+    history, seeded = lake.silver_spend(), lake.ledger("seeded_subscriptions")
     rows = materialize(costs.read_files(files))
-    valid = costs.valid_rows(rows)
-    seeds = seed_files(rows)
-    if keep_all and history.exists():
-        seeds = new_rows(seeds, history.read().where(F.col("source_kind") != "daily"), SUBSCRIPTION)
+    valid, seeds = costs.valid_rows(rows), seed_files(rows)
+    first_seeds = materialize(not_yet_in(seeded, seeds, SUBSCRIPTION))
+    if not fill_gaps:
+        seeds = first_seeds
     daily = valid.where(F.col("file_kind") == "daily").withColumn("turn", F.unix_date("run_date"))
     base = join_on(valid, seeds, FILE, "left_semi").withColumn("turn", F.lit(-(2**31)))
     offered = base.unionByName(daily).select(
@@ -64,6 +69,8 @@ def append_history(lake: Lake, files: DataFrame, keep_all: bool = False) -> None
             winners = first_of_new_keys(history, turns, SPEND_KEY, "turn")
             added = join_on(offered, winners, turns.columns, "left_semi")
             history.append(added.drop("turn"), key=SPEND_KEY)
+        # Recorded last, so that a run which stops before this offers its seeds again.
+        seeded.append(first_seeds.select(*FILE), rebalance=False)
 
     def set_aside() -> None:
         insert_new(lake.rejects("cost_files"), costs.rejected_rows(rows), FILE)

@@ -1,69 +1,147 @@
-"""The keys of an append table, bucketed by Spark, so that a merge shuffles only what it brings."""
+"""The keys of an append table, laid out so that a merge shuffles and holds only what it brings.
+
+Keys are kept as SHA-256 digests in a few *runs*: Parquet folders that Spark buckets by digest and
+sorts by tenant, with a subfolder per month if the key holds a date. A merge reads only the months
+and the range of tenants that it offers, and streams them past a hash table of its own keys.
+
+Each load adds a run. It absorbs the newest runs once there are too many, and all of them when the
+buckets have to double, so the files stay few and a key is rewritten only a few times.
+"""
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
-from tenant_lake.session import shuffle_width
 from tenant_lake.sources.location import Location
+from tenant_lake.sources.schemas import LOAD_NO
+
+FOLDER = "_index"
+STATE = "_state.json"
+
+MIN_BUCKETS = 4
+KEYS_PER_BUCKET = 2**20
+MAX_RUNS = 8
+
+_ENTRY = f"_digest binary, client string, key_month int, {LOAD_NO} int"
+
 
-FOLDER = "_keys"
-DEFINITION = "_definition.json"
+class Run(NamedTuple):
+    """The run that a load wrote, how many rows its keys stand for, and its months as yyyyMM."""
+
+    load_no: int
+    n_rows: int
+    months: list[int]
 
 
 @dataclass(frozen=True)
 class KeyIndex:
-    """One folder per load, with the SHA-256 of each of its keys.
-
-    The number of buckets is the session's shuffle width at the time when the table is created.
-    """
+    """The index as one load left it. It counts only if that load finished."""
 
     folder: Location
     key: list[str]
+    date_column: str | None
     buckets: int
+    runs: list[Run]
 
     @classmethod
-    def of(cls, table: Location) -> KeyIndex | None:
-        definition = table / FOLDER / DEFINITION
-        if not definition.exists():
-            return None
-        return cls(table / FOLDER, **json.loads(definition.read_text()))
+    def empty(cls, table: Location, rows: DataFrame, key: Sequence[str]) -> KeyIndex:
+        dates = [name for name in key if isinstance(rows.schema[name].dataType, DateType)]
+        return cls(table / FOLDER, sorted(key), next(iter(dates), None), MIN_BUCKETS, [])
 
     @classmethod
-    def create(cls, table: Location, key: Sequence[str]) -> KeyIndex:
-        definition = {"key": sorted(key), "buckets": shuffle_width(table.spark)}
-        (table / FOLDER).add_file(DEFINITION, json.dumps(definition))
-        return cls(table / FOLDER, **definition)
-
-    def add(self, load_no: int, rows: DataFrame) -> None:
-        digests = rows.select(self._digest().alias("_digest")).distinct()
-        writer = digests.repartition(self.buckets, "_digest").write
-        with self._catalog_name() as name:
-            path = (self.folder / str(load_no)).uri()
-            writer.bucketBy(self.buckets, "_digest").saveAsTable(name, "parquet", path=path)
+    def after(cls, table: Location, load_no: int) -> KeyIndex | None:
+        file = table / f"{FOLDER}/{load_no}/{STATE}"
+        if not file.exists():
+            return None
+        state = json.loads(file.read_text())
+        return cls(table / FOLDER, **state | {"runs": [Run(*run) for run in state["runs"]]})
 
-    def unknown(self, rows: DataFrame, loads: Sequence[int]) -> DataFrame:
-        """The rows whose key is in none of these loads. Null matches null."""
-        spark, folders = self.folder.spark, f"{self.folder.uri()}/{{{','.join(map(str, loads))}}}"
-        with self._catalog_name() as name:
-            spark.sql(
-                f"CREATE TABLE {name} (_digest binary) USING parquet "
-                f"CLUSTERED BY (_digest) INTO {self.buckets} BUCKETS LOCATION {{folders}}",
-                folders=folders,
-            )
-            return rows.join(spark.table(name), self._digest() == F.col("_digest"), "left_anti")
+    def add(self, load_no: int, rows: DataFrame, n_rows: int) -> None:
+        """Write the index as it is with a load's rows."""
+        buckets, runs, target = self.buckets, self.runs, self.folder / str(load_no)
+        if n_rows:
+            while buckets * KEYS_PER_BUCKET < n_rows + sum(run.n_rows for run in runs):
+                buckets *= 2
+            runs = self._runs_to_keep(n_rows) if buckets == self.buckets else []
+            absorbed = self.runs[len(runs) :]
+            entries = self._entries(rows).distinct().withColumn(LOAD_NO, F.lit(load_no))
+            if absorbed:
+                entries = entries.union(self._read(absorbed))
+            self._write(entries, buckets, target)
+            months = [int(name.partition("=")[2]) for name in target.names()]
+            runs = [*runs, Run(load_no, n_rows + sum(run.n_rows for run in absorbed), months)]
+        state = {"key": self.key, "date_column": self.date_column, "buckets": buckets, "runs": runs}
+        target.add_file(STATE, json.dumps(state))
+
+    def unknown(
+        self, rows: DataFrame, offered: DataFrame, live: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """The ``rows`` whose key is not among the entries that ``live`` keeps. Null matches null.
+
+        ``offered`` has at least the keys of ``rows``, and is read twice. If they are too many for a
+        hash table per bucket, they outnumber the stored ones, and both are simply shuffled.
+        """
+        probes = self._entries(offered)
+        extent = F.count("*"), F.min("client"), F.max("client"), F.collect_set("key_month")
+        count, first_client, last_client, months = probes.agg(*extent).first()
+        runs = [run._replace(months=sorted({*run.months} & {*months})) for run in self.runs]
+        if not any(run.months for run in runs):
+            return rows
+        stored = self._read(runs).where(F.col("client").between(first_client, last_client))
+        if count > self.buckets * KEYS_PER_BUCKET:
+            known = live(stored).select("_digest").repartition("_digest")
+        else:
+            digests = probes.select("_digest").distinct().repartition(self.buckets, "_digest")
+            matches = stored.join(digests.hint("shuffle_hash"), "_digest", "left_semi")
+            known = live(matches).select("_digest").hint("shuffle_hash")
+        return rows.join(known, self._digest() == F.col("_digest"), "left_anti")
+
+    def _runs_to_keep(self, n_rows: int) -> list[Run]:
+        """Once there is no room, the new run takes in every run not much larger than it has got."""
+        kept = list(self.runs)
+        if len(kept) >= MAX_RUNS:
+            while kept and (len(kept) >= MAX_RUNS or kept[-1].n_rows <= 2 * n_rows):
+                n_rows += kept.pop().n_rows
+        return kept
+
+    def _entries(self, rows: DataFrame) -> DataFrame:
+        client = F.col("client") if "client" in self.key else F.lit(None)
+        day = F.col(self.date_column) if self.date_column else F.lit(None).cast("date")
+        return rows.select(
+            self._digest().alias("_digest"),
+            F.coalesce(client, F.lit("")).alias("client"),
+            F.zeroifnull(100 * F.year(day) + F.month(day)).alias("key_month"),
+        )
 
     def _digest(self) -> Column:
         exact_times = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
         return F.unhex(F.sha2(F.to_json(F.struct(*self.key), exact_times), 256))
 
+    def _write(self, entries: DataFrame, buckets: int, target: Location) -> None:
+        by_bucket = entries.repartition(buckets, "_digest").withColumn("month", F.col("key_month"))
+        writer = by_bucket.write.partitionBy("month").bucketBy(buckets, "_digest")
+        with self._catalog_name() as name:
+            writer.sortBy("client", "_digest").saveAsTable(name, "parquet", path=target.uri())
+
+    def _read(self, runs: Sequence[Run]) -> DataFrame:
+        folders = ",".join(f"{run.load_no}/month={month}" for run in runs for month in run.months)
+        with self._catalog_name() as name:
+            self.folder.spark.sql(
+                f"CREATE TABLE {name} ({_ENTRY}) USING parquet "
+                f"CLUSTERED BY (_digest) INTO {self.buckets} BUCKETS LOCATION {{folders}}",
+                folders=f"{self.folder.uri()}/{{{folders}}}",
+            )
+            return self.folder.spark.table(name)
+
     @contextmanager
     def _catalog_name(self) -> Iterator[str]:
         """Spark knows of buckets only through its catalog. Dropping an entry leaves its files."""

@@ -17,6 +17,11 @@ from tenant_lake.sources.partitioned import BY_DATE_AND_TENANT, BY_TENANT, JsonL
 BY_DATE_AND_PROCESS = {"run_date": DateType(), "process_name": StringType()}
 
 
+def gold_path(name: str) -> str:
+    """Where a table lies within a star schema."""
+    return f"dimensions/{name}" if name.startswith("dim_") else f"facts/{name}"
+
+
 class Lake:
     """The tables under one root, on any file system that Spark can write."""
 
@@ -69,8 +74,12 @@ class Lake:
 
     def gold(self, name: str) -> AppendTable:
         """A ``dim_*`` or ``fact_*`` table of the star schema that all tenants share."""
-        group = "dimensions" if name.startswith("dim_") else "facts"
-        return AppendTable(self.root / "gold" / group / name)
+        return AppendTable(self.root / "gold" / gold_path(name))
+
+    def gold_names(self) -> list[str]:
+        """The tables that the star schema has."""
+        groups = (self.root / "gold" / group for group in ("dimensions", "facts"))
+        return [name for group in groups for name in group.names() if self.gold(name).exists()]
 
     def state(self, name: str, key: Sequence[str]) -> UpsertTable:
         """A table that is kept up to date by upserts."""
@@ -88,6 +97,10 @@ class Lake:
         """The quarantine of a job that takes its input piece by piece, not a whole day at once."""
         return AppendTable(self.root / "quarantine" / name)
 
+    def unadopted(self, name: str) -> ParquetTable:
+        """The rows of an earlier system's gold table that got no tenant, by the reason for that."""
+        return ParquetTable(self.root / "quarantine/old_gold" / name, {"reason": StringType()})
+
     def run_logs(self) -> Location:
         """Log entries as the jobs wrote them, by run date and process, every attempt included."""
         return self.root / "logs/runs"

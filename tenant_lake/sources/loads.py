@@ -7,13 +7,15 @@ holds. Each table must have one writer at a time.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, MapType, StructField, StructType
 
 from tenant_lake.operators.joins import join_on
+from tenant_lake.sources.counting import counted_write
 from tenant_lake.sources.key_index import KeyIndex
 from tenant_lake.sources.location import Location
 from tenant_lake.sources.schemas import LOAD_NO, merge_retyped, no_rows
@@ -22,16 +24,28 @@ from tenant_lake.sources.stored_schema import StoredSchema
 DELETED = "_deleted"
 FINISHED = "_SUCCESS"
 FULL_COPY = "_FULL_COPY"
+REPLACES_TENANTS = "_REPLACES_TENANTS"
+
+FILE_BYTES = 128 * 2**20
 
 
 class _Loaded:
-    def __init__(self, location: Location) -> None:
+    def __init__(self, location: Location, partition_by: Sequence[str] = ()) -> None:
         self.spark = location.spark
         self.location = location
+        self.partition_by = list(partition_by)
 
-    def loads(self) -> list[int]:
-        """The numbers of the finished loads, oldest first."""
-        return _numbers(self.location.folders_with(FINISHED))
+    def loads(self, marked: str | None = None) -> list[int]:
+        """The numbers of the finished loads, or of those with a mark, oldest first."""
+        folders = set(self.location.folders_with(marked or FINISHED))
+        if marked and folders:
+            folders &= set(self.location.folders_with(FINISHED))
+        return _numbers(folders)
+
+    def live_loads(self) -> list[int]:
+        """The loads that readers still need. A retention policy may remove older folders."""
+        last_copy = max(self.loads(FULL_COPY), default=0)
+        return [load_no for load_no in self.loads() if load_no >= last_copy]
 
     def exists(self) -> bool:
         return bool(self.loads())
@@ -39,54 +53,130 @@ class _Loaded:
     def _folder(self, load_no: int) -> Location:
         return self.location / f"{LOAD_NO}={load_no}"
 
-    def _write(self, writer: DataFrameWriter, finish: bool = True) -> int:
+    def _write(self, rows: DataFrame) -> tuple[int, int]:
+        """Write a load that does not count yet. Returns its number and that of its rows."""
         load_no = max(_numbers(self.location.names()), default=0) + 1
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finish)
-        writer.parquet(self._folder(load_no).path, compression="snappy")
-        return load_no
+
+        def write(writer: DataFrameWriter) -> None:
+            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+            writer = writer.partitionBy(self.partition_by)
+            writer.parquet(self._folder(load_no).path, compression="snappy")
+
+        return load_no, counted_write(rows, write)
+
+    def _finish(self, load_no: int, *marks: str) -> None:
+        for mark in (*marks, FINISHED):
+            self._folder(load_no).add_file(mark, "")
 
     def _scan(self, loads: Sequence[int], schema: StructType) -> DataFrame:
         schema = StructType([*schema, StructField(LOAD_NO, IntegerType())])
         if not loads:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.location.path)
-        return reader.parquet(*(self._folder(load_no).path for load_no in loads))
+        rows = reader.parquet(*(self._folder(load_no).path for load_no in loads))
+        # Spark reads the folder of an empty string back as null.
+        return rows.fillna("", self.partition_by)
 
 
 class AppendTable(_Loaded):
-    """A table that only ever gains rows and columns. Loads may have folders by text columns."""
+    """A table that gains rows and columns, with optional folders by text columns.
 
-    def __init__(self, location: Location, partition_by: Sequence[str] = ()) -> None:
-        super().__init__(location)
-        self.partition_by = list(partition_by)
+    Every write stores all its rows or none, and returns their number.
+    """
 
-    def append(self, rows: DataFrame, rebalance: bool = True, key: Sequence[str] = ()) -> None:
-        """Add all of ``rows`` or none of them.
+    def append(self, rows: DataFrame, rebalance: bool = True, key: Sequence[str] = ()) -> int:
+        """Add ``rows``. A table that is created with a ``key`` keeps an index of it from then on.
 
         Rebalancing packs them into files of a good size. That shuffle can be left out for rows
-        that are nearly all that came out of the shuffle before. A table that is created with a
-        ``key`` keeps an index of it from then on.
+        that are nearly all that came out of the shuffle before.
+        """
+        load_no, n_rows = self._add(rows, rebalance, key)
+        self._finish(load_no)
+        return n_rows
+
+    def append_once(self, rows: DataFrame, batch: str) -> int:
+        """Add ``rows`` unless a batch of that name is stored. No stored row is compared."""
+        mark = f"_BATCH_{batch}"
+        if stored := self.loads(mark):
+            return self.read(stored).count()
+        load_no, n_rows = self._add(rows)
+        self._finish(load_no, mark)
+        return n_rows
+
+    def replace_tenants(self, tenants: DataFrame, rows: DataFrame, key: Sequence[str] = ()) -> int:
+        """Store ``rows`` in place of all that the ``tenants`` (client) had, in one step.
+
+        Their earlier rows and keys are skipped from now on, and left out of the next compaction.
+        """
+        load_no, n_rows = self._add(rows, key=key)
+        replaced = tenants.select("client", F.lit(load_no).alias("replaced_by")).distinct()
+        replaced.write.parquet(self._replacement(load_no))
+        self._finish(load_no, REPLACES_TENANTS)
+        return n_rows
+
+    def compact(self, key: Sequence[str] = ()) -> int:
+        """Copy the rows into as few files as their size allows, in the order of their tenants.
+
+        Readers then skip all earlier loads. The index is built anew, on ``key`` if there was none.
         """
-        index = KeyIndex.of(self.location)
+        loads, index = self.live_loads(), self._index()
+        rows, size = self._stored(loads), sum(self._folder(load_no).size() for load_no in loads)
+        n_files = max(min(math.ceil(size / FILE_BYTES), self.file_count()), 1)
+        order = self.partition_by or [n for n in ("client", "dwh_date") if n in rows.columns]
+        # The hash lets a large tenant's rows be cut into several files.
+        spread = F.xxhash64(*(f.name for f in rows.schema if not isinstance(f.dataType, MapType)))
+        packed = rows.repartitionByRange(n_files, *order, spread)
+        load_no, n_rows = self._write(packed.sortWithinPartitions(*order) if order else packed)
+        if key := (index.key if index else key):
+            KeyIndex.empty(self.location, rows, key).add(load_no, self.read([load_no]), n_rows)
+        self._finish(load_no, FULL_COPY)
+        return n_rows
+
+    def read(self, loads: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given loads, by default of all; older rows are null in newer columns."""
+        return merge_retyped(self._stored(self.live_loads() if loads is None else loads))
+
+    def file_count(self) -> int:
+        """The number of data files in use."""
+        return len(self._scan(self.live_loads(), StoredSchema(self.location).read()).inputFiles())
+
+    def index_on(self, key: Sequence[str]) -> KeyIndex | None:
+        index = self._index()
+        return index if index is not None and index.key == sorted(key) else None
+
+    def without_replaced(self, rows: DataFrame) -> DataFrame:
+        """Of rows with ``client`` and ``load_no``, those whose tenant no later load replaced."""
+        replacing = self.loads(REPLACES_TENANTS)
+        if not replacing or not (live := sorted({*replacing} & {*self.live_loads()})):
+            return rows
+        reader = self.spark.read.schema("client string, replaced_by int")
+        replaced = reader.parquet(*map(self._replacement, live)).toDF("client", "_replaced_by")
+        is_older = F.col(LOAD_NO) < F.col("_replaced_by")
+        return join_on(rows, replaced, ["client"], "left_anti", is_older)
+
+    def _add(
+        self, rows: DataFrame, rebalance: bool = True, key: Sequence[str] = ()
+    ) -> tuple[int, int]:
+        index = self._index()
         if key and index is None and not self.exists():
-            index = KeyIndex.create(self.location, key)
+            index = KeyIndex.empty(self.location, rows, key)
         rows = StoredSchema(self.location).admit(rows)
         packed = rows.hint("rebalance", *self.partition_by) if rebalance else rows
-        load_no = self._write(packed.write.partitionBy(self.partition_by), finish=index is None)
+        load_no, n_rows = self._write(packed)
         if index is not None:
-            index.add(load_no, self.read([load_no]))
-            self._folder(load_no).add_file(FINISHED, "")
+            index.add(load_no, self.read([load_no]), n_rows)
+        return load_no, n_rows
 
-    def read(self, loads: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given loads, by default of all; older rows are null in newer columns."""
+    def _stored(self, loads: Sequence[int]) -> DataFrame:
         schema = StoredSchema(self.location).read()
-        rows = self._scan(self.loads() if loads is None else loads, schema)
-        # Spark reads the folder of an empty string back as null.
-        return merge_retyped(rows.fillna("", self.partition_by).select(*schema.names))
+        return self.without_replaced(self._scan(loads, schema)).select(*schema.names)
 
-    def index_on(self, key: Sequence[str]) -> KeyIndex | None:
-        index = KeyIndex.of(self.location)
-        return index if index is not None and index.key == sorted(key) else None
+    def _index(self) -> KeyIndex | None:
+        loads = self.loads()
+        return KeyIndex.after(self.location, loads[-1]) if loads else None
+
+    def _replacement(self, load_no: int) -> str:
+        return (self.location / f"_replaced/{load_no}").path
 
 
 class UpsertTable(_Loaded):
@@ -108,7 +198,7 @@ class UpsertTable(_Loaded):
         if delete is not None:
             deletions = delete.select(*self.key, F.lit(True).alias(DELETED))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        self._write(changes.hint("rebalance").write)
+        self._finish(self._write(changes.hint("rebalance"))[0])
         if len(loads := self.live_loads()) > self.compact_every:
             last_copy, *later = (self._folder(load_no).size() for load_no in loads)
             if 2 * sum(later) >= last_copy:
@@ -138,13 +228,7 @@ class UpsertTable(_Loaded):
         return rows.where(F.col(DELETED).isNull()).select(*schema.names)
 
     def compact(self) -> None:
-        load_no = self._write(self.read().hint("rebalance").write)
-        self._folder(load_no).add_file(FULL_COPY, "")
-
-    def live_loads(self) -> list[int]:
-        """The loads that readers still need. A retention policy may remove older folders."""
-        last_copy = max(_numbers(self.location.folders_with(FULL_COPY)), default=0)
-        return [load_no for load_no in self.loads() if load_no >= last_copy]
+        self._finish(self._write(self.read().hint("rebalance"))[0], FULL_COPY)
 
 
 def _numbers(folder_names: Iterable[str]) -> list[int]:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, StringType, StructField, StructType
 
 from tenant_lake.session import shuffle_width
+from tenant_lake.sources.counting import counted_write
 from tenant_lake.sources.location import Location
 from tenant_lake.sources.schemas import merge_retyped, no_rows
 from tenant_lake.sources.stored_schema import StoredSchema
@@ -78,8 +79,8 @@ class _Partitioned:
         texts = [f.name for f in self._partition_fields if isinstance(f.dataType, StringType)]
         return rows.fillna("", texts)
 
-    def _overwriter(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    def _overwriter(self, writer: DataFrameWriter) -> DataFrameWriter:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         return writer.partitionBy(*self.partition_by)
 
 
@@ -89,19 +90,24 @@ class ParquetTable(_Partitioned):
     def exists(self) -> bool:
         return StoredSchema(self.location).exists()
 
-    def replace(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
+    def replace(self, rows: DataFrame, scope: DataFrame | None = None) -> int:
         """Replace the slices that have ``rows``, and empty the other ones in ``scope``.
 
         No other slice's files are touched. Rebalancing gives a small folder one file and spreads
-        a large one over many tasks.
+        a large one over many tasks. Returns the number of rows written.
         """
-        rows = StoredSchema(self.location).admit(self._dated(rows))
+        rows, is_real = StoredSchema(self.location).admit(self._dated(rows)), None
         if scope is not None and self.has_slices():
             stale = self.slices().join(self._dated(scope), self.partition_by, "left_semi")
             emptied = stale.subtract(rows.select(*self.partition_by).distinct())
             rows = rows.unionByName(emptied.withColumn(PLACEHOLDER, F.lit(True)), True)
-        writer = self._overwriter(rows.hint("rebalance", *self.partition_by))
-        writer.options(**_NO_CHECKSUM_FILES).parquet(self.location.path, compression="snappy")
+            is_real = F.col(PLACEHOLDER).isNull()
+
+        def write(writer: DataFrameWriter) -> None:
+            writer = self._overwriter(writer).options(**_NO_CHECKSUM_FILES)
+            writer.parquet(self.location.path, compression="snappy")
+
+        return counted_write(rows.hint("rebalance", *self.partition_by), write, is_real)
 
     def read(self) -> DataFrame:
         """All rows with all columns ever written; older rows are null in newer columns."""
@@ -137,7 +143,7 @@ class JsonLines(_Partitioned):
         if scope is not None:
             is_empty = F.bool_and(value == "").over(Window.partitionBy(*piece))
             lines = lines.withColumn("is_empty", is_empty).where((value != "") | F.col("is_empty"))
-        self._overwriter(lines.select(*self.partition_by, value)).text(self.location.path)
+        self._overwriter(lines.select(*self.partition_by, value).write).text(self.location.path)
 
     def read(self, stream: bool = False) -> DataFrame:
         """The records, optionally as a stream of the files as they land.

@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, NumericType, StringType, StructField, StructType
 
+from tenant_lake.functions import variants as V
+
 SOURCE_KEY = "source_key"
 
-# The folder of a load, and the map of the keys that got no column of their own. No column made from
-# a key may be called like them.
+# The folder of a load, and the map of the keys that are not laid out as columns. No column made
+# from a key may be called like them.
 LOAD_NO = "load_no"
-SURPLUS = "surplus_fields"
+RARE = "rare_fields"
 
 
 def source_key(field: StructField) -> str | None:
@@ -33,16 +35,22 @@ def source_fields(rows: DataFrame) -> dict[str, StructField]:
     return {source_key(field): field for field in rows.schema if source_key(field) is not None}
 
 
-def source_column(rows: DataFrame, key: str) -> Column:
-    """The values of exactly this key, wherever they are kept; nulls if no record had it."""
+def source_column(rows: DataFrame, key: str, data_type: str | None = None) -> Column:
+    """The values of exactly this key, wherever they are kept; nulls if no record had it.
+
+    By default they have the type of the key's column, or are text if it has none.
+    """
     field = source_fields(rows).get(key)
-    surplus = F.col(SURPLUS)[key] if SURPLUS in rows.columns else F.lit(None).cast("string")
-    return F.coalesce(field.name, surplus.try_cast(field.dataType)) if field else surplus
+    data_type = data_type or (field.dataType.simpleString() if field else "string")
+    laid_out = (F.col(field.name) if field else F.lit(None)).try_cast(data_type)
+    if RARE not in rows.columns:
+        return laid_out
+    return F.coalesce(laid_out, V.cast(F.col(RARE)[key], data_type))
 
 
 def claim_name(key: str, taken: set[str]) -> str:
     """Choose a column name for ``key`` and add it to ``taken``, a set of lower-case names."""
-    taken |= {LOAD_NO, SURPLUS}
+    taken |= {LOAD_NO, RARE}
     name, attempt = key, 0
     while not re.fullmatch(r"[A-Za-z]\w{0,99}", name, re.ASCII) or name.lower() in taken:
         attempt += 1

@@ -52,6 +52,17 @@ def write_inputs(folder: Path, tables: Mapping[str, list[tuple]]) -> None:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
 
 
+def write_parquet(path: Path, columns: Mapping[str, Any], **options: Any) -> None:
+    """A plain Parquet file, as another system would write it."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table(dict(columns)), path, **options)
+
+
+def file_states(folder: Path, pattern: str = "*") -> dict[Path, int]:
+    """When each file under a folder was last changed."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob(pattern)}
+
+
 def bag(rows: DataFrame | Iterable, *columns: Column | str) -> Counter:
     """Rows as a multiset of tuples, or of plain values if there is only one column."""
     if not isinstance(rows, DataFrame):

@@ -118,6 +118,16 @@ def test_a_backfill_after_a_daily_file_gives_the_history_of_both_at_once(spark,
     assert list(Path(lake.root.path).glob("silver/spend/*/client=acme/subscription_id=s1"))
 
 
+@pytest.mark.parametrize("saved", [[(1, 20240201)], []])
+def test_a_seeded_subscription_takes_a_second_base_only_to_fill_gaps(spark, lake, saved):
+    backfill = files(spark, cost_file("historical", DAY_2, (2, 20240201), (3, 20240202)))
+    spend.append_history(lake, files(spark, cost_file("silver", DAY_1, *saved)))
+    spend.append_history(lake, backfill)
+    assert bag(lake.silver_spend().read(), "total_cost") == bag([1] if saved else [])
+    spend.append_history(lake, backfill, fill_gaps=True)
+    assert bag(lake.silver_spend().read(), "total_cost") == bag([1 if saved else 2, 3])
+
+
 def test_a_long_pull_lands_as_one_file_with_continuous_row_numbers(lake, make_inputs):
     day, count = at("2024-03-01"), 70_000
     inputs = make_inputs(

@@ -76,7 +76,7 @@ def test_a_failing_table_keeps_its_rows_and_stops_no_other(two_days):
     def fail_for_reports(stored, rows, **options):
         if stored.location.path.endswith("dim_reports"):
             raise OSError("disk full")
-        append(stored, rows, **options)
+        return append(stored, rows, **options)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(AppendTable, "append", fail_for_reports)

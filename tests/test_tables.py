@@ -129,17 +129,6 @@ def test_inserting_keeps_the_first_version_of_a_key(spark, lake, indexed_key):
     assert bag(stored.read()) == bag(first + later[2:])
 
 
-def test_a_merge_shuffles_only_the_incoming_rows(spark, lake, capsys):
-    stored = lake.gold("fact_t")
-    for key in "ab":
-        stored.append(table(spark, KEYED, [(key, 1)]), key=["k"])
-    incoming = table(spark, KEYED, [("a", 2), ("c", 2)]).hint("merge")
-    merge.not_yet_in(stored, incoming, ["k"]).explain()
-    incoming_side, _, stored_side = capsys.readouterr().out.partition("+- Sort [_digest")
-    assert "Exchange" in incoming_side
-    assert "Bucketed: true" in stored_side and "Exchange" not in stored_side
-
-
 def test_the_keys_of_an_unfinished_load_are_still_new(spark, lake):
     stored = lake.gold("fact_t")
     stored.append(table(spark, KEYED, [("a", 1)]), key=["k"])
