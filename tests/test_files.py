@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tenant_lake.operators import manifest
 from tenant_lake.plans.conversion import convert_files, profile_converted
 from tenant_lake.plans.validation import RejectedInput
-from tenant_lake.sources import documents
+from tenant_lake.session import stage
+from tenant_lake.sources import documents, json_pieces
+from tenant_lake.sources.listing import list_files
 from tenant_lake.sources.queries import json_sink
 from tests.builders import DAY_1, DAY_2, bag, snapshot, table, write_inputs
 
@@ -73,12 +78,75 @@ def test_a_real_folder_is_catalogued_by_its_file_names(spark, folder_of):
         "acme_Activities_01032024": ("unknown", None, None),
         "archive/acme_activities_01032024": ("unknown", None, None),
     }
-    listing = documents.list_files(spark, folder_of(dict.fromkeys(described, "[]")))
+    listing = list_files(spark, folder_of(dict.fromkeys(described, "[]")))
     assert bag(manifest.catalogue(listing).drop("modified_at")) == bag(
         (path, *description, 2) for path, description in described.items()
     )
 
 
+def test_a_listing_has_empty_files_hidden_names_and_directories(spark, folder_of):
+    files = {"a_activities_01032024": "", "_x_users_01032024": "[]", ".d/%41 é/_deep/f": "1"}
+    listing = list_files(spark, folder_of(files))
+    directories = [".d", ".d/%41 é", ".d/%41 é/_deep"]
+    assert bag(listing.where("is_directory"), "file_path") == bag(directories)
+    assert bag(manifest.catalogue(listing), "file_path", "file_owner", "size_bytes") == bag(
+        zip(files, ["a", "_x", None], [0, 2, 1])
+    )
+    assert list_files(spark, folder_of({})).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        list_files(spark, folder_of({}) + "/absent")
+
+
+def test_conversion_misses_no_file_and_keeps_the_order_of_split_ones(lake, folder_of, monkeypatch):
+    monkeypatch.setattr(json_pieces, "BLOCK_BYTES", 20)
+    docs = [f'{{"id":"{"é" * number}"}}' for number in range(15)]
+    files = {
+        "_array_users_01032024": f"[{', '.join(docs)}]",
+        "_lines_users_01032024.jsonl": "\r\n".join(docs),
+        "object_users_01032024": '{"id":"one large object","b":[1,2,3],"c":4}',
+        "unsent_users_01032024": "",
+        "none_users_01032024.jsonl": "",
+    }
+    statuses = convert_files(lake, folder_of(files), "users")
+    assert bag(statuses.where("status = 'malformed'"), "client") == bag(["unsent"])
+    assert statuses.count() == len(files)
+    stored = sorted(bag(lake.bronze("users").read(), "client", "pos", "doc"))
+    assert [doc for *_, doc in stored] == [*docs, *docs, files["object_users_01032024"]]
+
+
+def made_up_value(random: Random, depth: int = 0):
+    kind = random.randrange(3 if depth == 3 else 5)
+    if kind < 3:
+        return [7, None, "".join(random.choices('"\\\\,[]{} é', k=random.randrange(12)))][kind]
+    members = [made_up_value(random, depth + 1) for _ in range(random.randrange(4))]
+    return members if kind == 3 else {f'",{n}': member for n, member in enumerate(members)}
+
+
+@pytest.mark.parametrize("block_bytes", [1, 7, 64])
+def test_a_file_in_pieces_gives_what_it_gives_whole(spark, folder_of, monkeypatch, block_bytes):
+    monkeypatch.setattr(json_pieces, "BLOCK_BYTES", block_bytes)
+    random = Random(block_bytes)
+    arrays = ([made_up_value(random) for _ in range(30)] for _ in range(4))
+    sound = [json.dumps(a, ensure_ascii=False, indent=random.choice([None, 1])) for a in arrays]
+    sound += [" [ ] ", json.dumps(["\\" * 3000, 1])]
+    text = sound[0]
+    unsound = [text[:-1], text[: len(text) // 2], text * 2, f"{text},{text}", f"x{text}", ""]
+    unsound += ["[1,,2]", "[1,2,]", "[,1]", "[1,2}", '{"a":1,"b":[2,3]}', '[1,"2,3]']
+    files = {f"t{n}_workspaces_01032024": body for n, body in enumerate(sound + unsound)}
+
+    def read(pieces):
+        pieces = stage(documents.split_arrays(pieces))
+        failed = set(bag(pieces.dropna(subset="raw_text"), "client"))
+        return failed, bag(documents.numbered_records(pieces).where(~F.col("client").isin(failed)))
+
+    pieces = stage(documents.read_day_files(spark, folder_of(files), F.lit(True)))
+    whole = documents.day_files(table(spark, "file_path string, body string", files.items()))
+    failed, records = read(pieces)
+    assert (failed, records) == read(whole)
+    assert len(failed) == len(unsound) and records.total() == 4 * 30 + 2
+    assert bag(pieces, "client")["t0"] > 3
+
+
 @pytest.mark.parametrize("broken", [[], ['{"id":\n', None, ""]])
 def test_the_json_sink_returns_broken_documents_from_the_quarantine(spark, tmp_path, broken):
     write_inputs(tmp_path, {"workspace_lists": snapshot("acme", DAY_1, "{}", *broken)})
