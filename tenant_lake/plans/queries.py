@@ -6,7 +6,7 @@ the newest run date, which is merged into what the first run stored.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 
 from tenant_lake.functions import variants as V
 from tenant_lake.operators import normalize, widen
+from tenant_lake.operators.joins import join_on
 from tenant_lake.operators.merge import union_by_name
 from tenant_lake.operators.normalize import stamp
 from tenant_lake.operators.snapshots import SNAPSHOT, backlog_and_newest
 from tenant_lake.plans import (
     backfill,
+    compaction,
     daily,
     directory_and_sources,
     gold,
     ingest,
+    inspection,
+    rebuild,
     run_log,
     silver,
     silver_current,
@@ -34,11 +38,11 @@ from tenant_lake.plans.extracts.directory import extract_directory
 from tenant_lake.plans.extracts.subscriptions import extract_costs
 from tenant_lake.plans.silver import Feed
 from tenant_lake.plans.validation import validate_scans
-from tenant_lake.session import materialize, run_together
+from tenant_lake.session import materialize, run_together, stage
 from tenant_lake.sources import documents
 from tenant_lake.sources.inputs import DEFAULT_RUN_DATE, Inputs
 from tenant_lake.sources.lake import Lake
-from tenant_lake.sources.schemas import SURPLUS, no_rows, source_column, source_fields
+from tenant_lake.sources.schemas import no_rows, source_column
 from tenant_lake.sources.services import RecordedService
 
 ATTRIBUTE_ROWS = (
@@ -50,7 +54,7 @@ ATTRIBUTE_ROWS = (
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver for every tenant and run date, and count each table's stored rows."""
     lake = Lake.scratch(spark)
-    silver.build_silver(lake, **_bi_feeds(Inputs(spark, data_dir)))
+    silver.build_silver(lake, **silver.bi_feeds(Inputs(spark, data_dir)))
     return silver.stored_counts(lake)
 
 
@@ -65,29 +69,56 @@ def silver_snapshot(
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver, load it into the star schema, and count the offered and inserted rows."""
-    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    collections = [table.source for table in gold.STAR_SCHEMA if table.is_artifact]
-    cost_files = Feed.of(inputs["cost_files"])
-    feeds = _bi_feeds(inputs) | {"cost_files": cost_files}
-    return _load_newest_apart(lake, silver.build_silver(lake, **feeds, collections=collections))
+    lake = Lake.scratch(spark)
+    return _load_newest_apart(lake, _build_star_silver(lake, Inputs(spark, data_dir)))
 
 
 def document_files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry whole-document files into the star schema; list its rows and the failed tenant days."""
-    lake, files = Lake.scratch(spark), _latest_versions(_day_files(spark, data_dir))
+    lake, files = Lake.scratch(spark), documents.latest_versions(_day_files(spark, data_dir))
     ingest.rebuild_days(lake, files)
     _load_newest_apart(lake, files)
-    shown = {
-        gold.USERS: ("graph_id", None, None, "display_name"),
-        gold.WORKSPACES: ("workspace_id", None, None, "workspace_name"),
-        gold.REPORTS: ("source_id", None, None, "_name"),
-        gold.DATASETS: ("source_id", None, None, "_name"),
-        gold.USER_ACCESS: ("user_id", "object_id", "object_type", "access_right"),
-        gold.CONTENT: ("workspace_id", "object_id", "object_type", None),
-        gold.ACTIVITIES: ("event_id", "object_id", None, "user_id"),
-    }
-    rows = _gold_rows(lake, shown, "row_id", "object_id", "object_type", "detail")
-    return union_by_name([rows, ingest.failed_days(lake).withColumn("table_name", F.lit("failed"))])
+    return _with_failed(inspection.gold_rows(lake), ingest.failed_days(lake))
+
+
+def tenant_rebuild_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the tenants with a redelivered file, and count each gold row before and after."""
+    lake, files = Lake.scratch(spark), _day_files(spark, data_dir)
+
+    def stored(is_after: bool) -> DataFrame:
+        rows = _with_failed(inspection.gold_rows(lake), ingest.failing_days(lake))
+        return rows.withColumn("is_after", F.lit(is_after))
+
+    ingest.rebuild_days(lake, files.where(~F.col("redelivered")))
+    gold.load_gold(lake).raise_on_failure()
+    before, changed = stage(stored(False)), files.where("redelivered").select("client").distinct()
+    theirs = join_on(documents.latest_versions(files), changed, ["client"], "left_semi")
+    rebuild.rebuild_tenants(lake, theirs).raise_on_failure()
+    *row, is_after = map(F.col, before.columns)
+    counts = F.count_if(~is_after).alias("rows_before"), F.count_if(is_after).alias("rows_after")
+    return before.union(stored(True)).groupBy(*row).agg(*counts)
+
+
+def gold_compaction(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Load gold up to a week ago, compact it, load the rest, and count its rows at each point."""
+    lake, week = Lake.scratch(spark), timedelta(weeks=1)
+    _build_star_silver(lake, Inputs(spark, data_dir))
+    for before in (run_date - 4 * week, run_date - week):
+        gold.load_gold(lake, before=before).raise_on_failure()
+    states = [inspection.gold_months(lake, "before")]
+    compaction.compact_gold(lake).raise_on_failure()
+    states.append(inspection.gold_months(lake, "compacted"))
+    gold.load_gold(lake).raise_on_failure()
+    states.append(inspection.gold_months(lake, "after"))
+
+    moment, table = F.col("moment"), F.col("table_name")
+    rows = union_by_name(each.rows for each in states).groupBy("client", table, "month_start")
+    return rows.agg(
+        *(F.count_if(moment == each.moment).alias(f"rows_{each.moment}") for each in states),
+        F.try_sum(F.when(moment == "after", F.col("total_cost"))).alias("total_cost"),
+    ).withColumns({f"files_{each.moment}": each.file_count(table) for each in states[:2]})
 
 
 def silver_partial_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +127,7 @@ def silver_partial_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest.rebuild_days(lake, files.where(~F.col("redelivered")))
     before = materialize(_silver_rows(lake).withColumn("is_after", F.lit(False)))
     changed = files.where("redelivered").select(*SNAPSHOT).distinct()
-    rebuilt = ingest.rebuild_days(lake, _latest_versions(files).join(changed, SNAPSHOT))
+    rebuilt = ingest.rebuild_days(lake, documents.latest_versions(files).join(changed, SNAPSHOT))
     table, is_after = [*SNAPSHOT, "table_kind", "table_name"], F.col("is_after")
     counts = (
         before.union(_silver_rows(lake).withColumn("is_after", F.lit(True)))
@@ -127,7 +158,8 @@ def directory_and_sources_to_gold(
         directory_and_sources.USER_LICENSES: ("user_id", "sku_id", "sku_part_number", None),
         directory_and_sources.DATASOURCES: ("datasource_id", None, "datasource_type", "server"),
     }
-    return _gold_rows(lake, shown, "row_id", "sku_id", "label", "detail").drop("run_date")
+    rows = inspection.gold_rows(lake, shown, ("row_id", "sku_id", "label", "detail"))
+    return rows.drop("run_date")
 
 
 def daily_run_with_restart(
@@ -209,22 +241,7 @@ def workspace_records_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store workspace records as one typed table, and profile its columns by tenant and date."""
     lake = Lake.scratch(spark)
     silver.write_workspaces(lake, Feed.of(Inputs(spark, data_dir)["workspace_lists"]))
-    table = lake.silver("workspaces").read()
-    profiles = F.array(
-        *(
-            F.struct(F.lit(key), F.lit(f.dataType.simpleString()), F.count("*"), F.count(f.name))
-            for key, f in source_fields(table).items()
-        )
-    ).cast("array<struct<column_name:string,column_type:string,row_count:long,filled_count:long>>")
-    by_load = table.groupBy(*normalize.STAMPS).agg(profiles.alias("profiles"))
-    columns = by_load.select(*normalize.STAMPS, F.inline("profiles"))
-    if SURPLUS not in table.columns:
-        return columns
-    values = table.select(*normalize.STAMPS, F.explode(SURPLUS))
-    filled = values.groupBy(*normalize.STAMPS, "key").agg(F.count("value").alias("filled"))
-    surplus = filled.join(table.groupBy(*normalize.STAMPS).count(), normalize.STAMPS)
-    as_texts = surplus.select(*normalize.STAMPS, "key", F.lit("string"), "count", "filled")
-    return columns.union(as_texts)
+    return widen.column_profiles(lake.silver("workspaces").read(), normalize.STAMPS)
 
 
 def scan_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,7 +333,7 @@ def spend_after_daily_pull(
     spend.append_history(lake, inputs["cost_files"])
     settings = (inputs["tenants"], inputs["subscription_registry"], inputs["lake_files"])
     extract_costs(lake, run_date, RecordedService(inputs), *settings)
-    spend.update_spend_day(lake, run_date)
+    spend.update_spend_day(lake, run_date, fill_gaps=True)
     return lake.silver_spend().read()
 
 
@@ -335,12 +352,9 @@ def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_log.shown_entries(lake)
 
 
-def _bi_feeds(inputs: Inputs) -> dict[str, Feed]:
-    return {
-        "lists": Feed.of(inputs["workspace_lists"]),
-        "scans": Feed.of(inputs["workspace_scans"]),
-        "deliveries": Feed.of_deliveries(inputs["activity_events"]),
-    }
+def _build_star_silver(lake: Lake, inputs: Inputs) -> DataFrame:
+    feeds = silver.bi_feeds(inputs) | {"cost_files": Feed.of(inputs["cost_files"])}
+    return silver.build_silver(lake, **feeds, collections=gold.COLLECTIONS)
 
 
 def _load_newest_apart(lake: Lake, dated: DataFrame) -> DataFrame:
@@ -356,22 +370,8 @@ def _day_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.day_files(Inputs(spark, data_dir)["bronze_files"])
 
 
-def _latest_versions(files: DataFrame) -> DataFrame:
-    again = files.where("redelivered")
-    return files.join(again.select("file_path"), "file_path", "left_anti").unionByName(again)
-
-
-def _gold_rows(lake: Lake, shown: dict[gold.GoldTable, tuple], *names: str) -> DataFrame:
-    """Some text columns of each gold table under common names; ``_name`` is the source's name."""
-    texts = ", ".join(f"{name} string" for name in names)
-    rows = no_rows(lake.spark, f"client string, table_name string, run_date date, {texts}")
-    for table, columns in shown.items():
-        if lake.gold(table.name).exists():
-            stored = lake.gold(table.name).read()
-            stored = stored.withColumn("_name", source_column(stored, "name"))
-            values = (column or F.lit(None) for column in columns)
-            rows = rows.union(stored.select("client", F.lit(table.name), "dwh_date", *values))
-    return rows
+def _with_failed(rows: DataFrame, days: DataFrame) -> DataFrame:
+    return union_by_name([rows, days.withColumn("table_name", F.lit("failed"))])
 
 
 def _silver_rows(lake: Lake) -> DataFrame:
