@@ -14,10 +14,13 @@ from tenant_lake.analytics import queries as report_queries
 from tenant_lake.functions.dates import today
 from tenant_lake.models import queries as model_queries
 from tenant_lake.plans import daily, gold, run_log, silver, silver_current, spend, state
+from tenant_lake.plans.adoption import adopt_gold, adopt_silver
 from tenant_lake.plans.backfill import backfill_gold
+from tenant_lake.plans.compaction import compact_gold
 from tenant_lake.plans.conversion import convert_files
 from tenant_lake.plans.directory_and_sources import load_directory_and_sources
 from tenant_lake.plans.ingest import ingest_folder
+from tenant_lake.plans.rebuild import rebuild_from_folder
 from tenant_lake.session import get_session
 from tenant_lake.sources.inputs import Inputs
 from tenant_lake.sources.lake import Lake
@@ -34,6 +37,8 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+ADOPTIONS = {"silver": adopt_silver, "gold": adopt_gold}
+
 Options = argparse.Namespace
 
 
@@ -79,10 +84,15 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("transform", _transform, lake, dated)
     command.add_argument("--tenants", nargs="+", help="by default all")
     command.add_argument("--strict", action="store_true", help="fail on a rejected scan item")
-    add("load", _load, lake, dated)
+    command = add("load", _load, lake, dated)
+    command.add_argument("--since", type=date.fromisoformat, help="load all dates from this one on")
     add("directory", _directory, lake, dated)
-    add("seed", _seed, lake, inputs)
-    command = add("spend", _spend, lake, dated)
+    gaps = argparse.ArgumentParser(add_help=False)
+    gaps.add_argument(
+        "--fill-gaps", action="store_true", help="let a second seed add what the history lacks"
+    )
+    add("seed", _seed, lake, inputs, gaps)
+    command = add("spend", _spend, lake, dated, gaps)
     command.add_argument("--keep-all", action="store_true", help="also append restated days")
     add("restate", _restate, lake, dated)
     command = add("current", _current, lake, dated)
@@ -97,6 +107,15 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("ingest", _ingest, lake)
     command.add_argument("folder", help="whole-document files of lists, scans and activities")
     command.add_argument("--run-date", type=date.fromisoformat, help="by default all dates")
+    command.add_argument("--tenants", nargs="+", help="by default all")
+    command = add("rebuild", _rebuild, lake)
+    command.add_argument("folder", help="whole-document files of lists, scans and activities")
+    command.add_argument("--tenants", nargs="+", required=True)
+    command = add("adopt", _adopt, lake)
+    command.add_argument("layer", choices=ADOPTIONS)
+    command.add_argument("folder", help="the earlier system's Parquet files")
+    command = add("compact", _compact, lake)
+    command.add_argument("--tables", nargs="+", help="by default all of gold")
     command = add("stream", _stream, lake)
     command.add_argument("name", choices=STREAMS)
     command.add_argument("inbox", help="the folder in which files of JSON lines arrive")
@@ -135,7 +154,8 @@ def _transform(lake: Lake, options: Options) -> None:
 
 def _load(lake: Lake, options: Options) -> None:
     """Merge a day's silver into the star schema."""
-    gold.load_gold(lake, options.run_date).raise_on_failure()
+    run_date = None if options.since else options.run_date
+    gold.load_gold(lake, run_date, since=options.since).raise_on_failure()
 
 
 def _directory(lake: Lake, options: Options) -> None:
@@ -144,13 +164,14 @@ def _directory(lake: Lake, options: Options) -> None:
 
 
 def _seed(lake: Lake, options: Options) -> None:
-    """Start or complete the cost history from the saved cost files in the input tables."""
-    spend.append_history(lake, Inputs(lake.spark, options.inputs)["cost_files"])
+    """Start the cost history from the saved cost files in the input tables."""
+    files = Inputs(lake.spark, options.inputs)["cost_files"]
+    spend.append_history(lake, files, fill_gaps=options.fill_gaps)
 
 
 def _spend(lake: Lake, options: Options) -> None:
     """Append a day's cost files to the cost history."""
-    spend.update_spend_day(lake, options.run_date, options.keep_all)
+    spend.update_spend_day(lake, options.run_date, options.keep_all, options.fill_gaps)
 
 
 def _restate(lake: Lake, options: Options) -> None:
@@ -187,7 +208,22 @@ def _convert(lake: Lake, options: Options) -> None:
 
 def _ingest(lake: Lake, options: Options) -> None:
     """Carry a folder of whole-document JSON files through bronze and silver to gold."""
-    ingest_folder(lake, options.folder, options.run_date)
+    ingest_folder(lake, options.folder, options.run_date, options.tenants)
+
+
+def _rebuild(lake: Lake, options: Options) -> None:
+    """Replace some tenants' silver and gold from their whole-document JSON files."""
+    rebuild_from_folder(lake, options.folder, options.tenants).raise_on_failure()
+
+
+def _adopt(lake: Lake, options: Options) -> None:
+    """Take over the silver or the star schema that an earlier system wrote."""
+    ADOPTIONS[options.layer](lake, options.folder).raise_on_failure()
+
+
+def _compact(lake: Lake, options: Options) -> None:
+    """Rewrite gold tables as few large files."""
+    compact_gold(lake, options.tables).raise_on_failure()
 
 
 def _follow(lake: Lake, options: Options) -> None:

@@ -27,19 +27,23 @@ def has_sql(name: str) -> bool:
 
 def sql_for(name: str) -> str:
     """One statement over the input tables, with all the definitions that it builds on."""
+    return with_definitions(_statements()[name])
+
+
+def with_definitions(statement: str) -> str:
+    """The same for any statement that reads the named ones."""
     needed: dict[str, str] = {}
-    stand_ins = {old: new for new, old in _STAND_IN.findall(_statements()[name])}
+    stand_ins = {old: new for new, old in _STAND_IN.findall(statement)}
 
-    def add(statement: str) -> None:
-        text = _statements()[stand_ins.get(statement, statement)]
+    def add(name: str, text: str) -> None:
         for other in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
             if has_sql(other) and other not in needed:
-                add(other)
-        needed[statement] = text
+                add(other, _statements()[stand_ins.get(other, other)])
+        needed[name] = text
 
-    add(name)
+    add("stated_result", statement)
     definitions = ",\n".join(f"{each} AS MATERIALIZED (\n{text})" for each, text in needed.items())
     return _JSON_STRING.sub(
         r"(CASE WHEN json_type(\1, \2) = 'VARCHAR' THEN json_extract_string(\1, \2) END)",
-        f"WITH {definitions}\nSELECT * FROM {name}",
+        f"WITH {definitions}\nSELECT * FROM stated_result",
     )
