@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tenant_lake.functions import variants as V
 from tenant_lake.functions.expressions import with_once
 from tenant_lake.operators.joins import join_on
 from tenant_lake.operators.ranking import sums_before
-from tenant_lake.session import materialize
+from tenant_lake.session import materialize, stage
 
 CHAIN = ["client", "endpoint", "request_key"]
 PAGE = [*CHAIN, "page_no"]
@@ -28,6 +29,8 @@ NEXT_LINK_KEY = "@odata.nextLink"
 TOKEN_KEY = "continuationToken"
 DEFAULT_PAGE_SIZE = 500
 
+MAX_WAVE = 1024
+
 _PAGES_PER_BLOCK = 10_000
 
 
@@ -63,6 +66,26 @@ def assemble(pages: DataFrame, chains: DataFrame) -> Responses:
     return Responses(outcomes, records)
 
 
+def fetch_in_waves(
+    chains: DataFrame, answer: Callable[[DataFrame], DataFrame], max_wave: int = MAX_WAVE
+) -> DataFrame:
+    """Fetch chains whose pages are addressed by offset, many pages of each at a time.
+
+    ``answer`` turns requests (``PAGE``) into stored pages. A chain takes part in the next wave only
+    if every page of this one asked for more. Waves double up to ``max_wave`` pages, so a long chain
+    takes few of them, and fewer pages are asked for in vain than were needed.
+    """
+    open_chains, waves, first, width = chains.select(*CHAIN).distinct(), [], 0, 1
+    while not waves or not open_chains.isEmpty():
+        numbers = F.explode(F.sequence(F.lit(first), F.lit(first + width - 1)))
+        waves.append(answer(open_chains.withColumn("page_no", numbers)))
+        full = _parse(waves[-1]).where(F.col("ending").isNull()).select(*PAGE).distinct()
+        counts = full.groupBy(*CHAIN).count()
+        open_chains = stage(counts.where(F.col("count") == width).select(*CHAIN))
+        first, width = first + width, min(2 * width, max_wave)
+    return reduce(lambda earlier, later: earlier.unionByName(later), waves)
+
+
 def audit_chains(pages: DataFrame) -> DataFrame:
     """How and where each recorded chain ends, what it holds, and how many pages lie beyond it."""
     headers = materialize(_parse(pages.where(F.col("page_no") >= 0)).drop("records").distinct())

@@ -11,9 +11,13 @@ from tenant_lake.plans import run_log
 from tenant_lake.sources.services import Service
 
 
+def listing_chains(clients: DataFrame, endpoint: str) -> DataFrame:
+    return clients.withColumns({"endpoint": F.lit(endpoint), "request_key": F.lit("all")})
+
+
 def fetch_listing(service: Service, clients: DataFrame, endpoint: str) -> paging.Responses:
     """Follow each tenant's pages of an endpoint to their end."""
-    chains = clients.withColumns({"endpoint": F.lit(endpoint), "request_key": F.lit("all")})
+    chains = listing_chains(clients, endpoint)
     return paging.assemble(service.pages(chains), chains)
 
 

@@ -13,7 +13,7 @@ from tenant_lake.operators import costs, events, manifest, paging
 from tenant_lake.operators.joins import join_on
 from tenant_lake.operators.merge import union_by_name
 from tenant_lake.plans.extracts import activities, content, directory, subscriptions, workspaces
-from tenant_lake.plans.extracts.listings import fetch_listing
+from tenant_lake.plans.extracts.listings import fetch_listing, listing_chains
 from tenant_lake.session import materialize
 from tenant_lake.sources.inputs import DEFAULT_RUN_DATE, Inputs
 from tenant_lake.sources.lake import Lake
@@ -95,13 +95,15 @@ def paged_fetch(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN
 
 def workspace_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of each complete workspace listing, with how many fields each has."""
-    records = _listing(Inputs(spark, data_dir), "bi", "workspaces").records
-    return with_once(records, record=V.parse(F.col("doc"))).select(
-        "client",
-        "pos",
-        V.string(F.col("record"), "id").alias("workspace_id"),
-        F.array_size(F.map_keys(V.fields(F.col("record")))).alias("field_count"),
-    )
+    return _described(_listing(Inputs(spark, data_dir), "bi", "workspaces").records)
+
+
+def workspace_pages_in_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same records, from pages requested in waves up to each listing's first short one."""
+    inputs = Inputs(spark, data_dir)
+    chains = listing_chains(manifest.tenants_with(inputs["tenants"], "bi"), "workspaces")
+    pages = paging.fetch_in_waves(chains, RecordedService(inputs).single_pages)
+    return _described(paging.assemble(pages, chains).records)
 
 
 def directory_user_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,6 +187,15 @@ def _listing(inputs: Inputs, service: str, endpoint: str) -> paging.Responses:
     return fetch_listing(RecordedService(inputs), clients, endpoint)
 
 
+def _described(records: DataFrame) -> DataFrame:
+    return with_once(records, record=V.parse(F.col("doc"))).select(
+        "client",
+        "pos",
+        V.string(F.col("record"), "id").alias("workspace_id"),
+        F.array_size(F.map_keys(V.fields(F.col("record")))).alias("field_count"),
+    )
+
+
 def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.scan_batches(materialize(workspace_ids(spark, data_dir)))
 

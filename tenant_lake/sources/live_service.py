@@ -14,7 +14,7 @@ It owns addresses, sign-in, throttling and the wait for a scan to finish. The ca
 =============== ==========================================================
 
 A lost task is run again, so a call may be made twice. Answers are stored before they are shuffled
-or used, so the pages of a chain come from one attempt and every later step sees the same ones.
+or used, so the pages of a linked chain come from one attempt, and all later steps see the same.
 """
 
 from __future__ import annotations
@@ -22,20 +22,19 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
-from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from tenant_lake.operators import paging
 from tenant_lake.operators.events import VIEW
 from tenant_lake.session import materialize
 from tenant_lake.sources.inputs import SCHEMAS
+from tenant_lake.sources.schemas import no_rows
+from tenant_lake.sources.tasks import Record, for_each_row
 
-Record = dict[str, Any]
 Fetch = Callable[[str, str, Record], str]
 
 COST_ANSWERS = "client string, subscription_id string, page_no int, body string, error_text string"
@@ -50,7 +49,15 @@ class LiveService:
     page_size: int = paging.DEFAULT_PAGE_SIZE
 
     def pages(self, chains: DataFrame) -> DataFrame:
-        return self._answer(chains.select(*paging.CHAIN), self._follow, SCHEMAS["api_pages"])
+        """Pages with an offset are fetched side by side. Linked ones have to follow each other."""
+        chains, schema = materialize(chains.select(*paging.CHAIN)), SCHEMAS["api_pages"]
+        has_offsets, pages = F.col("endpoint") == "workspaces", no_rows(chains.sparkSession, schema)
+        if not (listings := chains.where(has_offsets)).isEmpty():
+            answer = partial(self._answer, call=self._at_offset, schema=schema)
+            pages = pages.union(paging.fetch_in_waves(listings, answer))
+        if not (linked := chains.where(~has_offsets)).isEmpty():
+            pages = pages.union(self._answer(linked, self._follow, schema))
+        return pages
 
     def scans(self, batches: DataFrame) -> DataFrame:
         """All scans are submitted before any result is asked for, so their waits overlap."""
@@ -67,14 +74,8 @@ class LiveService:
         self, requests: DataFrame, call: Callable[[Record], Iterator[Record]], schema: str
     ) -> DataFrame:
         """Each answer is handed to Spark as it arrives, so a long chain is never held whole."""
-        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-        def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for request in (request for batch in batches for request in batch.to_pylist()):
-                for answer in call(request):
-                    yield pa.RecordBatch.from_pylist([request | answer], arrow_schema)
-
-        return materialize(requests.repartition(self.concurrency).mapInArrow(answer_all, schema))
+        spread = requests.repartition(self.concurrency)
+        return materialize(for_each_row(spread, call, schema, batch_rows=1))
 
     def _try(self, request: Record, call: str, **arguments: Any) -> Record:
         try:
@@ -82,6 +83,11 @@ class LiveService:
         except Exception as error:
             return {"body": None, "error_text": f"{type(error).__name__}: {error}"}
 
+    def _at_offset(self, page: Record) -> Iterator[Record]:
+        size = self.page_size
+        answer = self._try(page, "workspaces", top=size, skip=page["page_no"] * size)
+        yield answer | {"page_size": size}
+
     def _follow(self, chain: Record) -> Iterator[Record]:
         page: Record = {}
         for page_no in count():
@@ -92,8 +98,6 @@ class LiveService:
                 return
 
     def _page_after(self, before: Record, chain: Record, page_no: int) -> Record:
-        if chain["endpoint"] == "workspaces":
-            return self._try(chain, "workspaces", top=self.page_size, skip=page_no * self.page_size)
         if chain["endpoint"] == "users":
             link = before.get(paging.NEXT_LINK_KEY)
             if page_no and not _is_text(link):

@@ -15,7 +15,7 @@ from tenant_lake.functions import dates
 from tenant_lake.keys import USER
 from tenant_lake.operators import costs
 from tenant_lake.operators.joins import join_on
-from tenant_lake.operators.paging import CHAIN
+from tenant_lake.operators.paging import CHAIN, PAGE
 from tenant_lake.session import materialize
 from tenant_lake.sources.inputs import Inputs
 
@@ -48,6 +48,10 @@ class RecordedService:
     def pages(self, chains: DataFrame) -> DataFrame:
         return self.inputs["api_pages"].join(chains, CHAIN, "left_semi")
 
+    def single_pages(self, requests: DataFrame) -> DataFrame:
+        """Only the pages that are asked for by number, as a wave of offset requests gets them."""
+        return materialize(self.inputs["api_pages"].join(requests, PAGE, "left_semi"))
+
     def scans(self, batches: DataFrame) -> DataFrame:
         return self.inputs["scan_calls"].join(batches, SCAN_CALL, "left_semi")
 

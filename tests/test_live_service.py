@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 
+from pyspark import TaskContext
+from pyspark.sql import functions as F
+
 from tenant_lake import cli
 from tenant_lake.operators import paging
 from tenant_lake.plans import gold
@@ -102,6 +105,29 @@ def test_all_scans_are_submitted_before_any_result_is_asked_for(spark, tmp_path)
     assert (tmp_path / "calls").read_text().split() == ["submit_scan"] * 5 + ["scan_result"] * 5
 
 
+def test_offset_pages_come_in_growing_waves_that_end_at_the_first_short_page(spark):
+    sizes = {"large": 41, "exact": 6, "none": 0, "broken": 100}
+
+    def answer(client, call, arguments):
+        skip, task = arguments["skip"], TaskContext.get()
+        if client == "broken" and skip == 8:
+            raise TimeoutError("made-up failure")
+        records = list(range(sizes[client]))[skip : skip + arguments["top"]]
+        return json.dumps({"value": records, "wave": task.stageId(), "task": task.partitionId()})
+
+    chains = table(spark, "api_pages", [(client, "workspaces", "all") for client in sizes])
+    pages = LiveService(answer, concurrency=4, page_size=2).pages(chains)
+    assert bag(pages, "client") == {"large": 31, "exact": 7, "none": 1, "broken": 7}
+    large = pages.where("client = 'large'").select(F.json_tuple("body", "wave", "task"))
+    assert len(bag(large, "c0")) == 5 and len(bag(large, "c1")) == 4
+
+    listings = paging.assemble(pages, chains)
+    assert bag(listings.complete, "client") == bag(["large", "exact", "none"])
+    assert bag(listings.records, "client", "pos", "doc") == bag(
+        (client, pos, str(pos)) for client in ("large", "exact") for pos in range(sizes[client])
+    )
+
+
 def test_the_walker_and_the_audit_agree_on_where_a_chain_ends(spark):
     def answer(client, call, arguments):
         return json.dumps({paging.NEXT_LINK_KEY: None, paging.TOKEN_KEY: 7, "value": "none"})
