@@ -6,6 +6,7 @@ before the earlier one, so that the result would depend on its size.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -29,7 +30,20 @@ REQUIRED = {
     "usage_records": ["client", "subscription_id", "usage_ts"],
 }
 
-Handler = Callable[[Lake, DataFrame], None]
+# Takes the lake and a batch, and its ``BatchId`` too if the stream is ``numbered``.
+Handler = Callable[..., None]
+
+
+@dataclass(frozen=True)
+class BatchId:
+    """A batch that is run again has the same id. A stream that is begun anew has other ones."""
+
+    stream: str
+    number: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.stream}-{self.number}"
 
 
 @dataclass(frozen=True)
@@ -50,6 +64,7 @@ class Inbox:
         handle: Handler,
         prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         output_mode: str = "append",
+        numbered: bool = False,
     ) -> None:
         """Drain the table's rows through ``prepare`` and ``handle``.
 
@@ -68,7 +83,7 @@ class Inbox:
         run_together(
             lake.spark,
             [
-                partial(drain, lake, job, prepare(rows), handle, output_mode),
+                partial(drain, lake, job, prepare(rows), handle, output_mode, numbered),
                 partial(drain, lake, f"{job}_rejects", rejects.dropna(), quarantine),
             ],
         )
@@ -85,14 +100,24 @@ def set_aside(job: str, lake: Lake, rejects: DataFrame) -> None:
 
 
 def drain(
-    lake: Lake, job: str, stream: DataFrame, handle: Handler, output_mode: str = "append"
+    lake: Lake,
+    job: str,
+    stream: DataFrame,
+    handle: Handler,
+    output_mode: str = "append",
+    numbered: bool = False,
 ) -> None:
     """Pass everything that has arrived to ``handle``, and then end."""
 
-    def handle_batch(batch: DataFrame, _batch_id: int) -> None:
+    def handle_batch(batch: DataFrame, number: int) -> None:
         # A batch belongs to the stream's own session, which may have adaptive execution off.
         # The union moves it to the lake's session, where skewed joins are split.
-        handle(lake, no_rows(lake.spark, batch.schema).union(materialize(batch)))
+        rows = no_rows(lake.spark, batch.schema).union(materialize(batch))
+        if numbered:
+            stream_id = json.loads((lake.progress(job) / "metadata").read_text())["id"]
+            handle(lake, rows, BatchId(stream_id, number))
+        else:
+            handle(lake, rows)
 
     query = (
         stream.writeStream.outputMode(output_mode)

@@ -12,7 +12,7 @@ from tenant_lake.plans.extracts.activities import extract_activities
 from tenant_lake.sources.inputs import DEFAULT_RUN_DATE, Inputs
 from tenant_lake.sources.lake import Lake
 from tenant_lake.sources.services import RecordedService
-from tenant_lake.streaming import activities, members, spend
+from tenant_lake.streaming import activities, lookback, members, spend
 from tenant_lake.streaming.files import Inbox
 from tenant_lake.streaming.replay import STREAMS, replay
 
@@ -56,6 +56,15 @@ def incremental_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_lookback_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events accepted within the look-back, and the records that arrived outside it."""
+    lake = _replayed(spark, data_dir, "lookback")
+    rows = lookback.accepted_events(lake).read().unionByName(lookback.outside_records(lake).read())
+    timing = ["landed_at", "outcome", "activity_date", "days_late", "creation_time"]
+    details = ["activity", "user_id", "workspace_id", "object_id"]
+    return rows.select("client", "event_id", *timing, *details)
+
+
 def stream_hourly_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per workspace and hour, corrected by the days that came late."""
     lake = _replayed(spark, data_dir, "hourly-views")

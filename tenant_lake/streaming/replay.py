@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tenant_lake.sources.inputs import Inputs
 from tenant_lake.sources.lake import Lake
-from tenant_lake.streaming import activities, members, spend
+from tenant_lake.streaming import activities, lookback, members, spend
 from tenant_lake.streaming.files import Inbox
 
 
@@ -28,6 +28,7 @@ class Stream:
 
 STREAMS = {
     "activities": Stream(activities.load_activities, "activity_events", "landed_at"),
+    "lookback": Stream(lookback.take_in, "activity_events", "landed_at"),
     "hourly-views": Stream(activities.count_hourly_views, "activity_events", "landed_at"),
     "sessions": Stream(activities.track_sessions, "activity_events", "landed_at"),
     "exports": Stream(activities.pair_exports, "activity_events", "landed_at"),
