@@ -14,16 +14,29 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
-from tenant_lake.llm.arrays import GOLDEN, mix, owners_of, ranges, run_offsets
+from tenant_lake.llm.arrays import GOLDEN, mix, run_offsets
 
-# Each feature lists how far back its words lie: a bigram, a trigram and a skip bigram.
-WORD_FEATURES = ((1,), (1, 2), (2,))
-# The symbol of the last word still tells something where that word is rare or unseen.
-SYMBOL_FEATURES = ((1,),)
-N_FEATURES = len(WORD_FEATURES) + len(SYMBOL_FEATURES)
+
+class Feature(NamedTuple):
+    """How far back its words lie, whether just their symbols count, and how many levels it has."""
+
+    distances: tuple[int, ...]
+    of_symbols: bool = False
+    levels: int | None = None
+
+
+# A bigram, a trigram, a skip bigram, and the last word's symbol, which still tells something where
+# that word is rare. Below the class and the symbol, only the bigram repays its cost.
+FEATURES = (
+    Feature((1,)),
+    Feature((1, 2), levels=2),
+    Feature((2,), levels=2),
+    Feature((1,), of_symbols=True, levels=2),
+)
 BATCH_TOKENS = 2048
 LEARNING_RATE = 1.0
 
@@ -36,10 +49,10 @@ class MaxEnt:
     """``priors`` has a row for each inner node of the tree, and in it a cell for each branch.
 
     ``word_cells`` and ``node_cells`` tell which cell leads to a word or node; the root has -1.
-    ``symbols`` has the symbol of each word.
+    ``symbol_cells`` has the cell of each word's symbol.
     """
 
-    symbols: np.ndarray
+    symbol_cells: np.ndarray
     word_cells: np.ndarray
     node_cells: np.ndarray
     priors: np.ndarray
@@ -69,77 +82,109 @@ class MaxEnt:
             priors.append(_log_shares(branches))
             n_nodes += len(branches)
         word_cells = word_cells.astype(np.min_scalar_type(n_nodes * side))
-        weights = np.zeros((N_FEATURES * rows_per_feature, side), np.float32)
-        return cls(symbols, word_cells, np.concatenate(node_cells), np.vstack(priors), weights)
+        weights = np.zeros((len(FEATURES) * rows_per_feature, side), np.float32)
+        symbol_cells = np.argsort(order).astype(np.min_scalar_type(len(order)))[symbols]
+        return cls(symbol_cells, word_cells, np.concatenate(node_cells), np.vstack(priors), weights)
 
-    def log_probabilities(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each word's probability, after those before it in its text."""
+    def log_probabilities(
+        self, words: np.ndarray, offsets: np.ndarray, hashes: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The natural logarithm of each word's probability, after those before it in its text.
+
+        ``hashes`` tell apart, as context, the words that share a leaf.
+        """
         results = [np.zeros(0)]
-        for rows, priors, outcomes, tokens in self._batches(words, offsets):
-            chosen = self._softmax(rows, priors)[np.arange(len(outcomes)), outcomes]
-            results.append(np.bincount(tokens, np.log(chosen, dtype=np.float64)))
+        for rows, nodes, chosen, tokens in self._batches(words, offsets, hashes):
+            odds, totals = self._odds(rows, nodes)
+            results.append(np.bincount(tokens, np.log(odds.take(chosen) / totals, dtype=float)))
         return np.concatenate(results)
 
-    def learn(self, words: np.ndarray, offsets: np.ndarray, squares: np.ndarray) -> None:
+    def learn(
+        self,
+        words: np.ndarray,
+        offsets: np.ndarray,
+        squares: np.ndarray,
+        hashes: np.ndarray | None = None,
+    ) -> None:
         """Take AdaGrad steps on the weights; ``squares`` is each row's sum of squared gradients."""
-        for rows, priors, outcomes, _ in self._batches(words, offsets, interleave=True):
-            errors = self._softmax(rows, priors)
-            errors[np.arange(len(outcomes)), outcomes] -= 1
+        last_uses, whole_rows = np.empty(len(self.weights), np.int32), _as_records(self.weights)
+        for rows, nodes, chosen, _ in self._batches(words, offsets, hashes, interleave=True):
+            errors, totals = self._odds(rows, nodes)
+            errors /= totals[:, None]
+            errors.reshape(-1)[chosen] -= 1
             for feature_rows in rows:
-                touched, gradients = _sum_by_row(feature_rows, errors)
-                squares[touched] += np.einsum("ij,ij->i", gradients, gradients)
-                gradients *= LEARNING_RATE / np.sqrt(INITIAL_SQUARES + squares[touched, None])
-                self.weights[touched] = self.weights.take(touched, axis=0) - gradients
+                touched, gradients = _sum_by_row(feature_rows, errors, last_uses)
+                sums = squares.take(touched) + np.einsum("ij,ij->i", gradients, gradients)
+                squares[touched] = sums
+                gradients *= (-LEARNING_RATE / np.sqrt(INITIAL_SQUARES + sums))[:, None]
+                gradients += self.weights.take(touched, axis=0)
+                whole_rows[touched] = _as_records(gradients)
 
     def _batches(
-        self, words: np.ndarray, offsets: np.ndarray, interleave: bool = False
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Decisions: their rows by feature, node, outcome, and their token's place in the batch.
-
+        self,
+        words: np.ndarray,
+        offsets: np.ndarray,
+        hashes: np.ndarray | None,
+        interleave: bool = False,
+    ) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]]:
+        """Decisions: their rows by feature, node, chosen cell, and token's place in the batch.
+
+        The classes come first and then the symbols, so a feature of few levels has the first rows.
         Interleaved batches each draw on all the texts, so that no single text drives a step.
         """
-        side, per_feature = self.weights.shape[1], len(self.weights) // N_FEATURES
-        leaves, contexts = self.word_cells[words].astype(np.int64), self._contexts(words, offsets)
-        bases = np.arange(N_FEATURES)[:, None] * per_feature
+        n_rows, side = self.weights.shape
+        leaves, symbols = self.word_cells.take(words), self.symbol_cells.take(words)
+        contexts = _contexts(words if hashes is None else hashes, symbols, offsets)
         count = math.ceil(len(words) / BATCH_TOKENS)
         for number in range(count):
             adjacent = slice(number * BATCH_TOKENS, (number + 1) * BATCH_TOKENS)
             part = slice(number, None, count) if interleave else adjacent
-            cells, tokens = self._paths(leaves[part])
-            nodes, outcomes = np.divmod(cells, side)
-            hashes = mix(contexts[:, part].take(tokens, axis=1) + nodes.view(np.uint64))
-            rows = bases + ((hashes >> 32) * per_feature >> 32).view(np.int64)
-            yield rows, nodes, outcomes, tokens
-
-    def _paths(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All cells from these up to the root, and for each the place of the one it came from."""
-        cells, places = [leaves], [np.arange(len(leaves))]
-        while len(cells[-1]):
-            above = self.node_cells[cells[-1] // self.weights.shape[1]]
-            cells.append(above[above >= 0])
-            places.append(places[-1][above >= 0])
+            own = np.ascontiguousarray(contexts[part].T)
+            cells, tokens = self._paths(leaves[part].astype(int), symbols[part].astype(int))
+            nodes, rows = cells // side, []
+            salts = nodes.view(np.uint64) * GOLDEN
+            for context, feature in zip(own, FEATURES):
+                informed = slice(feature.levels and feature.levels * len(context))
+                keys = context.take(tokens[informed]) + salts[informed]
+                rows.append(((keys >> 32) * n_rows >> 32).view(np.int64))
+            yield rows, nodes, cells + (np.arange(len(cells)) - nodes) * side, tokens
+
+    def _paths(self, leaves: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All cells on the ways to these leaves, and for each the place of its leaf."""
+        side, at = self.weights.shape[1], np.arange(len(leaves))
+        cells, places = [self.node_cells.take(symbols // side), symbols], [at, at]
+        while len(lower := np.flatnonzero(leaves >= side * side)):
+            leaves, at = leaves.take(lower), at.take(lower)
+            cells.append(leaves)
+            places.append(at)
+            leaves = self.node_cells.take(leaves // side)
         return np.concatenate(cells), np.concatenate(places)
 
-    def _contexts(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """By feature and token, a hash of its words or symbols. A special one precedes a text."""
-        lengths, symbols = np.diff(offsets), self.symbols[words].astype(np.int64)
-        places = ranges(np.zeros_like(lengths), lengths)
-        features = [(words, each) for each in WORD_FEATURES]
-        features += [(symbols, each) for each in SYMBOL_FEATURES]
-        contexts = np.zeros((N_FEATURES, len(words)), np.uint64)
-        for context, (values, distances) in zip(contexts, features):
-            for distance in distances:
-                earlier = np.where(places >= distance, np.roll(values, distance), -1)
-                context[:] = mix(context + earlier.astype(np.uint64) + GOLDEN)
-        return contexts
-
-    def _softmax(self, rows: np.ndarray, priors: np.ndarray) -> np.ndarray:
-        scores = self.priors.take(priors, axis=0)
+    def _odds(self, rows: list[np.ndarray], nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The softmax of each decision before its division, and what to divide it by."""
+        scores = self.priors.take(nodes, axis=0)
         for feature_rows in rows:
-            scores += self.weights.take(feature_rows, axis=0)
+            scores[: len(feature_rows)] += self.weights.take(feature_rows, axis=0)
         np.exp(scores.clip(-40, 40, out=scores), out=scores)
-        scores /= np.einsum("ij->i", scores)[:, None]
-        return scores
+        return scores, np.einsum("ij->i", scores)
+
+
+def _contexts(words: np.ndarray, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """By token and feature, a hash of its words or symbols. A special one precedes a text."""
+
+    def earlier(values: np.ndarray, distance: int) -> np.ndarray:
+        shifted = np.empty(len(values) + distance, np.uint64)
+        shifted[distance:] = values
+        shifted[offsets[:, None] + np.arange(distance)] = 2**64 - 1
+        return shifted[: len(values)]
+
+    contexts = np.empty((len(words), len(FEATURES)), np.uint64)
+    for number, feature in enumerate(FEATURES):
+        context = mix(np.array([number + 1], np.uint64))
+        for distance in feature.distances:
+            context = mix(context + earlier(symbols if feature.of_symbols else words, distance))
+        contexts[:, number] = context
+    return contexts
 
 
 def _huffman_tree(masses: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray]:
@@ -169,12 +214,24 @@ def _log_shares(masses: np.ndarray) -> np.ndarray:
         return np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def _sum_by_row(rows: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows and the sums of their errors. Only repeats need the slow scattered add."""
-    order = np.argsort(rows)
-    runs = run_offsets(rows[order])
-    sums, width = errors.take(order[runs[:-1]], axis=0), errors.shape[1]
-    repeats, places = (np.delete(each, runs[:-1]) for each in (order, owners_of(runs)))
-    cells = places[:, None] * width + np.arange(width)
+def _sum_by_row(
+    rows: np.ndarray, errors: np.ndarray, last_uses: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows and the sums of their errors. Only repeats need the slow scattered add.
+
+    ``last_uses`` is room for a number per row, in which repeats find each other without a sort.
+    """
+    places, width = np.arange(len(rows), dtype=np.int32), errors.shape[1]
+    last_uses[rows] = places
+    is_last = last_uses.take(rows) == places
+    lasts, repeats = np.flatnonzero(is_last), np.flatnonzero(~is_last)
+    distinct, sums = rows.take(lasts), errors.take(lasts, axis=0)
+    last_uses[distinct] = places[: len(lasts)] * width
+    cells = last_uses.take(rows.take(repeats))[:, None] + np.arange(width)
     np.add.at(sums.reshape(-1), cells.reshape(-1), errors.take(repeats, axis=0).reshape(-1))
-    return rows[order[runs[:-1]]], sums
+    return distinct, sums
+
+
+def _as_records(table: np.ndarray) -> np.ndarray:
+    """Each row as one opaque value, which NumPy scatters much faster than a row of numbers."""
+    return table.view(f"V{table.shape[1] * table.itemsize}").reshape(-1)

@@ -3,42 +3,44 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenant_lake.llm.arrays import list_array, offsets_of, row_sums, struct_array
-from tenant_lake.llm.lm.maxent import MaxEnt
-from tenant_lake.llm.lm.symbols import Lexicon, Symbols, tokenize
-from tenant_lake.llm.lm.training import train
+from tenant_lake.llm.lm.maxent import FEATURES, MaxEnt
+from tenant_lake.llm.lm.symbols import Leaves, tokenize
+from tenant_lake.llm.lm.training import StoredWeights, shared_weights, train
 from tenant_lake.llm.runtime import prepare, store, text_udf, with_fields
 from tenant_lake.llm.texts import Texts
-from tenant_lake.llm.vocabulary import word_counts
+from tenant_lake.llm.vocabulary import most_frequent, word_counts
 
-MIN_ROWS = 2**15
-ROWS_PER_ROOT_TOKEN = 16
-
-_PARTS = "n_tokens bigint, score double, log_weights double, rare array<binary>"
+_PARTS = (
+    "n_tokens bigint, score double, log_weights double, "
+    "rare array<struct<word: binary, score_per_count: float>>"
+)
 
 
 @dataclass(frozen=True)
 class CorpusModel:
     """P(word | context) for every word of the corpus, from the whole words before it.
 
-    ``counts`` (word, n) is the whole vocabulary. Its hashes and tree are broadcast with the
-    weights, at about 18 bytes a word. So are the exact counts of the frequent words, for the
-    unigram score; the rare ones are looked up by a join.
+    The ``tree`` and ``weights`` predict a word's leaf, and its count gives its share of that. An
+    unseen word has the probability that add-one unigrams give it. ``counts`` (word, n) is the whole
+    vocabulary. Only the ``frequent`` words are broadcast; the rare ones are looked up by a join.
     """
 
     counts: DataFrame
     n_tokens: int
     n_words: int
-    symbols: Symbols
-    lexicon: Lexicon
-    maxent: MaxEnt
+    frequent: Broadcast
+    tree: Broadcast
+    weights: StoredWeights
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row of (doc_id, text): ``n_tokens``, how many of them were seen in training
@@ -48,63 +50,77 @@ class CorpusModel:
         A null or empty text is just its end token, and texts of any length are scored whole. Ids
         are only passed on, so they may be null or repeated. Other columns are ignored.
         """
-        context = prepare(docs.sparkSession).sparkContext
-        shared = context.broadcast((self.symbols, self.lexicon, self.maxent))
-        parts = text_udf(lambda texts: _score_texts(texts, *shared.value), _PARTS, 2**21)
+        prepare(docs.sparkSession)
+        frequent, tree, weights = self.frequent, self.tree, self.weights
+
+        def score_texts(texts: pa.Array) -> pa.Array:
+            leaves, untrained = tree.value
+            maxent = replace(untrained, weights=shared_weights(weights))
+            return _score_texts(texts, frequent.value, leaves, maxent)
+
         rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-        rows = store(with_fields(rows, parts("text")).drop("text"))
+        rows = store(with_fields(rows, text_udf(score_texts, _PARTS, 2**22)("text")).drop("text"))
+        n = F.col("n")
         seen = (
-            rows.select("row", F.explode("rare").alias("word"))
+            rows.select("row", F.inline("rare"))
             .join(self.counts, "word")
             .groupBy("row")
-            .agg(F.count("*").alias("n_seen"), F.sum(F.log10(F.col("n") + 1)).alias("log_seen"))
+            .agg(F.count("*"), F.sum(F.log10(n + 1)), F.sum(F.log10(n) + F.col("score_per_count")))
+            .toDF("row", "n_seen", "log_seen", "seen_score")
         )
-        weights = F.col("log_weights") + F.zeroifnull("log_seen")
-        log_total = math.log10(self.n_tokens + self.n_words + 1)
-        frequent = rows.withColumn("n_frequent", F.col("n_tokens") - F.size("rare"))
-        return frequent.join(seen, "row", "left").select(
+        total, n_tokens = self.n_tokens + self.n_words + 1, F.col("n_tokens")
+        n_known = F.col("n_frequent") + F.zeroifnull("n_seen")
+        is_seen_score = math.log10(1 - 1 / total) if total > 1 else 0
+        sightings = n_known * is_seen_score - (n_tokens - n_known) * math.log10(total)
+        log_weights = F.col("log_weights") + F.zeroifnull("log_seen")
+        rows = rows.withColumn("n_frequent", n_tokens - F.size("rare"))
+        return rows.join(seen, "row", "left").select(
             "doc_id",
-            "n_tokens",
-            (F.col("n_frequent") + F.zeroifnull("n_seen")).alias("n_known"),
-            (weights - F.col("n_tokens") * log_total).alias("base_score"),
-            "score",
+            n_tokens,
+            n_known.alias("n_known"),
+            (log_weights - n_tokens * math.log10(total)).alias("base_score"),
+            (F.col("score") + F.zeroifnull("seen_score") + sightings).alias("score"),
         )
 
 
 def fit_corpus_model(
     docs: DataFrame,
     n_classes: int = 32,
-    rows_per_feature: int | None = None,
+    rows_per_feature: int = 2**17,
     steps: int = 3,
     broadcast_words: int = 2**18,
+    n_slots: int = 2**20,
 ) -> CorpusModel:
     """Count all tokens of ``docs`` (text) exactly, and train on all of them once.
 
-    There are ``n_classes`` squared symbols, and below them as many levels as give every word a
-    leaf. Unless it is given, ``rows_per_feature`` grows with the square root of the number of
-    tokens, roughly as a vocabulary does. Repeated rows count as often as they come, and a null text
-    as an empty one. Without any rows, every word is unseen and equally likely.
+    Words are hashed to ``n_slots``, which a tree groups into ``n_classes`` squared symbols. The
+    parameters alone bound what the driver and a worker hold: with the defaults, about 25 MB of tree
+    and 64 MiB of weights. Raise them for a large corpus, so fewer hashes collide. Repeated rows
+    count as often as they come, and a null text as an empty one. Without rows, no word is known.
     """
-    prepare(docs.sparkSession)
+    context = prepare(docs.sparkSession).sparkContext
     counts = store(word_counts(docs, tokenize))
     n_tokens, n_words = counts.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
-    symbols = Symbols.fit(counts, n_classes**2, broadcast_words)
-    lexicon, masses, owners = Lexicon.fit(counts, symbols)
-    if rows_per_feature is None:
-        rows_per_feature = max(MIN_ROWS, ROWS_PER_ROOT_TOKEN * math.isqrt(n_tokens))
-    maxent = train(MaxEnt.unigram(masses, rows_per_feature, owners), lexicon, docs, n_tokens, steps)
-    return CorpusModel(counts, n_tokens, n_words, symbols, lexicon, maxent)
+    frequent = context.broadcast(most_frequent(counts, broadcast_words).combine_chunks())
+    leaves, symbols = Leaves.fit(counts, n_slots, n_classes**2)
+    tree = context.broadcast((leaves, MaxEnt.unigram(leaves.masses, 0, symbols)))
+    untrained = StoredWeights(len(FEATURES) * rows_per_feature, n_classes)
+    weights = train(docs, tree, untrained, n_tokens, steps)
+    return CorpusModel(counts, n_tokens, n_words, frequent, tree, weights)
 
 
-def _score_texts(column: pa.Array, symbols: Symbols, lexicon: Lexicon, maxent: MaxEnt) -> pa.Array:
+def _score_texts(column: pa.Array, frequent: pa.Table, leaves: Leaves, maxent: MaxEnt) -> pa.Array:
     """All of each text's scores that needs no join, and the ``rare`` words that do."""
     tokens = tokenize(Texts.of(column))
-    strings, offsets = tokens.strings(), tokens.offsets
-    _, counts = symbols.look_up(strings)
-    log_probabilities = maxent.log_probabilities(lexicon.numbers(tokens), offsets)
+    strings, hashes, offsets = tokens.strings(), tokens.hashes(), tokens.offsets
+    counts = frequent["n"].take(pc.index_in(strings, frequent["word"])).fill_null(0).to_numpy()
+    numbers, is_rare = leaves.of(hashes), counts == 0
+    of_leaf = maxent.log_probabilities(numbers, offsets, hashes) / math.log(10)
+    per_count = (of_leaf - np.log10(leaves.masses.take(numbers))).astype(np.float32)
+    rare = struct_array(word=strings.filter(is_rare), score_per_count=per_count[is_rare])
     return struct_array(
         n_tokens=tokens.counts(),
-        score=row_sums(log_probabilities, offsets) / math.log(10),
+        score=row_sums(np.where(is_rare, 0, per_count + np.log10(counts + is_rare)), offsets),
         log_weights=row_sums(np.log10(counts + 1), offsets),
-        rare=list_array(strings.filter(counts == 0), offsets_of(row_sums(counts == 0, offsets))),
+        rare=list_array(rare, offsets_of(row_sums(is_rare, offsets))),
     )

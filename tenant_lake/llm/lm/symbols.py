@@ -1,4 +1,4 @@
-"""The tokens of a text, the symbols that group words for the softmax, and each word's number."""
+"""The tokens of a text, the leaves that words are hashed to, and the symbols that group leaves."""
 
 from __future__ import annotations
 
@@ -7,15 +7,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenant_lake.llm.texts import NOT_SPACE, Texts, Words
-from tenant_lake.llm.vocabulary import most_frequent
 
 ENDING_BYTES = 2
 
+_ENDINGS = 2**16
+
+# The mass of the leaf that stands in for the words of a symbol that has none.
+_NEXT_TO_NOTHING = 1e-9
+
 
 def tokenize(texts: Texts) -> Words:
     """The words of each text with A to Z lower-cased, and then its end, as an empty word."""
@@ -26,90 +29,48 @@ def tokenize(texts: Texts) -> Words:
 
 
 @dataclass(frozen=True)
-class Symbols:
-    """The first ``n_own`` of the frequent ``words`` have a symbol each. All other words share the
-    remaining symbols by their endings, which tell much of their language and part of speech.
+class Leaves:
+    """Every word, however rare or long, is hashed to one of a fixed number of slots.
 
-    Within a symbol a word weighs its count plus one, and an unseen word one; ``masses`` are the
-    sums of those weights.
+    The slots that training words fall into are the leaves. ``numbers`` has each slot's leaf, and
+    ``masses`` each leaf's count of tokens. Words that share a leaf share its probability by their
+    counts, so the vocabulary itself can stay a table of any size.
     """
 
-    words: pa.BinaryArray
-    counts: np.ndarray
-    n_own: int
+    numbers: np.ndarray
     masses: np.ndarray
 
     @classmethod
-    def fit(cls, word_counts: DataFrame, n_symbols: int, max_words: int) -> Symbols:
-        frequent = most_frequent(word_counts, max_words)
-        words, counts = frequent["word"].combine_chunks(), frequent["n"].to_numpy()
-        symbols = cls(words, counts, min(len(words), n_symbols // 2), np.ones(n_symbols))
-        ending = F.substring("word", -ENDING_BYTES, ENDING_BYTES).alias("ending")
-        endings = word_counts.groupBy(ending).agg(F.sum(F.col("n") + 1).alias("mass")).toArrow()
-        own = slice(symbols.n_own)
-        np.add.at(symbols.masses, symbols._shared(endings["ending"]), endings["mass"].to_numpy())
-        np.subtract.at(symbols.masses, symbols._shared(words[own]), counts[own] + 1)
-        symbols.masses[own] = counts[own] + 1
-        return symbols
-
-    def without_counts(self) -> Symbols:
-        """A small copy that gives the same symbols."""
-        own = np.arange(self.n_own)
-        return Symbols(self.words.take(own), self.counts[own], self.n_own, self.masses)
-
-    def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's symbol, and its count if it is among the frequent words, else 0."""
-        ranks = pc.index_in(tokens, self.words).fill_null(len(self.words)).to_numpy()
-        symbols = np.where(ranks < self.n_own, ranks, self._shared(tokens))
-        return symbols, np.append(self.counts, 0)[ranks]
-
-    def _shared(self, tokens: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        texts = Texts.of(tokens)
-        ends = texts.offsets[1:]
-        starts = np.maximum(ends - ENDING_BYTES, texts.offsets[:-1])
-        hashes = Words(texts.data, starts, ends, np.arange(len(texts) + 1)).hashes()
-        return self.n_own + (hashes % (len(self.masses) - self.n_own)).view(np.int64)
-
-
-@dataclass(frozen=True)
-class Lexicon:
-    """Numbers every word of the corpus, however rare or long, by its place among sorted ``hashes``.
+    def fit(cls, word_counts: DataFrame, n_slots: int, n_symbols: int) -> tuple[Leaves, np.ndarray]:
+        """The leaves, and the symbol of each. At most one row per slot is collected.
 
-    After those comes one number for the unseen words of each shared symbol.
-    """
-
-    hashes: np.ndarray
-    symbols: Symbols
-
-    @classmethod
-    def fit(
-        cls, word_counts: DataFrame, symbols: Symbols
-    ) -> tuple[Lexicon, np.ndarray, np.ndarray]:
-        """The lexicon, and the weight and symbol of each of its numbers."""
-        symbols = symbols.without_counts()
+        The heaviest leaves have a symbol each. The others share the second half of the symbols by
+        the ending of their commonest word, which tells much of its language and part of speech.
+        """
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 texts = Texts.of(batch["word"])
-                edges = texts.offsets
-                hashes = Words(texts.data, edges[:-1], edges[1:], np.arange(len(edges))).hashes()
-                found = symbols.look_up(batch["word"])[0].astype(np.int32)
-                yield pa.record_batch(dict(hash=hashes.view(np.int64), symbol=found, n=batch["n"]))
-
-        words = word_counts.mapInArrow(describe, "hash bigint, symbol int, n bigint").toArrow()
-        hashes = words["hash"].to_numpy().view(np.uint64)
-        order, shared = np.argsort(hashes), np.arange(symbols.n_own, len(symbols.masses))
-        masses = np.append(words["n"].to_numpy()[order] + 1, np.ones(len(shared)))
-        owners = np.append(words["symbol"].to_numpy()[order], shared)
-        return cls(hashes[order], symbols), masses, owners.astype(np.min_scalar_type(shared[-1]))
-
-    def numbers(self, tokens: Words) -> np.ndarray:
-        distinct, places = np.unique(tokens.hashes(), return_inverse=True)
-        found = np.searchsorted(self.hashes, distinct)
-        is_seen = found < len(self.hashes)
-        is_seen[is_seen] = self.hashes[found[is_seen]] == distinct[is_seen]
-        numbers, unseen = found[places], np.flatnonzero(~is_seen[places])
-        if len(unseen):
-            symbols, _ = self.symbols.look_up(tokens.strings().take(unseen))
-            numbers[unseen] = len(self.hashes) + symbols - self.symbols.n_own
-        return numbers
+                starts, ends = texts.offsets[:-1], texts.offsets[1:]
+                rows = np.arange(len(texts) + 1)
+                slots = Words(texts.data, starts, ends, rows).hashes() % n_slots
+                tails = Words(texts.data, np.maximum(ends - ENDING_BYTES, starts), ends, rows)
+                numbers = {"slot": slots, "ending": tails.hashes() % _ENDINGS}
+                columns = {name: values.astype(np.int32) for name, values in numbers.items()}
+                yield pa.record_batch(columns | {"n": batch["n"]})
+
+        words = word_counts.mapInArrow(describe, "slot int, ending int, n bigint")
+        ending = (F.max(F.col("n") * _ENDINGS + F.col("ending")) % _ENDINGS).cast("int")
+        slots = words.groupBy("slot").agg(F.sum("n").alias("n"), ending.alias("ending"))
+        slots = slots.toArrow().sort_by([("n", "descending"), ("slot", "ascending")])
+        numbers, n_own = np.zeros(n_slots, np.int32), min(len(slots), n_symbols // 2)
+        numbers[slots["slot"].to_numpy()] = np.arange(len(slots))
+        symbols = n_own + slots["ending"].to_numpy() % (n_symbols - n_own)
+        symbols[:n_own] = np.arange(n_own)
+        unused = np.setdiff1d(np.arange(n_symbols), symbols)
+        masses = np.append(slots["n"].to_numpy(), np.full(len(unused), _NEXT_TO_NOTHING))
+        return cls(numbers, masses), np.append(symbols, unused)
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """The leaf of each word. A word in an empty slot is unseen, and gets any leaf."""
+        return self.numbers.take((hashes % len(self.numbers)).view(np.int64))

@@ -1,79 +1,165 @@
-"""Train the model by iterative parameter mixing (McDonald, Hall and Mann, NAACL 2010)."""
+"""Train the model by iterative parameter mixing (McDonald, Hall and Mann, NAACL 2010).
+
+The weights are a stored table of the rows that training has touched. Tasks write it and tasks read
+it; the driver holds only the names of its files.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from functools import lru_cache, partial
+from itertools import groupby
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenant_lake.llm.arrays import binary_array, binary_parts
-from tenant_lake.llm.lm.maxent import MaxEnt
-from tenant_lake.llm.lm.symbols import Lexicon, tokenize
-from tenant_lake.llm.runtime import chunks
+from tenant_lake.llm.arrays import binary_array, binary_parts, run_offsets
+from tenant_lake.llm.lm.symbols import tokenize
+from tenant_lake.llm.runtime import CHUNK_BYTES, store
 from tenant_lake.llm.texts import Texts
+from tenant_lake.sources.listing import Folder
+
+# How many tasks learn side by side in a step. Beyond the most, each simply gets more texts.
+TOKENS_PER_SHARD = 4_000_000
+MIN_SHARDS = 4
+MAX_SHARDS = 4096
+
+BLOCK_ROWS = 512
+
+_BLOCKS = "block int, shard int, rows binary"
+_LARGEST = np.finfo(np.float16).max
+
+
+@dataclass(frozen=True)
+class StoredWeights:
+    """A table of ``n_rows`` by ``width`` in ``files`` of a shared folder. Other rows are 0."""
+
+    n_rows: int
+    width: int
+    folder: Folder | None = None
+    files: tuple[str, ...] = ()
+
+    def kept_in(self, table: DataFrame) -> StoredWeights:
+        paths = [unquote(uri).rpartition("/") for uri in table.inputFiles()]
+        folder = Folder.at(table.sparkSession, paths[0][0])
+        return replace(self, folder=folder, files=tuple(name for *_, name in paths))
+
+    @property
+    def row_type(self) -> np.dtype:
+        """``scale`` is the root of a row's summed squared gradients; ``evidence``, of new ones."""
+        sizes = [("scale", "<f2"), ("evidence", "<f2"), ("weights", "<f2", self.width)]
+        return np.dtype([("row", "<i4"), *sizes])
+
+    def load(self) -> tuple[np.ndarray, np.ndarray]:
+        """In a task: its own copy of the weights, and of each row's sum of squared gradients."""
+        weights = np.zeros((self.n_rows, self.width), np.float32)
+        squares = np.zeros(self.n_rows, np.float32)
+        for name in self.files:
+            with self.folder.open(name) as file:
+                blocks = pq.ParquetFile(file).read(["rows"], use_threads=False)
+            rows, _ = binary_parts(blocks["rows"], self.row_type)
+            weights[rows["row"]] = rows["weights"]
+            squares[rows["row"]] = np.square(rows["scale"], dtype=np.float32)
+        return weights, squares
+
 
-TOKENS_PER_TASK = 3_000_000
-MAX_TASKS = 4096
-BLOCK_ROWS = 256
+@lru_cache(maxsize=1)
+def shared_weights(stored: StoredWeights) -> np.ndarray:
+    """In a task: the weights, read once per worker."""
+    return stored.load()[0]
 
 
-def train(model: MaxEnt, lexicon: Lexicon, docs: DataFrame, n_tokens: int, steps: int) -> MaxEnt:
-    """One pass over all texts, in ``steps`` parts. The weights are changed in place.
+def train(
+    docs: DataFrame, tree: Broadcast, start: StoredWeights, n_tokens: int, steps: int
+) -> StoredWeights:
+    """One pass over all texts, in ``steps`` parts. ``tree`` has the ``Leaves`` and ``MaxEnt``.
 
-    In each step, every task improves its own copy of the weights on its texts. Spark averages the
-    changes block by block, so that only one table comes back however many tasks there are. A lost
-    task is simply run again from the same weights.
+    In each step, every shard improves its own copy of the weights on its texts, and the rows that
+    they touched are averaged. A hash of each row decides its step, its shard and its place there,
+    so the result depends neither on how ``docs`` is partitioned nor on which tasks were run again.
     """
-    tasks = min(math.ceil(n_tokens / steps / TOKENS_PER_TASK), MAX_TASKS)
-    squares = np.zeros(len(model.weights), np.float32)
-    for step in range(steps if tasks else 0):
-        part = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step)
-        _add_mean_change(part.coalesce(tasks), model, squares, lexicon)
-    return model
-
-
-def _add_mean_change(
-    texts: DataFrame, model: MaxEnt, squares: np.ndarray, lexicon: Lexicon
-) -> None:
-    """Add to each row's sum of squares and weights what the tasks added on average."""
-    start = texts.sparkSession.sparkContext.broadcast((model, squares, lexicon))
-    n_rows, width = len(squares), model.weights.shape[1] + 1
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, first_squares, words = start.value
-        own, own_squares = replace(first, weights=first.weights.copy()), first_squares.copy()
-        for chunk in chunks(batches):
-            tokens = tokenize(Texts.of(chunk["text"]))
-            own.learn(words.numbers(tokens), tokens.offsets, own_squares)
-        change = np.empty((n_rows, width), np.float16)
-        change[:, 0] = np.sqrt(own_squares - first_squares).clip(max=np.finfo(np.float16).max)
-        np.subtract(own.weights, first.weights, out=change[:, 1:])
-        yield _blocks(change, 0)
-
-    def average(block: pa.Table) -> pa.Table:
-        """A task's change to a row counts by how much evidence it had for that row."""
-        changes = binary_parts(block["change"], np.float16)[0].reshape(len(block), -1, width)
-        evidence = changes[:, :, 0].astype(np.float32)
-        mean = np.einsum("tr,trw->rw", evidence / np.maximum(evidence.sum(axis=0), 1e-9), changes)
-        mean[:, 0] = np.square(evidence).mean(axis=0)
-        return pa.table(_blocks(mean, block["first_row"][0].as_py()))
-
-    schema = "first_row bigint, change binary"
-    blocks = texts.mapInArrow(learn, schema).groupBy("first_row").applyInArrow(average, schema)
-    means = blocks.toArrow()
-    start.destroy()
-    for first_row, packed in zip(means["first_row"].to_pylist(), means["change"]):
-        change = np.frombuffer(packed.as_buffer(), np.float32).reshape(-1, width)
-        squares[first_row : first_row + len(change)] += change[:, 0]
-        model.weights[first_row : first_row + len(change)] += change[:, 1:]
-
-
-def _blocks(table: np.ndarray, first_row: int) -> pa.RecordBatch:
-    edges = np.append(np.arange(0, len(table), BLOCK_ROWS), len(table))
-    packed = binary_array(table.reshape(-1), edges * table.shape[1])
-    return pa.record_batch({"first_row": first_row + edges[:-1], "change": packed})
+    n_shards = min(max(math.ceil(n_tokens / steps / TOKENS_PER_SHARD), MIN_SHARDS), MAX_SHARDS)
+    draw = F.xxhash64(*(name for name in ("doc_id", "text") if name in docs.columns))
+    shard = F.pmod(F.shiftright("draw", 32), F.lit(n_shards)).cast("int")
+    drawn, weights, table = docs.select("text", draw.alias("draw")), start, None
+    for step in range(steps if n_tokens else 0):
+        texts = drawn.where(F.pmod("draw", F.lit(steps)) == step).withColumn("shard", shard)
+        in_order = texts.repartitionById(n_shards, "shard").sortWithinPartitions("draw")
+        learned = in_order.mapInArrow(partial(_learn, tree, weights), _BLOCKS)
+        offers = learned if table is None else learned.union(table)
+        by_block = offers.repartition("block").sortWithinPartitions("block", "shard")
+        table = store(by_block.mapInArrow(partial(_average, weights.row_type), _BLOCKS))
+        weights = weights.kept_in(table)
+    return weights
+
+
+def _learn(
+    tree: Broadcast, start: StoredWeights, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The rows that one shard's texts changed, in blocks."""
+    (leaves, untrained), (weights, first_squares) = tree.value, start.load()
+    model, squares, shard = replace(untrained, weights=weights), first_squares.copy(), 0
+    for chunk in _even_chunks(batches):
+        tokens, shard = tokenize(Texts.of(chunk["text"])), chunk["shard"][0].as_py()
+        hashes = tokens.hashes()
+        model.learn(leaves.of(hashes), tokens.offsets, squares, hashes)
+    touched = np.flatnonzero(squares > first_squares)
+    for some in np.array_split(touched, len(touched) // 2**15 + 1):
+        rows = np.empty(len(some), start.row_type)
+        rows["row"], rows["weights"] = some, weights[some]
+        rows["scale"] = np.sqrt(squares[some]).clip(max=_LARGEST)
+        rows["evidence"] = np.sqrt(squares[some] - first_squares[some]).clip(max=_LARGEST)
+        yield _in_blocks(rows, shard)
+
+
+def _even_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same chunks of texts wherever Spark happened to cut its batches."""
+    pending, size = [], 0
+    for batch in batches:
+        first = 0
+        for end, length in enumerate(np.diff(Texts.of(batch["text"]).offsets).tolist(), 1):
+            size += length + 1
+            if size >= CHUNK_BYTES:
+                yield pa.Table.from_batches([*pending, batch[first:end]])
+                pending, size, first = [], 0, end
+        pending.append(batch[first:])
+    if size:
+        yield pa.Table.from_batches(pending)
+
+
+def _average(row_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A shard's version of a row counts by how much evidence it had for it.
+
+    The earlier version has none, so it stands only where no shard touched the row.
+    """
+    offers = (offer for batch in batches for offer in zip(batch["block"], batch["rows"]))
+    for block, versions in groupby(offers, lambda offer: offer[0].as_py()):
+        shares, squares = np.zeros((2, BLOCK_ROWS), np.float32)
+        weights = np.zeros((BLOCK_ROWS, *row_type["weights"].shape), np.float32)
+        for _, packed in versions:
+            rows = np.frombuffer(packed.as_buffer(), row_type)
+            places, share = rows["row"] % BLOCK_ROWS, rows["evidence"].astype(np.float32) + 1e-6
+            shares[places] += share
+            squares[places] += share * np.square(rows["scale"], dtype=np.float32)
+            weights[places] += share[:, None] * rows["weights"]
+        places = np.flatnonzero(shares)
+        means = np.zeros(len(places), row_type)
+        means["row"] = block * BLOCK_ROWS + places
+        means["scale"] = np.sqrt(squares[places] / shares[places])
+        means["weights"] = weights[places] / shares[places, None]
+        yield _in_blocks(means, -1)
+
+
+def _in_blocks(rows: np.ndarray, shard: int) -> pa.RecordBatch:
+    blocks = rows["row"] // BLOCK_ROWS
+    edges = run_offsets(blocks)
+    shards, packed = np.full(len(edges) - 1, shard, np.int32), rows.view(np.uint8)
+    columns = blocks[edges[:-1]], shards, binary_array(packed, edges * rows.itemsize)
+    return pa.record_batch(dict(zip(["block", "shard", "rows"], columns)))

@@ -5,10 +5,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tenant_lake.llm.lm.maxent import MaxEnt
+from tenant_lake.llm.arrays import GOLDEN, mix
+from tenant_lake.llm.lm.maxent import FEATURES, MaxEnt
 from tenant_lake.llm.lm.scoring import fit_corpus_model
+from tenant_lake.llm.lm.symbols import tokenize
+from tenant_lake.llm.texts import Texts
 from tests.llm.samples import documents, prose, words
 
 
@@ -37,7 +41,7 @@ def test_counts_are_exact_whether_broadcast_or_joined(spark, broadcast_words):
     model = fit_corpus_model(documents(spark, enumerate(texts)), 4, 256, 2, broadcast_words)
     counts = Counter(token for text in texts for token in tokens(text))
     total = counts.total() + len(counts) + 1
-    assert model.symbols.masses.sum() == total - 1 + 16 - model.symbols.n_own
+    assert model.tree.value[0].masses.sum() == pytest.approx(counts.total())
     long = prose(rng, 100_000, "ab")
     rows = [*enumerate(texts), (0, texts[0]), (None, "unseen words"), (-1, long)]
     scored = model.score(documents(spark, rows)).collect()
@@ -86,9 +90,50 @@ def test_a_deep_tree_starts_as_the_unigrams_and_stays_a_distribution():
     assert first_words().sum() == pytest.approx(1, abs=1e-5) and first_words()[-1] > 0.7
 
 
+def plain_score(model, counts: Counter, text: str) -> float:
+    """The model's definition, one word, node and feature at a time."""
+    (leaves, tree), (weights, _) = model.tree.value, model.weights.load()
+    hashes = tokenize(Texts.of(pa.array([text]))).hashes()
+    numbers, (n_rows, side) = leaves.of(hashes), weights.shape
+    unseen, score = 1 / (counts.total() + len(counts) + 1), 0
+
+    def scrambled(value: int) -> int:
+        return int(mix(np.array([value % 2**64], np.uint64))[0])
+
+    for place, word in enumerate(tokens(text)):
+        path = [int(tree.word_cells[numbers[place]])]
+        while (above := int(tree.node_cells[path[0] // side])) >= 0:
+            path.insert(0, above)
+        probability = (1 - unseen) * counts[word] / leaves.masses[numbers[place]]
+        for level, (node, branch) in enumerate(divmod(cell, side) for cell in path):
+            logits = tree.priors[node].astype(float)
+            for number, feature in enumerate(FEATURES, 1):
+                values = (tree.symbol_cells[numbers] if feature.of_symbols else hashes).tolist()
+                key = scrambled(number)
+                for distance in feature.distances:
+                    key = scrambled(key + (values[place - distance] if place >= distance else -1))
+                if level < (feature.levels or len(path)):
+                    logits += weights[((key + node * int(GOLDEN)) % 2**64 >> 32) * n_rows >> 32]
+            probability *= math.exp(logits[branch]) / sum(map(math.exp, logits))
+        score += math.log10(probability if counts[word] else unseen)
+    return score
+
+
+def test_scores_are_a_plain_softmax_and_do_not_depend_on_the_partitioning(spark):
+    rng = random.Random(5)
+    texts = [prose(rng, 80, "ab") for _ in range(40)] + [prose(rng, 60_000, "ab")] * 12
+    docs, tested = documents(spark, enumerate(texts)), [texts[0], "", "ab unseen ba ab"]
+    settings = {"n_classes": 4, "rows_per_feature": 2**10, "steps": 2, "n_slots": 128}
+    models = [fit_corpus_model(of, **settings) for of in (docs.coalesce(1), docs.repartition(7))]
+    first, second = (sorted(m.score(documents(spark, enumerate(tested))).collect()) for m in models)
+    counts = Counter(token for text in texts for token in tokens(text))
+    expected = [plain_score(models[0], counts, text) for text in tested]
+    assert first == second and [row.score for row in first] == pytest.approx(expected, rel=1e-5)
+    assert len(counts) > 1000 and len(models[0].tree.value[0].masses) < 128 + 16
+
+
 def test_empty_tables(spark):
     model = fit_corpus_model(documents(spark, []), n_classes=4)
     [row] = model.score(documents(spark, [(1, "two words")])).collect()
-    assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0)
-    assert row.score == pytest.approx(-3 * math.log10(16))
+    assert (row.n_tokens, row.n_known, row.base_score, row.score) == (3, 0, 0, 0)
     assert model.score(documents(spark, [])).collect() == []
