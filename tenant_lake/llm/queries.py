@@ -18,7 +18,7 @@ from tenant_lake.llm.lm.scoring import fit_corpus_model
 from tenant_lake.llm.quality import fit_quality_model
 from tenant_lake.llm.repeats.dedup import with_repeated_spans
 from tenant_lake.llm.runtime import with_fields
-from tenant_lake.llm.spans import bytes_outside
+from tenant_lake.llm.spans import bytes_outside, text_outside
 from tenant_lake.llm.text_filters import FLAGS, TextFilters
 from tenant_lake.llm.top_k import is_finite, top_k_search
 
@@ -93,7 +93,10 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes or more, and a digest of the rest."""
+    """How much of each document lies in repeats of 400 bytes or more, and what is left of it.
+
+    The digest is of the remaining bytes. ``kept_text`` is the same, cut between characters.
+    """
     marked = with_repeated_spans(read_table(spark, folder, "documents"), name="spans")
     nothing = F.lit(0).cast("bigint")
     removed = F.aggregate("spans", nothing, lambda total, span: total + span.end - span.start)
@@ -103,6 +106,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         removed.alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2(bytes_outside("text", "spans"), 256).alias("kept_sha256"),
+        text_outside("text", "spans").alias("kept_text"),
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tenant_lake.llm.repeats.partitions import TEXT_KEY, scan_corpus, scan_word_runs
 from tenant_lake.llm.repeats.suffix_array import DIVERSE
 from tenant_lake.llm.runtime import prepare, private_name, store
-from tenant_lake.llm.spans import merged, no_spans, text_outside
+from tenant_lake.llm.spans import no_spans, text_outside
 from tenant_lake.operators.joins import broadcast_if_small, join_on
 from tenant_lake.operators.merge import union_by_name
 from tenant_lake.operators.ranking import first_row
@@ -49,9 +49,8 @@ def with_repeated_spans(
     covered = scan_corpus(texts, min_length, max_variants, merge=True)
     if min_words is not None:
         covered = covered.union(scan_word_runs(texts, min_words, min_length))
-    lists = covered.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     found = private_name()
-    spans = lists.select(F.struct(*TEXT_KEY, merged(F.col("spans")).alias("spans")).alias(found))
+    spans = _merged_by_text(covered).select(F.struct(*TEXT_KEY, "spans").alias(found))
     is_own = [F.col(found)[field] == key for field, key in zip(TEXT_KEY, _text_key())]
     marked = docs.join(broadcast_if_small(spans), is_own, "left")
     return marked.withColumn(name, F.coalesce(F.col(found)["spans"], no_spans())).drop(found)
@@ -98,6 +97,24 @@ def repeat_groups(
     return named.select("group_id", F.col("depth").alias("length"), "doc_id", "start")
 
 
+def _merged_by_text(spans: DataFrame) -> DataFrame:
+    """Each text's ``spans``, ascending, neither overlapping nor touching.
+
+    They are merged as sorted rows, so only the outermost edges are ever gathered into a list.
+    """
+    in_order = Window.partitionBy(*TEXT_KEY).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    start, end = F.col("start"), F.greatest("end", reached)
+    edges = spans.select(
+        *TEXT_KEY,
+        F.when(F.coalesce(start > reached, F.lit(True)), start).alias("start"),
+        F.when(F.coalesce(F.lead(start).over(in_order) > end, F.lit(True)), end).alias("end"),
+    )
+    lists = (F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end"))
+    by_text = edges.groupBy(*TEXT_KEY).agg(*lists)
+    return by_text.select(*TEXT_KEY, F.arrays_zip("start", "end").alias("spans"))
+
+
 def _text_key() -> list[Column]:
     """Two numbers that only rows with the same id and text have in common."""
     number = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tenant_lake.llm.arrays import list_parts, owners_of
-from tenant_lake.llm.repeats.segments import SEGMENTS, WORD_RUNS, Segmenter, short_word_runs
+from tenant_lake.llm.repeats.segments import SEGMENTS, WORD_RUNS, Segmenter, short_word_runs, slices
 from tenant_lake.llm.repeats.suffix_array import Segment, maximal_repeats
 from tenant_lake.llm.runtime import chunks, map_rows, store
 from tenant_lake.llm.texts import Texts
@@ -68,14 +68,17 @@ def scan_corpus(texts: DataFrame, min_length: int, max_variants: int, merge: boo
     segmenter, report = Segmenter(min_length), covered_bytes if merge else each_occurrence
 
     def scan(texts: DataFrame, cut: Callable, steps: Sequence[int]) -> DataFrame:
-        segments = _shared(texts.mapInArrow(lambda rows: map(cut, chunks(rows)), SEGMENTS))
+        found = texts.mapInArrow(lambda rows: map(cut, slices(rows, min_length - 1)), SEGMENTS)
+        segments = _shared(found)
         variants, is_crowded = _fetch_variants(texts, segments), F.col("n_variants") > max_variants
         spans = _scan_partitions(variants.where(~is_crowded), min_length, report)
         crowded = variants.where(is_crowded).withColumnsRenamed(dict(zip(VARIANT, TEXT_KEY)))
         if not crowded.isEmpty():
             finer = scan(crowded, partial(segmenter.recut, step=steps[0]), steps[1:])
             spans = spans.union(_extents(finer) if merge else finer)
-        return _trim(segments, variants, spans) if merge else _in_each_copy(segments, spans)
+        if merge:
+            return _trim(segments, variants, spans)
+        return _in_each_copy(segments, spans, min_length)
 
     texts = texts.withColumn("copies", F.lit(1).cast("bigint"))
     return scan(texts, segmenter.cut, segmenter.finer_steps())
@@ -96,9 +99,11 @@ def _extents(spans: DataFrame) -> DataFrame:
     return spans.groupBy(*TEXT_KEY).agg(F.min("start"), F.max("end"), _unnamed())
 
 
-def _in_each_copy(segments: DataFrame, spans: DataFrame) -> DataFrame:
+def _in_each_copy(segments: DataFrame, spans: DataFrame, min_length: int) -> DataFrame:
     """Give every segment the spans of its variant."""
-    places = segments.select(*TEXT_KEY, *VARIANT, F.col("start").alias("base"))
+    start, length = F.col("start"), F.col("length")
+    bases = F.sequence(start, start + F.col("extent") - length, length - min_length + 1)
+    places = segments.select(*TEXT_KEY, *VARIANT, F.explode(bases).alias("base"))
     return join_on(places, spans, VARIANT).select(*TEXT_KEY, *_edges_in_text(), "repeat")
 
 
@@ -114,7 +119,7 @@ def _trim(segments: DataFrame, variants: DataFrame, spans: DataFrame) -> DataFra
         .where(F.col("end") - F.col("start") < F.col("length"))
         .select(*EXAMPLE, "start", "end")
     )
-    whole = segments.select(*TEXT_KEY, "start", F.lit(0), "length")
+    whole = segments.select(*TEXT_KEY, "start", F.lit(0), "extent")
     return (
         whole.toDF(*TEXT_KEY, "base", "start", "end")
         .union(short)

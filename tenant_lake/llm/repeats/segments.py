@@ -7,27 +7,34 @@ at the same offset, and neighbouring windows mostly do, so they travel together
 A segment's ``core`` is the hash of bytes that all its windows contain, and names its partition.
 Its ``variant`` is the hash of all its bytes. A partition that is too large is cut again by the
 offset of the anchor, which gives longer cores, at last the windows themselves.
+
+Periodic text has one segment per period, all equal. They travel as one, with more ``copies`` and
+the ``extent`` of them all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import isqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 from tenant_lake.llm.arrays import ranges, run_offsets
+from tenant_lake.llm.runtime import chunks
 from tenant_lake.llm.texts import NOT_SPACE, Texts
 
 SEGMENTS = (
     "id bigint, digest bigint, copies bigint, start bigint, length bigint, lead bigint, "
-    "core bigint, variant bigint"
+    "core bigint, variant bigint, extent bigint"
 )
 WORD_RUNS = "id bigint, digest bigint, start bigint, end bigint, core bigint"
 
+SLICE_BYTES = 2**19
+
 _STRETCH_BYTES = 2**16
 
 
@@ -48,7 +55,7 @@ class Segmenter:
         return [isqrt(self.max_offset) + 1, 1]
 
     def cut(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
-        """The segments of texts (id, digest, copies, text)."""
+        """The segments of :func:`slices` of texts (id, digest, copies, text)."""
         texts = Texts.of(chunk["text"])
         changes, anchors = self._anchor_changes(texts.data)
         last_windows = texts.offsets[1:] - self.min_length
@@ -84,14 +91,19 @@ class Segmenter:
         cores: np.ndarray,
     ) -> pa.RecordBatch:
         starts, ends = windows[0], windows[1] + self.min_length
+        variants = _hash_spans(texts.data, starts, ends)
+        runs = run_offsets(rows, cores, variants)
+        firsts, lasts, rows = runs[:-1], runs[1:] - 1, rows[runs[:-1]]
         return pa.record_batch(
             {
-                **{name: chunk[name].take(rows) for name in ("id", "digest", "copies")},
-                "start": starts - texts.offsets[rows],
-                "length": ends - starts,
-                "lead": anchors - starts,
-                "core": cores,
-                "variant": _hash_spans(texts.data, starts, ends),
+                **{name: chunk[name].take(rows) for name in ("id", "digest")},
+                "copies": chunk["copies"].to_numpy()[rows] * np.diff(runs),
+                "start": starts[firsts] - texts.offsets[rows] + chunk["offset"].to_numpy()[rows],
+                "length": (ends - starts)[firsts],
+                "lead": (anchors - starts)[firsts],
+                "core": cores[firsts],
+                "variant": variants[firsts],
+                "extent": ends[lasts] - starts[firsts],
             }
         )
 
@@ -110,6 +122,24 @@ class Segmenter:
         return np.concatenate(changes)[distinct], np.concatenate(anchors)[distinct]
 
 
+def slices(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[pa.RecordBatch]:
+    """Chunks of texts, with a very long one as slices of its own that start at an ``offset``.
+
+    Every stretch of one byte more than ``overlap`` lies in exactly one slice.
+    """
+    for chunk in chunks(batches):
+        texts, others = chunk["text"].cast(pa.binary()), chunk.drop_columns("text")
+        is_long = pc.greater(pc.binary_length(texts), SLICE_BYTES + overlap).fill_null(False)
+        whole = others.append_column("text", texts).filter(pc.invert(is_long))
+        yield whole.append_column("offset", pa.repeat(0, len(whole)))
+        for row in np.flatnonzero(is_long):
+            text = texts[row].as_py()
+            for offset in range(0, len(text) - overlap, SLICE_BYTES):
+                part = pa.array([text[offset : offset + SLICE_BYTES + overlap]])
+                sliced = others.slice(row, 1).append_column("text", part)
+                yield sliced.append_column("offset", pa.array([offset]))
+
+
 def short_word_runs(chunk: pa.RecordBatch, n_words: int, length: int) -> pa.RecordBatch:
     """The runs of ``n_words`` words in under ``length`` bytes, with their hash as ``core``."""
     texts = Texts.of(chunk["text"])
@@ -150,5 +180,5 @@ def _hash_pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     text = data.tobytes()
-    hashes = [xxh3_64_intdigest(text[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-    return np.array(hashes, np.uint64).view(np.int64)
+    hashes = (xxh3_64_intdigest(text[a:b]) for a, b in zip(starts.data, ends.data))
+    return np.fromiter(hashes, np.uint64, len(starts)).view(np.int64)

@@ -26,16 +26,6 @@ def no_spans() -> Column:
     return F.array().cast(SPANS)
 
 
-def merged(spans: Column) -> Column:
-    """The same bytes as ascending spans that neither overlap nor touch."""
-
-    def merge_rows(lists: pa.Array) -> pa.Array:
-        bases = np.arange(len(lists) + 1) << 32
-        return merge_spans(*place_spans(lists, bases), bases)
-
-    return F.arrow_udf(merge_rows, SPANS)(spans)
-
-
 def bytes_outside(text: Column | str, spans: Column | str) -> Column:
     """The bytes of a text that lie in none of its merged spans. A null text has none."""
 

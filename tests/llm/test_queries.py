@@ -90,4 +90,5 @@ def test_repeated_passages_match_brute_force(spark, folder, texts):
         sizes = len(whole), len(whole) - len(kept), len(spans)
         expected.append((doc_id, *sizes, sha256(kept).hexdigest()))
     found = queries.repeated_passages(spark, folder).collect()
-    assert sorted(map(tuple, found)) == sorted(expected)
+    assert sorted(row[:5] for row in found) == sorted(expected)
+    assert all((row.kept_text == texts[row.doc_id]) == (row.n_removed == 0) for row in found)

@@ -11,9 +11,10 @@ from hypothesis import strategies as st
 
 from tenant_lake.llm.repeats.dedup import remove_repeats, repeat_groups, with_repeated_spans
 from tenant_lake.llm.repeats.partitions import scan_corpus
+from tenant_lake.llm.repeats.segments import SLICE_BYTES
 from tenant_lake.llm.repeats.suffix_array import DIVERSE, Segment, lcp_intervals, maximal_repeats
 from tests.llm import brute_force
-from tests.llm.samples import bag, documents, edited, prose
+from tests.llm.samples import bag, documents, edited, prose, table
 
 
 def odd_corpus() -> list[str | None]:
@@ -129,3 +130,25 @@ def test_removal_keeps_whole_characters_nulls_and_other_columns(spark):
 
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (None, None), (2, "")]])
+def test_without_texts_there_are_no_groups(spark, rows):
+    assert repeat_groups(documents(spark, rows)).isEmpty()
+
+
+def test_very_long_periodic_texts_are_one_span_each(spark):
+    size, periods = 8_000_004, ["a", "-=", "0, "]
+    docs = table(spark, enumerate(periods), "doc_id bigint, period string")
+    docs = docs.selectExpr("doc_id", f"'<' || repeat(period, {size} div len(period)) || '>' text")
+    marked = with_repeated_spans(docs.repartition(3), 250, name="spans", min_words=51)
+    found = marked.selectExpr("doc_id", "inline(spans)")
+    assert bag(found) == Counter((doc_id, 1, size + 1) for doc_id in range(3))
+
+
+def test_a_repeat_is_found_across_the_slices_of_a_long_text(spark):
+    long = prose(random.Random(7), SLICE_BYTES // 3, "abcdefgh")
+    starts = [SLICE_BYTES - 399, 2 * SLICE_BYTES]
+    rows = enumerate([long, *(long[start : start + 400] for start in starts)])
+    marked = with_repeated_spans(documents(spark, rows), name="spans").where("doc_id = 0")
+    assert bag(marked.selectExpr("inline(spans)")) == Counter((at, at + 400) for at in starts)
