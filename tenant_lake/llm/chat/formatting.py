@@ -46,18 +46,18 @@ def format_chats(
 ) -> DataFrame:
     """Format ``messages`` (conv_id, turn, role, parts), with parts as in ``parts.PART``.
 
-    There is one example per conversation and ``section`` of ``section_turns`` turn numbers, so an
-    endless conversation is spread over tasks. Where ties give a section more turns than that, it
-    goes on in a further ``piece``. The sections and pieces in order hold all of the turns, and
-    ``is_whole`` tells that an example is the only one of its conversation.
+    A conversation of up to ``section_turns`` messages is one example that ``is_whole``, however
+    they are numbered. A longer one is spread over tasks, in a ``section`` for each span of that
+    many turn numbers, which ties may divide into more than one ``piece``. Joined in order, those
+    are exactly the text that the conversation would have as a whole.
 
     An example has its ``text``, the ``loss_spans`` of what the assistant says, the ``attachments``
     in the order of their placeholders, and ``n_tokens`` once those are expanded. Places are counted
     in code points, text by the tokenizer in the given file, and a marker as one token.
 
     A null role or text is empty, and so are null parts. Null ids form one conversation. Messages
-    without a turn come last, in a section of their own; ties go by role and then by parts. Repeated
-    rows are repeated turns, no text is cut, other columns are ignored, and no rows give no rows.
+    without a turn come last; ties go by role and then by parts. Repeated rows are repeated turns,
+    no text is cut, other columns are ignored, and no rows give no rows.
     """
     spark = prepare(messages.sparkSession)
     counter = spark.sparkContext.broadcast(load_counter(tokenizer_path))
@@ -69,7 +69,7 @@ def format_chats(
     def flatten(rows: Iterator[dict]) -> Iterator[dict]:
         for (conv_id, section), turns in groupby(rows, itemgetter("conv_id", "section")):
             for piece, some in enumerate(_pieces(turns, section_turns)):
-                example = _format_turns(some, Flattener(costs))
+                example = _format_turns(some, Flattener(costs), section == piece == 0)
                 yield {"conv_id": conv_id, "section": section, "piece": piece, **example}
 
     def examples(some: DataFrame, is_whole: bool) -> DataFrame:
@@ -79,11 +79,13 @@ def format_chats(
         formatted = map_rows(in_order, format_sections, _EXAMPLES)
         return formatted.withColumn("is_whole", F.lit(is_whole))
 
-    section = F.floor(F.col("turn") / section_turns).alias("section")
-    placed = messages.select(F.col("conv_id").cast("bigint"), section, "turn", "role", "parts")
+    placed = messages.select(F.col("conv_id").cast("bigint"), "turn", "role", "parts")
     divided = broadcast_if_small(_divided_conversations(placed, section_turns))
     # As two branches, so that a filter on ``is_whole`` spares all the work of the other one.
-    whole, rest = (join_on(placed, divided, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+    whole, rest = (join_on(placed, divided, ["conv_id"], how) for how in ("left_anti", "inner"))
+    first = F.col("first_turn").cast("double")
+    section = F.when(first.isNull(), 0).otherwise(F.floor((F.col("turn") - first) / section_turns))
+    whole, rest = whole.withColumn("section", F.lit(0)), rest.withColumn("section", section)
     return examples(whole, is_whole=True).union(examples(rest, is_whole=False))
 
 
@@ -113,11 +115,12 @@ def digest_chats(examples: DataFrame) -> DataFrame:
 
 
 def _divided_conversations(messages: DataFrame, section_turns: int) -> DataFrame:
-    """The ids of the conversations that make more than one example. No text is read for this."""
-    section = F.coalesce("section", F.lit(2**63 - 1))
-    is_divided = (F.count("*") > section_turns) | (F.min(section) < F.max(section))
-    sizes = messages.groupBy("conv_id").agg(is_divided.alias("is_divided"))
-    return sizes.where("is_divided").select("conv_id")
+    """The conversations that make more than one example, with their ``first_turn``.
+
+    No text is read for this.
+    """
+    extents = F.min("turn").alias("first_turn"), F.count("*").alias("n")
+    return messages.groupBy("conv_id").agg(*extents).where(F.col("n") > section_turns).drop("n")
 
 
 def _read_back(examples: DataFrame) -> DataFrame:
@@ -160,9 +163,10 @@ def _pieces(turns: Iterator[dict], size: int) -> Iterator[list[dict]]:
         yield some
 
 
-def _format_turns(turns: Iterable[dict], flat: Flattener) -> dict:
+def _format_turns(turns: Iterable[dict], flat: Flattener, is_first: bool) -> dict:
     loss_spans, n_turns = [], 0
-    flat.mark(template.BEGIN)
+    if is_first:
+        flat.mark(template.BEGIN)
     for n_turns, turn in enumerate(turns, 1):
         opener, closer = template.TURN_MARKERS.get(turn["role"], template.OTHER_TURN_MARKERS)
         if turn["role"] not in template.TURN_MARKERS:

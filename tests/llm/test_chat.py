@@ -132,5 +132,19 @@ def test_both_readers_recover_texts_that_are_made_of_control_strings(spark):
     ]
 
 
+@pytest.mark.parametrize("section_turns", [1024, 2])
+def test_neither_the_numbers_of_turns_nor_the_sections_change_a_text(spark, section_turns):
+    said = [("user", "2+2?"), ("assistant", "4")] * 2
+    numberings = [0, 1, 2, 3], [1023, 1024, 5000, None], [-9, -3, 2**40, 2**41]
+    rows = [(n, at, *turn) for n, places in enumerate(numberings) for at, turn in zip(places, said)]
+    messages = table(spark, rows, f"{MESSAGE}, text string").withColumn("parts", text_parts("text"))
+    examples = format_chats(messages, tokenizer_path(), section_turns=section_turns)
+    in_order = examples.orderBy(examples.section.asc_nulls_last(), "piece").collect()
+    joined = {"".join(row.text for row in in_order if row.conv_id == n) for n in range(3)}
+    assert joined == {"<s>" + "[INST]2+2?[/INST][ANSWER]4</s>" * 2}
+    assert {row.is_whole for row in in_order} == {section_turns > 4}
+    assert digest_chats(examples).drop("conv_id").distinct().count() == 1
+
+
 def test_no_messages_give_no_examples(spark):
     assert formatted(spark, []) == []
