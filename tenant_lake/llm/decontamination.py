@@ -62,7 +62,8 @@ class Decontaminator:
 
     def mark(self, docs: DataFrame) -> DataFrame:
         """Add ``n_words``, ``n_hit`` (words inside an occurrence of a window), the ``hit_spans`` in
-        bytes, and the ids of the ``items`` found, as sorted strings.
+        bytes, and the ids of the ``items`` found, as sorted strings. They replace any columns of
+        those names.
         """
         overlap = private_name()
         return with_fields(self._scan(docs, overlap, _overlap), F.col(overlap)).drop(overlap)

@@ -28,10 +28,8 @@ STRETCH_BYTES = 32
 SMOOTHING = 0.01
 EM_ITERATIONS = 12
 
-# Buckets per language, and in all. With very many languages each gets fewer, so that the model that
-# is collected and broadcast never exceeds 64 MiB.
-MAX_FEATURE_BITS = 16
-MAX_MODEL_BITS = 24
+# The model is collected and broadcast, so a larger one is refused.
+MAX_MODEL_CELLS = 2**26
 
 _LETTERS = bytes(byte if byte >= 128 or chr(byte).isalpha() else 32 for byte in range(256))
 _PREDICTION = "lang_pred string, score double, mixture array<struct<lang: string, share: double>>"
@@ -49,7 +47,8 @@ class LanguageModel:
 
         A text that is null or has no letter, and any text if nothing was learned, is ``und`` with
         score 0 and an empty mixture. Ties go to the first language in sort order. Only the whole
-        text counts, so all other columns may be null or repeated.
+        text counts, so all other columns may be null or repeated. Columns with the names of the
+        results are replaced.
         """
         model = prepare(docs.sparkSession).sparkContext.broadcast(self)
         predict = text_udf(lambda texts: model.value.predict(texts, penalty), _PREDICTION, 2**18)
@@ -83,17 +82,17 @@ class LanguageModel:
         return likelihoods / sum(NGRAM_BYTES), offsets_of(counts)
 
 
-def fit_language_model(docs: DataFrame) -> LanguageModel:
+def fit_language_model(docs: DataFrame, bits: int = 16) -> LanguageModel:
     """Count the n-grams of all ``docs`` (text, lang), whole, repeated rows as often as they come.
 
-    Rows without a language teach nothing, and a language without any letters is not learned.
+    Rows without a language teach nothing, and a language without any letters is not learned. Each
+    language has ``2**bits`` buckets, however many languages there are.
     """
     prepare(docs.sparkSession)
     labelled = docs.select("text", F.col("lang").cast("string")).dropna()
     n_languages = docs.select("lang").distinct().count()
-    bits = min(MAX_FEATURE_BITS, MAX_MODEL_BITS - n_languages.bit_length())
-    if bits < 8:
-        raise ValueError(f"{n_languages} different labels are too many to be languages.")
+    if n_languages * 2**bits > MAX_MODEL_CELLS:
+        raise ValueError(f"{n_languages} different labels are too many for {bits} bits each.")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = defaultdict(lambda: np.zeros(2**bits, np.int64))

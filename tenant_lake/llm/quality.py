@@ -36,7 +36,7 @@ class QualityModel:
 
     def score(self, docs: DataFrame, min_grade: float, min_probability: float = 0.5) -> DataFrame:
         """Add ``expected_grade``, the ``tail_probability`` of at least ``min_grade``, and ``keep``:
-        whether that reaches ``min_probability``.
+        whether that reaches ``min_probability``. They replace any columns of those names.
         """
         prepare(docs.sparkSession)
         return with_fields(docs, self._scores(min_grade, min_probability))

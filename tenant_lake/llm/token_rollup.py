@@ -26,7 +26,10 @@ _TOTALS = ", ".join([*(f"{key} string" for key in GROUP), *(f"{sum_} bigint" for
 
 
 def count_tokens(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
-    """Add ``tokenizer_version``, ``n_tokens`` and ``n_bytes``, of which deltas are made."""
+    """Add ``tokenizer_version``, ``n_tokens`` and ``n_bytes``, of which deltas are made.
+
+    They replace any columns of those names.
+    """
     return docs.withColumns(
         {
             "tokenizer_version": F.lit(tokenizer.version),

@@ -55,3 +55,20 @@ def test_empty_tables(spark, model):
     untrained = fit_language_model(training(spark, []))
     assert untrained.identify(documents(spark, [(1, "word")])).first().lang_pred == "und"
     assert model.identify(documents(spark, [])).collect() == []
+
+
+def test_the_chosen_mixture_is_the_best_of_all_sets_and_proportions_on_a_grid():
+    rng, penalty, steps = np.random.default_rng(9), 12.0, range(41)
+    grid = np.array([(a, b, 40 - a - b) for a in steps for b in steps if a + b <= 40]) / 40
+    for counts in [(40, 0, 0), (39, 1, 0), (30, 0, 10), (20, 19, 1), (8, 12, 20)]:
+        log_likelihoods = rng.normal(size=(3, 40)) + 9 * np.repeat(np.eye(3), counts, axis=1)
+        fits = np.log(grid @ np.exp(log_likelihoods)).sum(axis=1) - penalty * (grid > 0).sum(axis=1)
+        found = select_mixtures(log_likelihoods, np.array([0, 40]), penalty)
+        assert found.ravel() == pytest.approx(grid[fits.argmax()], abs=0.01)
+
+
+def test_the_number_of_languages_does_not_change_the_width_of_the_model(spark):
+    many = training(spark, [("abc", f"language {n}") for n in range(300)])
+    assert fit_language_model(many).log_probabilities.shape == (300, 2**16)
+    with pytest.raises(ValueError, match="too many for 20 bits"):
+        fit_language_model(many, bits=20)

@@ -1,15 +1,18 @@
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tenant_lake.llm.corpus import CLEAN, JUNK, TOXIC, read_ratings, read_table
 from tenant_lake.llm.ordinal import SparseRows, fit_ordinal
-from tenant_lake.llm.quality import fit_quality_model
+from tenant_lake.llm.quality import fit_quality_model, text_features
+from tenant_lake.llm.texts import Texts
 from tests.llm.samples import bag, documents, prose, table
 
 
@@ -62,3 +65,25 @@ def test_too_few_grades_give_a_constant_model(spark, grades, result):
     docs = documents(spark, [(1, "some text")])
     scored = fit_quality_model(docs, ratings(spark, grades)).score(docs, min_grade=1)
     assert bag(scored, "expected_grade", "tail_probability", "keep") == Counter([result])
+
+
+def test_scores_are_the_cumulative_link_worked_out_by_hand(spark):
+    # Made-up texts, whose letters give their grade away.
+    rng, alphabets = random.Random(8), {1: "ab", 2: "abc", 5: "cd"}
+    rated = [(n, prose(rng, 30, alphabets[grade]), grade) for n, grade in enumerate([1, 2, 5] * 9)]
+    docs = documents(spark, [row[:2] for row in rated])
+    model = fit_quality_model(docs, ratings(spark, [row[::2] for row in rated]))
+    for row in model.score(docs, 2).collect():
+        features = text_features(Texts.of(pa.array([row.text])))
+        weights = model.ordinal.weights[features.columns].tolist()
+        score = sum(weight * value for weight, value in zip(weights, features.values.tolist()))
+        over_1, over_2 = (1 / (1 + math.exp(edge - score)) for edge in model.ordinal.thresholds)
+        expected = 1 * (1 - over_1) + 2 * (over_1 - over_2) + 5 * over_2
+        assert (row.tail_probability, row.expected_grade) == pytest.approx((over_1, expected), 1e-4)
+
+
+@pytest.mark.parametrize("bound", [{"max_rows": 4}, {"max_bytes": 45}])
+def test_the_fit_takes_no_more_rated_texts_than_its_bounds_allow(spark, bound):
+    docs = documents(spark, [(n, f"ten bytes{n}") for n in range(10)])
+    model = fit_quality_model(docs, ratings(spark, [(n, n) for n in range(10)]), **bound)
+    assert len(model.ordinal.grades) == 4 and model.score(docs, 1).count() == 10
