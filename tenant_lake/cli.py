@@ -22,6 +22,7 @@ from tenant_lake.plans.directory_and_sources import load_directory_and_sources
 from tenant_lake.plans.ingest import ingest_folder
 from tenant_lake.plans.rebuild import rebuild_from_folder
 from tenant_lake.session import get_session
+from tenant_lake.sources.documents import audit_folder
 from tenant_lake.sources.inputs import Inputs
 from tenant_lake.sources.lake import Lake
 from tenant_lake.sources.live_service import LiveService
@@ -123,9 +124,11 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("replay", _replay, lake, inputs)
     command.add_argument("name", choices=STREAMS)
     command.add_argument("inbox", help="the folder from which the stream will go on reading")
-    command = add("report", _report, dated, inputs)
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="a new Parquet folder; by default some rows are printed")
+    add("inspect", _inspect, output).add_argument("folder")
+    command = add("report", _report, dated, inputs, output)
     command.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
-    command.add_argument("--output", help="a new Parquet folder; by default some rows are printed")
     return parser
 
 
@@ -248,6 +251,15 @@ def _report(spark: SparkSession, options: Options) -> None:
     report = REPORTS[options.name]
     is_dated = "run_date" in inspect.signature(report).parameters
     rows = report(spark, options.inputs, **({"run_date": options.run_date} if is_dated else {}))
+    _put_out(rows, options)
+
+
+def _inspect(spark: SparkSession, options: Options) -> None:
+    """List a folder of whole-document files, and tell which are sound, empty or unsound."""
+    _put_out(audit_folder(spark, options.folder), options)
+
+
+def _put_out(rows: DataFrame, options: Options) -> None:
     if options.output:
         rows.write.parquet(options.output)
     else:

@@ -58,6 +58,16 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.stored_counts(lake)
 
 
+def silver_write_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver, and set the total that each write logged beside the rows that are stored."""
+    lake, name = Lake.scratch(spark), F.col("table_name")
+    silver.build_silver(lake, **silver.bi_feeds(Inputs(spark, data_dir)))
+    path = F.concat(F.when(F.col("table_kind") == "fixed", "").otherwise("dimensions/"), name)
+    stored = silver.stored_counts(lake).groupBy(path.alias("table_name")).sum("row_count")
+    both = run_log.saved_totals(lake).join(stored.toDF("table_name", "count"), "table_name", "full")
+    return both.select(name, "rows_written", F.zeroifnull("count").alias("rows_stored"))
+
+
 def silver_snapshot(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:

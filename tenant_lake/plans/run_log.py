@@ -87,6 +87,15 @@ def saved_entries(lake: Lake) -> DataFrame:
     return entries.where(F.col("run_date") == lake.run_date) if lake.run_date else entries
 
 
+def saved_totals(lake: Lake) -> DataFrame:
+    """The ``rows_written`` that each process has logged for each write to a ``table_name``."""
+    pattern = r"(?s)\AWrote ([0-9]+) rows in all to (.*)\z"
+    count, table = (F.regexp_extract("log_text", pattern, group) for group in (1, 2))
+    is_total = (F.col("client") == SYSTEM) & F.col("log_text").rlike(pattern)
+    written = table.alias("table_name"), count.try_cast("bigint").alias("rows_written")
+    return saved_entries(lake).where(is_total).select("run_date", "process_name", *written)
+
+
 def audit_day(lake: Lake, run_date: date) -> None:
     """Put everything that the jobs of a run date have logged into the audit table."""
     store_audit(lake.on(run_date), saved_entries(lake.on(run_date)))

@@ -9,6 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from tenant_lake import cli
 from tenant_lake.operators import manifest
 from tenant_lake.plans.conversion import convert_files, profile_converted
 from tenant_lake.plans.validation import RejectedInput
@@ -114,6 +115,23 @@ def test_conversion_misses_no_file_and_keeps_the_order_of_split_ones(lake, folde
     assert [doc for *_, doc in stored] == [*docs, *docs, files["object_users_01032024"]]
 
 
+def test_a_folder_is_audited_file_by_file(spark, folder_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_pieces, "BLOCK_BYTES", 4)
+    files = {
+        "_a_workspaces_01032024": ("[1, 2, [3, 4], 5]", "sound", 4),
+        "a_workspaces_01032024": ("[1, 2, [3, 4], 5", "unsound", None),
+        "a_activities_01032024": ("[]", "sound", 0),
+        "a_activities_02032024": ("", "empty", None),
+        "old/a_activities_01032024": ("", "ignored", None),
+    }
+    folder = folder_of({name: text for name, (text, *_) in files.items()})
+    cli.main(["inspect", folder, "--output", str(tmp_path / "audit")])
+    audit = spark.read.parquet(str(tmp_path / "audit"))
+    assert bag(audit, "file_path", "status", "record_count") == bag(
+        (name, *verdict) for name, (_, *verdict) in files.items()
+    )
+
+
 def made_up_value(random: Random, depth: int = 0):
     kind = random.randrange(3 if depth == 3 else 5)
     if kind < 3:
@@ -135,9 +153,8 @@ def test_a_file_in_pieces_gives_what_it_gives_whole(spark, folder_of, monkeypatc
     files = {f"t{n}_workspaces_01032024": body for n, body in enumerate(sound + unsound)}
 
     def read(pieces):
-        pieces = stage(documents.split_arrays(pieces))
-        failed = set(bag(pieces.dropna(subset="raw_text"), "client"))
-        return failed, bag(documents.numbered_records(pieces).where(~F.col("client").isin(failed)))
+        parsed = documents.parse_day_files(pieces)
+        return set(bag(parsed.pieces.dropna(subset="raw_text"), "client")), bag(parsed.records)
 
     pieces = stage(documents.read_day_files(spark, folder_of(files), F.lit(True)))
     whole = documents.day_files(table(spark, "file_path string, body string", files.items()))
