@@ -21,13 +21,9 @@ from tenant_lake.llm.corpus import CLEAN, read_ratings, read_table, tokenizer_pa
 from tenant_lake.llm.decontamination import Decontaminator
 from tenant_lake.llm.jaccard.join import drop_near_duplicates
 from tenant_lake.llm.quality import fit_quality_model
-from tenant_lake.llm.repeats.dedup import remove_repeats
+from tenant_lake.llm.repeats.dedup import PASSAGE_BYTES, PASSAGE_WORDS, remove_repeats
 from tenant_lake.llm.runtime import private_name, store
 
-# A repeated passage is cut if it has over fifty words, or as many bytes as fifty short ones.
-REPEAT_WORDS = 51
-REPEAT_BYTES = 250
-
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents, and drop all that are more likely junk or toxic than not.
@@ -50,7 +46,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     No row goes: one that is all repeats, as repeated rows are, is left empty. Null stays null.
     """
-    rest = remove_repeats(docs, REPEAT_BYTES, min_words=REPEAT_WORDS)
+    rest = remove_repeats(docs, PASSAGE_BYTES, min_words=PASSAGE_WORDS)
     return rest.withColumn("n_chars", F.char_length("text").cast("bigint"))
 
 

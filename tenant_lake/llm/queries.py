@@ -16,7 +16,7 @@ from tenant_lake.llm.jaccard.join import JaccardJoin
 from tenant_lake.llm.language_id import fit_language_model
 from tenant_lake.llm.lm.scoring import fit_corpus_model
 from tenant_lake.llm.quality import fit_quality_model
-from tenant_lake.llm.repeats.dedup import with_repeated_spans
+from tenant_lake.llm.repeats.dedup import MIN_LENGTH, PASSAGE_BYTES, PASSAGE_WORDS, with_repeats_of
 from tenant_lake.llm.runtime import with_fields
 from tenant_lake.llm.spans import bytes_outside, text_outside
 from tenant_lake.llm.text_filters import FLAGS, TextFilters
@@ -93,20 +93,25 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes or more, and what is left of it.
+    """How much of each document lies in repeats of 400 bytes or more, and a digest of the rest.
 
-    The digest is of the remaining bytes. ``kept_text`` is the same, cut between characters.
+    Many passages of over fifty words are shorter than that. ``n_passage_bytes`` counts those too,
+    and ``cleaned_text`` is without them.
     """
-    marked = with_repeated_spans(read_table(spark, folder, "documents"), name="spans")
-    nothing = F.lit(0).cast("bigint")
-    removed = F.aggregate("spans", nothing, lambda total, span: total + span.end - span.start)
-    return marked.select(
+
+    def size(spans: str) -> Column:
+        nothing = F.lit(0).cast("bigint")
+        return F.aggregate(spans, nothing, lambda total, span: total + span.end - span.start)
+
+    rules = {"spans": (MIN_LENGTH, None), "passages": (PASSAGE_BYTES, PASSAGE_WORDS)}
+    return with_repeats_of(read_table(spark, folder, "documents"), rules).select(
         "doc_id",
         F.zeroifnull(F.octet_length("text")).cast("bigint").alias("n_bytes"),
-        removed.alias("n_removed"),
+        size("spans").alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2(bytes_outside("text", "spans"), 256).alias("kept_sha256"),
-        text_outside("text", "spans").alias("kept_text"),
+        size("passages").alias("n_passage_bytes"),
+        text_outside("text", "passages").alias("cleaned_text"),
     )
 
 

@@ -9,7 +9,7 @@ alike: there is no first one that would stay. An empty table gives an empty resu
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,10 @@ from tenant_lake.operators.ranking import first_row
 MIN_LENGTH = 400
 MAX_VARIANTS = 1024
 
+# A repeat is a passage if it has over fifty words, or as many bytes as fifty short ones.
+PASSAGE_WORDS = 51
+PASSAGE_BYTES = 250
+
 _MODEL_KEY = ["model_id", "model_digest"]
 _REACHES = (
     "id bigint, digest bigint, copies bigint, repeat binary, start bigint, length bigint, "
@@ -45,15 +49,24 @@ def with_repeated_spans(
 
     With ``min_words``, a repeat of that many words between white space counts however short it is.
     """
+    return with_repeats_of(docs, {name: (min_length, min_words)}, max_variants)
+
+
+def with_repeats_of(
+    docs: DataFrame, rules: Mapping[str, tuple[int, int | None]], max_variants: int = MAX_VARIANTS
+) -> DataFrame:
+    """The same in a column for each named pair of ``min_length`` and ``min_words``."""
     texts = _keyed_texts(docs)
-    covered = scan_corpus(texts, min_length, max_variants, merge=True)
-    if min_words is not None:
-        covered = covered.union(scan_word_runs(texts, min_words, min_length))
-    found = private_name()
-    spans = _merged_by_text(covered).select(F.struct(*TEXT_KEY, "spans").alias(found))
-    is_own = [F.col(found)[field] == key for field, key in zip(TEXT_KEY, _text_key())]
-    marked = docs.join(broadcast_if_small(spans), is_own, "left")
-    return marked.withColumn(name, F.coalesce(F.col(found)["spans"], no_spans())).drop(found)
+    for name, (min_length, min_words) in rules.items():
+        covered = scan_corpus(texts, min_length, max_variants, merge=True)
+        if min_words is not None:
+            covered = covered.union(scan_word_runs(texts, min_words, min_length))
+        found = private_name()
+        spans = _merged_by_text(covered).select(F.struct(*TEXT_KEY, "spans").alias(found))
+        is_own = [F.col(found)[field] == key for field, key in zip(TEXT_KEY, _text_key())]
+        marked = docs.join(broadcast_if_small(spans), is_own, "left")
+        docs = marked.withColumn(name, F.coalesce(F.col(found)["spans"], no_spans())).drop(found)
+    return docs
 
 
 def remove_repeats(

@@ -91,4 +91,9 @@ def test_repeated_passages_match_brute_force(spark, folder, texts):
         expected.append((doc_id, *sizes, sha256(kept).hexdigest()))
     found = queries.repeated_passages(spark, folder).collect()
     assert sorted(row[:5] for row in found) == sorted(expected)
-    assert all((row.kept_text == texts[row.doc_id]) == (row.n_removed == 0) for row in found)
+    for row in found:
+        assert row.n_passage_bytes >= row.n_removed
+        assert (row.cleaned_text == texts[row.doc_id]) == (row.n_passage_bytes == 0)
+    shorter = brute_force.repeated_spans(list(texts.values()), 250)
+    with_passages = {row.doc_id for row in found if row.n_passage_bytes}
+    assert {doc_id for doc_id, spans in zip(texts, shorter) if spans} <= with_passages
