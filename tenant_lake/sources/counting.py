@@ -30,16 +30,14 @@ def _twin_of(spark: SparkSession) -> SparkSession:
     In Spark 4.1 a session that has held an observation can no longer be serialised, which breaks
     MLlib's classifiers. The caller's own session is spared that.
     """
-    twin, wanted = _new_session(spark), spark.conf.getAll
-    held = twin.conf.getAll
-    for name in held.keys() - wanted.keys():
-        twin.conf.unset(name)
-    for name, value in wanted.items() - held.items():
-        if spark.conf.isModifiable(name) or not name.startswith("spark."):
-            twin.conf.set(name, value)
-    return twin
+    return _session_like(spark, spark._jsparkSession.conf().getAll().toString())
 
 
 @lru_cache(maxsize=8)
-def _new_session(spark: SparkSession) -> SparkSession:
-    return spark.newSession()
+def _session_like(spark: SparkSession, _settings: str) -> SparkSession:
+    """Settings are slow to copy, so a twin is kept for as long as their text stays the same."""
+    twin = spark.newSession()
+    for name, value in spark.conf.getAll.items() - twin.conf.getAll.items():
+        if spark.conf.isModifiable(name) or not name.startswith("spark."):
+            twin.conf.set(name, value)
+    return twin

@@ -40,3 +40,14 @@ def test_the_logged_totals_are_the_rows_read_back(spark, lake):
     for name, rows in stored.items():
         assert entries["system", f"Wrote {rows.read().count()} rows in all to {name}"] == 1
     assert len(stored) == 8
+
+
+def test_a_write_follows_the_settings_that_the_session_has_at_that_time(spark, tmp_path):
+    setting, rows = "spark.sql.files.maxRecordsPerFile", spark.range(6, numPartitions=1)
+    spark.conf.set(setting, 2)
+    try:
+        counted_write(rows, lambda writer: writer.parquet(str(tmp_path / "small")))
+    finally:
+        spark.conf.unset(setting)
+    counted_write(rows, lambda writer: writer.parquet(str(tmp_path / "whole")))
+    assert [len(list(tmp_path.glob(f"{name}/part-*"))) for name in ("small", "whole")] == [3, 1]
