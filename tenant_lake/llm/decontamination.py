@@ -36,9 +36,10 @@ from tenant_lake.llm.arrays import (
 from tenant_lake.llm.runtime import chunks, prepare, private_name, store, text_udf, with_fields
 from tenant_lake.llm.spans import SPANS, cut_characters, merge_spans, no_spans, place_spans
 from tenant_lake.llm.texts import ALPHANUMERIC, Texts, Words, run_hashes
-from tenant_lake.operators.joins import broadcast_if_small
+from tenant_lake.operators.joins import broadcast_if_small, join_on
 
 ENTRY_OVERHEAD_BYTES = 48
+HASH_BYTES = 8
 
 _OVERLAP = f"n_words bigint, n_hit bigint, hit_spans {SPANS}, items array<string>"
 
@@ -46,8 +47,11 @@ _OVERLAP = f"n_words bigint, n_hit bigint, hit_spans {SPANS}, items array<string
 class Decontaminator:
     """The windows of a ``benchmark`` (item_id, text), ready to be looked for in documents.
 
-    They are measured before they are collected. Beyond ``max_index_bytes`` they are cut into shards
-    of about that size, and the documents are read once per shard, with the same result.
+    They are measured before they are collected. Up to ``max_index_bytes`` they are broadcast with
+    their words, and hits are verified on the spot. Of a larger benchmark only the hashes are
+    broadcast: the texts are searched once, a join verifies the few hits, and the results are joined
+    back. Only if even the hashes exceed that size are they cut into shards, with a search for each.
+    The result is always the same.
     """
 
     def __init__(
@@ -58,7 +62,9 @@ class Decontaminator:
         schema = "hash bigint, width bigint, ngram binary, item_id string"
         self._windows = store(items.mapInArrow(lambda rows: _windows(rows, width), schema))
         size = F.length("ngram") + F.zeroifnull(F.octet_length("item_id")) + ENTRY_OVERHEAD_BYTES
-        self._shards = math.ceil((self._windows.agg(F.sum(size)).first()[0] or 1) / max_index_bytes)
+        total, count = self._windows.agg(F.zeroifnull(F.sum(size)), F.count("*")).first()
+        self._fits_whole = total <= max_index_bytes
+        self._shards = math.ceil(count * HASH_BYTES / max_index_bytes)
 
     def mark(self, docs: DataFrame) -> DataFrame:
         """Add ``n_words``, ``n_hit`` (words inside an occurrence of a window), the ``hit_spans`` in
@@ -78,37 +84,59 @@ class Decontaminator:
         return self._scan(docs, "text", _without_overlap)
 
     def _scan(self, docs: DataFrame, name: str, result: Callable[..., Column]) -> DataFrame:
-        """Look for the first shard, and merge in what separate passes found of the others."""
-        if self._shards == 1:
-            return docs.withColumn(name, result(self._broadcast(0)))
-        passes = (self._pass(docs, shard) for shard in range(1, self._shards))
-        lists = (F.flatten(F.collect_list(each)).alias(each) for each in ("hit_spans", "items"))
-        hits = reduce(DataFrame.union, passes).groupBy("digest").agg(*lists)
-        found = private_name()
-        hits = broadcast_if_small(hits.select(F.struct("*").alias(found)))
+        """Add the ``result`` of the hits, whether the index finds them or a join already has."""
+        broadcast = docs.sparkSession.sparkContext.broadcast
+        if self._fits_whole:
+            return docs.withColumn(name, result(broadcast(_Index.of(self._windows))))
+        found, no_index = private_name(), broadcast(_Index.of(self._windows.limit(0)))
+        hits = broadcast_if_small(self._verified_hits(docs).select(F.struct("*").alias(found)))
         marked = docs.join(hits, F.col(found)["digest"] == F.sha2("text", 256), "left")
-        return marked.withColumn(name, result(self._broadcast(0), F.col(found))).drop(found)
-
-    def _pass(self, docs: DataFrame, shard: int) -> DataFrame:
-        """Store the hits of one shard, once for each distinct text that has any."""
-        index = self._broadcast(shard)
-        hit = with_fields(docs.select("text"), _overlap(index)).where(F.col("n_hit") > 0)
-        found = hit.select(F.sha2("text", 256).alias("digest"), "hit_spans", "items")
-        found = store(found.distinct())
-        index.destroy()
-        return found
-
-    def _broadcast(self, shard: int) -> Broadcast:
-        is_own = F.pmod(F.xxhash64("hash", "item_id"), F.lit(self._shards)) == shard
-        entries = self._windows.where(is_own).groupBy("hash", "width", "ngram")
-        entries = entries.agg(F.collect_set("item_id").alias("items")).toArrow().sort_by("hash")
-        index = _Index(
-            entries["hash"].to_numpy(),
-            entries["width"].unique().to_pylist(),
-            entries["ngram"].combine_chunks(),
-            entries["items"].combine_chunks(),
+        return marked.withColumn(name, result(no_index, F.col(found))).drop(found)
+
+    def _verified_hits(self, docs: DataFrame) -> DataFrame:
+        """The ``hit_spans`` and ``items`` of each distinct text that has any, by its ``digest``."""
+        texts = docs.select(F.sha2("text", 256).alias("digest"), "text")
+        suspects = reduce(DataFrame.union, (self._suspects(texts, n) for n in range(self._shards)))
+        entries = self._windows.groupBy("ngram").agg(F.collect_set("item_id").alias("items"))
+        verified = join_on(suspects, entries, ["ngram"])
+        return verified.groupBy("digest").agg(
+            F.collect_set(F.struct("start", "end")).alias("hit_spans"),
+            F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"),
         )
-        return self._windows.sparkSession.sparkContext.broadcast(index)
+
+    def _suspects(self, texts: DataFrame, shard: int) -> DataFrame:
+        """Store the windows of the texts whose hash is in one shard. Copies count once."""
+        own = self._windows.where(F.pmod("hash", F.lit(self._shards)) == shard)
+        keys = own.select("hash", "width").distinct().toArrow()
+        known = _HashSet(pd.Index(keys["hash"].unique()), keys["width"].unique().to_pylist())
+        shared = texts.sparkSession.sparkContext.broadcast(known)
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks(batches):
+                yield from _suspect_spans(chunk, shared.value)
+
+        schema = "digest string, ngram binary, start bigint, end bigint"
+        suspects = store(texts.mapInArrow(search, schema).distinct())
+        shared.destroy()
+        return suspects
+
+
+@dataclass(frozen=True)
+class _HashSet:
+    """The distinct hashes of some windows, and the numbers of words that those windows have."""
+
+    hashes: pd.Index
+    widths: list[int]
+
+    def find(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray, pa.BinaryArray]]:
+        """Each width, with the first word, hash and words of every such window in the set."""
+        word_hashes = words.hashes()
+        for width in self.widths:
+            hashes = run_hashes(word_hashes, width).view(np.int64)
+            firsts = np.flatnonzero(self.hashes.get_indexer(hashes) >= 0)
+            text_ends = words.offsets[np.searchsorted(words.offsets, firsts, "right")]
+            firsts = firsts[firsts + width <= text_ends]
+            yield width, firsts, hashes[firsts], _ngrams(words, firsts, np.full(len(firsts), width))
 
 
 @dataclass(frozen=True)
@@ -120,9 +148,20 @@ class _Index:
     ngrams: pa.BinaryArray
     items: pa.ListArray
 
+    @classmethod
+    def of(cls, windows: DataFrame) -> _Index:
+        items = F.collect_set("item_id").alias("items")
+        entries = windows.groupBy("hash", "width", "ngram").agg(items).toArrow().sort_by("hash")
+        return cls(
+            entries["hash"].to_numpy(),
+            entries["width"].unique().to_pylist(),
+            entries["ngram"].combine_chunks(),
+            entries["items"].combine_chunks(),
+        )
+
     @cached_property
-    def _hash_set(self) -> pd.Index:
-        return pd.Index(np.unique(self.hashes))
+    def _hash_set(self) -> _HashSet:
+        return _HashSet(pd.Index(np.unique(self.hashes)), self.widths)
 
     def scan(self, column: pa.Array, known_spans: pa.Array, known_items: pa.Array) -> pa.Array:
         texts = Texts.of(column)
@@ -142,14 +181,9 @@ class _Index:
 
     def _occurrences(self, words: Words) -> np.ndarray:
         """Three rows: the first word of each occurrence, the word after it, and its entry."""
-        word_hashes, found = words.hashes(), [np.zeros((3, 0), np.int64)]
-        for width in self.widths:
-            hashes = run_hashes(word_hashes, width).view(np.int64)
-            firsts = np.flatnonzero(self._hash_set.get_indexer(hashes) >= 0)
-            text_ends = words.offsets[np.searchsorted(words.offsets, firsts, "right")]
-            firsts = firsts[firsts + width <= text_ends]
-            ngrams = _ngrams(words, firsts, np.full(len(firsts), width))
-            entries = self._verify(hashes[firsts], ngrams)
+        found = [np.zeros((3, 0), np.int64)]
+        for width, firsts, hashes, ngrams in self._hash_set.find(words):
+            entries = self._verify(hashes, ngrams)
             found.append(np.stack([firsts, firsts + width, entries])[:, entries >= 0])
         return np.concatenate(found, axis=1)
 
@@ -173,6 +207,29 @@ class _Index:
         return list_array(pairs["item"].combine_chunks(), offsets)
 
 
+def _suspect_spans(chunk: pa.RecordBatch, known: _HashSet) -> Iterator[pa.RecordBatch]:
+    """The words and bytes of the windows with a known hash. Occurrences of the same words that
+    overlap are one span, so a periodic text gives few rows however long it is.
+    """
+    texts = Texts.of(chunk["text"])
+    words = _words(texts)
+    for width, firsts, _, ngrams in known.find(words):
+        codes = ngrams.dictionary_encode().indices.to_numpy()
+        order = np.argsort(codes, kind="stable")
+        is_gap = np.ones(len(order) + 1, bool)
+        is_gap[1:-1] = (np.diff(codes[order]) != 0) | (np.diff(firsts[order]) >= width)
+        heads, tails = order[is_gap[:-1]], order[is_gap[1:]]
+        rows = np.searchsorted(words.offsets, firsts[heads], "right") - 1
+        yield pa.record_batch(
+            {
+                "digest": chunk["digest"].take(rows),
+                "ngram": ngrams.take(heads),
+                "start": words.starts[firsts[heads]] - texts.offsets[rows],
+                "end": words.ends[firsts[tails] + width - 1] - texts.offsets[rows],
+            }
+        )
+
+
 def _overlap(index: Broadcast, known: Column | None = None) -> Column:
     scan = text_udf(lambda *columns: index.value.scan(*columns), _OVERLAP)
     return scan("text", *_spans_and_items(known))

@@ -4,10 +4,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tenant_lake.llm.decontamination import Decontaminator, _Index
+from tenant_lake.llm.decontamination import Decontaminator, _HashSet, _Index, _suspect_spans
 from tenant_lake.llm.texts import ALPHANUMERIC, Texts
 from tests.llm import brute_force
 from tests.llm.samples import bag, documents, prose, table, with_clashing_columns
@@ -24,7 +26,7 @@ def benchmark(spark, items):
     return with_clashing_columns(table(spark, items, "item_id bigint, text string"))
 
 
-@pytest.mark.parametrize("max_index_bytes", [2**20, 1500])
+@pytest.mark.parametrize("max_index_bytes", [2**20, 1500, 100])
 def test_hits_match_brute_force_with_one_shard_or_several(spark, max_index_bytes):
     texts = [
         f"{prose(RNG, 5)} {QUESTION.replace('a', 'A').replace(' ', ' -- ')} {prose(RNG, 5)}",
@@ -72,3 +74,33 @@ def test_empty_tables_give_no_hits(spark):
     docs = documents(spark, [(1, QUESTION)])
     assert bag(Decontaminator(benchmark(spark, [])).mark(docs), "n_hit") == Counter([(0,)])
     assert Decontaminator(benchmark(spark, ITEMS)).mark(documents(spark, [])).collect() == []
+
+
+def test_a_benchmark_ten_times_the_index_takes_one_search_and_one_read_for_the_results(spark):
+    rng, rows_read = random.Random(2), spark.sparkContext.accumulator(0)
+    items = [(n, prose(rng, 29)) for n in range(50)]
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = table(spark, [(1, items[7][1]), (2, "clean")], "doc_id bigint, text string")
+    decontaminator = Decontaminator(benchmark(spark, items), max_index_bytes=10_000)
+    marked = decontaminator.mark(docs.mapInArrow(counted, docs.schema))
+    assert bag(marked, "doc_id", "n_hit") == Counter([(1, 29), (2, 0)])
+    assert rows_read.value == 2 * docs.count()
+
+
+def test_the_join_refuses_an_equal_hash_without_equal_words(spark):
+    decontaminator = Decontaminator(benchmark(spark, ITEMS), max_index_bytes=1500)
+    decontaminator._windows = decontaminator._windows.withColumn("ngram", F.lit(b"other words"))
+    assert bag(decontaminator.mark(documents(spark, [(1, QUESTION)])), "n_hit") == Counter([(0,)])
+
+
+def test_a_periodic_text_sends_one_row_to_the_join():
+    chunk = pa.record_batch({"digest": ["first", "second"], "text": ["a " * 100_000, "a a"]})
+    hashes = Texts.of(pa.array(["a a"])).words(ALPHANUMERIC).windows(2).hashes.view(np.int64)
+    (spans,) = _suspect_spans(chunk, _HashSet(pd.Index(hashes), [2]))
+    rows = [tuple(row.values()) for row in spans.to_pylist()]
+    assert rows == [("first", b"a a", 0, 199_999), ("second", b"a a", 0, 3)]
