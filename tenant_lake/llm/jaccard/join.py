@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tenant_lake.llm.arrays import binary_array
 from tenant_lake.llm.jaccard.candidates import describe_sets, neighbourhoods
 from tenant_lake.llm.jaccard.partenum import PartEnum
+from tenant_lake.llm.jaccard.templates import needed_tiles
 from tenant_lake.llm.jaccard.tiles import Tiling, all_links, spanning_links
 from tenant_lake.llm.runtime import prepare, private_name, store, text_udf
 from tenant_lake.llm.texts import Texts
@@ -69,15 +70,16 @@ class JaccardJoin:
 
         A family of n near copies has up to n * n / 2 of them; :meth:`classes` avoids that cost.
         """
-        members = self._members.withColumn("label", F.col("doc_id"))
-        links = self._tiling.compare(self._tiling.covering_tiles(members, F.lit(True)), all_links)
+        members = self._members.withColumns({"label": F.col("doc_id"), "is_open": F.lit(True)})
+        links = self._tiling.compare(needed_tiles(members, self._tiling), all_links)
         return links.distinct().toDF("doc_id", "other_id")
 
     def classes(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id it can reach.
 
         Overlapping tiles connect most of a family of near copies. Only members that are then
-        outside the largest class of their neighbourhood are compared with all the others.
+        outside the largest class of their neighbourhood are compared with all the others, and not
+        even they if they have too many shingles of their own, as the pages of a template do.
         """
         tiling, members = self._tiling, self._members.withColumn("label", F.col("doc_id"))
         roots = _components(tiling.compare(tiling.overlapping_tiles(members), spanning_links))
@@ -86,7 +88,8 @@ class JaccardJoin:
             sizes = large.groupBy("hub", F.col("label").alias("largest")).count()
             largest = first_row(sizes, ["hub"], [F.desc("count"), "largest"])
             is_outside = F.col("label") != F.col("largest")
-            tiles = tiling.covering_tiles(store(join_on(large, largest, ["hub"])), is_outside)
+            marked = join_on(large, largest, ["hub"]).withColumn("is_open", is_outside)
+            tiles = needed_tiles(store(marked.drop("largest")), tiling)
             further = store(tiling.compare(tiles, spanning_links))
             if not further.isEmpty():
                 roots = _components(further.union(roots))

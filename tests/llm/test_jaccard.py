@@ -8,6 +8,7 @@ import pytest
 
 from tenant_lake.llm.jaccard.join import JaccardJoin, drop_near_duplicates
 from tenant_lake.llm.jaccard.partenum import PartEnum
+from tenant_lake.llm.jaccard.tiles import Tiling
 from tenant_lake.llm.texts import Texts
 from tests.llm import brute_force
 from tests.llm.samples import bag, documents, edited, prose, words
@@ -96,3 +97,36 @@ def test_impossible_settings_are_refused():
         PartEnum(threshold=0)
     with pytest.raises(ValueError):
         PartEnum(cells_per_group=2, omitted_cells=2)
+
+
+def test_twice_the_pages_of_a_template_fill_about_twice_the_tiles(spark, monkeypatch):
+    rng, tile_rows, compare = random.Random(6), Counter(), Tiling.compare
+    template = prose(rng, 200)
+
+    def counted(tiling, tiles, links):
+        tile_rows[count] += tiles.count()
+        return compare(tiling, tiles, links)
+
+    monkeypatch.setattr(Tiling, "compare", counted)
+    for count in (2000, 4000):
+        pages = documents(spark, [(n, f"{template} {prose(rng, 30)}") for n in range(count)])
+        assert JaccardJoin(pages).classes().where("doc_id = component_id").count() == count
+    assert tile_rows[4000] <= 2.2 * tile_rows[2000] and tile_rows[4000] <= 2 * 4000
+
+
+def test_links_among_the_pages_of_a_template_match_brute_force(spark):
+    rng = random.Random(7)
+    template = prose(rng, 204)
+    # Two pages link if they have at most 50 words of their own between them.
+    own_counts = [20, 25, 25, 26, 30, *rng.choices(range(31, 60), k=150)]
+    texts = [f"{template} {prose(rng, count)}" for count in own_counts]
+    texts += [f"{text} and more" for text in texts[-10:]]
+    sets = {n: brute_force.shingles(text) for n, text in enumerate(texts)}
+    pairs = brute_force.similar_pairs(sets)
+    roots = brute_force.components(list(sets), pairs)
+    assert {(1, 2), (0, 4)} <= set(pairs) and (2, 3) not in pairs
+
+    join = JaccardJoin(documents(spark, enumerate(texts)), block_sets=4)
+
+    assert bag(join.pairs()) == Counter(pairs)
+    assert bag(join.classes(), "doc_id", "component_id") == Counter((n, roots[n]) for n in sets)
