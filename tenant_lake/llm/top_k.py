@@ -4,22 +4,29 @@ The candidates of a tile lie dimension by dimension (de Vries et al., SIGMOD 200
 accumulated one block of dimensions at a time. What the remaining dimensions can add is at most the
 product of the two vectors' remaining norms, so a candidate that cannot reach a query's k-th best
 score any more is dropped, and the survivors are compacted.
+
+That k-th best score is the query's *bar*. The first block of candidates is searched ahead of the
+others, whose tiles start from the bars that it set. Within a tile the longest candidates come
+first, so a query is finished once the rest are too short to reach its bar.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tenant_lake.llm.arrays import list_parts, owners_of, ranges
 from tenant_lake.llm.runtime import prepare, store
+from tenant_lake.operators.joins import join_on
 from tenant_lake.operators.ranking import top_rows
 
 BLOCK_DIMENSIONS = 8
@@ -39,11 +46,13 @@ def top_k_search(
     k: int,
     exclude_own_id: bool = False,
     tile_values: int = 2**20,
+    products: Accumulator | None = None,
 ) -> DataFrame:
     """Each query's ``k`` best candidates, or all if fewer: query_id, rank (from 1), vec_id, score.
 
     Both inputs are (vec_id, embedding); other columns are ignored. Every block of queries meets
     every block of candidates in one tile, with about ``tile_values`` components on either side.
+    The accumulator ``products`` counts the multiplications of components that were not pruned.
 
     Ties go to the smaller id. Scores are exact integers if both inputs are (as long as they fit 64
     bits), else doubles. A row takes no part if its id or vector is null, or a component is null or
@@ -61,18 +70,29 @@ def top_k_search(
 
     def search(tile: pa.Table) -> pa.Table:
         sides = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
-        return search_tile(*sides, k, exclude_own_id)
-
-    asked = queries.select("*", _own_block(rows), _every_block(columns), F.lit(True))
-    offered = candidates.select("*", _every_block(rows), _own_block(columns), F.lit(False))
-    best_of_tiles = (
-        asked.union(offered)
-        .toDF(*queries.columns, "row", "column", "is_query")
-        .repartition(2 * rows * columns, "row", "column")
-        .groupBy("row", "column")
-        .applyInArrow(search, f"query_id bigint, vec_id bigint, score {number}")
-    )
-    best = top_rows(best_of_tiles, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+        return search_tile(*sides, k, exclude_own_id, products and products.add)
+
+    def best_of_blocks(asked: DataFrame, first: int, end: int) -> DataFrame:
+        asked = asked.select("*", _own_block(rows), _blocks(first, end), F.lit(True))
+        offered = candidates.where(_own_block(columns).between(first, end - 1))
+        offered = offered.select("*", no_bar, _blocks(0, rows), _own_block(columns), F.lit(False))
+        return (
+            asked.union(offered)
+            .toDF(*candidates.columns, "bar", "row", "column", "is_query")
+            .repartition(2 * rows * (end - first), "row", "column")
+            .groupBy("row", "column")
+            .applyInArrow(search, f"query_id bigint, vec_id bigint, score {number}")
+        )
+
+    no_bar = F.lit(-math.inf)
+    found = best_of_blocks(queries.withColumn("bar", no_bar), 0, 1)
+    if columns > 1:
+        found = store(found)
+        bar = F.when(F.count("*") >= k, F.min("score").cast("double")).alias("bar")
+        bars = found.groupBy(F.col("query_id").alias("vec_id")).agg(bar)
+        seeded = join_on(queries, bars, ["vec_id"], "left").fillna(-math.inf, "bar")
+        found = found.union(best_of_blocks(seeded, 1, columns))
+    best = top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return best.select("query_id", "rank", "vec_id", "score")
 
 
@@ -81,14 +101,28 @@ def is_finite(vector: Column | str) -> Column:
     return F.forall(vector, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < math.inf))
 
 
-def search_tile(queries: pa.Table, candidates: pa.Table, k: int, exclude_own_id: bool) -> pa.Table:
-    """The best ``k`` of these candidates for each of these queries."""
+def search_tile(
+    queries: pa.Table,
+    candidates: pa.Table,
+    k: int,
+    exclude_own_id: bool,
+    count_products: Callable[[int], object] | None = None,
+) -> pa.Table:
+    """The best ``k`` of these candidates for each of these queries.
+
+    If the queries have a column ``bar``, candidates that score less are left out.
+    """
     asked, offered = _in_columns(queries, candidates)
+    offered = offered[np.argsort(-offered.norms[0])]
+    has_bars = "bar" in queries.column_names
+    bars = queries["bar"].to_numpy() if has_bars else np.full(len(queries), -np.inf)
     found = [(asked.ids[:0], offered.ids[:0], asked.values[0, :0])]
     for first in range(0, len(asked.ids), BATCH_QUERIES):
-        batch = asked[first : first + BATCH_QUERIES]
-        numbers, ids, scores = _search_batch(batch, offered, k, exclude_own_id)
-        found.append((batch.ids[numbers], ids, scores))
+        batch = slice(first, first + BATCH_QUERIES)
+        best, products = _search_batch(asked[batch], offered, bars[batch], k, exclude_own_id)
+        found.append((asked.ids[batch][best[0]], *best[1:]))
+        if count_products:
+            count_products(products)
     query_ids, ids, scores = map(np.concatenate, zip(*found))
     scores = scores.astype(queries["embedding"].type.value_type.to_pandas_dtype())
     return pa.table({"query_id": query_ids, "vec_id": ids, "score": scores})
@@ -102,7 +136,7 @@ class _Columns:
     values: np.ndarray
     norms: np.ndarray
 
-    def __getitem__(self, vectors: slice) -> _Columns:
+    def __getitem__(self, vectors: slice | np.ndarray) -> _Columns:
         return _Columns(self.ids[vectors], self.values[:, vectors], self.norms[:, vectors])
 
     def block(self, number: int) -> np.ndarray:
@@ -110,15 +144,23 @@ class _Columns:
 
 
 def _search_batch(
-    queries: _Columns, candidates: _Columns, k: int, exclude_own_id: bool
-) -> tuple[np.ndarray, ...]:
-    """The best so far are parallel arrays of query number, candidate id and score."""
+    queries: _Columns, candidates: _Columns, bars: np.ndarray, k: int, exclude_own_id: bool
+) -> tuple[tuple[np.ndarray, ...], int]:
+    """The best as parallel arrays of query number, candidate id and score, and the products spent.
+
+    The candidates must come in the order of falling norms.
+    """
     best = np.zeros(0, np.int64), candidates.ids[:0], candidates.values[0, :0]
-    bars = np.full(len(queries.ids), -np.inf)
+    bars, products = bars.copy(), 0
     first, size = 0, min(4 * k, BATCH_CANDIDATES)
     while first < len(candidates.ids):
+        ceilings = queries.norms[0] * candidates.norms[0, first]
+        unfinished = np.flatnonzero(ceilings * (1 + ROUNDING) >= bars)
+        if not len(unfinished):
+            break
         batch = candidates[first : first + size]
-        numbers, places, scores = _survivors(queries, batch, bars)
+        numbers, places, scores, spent = _survivors(queries[unfinished], batch, bars[unfinished])
+        numbers, products = unfinished[numbers], products + spent
         is_allowed = (queries.ids[numbers] != batch.ids[places]) | (not exclude_own_id)
         new = numbers[is_allowed], batch.ids[places[is_allowed]], scores[is_allowed]
         numbers, ids, scores = map(np.concatenate, zip(best, new))
@@ -127,11 +169,13 @@ def _search_batch(
         bars[numbers[order[ranks == k - 1]]] = scores[order[ranks == k - 1]]
         best = tuple(column[order[ranks < k]] for column in (numbers, ids, scores))
         first, size = first + size, min(2 * size, BATCH_CANDIDATES)
-    return best
+    return best, products
 
 
-def _survivors(queries: _Columns, candidates: _Columns, bars: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The pairs (query, candidate, score) whose score can reach the query's bar."""
+def _survivors(
+    queries: _Columns, candidates: _Columns, bars: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """The pairs (query, candidate, score) that reach the query's bar, and the products spent."""
     bars = bars - ROUNDING * queries.norms[0] * candidates.norms[0].max()
     n_blocks, scores = len(queries.norms) - 1, 0
     for done in range(1, n_blocks + 1):
@@ -141,14 +185,16 @@ def _survivors(queries: _Columns, candidates: _Columns, bars: np.ndarray) -> tup
         is_alive = reach >= bars[:, None]
         if np.count_nonzero(is_alive) * COMPACTION_RATIO < is_alive.size:
             break
+    spent = done * BLOCK_DIMENSIONS * is_alive.size
     (numbers, places), scores = np.nonzero(is_alive), scores[is_alive]
     for block in range(done, n_blocks):
         products = queries.block(block)[:, numbers] * candidates.block(block)[:, places]
         scores += products.sum(axis=0)
+        spent += products.size
         reach = scores + queries.norms[block + 1, numbers] * candidates.norms[block + 1, places]
         is_alive = reach >= bars[numbers]
         numbers, places, scores = numbers[is_alive], places[is_alive], scores[is_alive]
-    return numbers, places, scores
+    return numbers, places, scores, spent
 
 
 def _in_columns(*sides: pa.Table) -> list[_Columns]:
@@ -193,5 +239,5 @@ def _own_block(count: int) -> Column:
     return F.pmod(F.hash("serial"), F.lit(count))
 
 
-def _every_block(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _blocks(first: int, end: int) -> Column:
+    return F.explode(F.sequence(F.lit(first), F.lit(end - 1)))

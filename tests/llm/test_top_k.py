@@ -50,3 +50,30 @@ def test_few_candidates_are_all_returned_and_none_give_nothing(spark):
     none = vectors(spark, [], "float")
     assert bag(top_k_search(some, some, 20)) == brute_force(rows, rows, 20, False)
     assert top_k_search(some, none, 20).collect() == top_k_search(none, some, 20).collect() == []
+
+
+def test_vectors_of_unequal_length_need_a_fraction_of_the_products():
+    rng, products = np.random.default_rng(3), []
+    matrix = rng.normal(size=(10_000, 64)) * rng.lognormal(sigma=0.7, size=(10_000, 1))
+    rows = pa.table({"vec_id": np.arange(len(matrix)), "embedding": matrix.tolist()})
+    found = search_tile(rows.slice(0, 100), rows, 5, False, products.append)
+    expected = np.argsort(-matrix[:100] @ matrix.T, axis=1)[:, :5]
+    assert found["vec_id"].to_pylist() == expected.ravel().tolist()
+    assert sum(products) < 0.25 * 100 * matrix.size
+
+
+def test_the_bars_of_the_first_block_prune_the_other_tiles(spark):
+    rng, products = np.random.default_rng(4), spark.sparkContext.accumulator(0)
+    centres = rng.choice([-40, 40], size=(40, 64))
+    matrix = centres[rng.integers(40, size=4000)] + rng.integers(-2, 3, size=(4000, 64))
+    rows = list(enumerate(matrix.tolist()))
+    asked, offered = vectors(spark, rows[:40]), vectors(spark, rows)
+    found = top_k_search(asked, offered, 3, True, tile_values=500 * 64, products=products)
+    assert bag(found) == brute_force(rows[:40], rows, 3, True)
+    assert 0 < products.value < 0.22 * 40 * matrix.size
+
+
+def test_a_first_block_with_too_few_candidates_sets_no_bar(spark):
+    rows = [(n, [n % 7 - 3, n % 5 - 2]) for n in range(30)]
+    found = top_k_search(vectors(spark, rows[:4]), vectors(spark, rows), 20, True, tile_values=12)
+    assert bag(found) == brute_force(rows[:4], rows, 20, True)
