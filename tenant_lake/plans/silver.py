@@ -15,6 +15,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from tenant_lake.operators import costs, events, normalize, trees, widen
 from tenant_lake.operators.merge import union_by_name
@@ -27,9 +28,12 @@ from tenant_lake.session import materialize, run_together, stage
 from tenant_lake.sources.inputs import Inputs
 from tenant_lake.sources.lake import Lake
 from tenant_lake.sources.partitioned import JsonLines, ParquetTable
+from tenant_lake.sources.schemas import no_rows
 
 FIXED_TABLES = ["workspaces", "activities", "spend", "users", "user_access", "workspace_content"]
 
+_LABELS = "client string, run_date date, table_kind string, table_name string"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -134,14 +138,13 @@ def build_silver(
 
 def stored_counts(lake: Lake) -> DataFrame:
     """The rows that each silver table holds, by tenant and run date."""
-
-    def read(table: ParquetTable, kind: str, name: Column) -> DataFrame:
-        return _labelled(table.read(), kind, name)
-
-    tables = [(lake.silver(name), "fixed", F.lit(name)) for name in FIXED_TABLES]
-    tables += [(each, "dimension", F.col("collection_name")) for each in lake.dimensions().stored()]
-    reads = [partial(read, table, *label) for table, *label in tables if table.exists()]
-    return _counts(run_together(lake.spark, reads))
+    labels = [no_rows(lake.spark, _LABELS)]
+    if fixed := [table for table in map(lake.silver, FIXED_TABLES) if table.has_slices()]:
+        labels.append(_labelled(ParquetTable.read_together(fixed), "fixed", F.col("table_folder")))
+    if dimensions := [table for table in lake.dimensions().stored() if table.has_slices()]:
+        rows = ParquetTable.read_together(dimensions, StructField("collection_name", StringType()))
+        labels.append(_labelled(rows, "dimension", F.col("collection_name")))
+    return _counts(labels)
 
 
 def write_scan_tables(
@@ -175,11 +178,13 @@ def write_dimensions(
 ) -> Written:
     """Write the distinct attribute sets of each collection as a wide table of its own.
 
-    The sets are staged in the order of their collections, so each table reads only its own pages.
+    One shuffle groups the sets by the folder that they go to, for all tables. They are staged in
+    the order of their collections, so each table reads only its own pages and writes them out.
     """
     distinct = stamp(normalize.artifact_attributes(nodes, collections).distinct())
-    sets = stage(distinct.sortWithinPartitions("collection_name"))
-    counts = lake.dimensions().replace(widen.widen_collections(sets), scope)
+    folder = ["collection_name", *SNAPSHOT]
+    sets = stage(distinct.hint("rebalance", *folder).sortWithinPartitions(*folder))
+    counts = lake.dimensions().replace(widen.widen_collections(sets), scope, rebalance=False)
     totals = {f"dimensions/{collection}": count for collection, count in counts.items()}
     return Written(_labelled(sets, "dimension", F.col("collection_name")), totals)
 

@@ -30,7 +30,9 @@ class Dimensions:
         tables = (self._table(name) for name in self._folder.names())
         return [table for table in tables if table.exists()]
 
-    def replace(self, by_collection: Mapping[str, DataFrame], scope: DataFrame) -> dict[str, int]:
+    def replace(
+        self, by_collection: Mapping[str, DataFrame], scope: DataFrame, rebalance: bool = True
+    ) -> dict[str, int]:
         """Write each collection's rows, and empty ``scope`` in the tables that have none now.
 
         A table with nothing stored for the run date is not touched. Returns the rows written.
@@ -40,7 +42,9 @@ class Dimensions:
         for name in self._folder.names():
             if name not in rows and self._table(name).has_slices():
                 rows[name] = no_rows(spark, scope.schema)
-        writes = [partial(self._table(name).replace, its, scope) for name, its in rows.items()]
+        writes = [
+            partial(self._table(name).replace, its, scope, rebalance) for name, its in rows.items()
+        ]
         return dict(zip(by_collection, run_together(spark, writes)))
 
     def _table(self, name: str) -> ParquetTable:

@@ -7,7 +7,7 @@ that came out empty loses its earlier rows too. Each table must have one writer
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, Window
@@ -25,6 +25,7 @@ BY_DATE_AND_TENANT = {"run_date": DateType(), **BY_TENANT}
 
 # Marks the one row that stands in a folder whose rows are all gone.
 PLACEHOLDER = "_placeholder"
+_PLACEHOLDER_FIELD = StructField(PLACEHOLDER, BooleanType())
 
 RECORDS_PER_FILE = 100_000
 
@@ -75,7 +76,10 @@ class _Partitioned:
             return no_rows(self.spark, schema)
         reader = (self.spark.readStream if stream else self.spark.read).options(**_VERIFY_PAGES)
         rows = reader.load(self._visible.path, file_format, schema, basePath=self.location.path)
-        # Spark reads the folder of an empty string back as null.
+        return self._with_empty_texts(rows)
+
+    def _with_empty_texts(self, rows: DataFrame) -> DataFrame:
+        """Spark reads the folder of an empty string back as null."""
         texts = [f.name for f in self._partition_fields if isinstance(f.dataType, StringType)]
         return rows.fillna("", texts)
 
@@ -90,11 +94,14 @@ class ParquetTable(_Partitioned):
     def exists(self) -> bool:
         return StoredSchema(self.location).exists()
 
-    def replace(self, rows: DataFrame, scope: DataFrame | None = None) -> int:
+    def replace(
+        self, rows: DataFrame, scope: DataFrame | None = None, rebalance: bool = True
+    ) -> int:
         """Replace the slices that have ``rows``, and empty the other ones in ``scope``.
 
         No other slice's files are touched. Rebalancing gives a small folder one file and spreads
-        a large one over many tasks. Returns the number of rows written.
+        a large one over many tasks; rows that are already grouped by slice can do without that
+        shuffle. Returns the number of rows written.
         """
         rows, is_real = StoredSchema(self.location).admit(self._dated(rows)), None
         if scope is not None and self.has_slices():
@@ -107,14 +114,38 @@ class ParquetTable(_Partitioned):
             writer = self._overwriter(writer).options(**_NO_CHECKSUM_FILES)
             writer.parquet(self.location.path, compression="snappy")
 
-        return counted_write(rows.hint("rebalance", *self.partition_by), write, is_real)
+        if rebalance:
+            rows = rows.hint("rebalance", *self.partition_by)
+        return counted_write(rows, write, is_real)
 
     def read(self) -> DataFrame:
         """All rows with all columns ever written; older rows are null in newer columns."""
         schema = StoredSchema(self.location).read()
-        rows = self._scan("parquet", *schema, StructField(PLACEHOLDER, BooleanType()))
+        rows = self._scan("parquet", *schema, _PLACEHOLDER_FIELD)
         return merge_retyped(rows.where(F.col(PLACEHOLDER).isNull()).select(*schema.names))
 
+    @staticmethod
+    def read_together(tables: Sequence[ParquetTable], *fields: StructField) -> DataFrame:
+        """The slice, the ``table_folder`` and some common ``fields`` of the rows of several tables.
+
+        The tables must lie side by side, be sliced alike and have slices. They are listed by one
+        job and read by one scan, where a union would start a listing for each table and run date.
+        """
+        first = tables[0]
+        top_level = "" if first.run_date else f"/{first.partition_by[0]}=*"
+        rows = first.spark.read.options(**_VERIFY_PAGES).load(
+            [table._visible.path + top_level for table in tables],
+            "parquet",
+            StructType([*fields, _PLACEHOLDER_FIELD, *first._partition_fields]),
+            basePath=first.location.path.rpartition("/")[0],
+            # Lets the slices lie under different table folders.
+            ignoreInvalidPartitionPaths=True,
+        )
+        steps = F.split("_metadata.file_path", "/")
+        folder = F.element_at(steps, -len(first.partition_by) - 2).alias("table_folder")
+        columns = [*first.partition_by, folder, *(field.name for field in fields)]
+        return first._with_empty_texts(rows.where(F.col(PLACEHOLDER).isNull()).select(*columns))
+
 
 class JsonLines(_Partitioned):
     """JSON texts ``doc`` that keep their position, one per line as ``{"pos":7,"record":...}``.

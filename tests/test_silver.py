@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tenant_lake import Lake
 from tenant_lake.operators import normalize, widen
 from tenant_lake.plans import silver, silver_current
 from tenant_lake.plans.silver import Feed
@@ -136,3 +137,30 @@ def test_current_tables_keep_no_trace_of_an_older_scan(spark, lake):
 
     silver_current.refresh_day(lake, DAY_1)
     assert bag(reports.read(), "client") == {"bolt": 2}
+
+
+def test_each_further_collection_costs_one_job_and_one_file_a_tenant(spark, tmp_path):
+    def jobs_for(count):
+        lake, group = Lake(spark, str(tmp_path / str(count))), f"{count} collections"
+        tree = {"id": "w1"} | {f"kind{n}": [{"id": "a"}, {"id": "b"}] for n in range(count)}
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        silver.build_silver(lake, scans=Feed.of(scans_of(spark, tree)))
+        assert counts(lake, "acme")[f"kind{count - 1}"] == 2
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_for(7) - jobs_for(2) == 5
+    assert len(list((tmp_path / "7/silver/dated/dimensions").rglob("*.parquet"))) == 7
+
+
+def test_stored_counts_tell_tables_tenants_and_dates_apart_in_one_scan(spark, lake):
+    assert silver.stored_counts(lake).collect() == []
+    slices = [("a/b=c", DAY_1), ("", DAY_1), ("acme", DAY_2)]
+    rows = table(spark, "client string, run_date date", slices)
+    lake.silver("users").replace(rows.selectExpr("*", "'x' AS name"))
+    lake.silver("workspaces").replace(rows.union(rows).selectExpr("*", "7 AS collection_name"))
+    lake.silver("users").replace(rows.where("client <> ''").selectExpr("*", "'y' AS name"), rows)
+    expected = [(*each, "fixed", "workspaces", 2) for each in slices]
+    expected += [(*each, "fixed", "users", 1) for each in slices if each[0]]
+    assert bag(silver.stored_counts(lake)) == bag(expected)
+    assert bag(silver.stored_counts(lake.on(DAY_2))) == bag(r for r in expected if r[1] == DAY_2)
