@@ -65,14 +65,14 @@ def top_k_search(
     elements = (rows.schema["embedding"].dataType.elementType for rows in (queries, candidates))
     number = "bigint" if all(isinstance(each, IntegralType) for each in elements) else "double"
     queries, candidates = (store(_usable(rows, number)) for rows in (queries, candidates))
-    columns = _block_count(candidates, tile_values)
-    rows = max(_block_count(queries, tile_values), spark.sparkContext.defaultParallelism // columns)
+    min_rows, columns = (_block_count(side, tile_values) for side in (queries, candidates))
 
     def search(tile: pa.Table) -> pa.Table:
         sides = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
         return search_tile(*sides, k, exclude_own_id, products and products.add)
 
     def best_of_blocks(asked: DataFrame, first: int, end: int) -> DataFrame:
+        rows = max(min_rows, spark.sparkContext.defaultParallelism // (end - first))
         asked = asked.select("*", _own_block(rows), _blocks(first, end), F.lit(True))
         offered = candidates.where(_own_block(columns).between(first, end - 1))
         offered = offered.select("*", no_bar, _blocks(0, rows), _own_block(columns), F.lit(False))
@@ -113,7 +113,7 @@ def search_tile(
     If the queries have a column ``bar``, candidates that score less are left out.
     """
     asked, offered = _in_columns(queries, candidates)
-    offered = offered[np.argsort(-offered.norms[0])]
+    offered = offered.take(np.argsort(-offered.norms[0]))
     has_bars = "bar" in queries.column_names
     bars = queries["bar"].to_numpy() if has_bars else np.full(len(queries), -np.inf)
     found = [(asked.ids[:0], offered.ids[:0], asked.values[0, :0])]
@@ -136,9 +136,13 @@ class _Columns:
     values: np.ndarray
     norms: np.ndarray
 
-    def __getitem__(self, vectors: slice | np.ndarray) -> _Columns:
+    def __getitem__(self, vectors: slice) -> _Columns:
         return _Columns(self.ids[vectors], self.values[:, vectors], self.norms[:, vectors])
 
+    def take(self, vectors: np.ndarray) -> _Columns:
+        """A copy of those vectors that, unlike indexing, keeps the vertical layout."""
+        return _Columns(*(each.take(vectors, -1) for each in (self.ids, self.values, self.norms)))
+
     def block(self, number: int) -> np.ndarray:
         return self.values[number * BLOCK_DIMENSIONS : (number + 1) * BLOCK_DIMENSIONS]
 
@@ -158,8 +162,8 @@ def _search_batch(
         unfinished = np.flatnonzero(ceilings * (1 + ROUNDING) >= bars)
         if not len(unfinished):
             break
-        batch = candidates[first : first + size]
-        numbers, places, scores, spent = _survivors(queries[unfinished], batch, bars[unfinished])
+        asking, batch = queries.take(unfinished), candidates[first : first + size]
+        numbers, places, scores, spent = _survivors(asking, batch, bars[unfinished])
         numbers, products = unfinished[numbers], products + spent
         is_allowed = (queries.ids[numbers] != batch.ids[places]) | (not exclude_own_id)
         new = numbers[is_allowed], batch.ids[places[is_allowed]], scores[is_allowed]
@@ -180,6 +184,10 @@ def _survivors(
     n_blocks, scores = len(queries.norms) - 1, 0
     for done in range(1, n_blocks + 1):
         scores += queries.block(done - 1).T @ candidates.block(done - 1)
+        # While the remaining mass alone clears most bars, testing the pairs would drop too few.
+        is_early = np.mean(queries.norms[done] * candidates.norms[done].mean() >= bars) > 0.5
+        if is_early and done < n_blocks:
+            continue
         reach = np.multiply.outer(queries.norms[done], candidates.norms[done])
         reach += scores
         is_alive = reach >= bars[:, None]
