@@ -21,6 +21,7 @@ from tenant_lake.plans.conversion import convert_files
 from tenant_lake.plans.directory_and_sources import load_directory_and_sources
 from tenant_lake.plans.ingest import ingest_folder
 from tenant_lake.plans.rebuild import rebuild_from_folder
+from tenant_lake.plans.retention import unused_folders
 from tenant_lake.session import get_session
 from tenant_lake.sources.documents import audit_folder
 from tenant_lake.sources.inputs import Inputs
@@ -127,6 +128,7 @@ def build_parser() -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="a new Parquet folder; by default some rows are printed")
     add("inspect", _inspect, output).add_argument("folder")
+    add("unused", _unused, lake, output)
     command = add("report", _report, dated, inputs, output)
     command.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
     return parser
@@ -229,6 +231,11 @@ def _compact(lake: Lake, options: Options) -> None:
     compact_gold(lake, options.tables).raise_on_failure()
 
 
+def _unused(lake: Lake, options: Options) -> None:
+    """List the folders that compactions and stopped jobs have left behind. None is removed."""
+    _put_out(unused_folders(lake), options)
+
+
 def _follow(lake: Lake, options: Options) -> None:
     """Fetch the missing activity days, and stream all newly landed ones into the activity fact."""
     sources = _service_and_inputs(lake, options)

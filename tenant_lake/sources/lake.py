@@ -81,6 +81,13 @@ class Lake:
         groups = (self.root / "gold" / group for group in ("dimensions", "facts"))
         return [name for group in groups for name in group.names() if self.gold(name).exists()]
 
+    def load_tables(self) -> list[Location]:
+        """Where all the tables lie that change by whole loads and have finished one."""
+        groups = ["gold/dimensions", "gold/facts", "state", "ledgers", "quarantine"]
+        folders = (self.root / group for group in groups)
+        tables = [AppendTable(folder / name) for folder in folders for name in folder.names()]
+        return [table.location for table in (self.silver_spend(), *tables) if table.exists()]
+
     def state(self, name: str, key: Sequence[str]) -> UpsertTable:
         """A table that is kept up to date by upserts."""
         return UpsertTable(self.root / "state" / name, key)

@@ -25,6 +25,8 @@ DELETED = "_deleted"
 FINISHED = "_SUCCESS"
 FULL_COPY = "_FULL_COPY"
 REPLACES_TENANTS = "_REPLACES_TENANTS"
+BATCH = "_BATCH_"
+REPLACED = "_replaced"
 
 FILE_BYTES = 128 * 2**20
 
@@ -96,7 +98,7 @@ class AppendTable(_Loaded):
 
     def append_once(self, rows: DataFrame, batch: str) -> int:
         """Add ``rows`` unless a batch of that name is stored. No stored row is compared."""
-        mark = f"_BATCH_{batch}"
+        mark = f"{BATCH}{batch}"
         if stored := self.loads(mark):
             return self.read(stored).count()
         load_no, n_rows = self._add(rows)
@@ -176,7 +178,7 @@ class AppendTable(_Loaded):
         return KeyIndex.after(self.location, loads[-1]) if loads else None
 
     def _replacement(self, load_no: int) -> str:
-        return (self.location / f"_replaced/{load_no}").path
+        return (self.location / f"{REPLACED}/{load_no}").path
 
 
 class UpsertTable(_Loaded):
