@@ -16,7 +16,13 @@ from tenant_lake.llm.jaccard.join import JaccardJoin
 from tenant_lake.llm.language_id import fit_language_model
 from tenant_lake.llm.lm.scoring import fit_corpus_model
 from tenant_lake.llm.quality import fit_quality_model
-from tenant_lake.llm.repeats.dedup import MIN_LENGTH, PASSAGE_BYTES, PASSAGE_WORDS, with_repeats_of
+from tenant_lake.llm.repeats.dedup import (
+    MIN_LENGTH,
+    PASSAGE_BYTES,
+    PASSAGE_WORDS,
+    repeat_groups,
+    with_repeats_of,
+)
 from tenant_lake.llm.runtime import with_fields
 from tenant_lake.llm.spans import bytes_outside, text_outside
 from tenant_lake.llm.text_filters import FLAGS, TextFilters
@@ -115,6 +121,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def maximal_repeat_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every maximal repeat of 400 bytes or more, with a row for each of its occurrences."""
+    return repeat_groups(read_table(spark, folder, "documents"))
+
+
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What the five text filters, lettered A to E, remove from each source in each order."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import zlib
+from collections import defaultdict
 from hashlib import sha256
+from itertools import combinations
+from os.path import commonprefix
 
 import duckdb
 import pyarrow.parquet as pq
@@ -97,3 +100,21 @@ def test_repeated_passages_match_brute_force(spark, folder, texts):
     shorter = brute_force.repeated_spans(list(texts.values()), 250)
     with_passages = {row.doc_id for row in found if row.n_passage_bytes}
     assert {doc_id for doc_id, spans in zip(texts, shorter) if spans} <= with_passages
+
+
+def test_maximal_repeat_groups_match_brute_force(spark, folder, texts):
+    encoded, windows = {doc_id: text.encode() for doc_id, text in texts.items()}, defaultdict(list)
+    for doc_id, text in encoded.items():
+        for start in range(len(text) - 399):
+            windows[memoryview(text)[start : start + 400]].append((doc_id, start))
+    expected = {}
+    for places in windows.values():
+        for (one, a), (other, b) in combinations(places, 2):
+            if not a or not b or encoded[one][a - 1] != encoded[other][b - 1]:
+                repeat = commonprefix([encoded[one][a:], encoded[other][b:]])
+                expected[repeat] = [(n, i) for n, i in places if encoded[n].startswith(repeat, i)]
+    groups = defaultdict(list)
+    for row in queries.maximal_repeat_groups(spark, folder).collect():
+        groups[row.group_id, row.length].append((row.doc_id, row.start))
+    found = sorted((length, sorted(places)) for (_, length), places in groups.items())
+    assert found and found == sorted((len(text), sorted(at)) for text, at in expected.items())
