@@ -43,6 +43,10 @@ LEARNING_RATE = 1.0
 # AdaGrad starts from this sum of squares, which keeps the first steps of a rare row small.
 INITIAL_SQUARES = 16.0
 
+# Rows are read and written back in pieces that stay in the processor's cache in between.
+_ROWS_IN_CACHE = 1024
+_ALIGNMENT = 128
+
 
 @dataclass(frozen=True)
 class MaxEnt:
@@ -82,7 +86,7 @@ class MaxEnt:
             priors.append(_log_shares(branches))
             n_nodes += len(branches)
         word_cells = word_cells.astype(np.min_scalar_type(n_nodes * side))
-        weights = np.zeros((len(FEATURES) * rows_per_feature, side), np.float32)
+        weights = zero_weights(len(FEATURES) * rows_per_feature, side)
         symbol_cells = np.argsort(order).astype(np.min_scalar_type(len(order)))[symbols]
         return cls(symbol_cells, word_cells, np.concatenate(node_cells), np.vstack(priors), weights)
 
@@ -107,18 +111,22 @@ class MaxEnt:
         hashes: np.ndarray | None = None,
     ) -> None:
         """Take AdaGrad steps on the weights; ``squares`` is each row's sum of squared gradients."""
-        last_uses, whole_rows = np.empty(len(self.weights), np.int32), _as_records(self.weights)
         for rows, nodes, chosen, _ in self._batches(words, offsets, hashes, interleave=True):
             errors, totals = self._odds(rows, nodes)
             errors /= totals[:, None]
             errors.reshape(-1)[chosen] -= 1
             for feature_rows in rows:
-                touched, gradients = _sum_by_row(feature_rows, errors, last_uses)
-                sums = squares.take(touched) + np.einsum("ij,ij->i", gradients, gradients)
-                squares[touched] = sums
-                gradients *= (-LEARNING_RATE / np.sqrt(INITIAL_SQUARES + sums))[:, None]
-                gradients += self.weights.take(touched, axis=0)
-                whole_rows[touched] = _as_records(gradients)
+                self._descend(*_sum_by_row(feature_rows, errors), squares)
+
+    def _descend(self, rows: np.ndarray, gradients: np.ndarray, squares: np.ndarray) -> None:
+        sums = squares.take(rows) + np.einsum("ij,ij->i", gradients, gradients)
+        squares[rows] = sums
+        rates, records = -LEARNING_RATE / np.sqrt(INITIAL_SQUARES + sums), _as_records(self.weights)
+        for first in range(0, len(rows), _ROWS_IN_CACHE):
+            piece = slice(first, first + _ROWS_IN_CACHE)
+            moved = np.einsum("ij,i->ij", gradients[piece], rates[piece])
+            moved += self.weights.take(rows[piece], axis=0)
+            records.put(rows[piece], moved.view(records.dtype))
 
     def _batches(
         self,
@@ -139,11 +147,10 @@ class MaxEnt:
         for number in range(count):
             adjacent = slice(number * BATCH_TOKENS, (number + 1) * BATCH_TOKENS)
             part = slice(number, None, count) if interleave else adjacent
-            own = np.ascontiguousarray(contexts[part].T)
             cells, tokens = self._paths(leaves[part].astype(int), symbols[part].astype(int))
             nodes, rows = cells // side, []
             salts = nodes.view(np.uint64) * GOLDEN
-            for context, feature in zip(own, FEATURES):
+            for context, feature in zip(contexts[part].copy().T, FEATURES):
                 informed = slice(feature.levels and feature.levels * len(context))
                 keys = context.take(tokens[informed]) + salts[informed]
                 rows.append(((keys >> 32) * n_rows >> 32).view(np.int64))
@@ -162,11 +169,24 @@ class MaxEnt:
 
     def _odds(self, rows: list[np.ndarray], nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The softmax of each decision before its division, and what to divide it by."""
-        scores = self.priors.take(nodes, axis=0)
-        for feature_rows in rows:
-            scores[: len(feature_rows)] += self.weights.take(feature_rows, axis=0)
-        np.exp(scores.clip(-40, 40, out=scores), out=scores)
-        return scores, np.einsum("ij->i", scores)
+        odds = np.empty((len(nodes), self.priors.shape[1]), np.float32)
+        totals = np.empty(len(nodes), np.float32)
+        for first in range(0, len(nodes), _ROWS_IN_CACHE):
+            piece = slice(first, first + _ROWS_IN_CACHE)
+            scores = self.priors.take(nodes[piece], axis=0)
+            for some in (each[piece] for each in rows if len(each) > first):
+                scores[: len(some)] += self.weights.take(some, axis=0)
+            np.exp(scores.clip(-40, 40, out=scores), out=odds[piece])
+            np.einsum("ij->i", odds[piece], out=totals[piece])
+        return odds, totals
+
+
+def zero_weights(n_rows: int, width: int) -> np.ndarray:
+    """A table that starts at a cache line, so that a row spans no more of them than it must."""
+    size = n_rows * width * np.dtype(np.float32).itemsize
+    room = np.zeros(size + _ALIGNMENT, np.uint8)
+    start = -room.ctypes.data % _ALIGNMENT
+    return room[start : start + size].view(np.float32).reshape(n_rows, width)
 
 
 def _contexts(words: np.ndarray, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -214,22 +234,26 @@ def _log_shares(masses: np.ndarray) -> np.ndarray:
         return np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def _sum_by_row(
-    rows: np.ndarray, errors: np.ndarray, last_uses: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def _sum_by_row(rows: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows and the sums of their errors. Only repeats need the slow scattered add.
 
-    ``last_uses`` is room for a number per row, in which repeats find each other without a sort.
+    The rows come out ascending, so that the update walks through the weights in order.
     """
-    places, width = np.arange(len(rows), dtype=np.int32), errors.shape[1]
-    last_uses[rows] = places
-    is_last = last_uses.take(rows) == places
-    lasts, repeats = np.flatnonzero(is_last), np.flatnonzero(~is_last)
-    distinct, sums = rows.take(lasts), errors.take(lasts, axis=0)
-    last_uses[distinct] = places[: len(lasts)] * width
-    cells = last_uses.take(rows.take(repeats))[:, None] + np.arange(width)
-    np.add.at(sums.reshape(-1), cells.reshape(-1), errors.take(repeats, axis=0).reshape(-1))
-    return distinct, sums
+    uses = np.sort(rows << 32 | np.arange(len(rows)))
+    rows, places = uses >> 32, uses & 2**32 - 1
+    is_first = np.append(True, rows[1:] != rows[:-1])
+    firsts, repeats = np.flatnonzero(is_first), np.flatnonzero(~is_first)
+    sums, others = (errors.take(places.take(some), axis=0) for some in (firsts, repeats))
+    _add_to_rows(sums, repeats - np.arange(1, len(repeats) + 1), others)
+    return rows.take(firsts), sums
+
+
+def _add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """A scattered add costs by the cell, so two neighbours are added as one complex number."""
+    if table.shape[1] % 2 == 0:
+        table, values = table.view(np.complex64), values.view(np.complex64)
+    cells = (rows * table.shape[1])[:, None] + np.arange(table.shape[1])
+    np.add.at(table.reshape(-1), cells.reshape(-1), values.reshape(-1))
 
 
 def _as_records(table: np.ndarray) -> np.ndarray:

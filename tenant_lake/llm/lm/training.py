@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenant_lake.llm.arrays import binary_array, binary_parts, run_offsets
+from tenant_lake.llm.lm.maxent import zero_weights
 from tenant_lake.llm.lm.symbols import tokenize
 from tenant_lake.llm.runtime import CHUNK_BYTES, store
 from tenant_lake.llm.texts import Texts
@@ -59,7 +60,7 @@ class StoredWeights:
 
     def load(self) -> tuple[np.ndarray, np.ndarray]:
         """In a task: its own copy of the weights, and of each row's sum of squared gradients."""
-        weights = np.zeros((self.n_rows, self.width), np.float32)
+        weights = zero_weights(self.n_rows, self.width)
         squares = np.zeros(self.n_rows, np.float32)
         for name in self.files:
             with self.folder.open(name) as file:

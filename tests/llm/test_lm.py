@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tenant_lake.llm.arrays import GOLDEN, mix
-from tenant_lake.llm.lm.maxent import FEATURES, MaxEnt
+from tenant_lake.llm.lm.maxent import FEATURES, INITIAL_SQUARES, LEARNING_RATE, MaxEnt
 from tenant_lake.llm.lm.scoring import fit_corpus_model
 from tenant_lake.llm.lm.symbols import tokenize
 from tenant_lake.llm.texts import Texts
@@ -90,6 +90,25 @@ def test_a_deep_tree_starts_as_the_unigrams_and_stays_a_distribution():
     assert first_words().sum() == pytest.approx(1, abs=1e-5) and first_words()[-1] > 0.7
 
 
+@pytest.mark.parametrize("side", [3, 4])
+def test_a_training_step_is_plain_adagrad_however_often_rows_repeat(side):
+    model = MaxEnt.unigram(np.arange(1.0, side * side + 1), 2**10)
+    rng, offsets = np.random.default_rng(side), np.arange(0, 1501, 50)
+    leaves, hashes = rng.integers(side * side, size=1500), rng.zipf(1.2, 1500).astype(np.uint64)
+    [(rows, nodes, chosen, _)] = model._batches(leaves, offsets, hashes)
+    errors = np.exp(model.priors[nodes].astype(float))
+    errors[np.arange(len(nodes)), chosen % side] -= 1
+    weights, squares = np.zeros(model.weights.shape), np.zeros(len(model.weights))
+    for feature_rows in rows:
+        for row in set(feature_rows):
+            gradient = errors[: len(feature_rows)][feature_rows == row].sum(axis=0)
+            squares[row] += gradient @ gradient
+            weights[row] -= LEARNING_RATE * gradient / math.sqrt(INITIAL_SQUARES + squares[row])
+    found = np.zeros(len(squares), np.float32)
+    model.learn(leaves, offsets, found, hashes)
+    assert np.allclose(model.weights, weights, atol=1e-4) and np.allclose(found, squares, 1e-3)
+
+
 def plain_score(model, counts: Counter, text: str) -> float:
     """The model's definition, one word, node and feature at a time."""
     (leaves, tree), (weights, _) = model.tree.value, model.weights.load()
