@@ -66,11 +66,15 @@ class Lexicon:
         return cls(root, *np.split(cells[2:], [arcs, 2 * arcs, 3 * arcs + 1]))
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
-        """Which words are in the lexicon, and the ids of those that are. All walk it in step."""
+        """Which words are in the lexicon, and the ids of those that are. All walk it in step.
+
+        Ids are read only from finished paths: an unknown word can start like a much longer one,
+        whose first arcs already carry all of its ids.
+        """
         texts = Texts.of(words)
         labels = np.insert(texts.data, texts.offsets[1:], END)
         starts = texts.offsets[:-1] + np.arange(len(texts))
-        ids, counts = np.zeros(len(labels), np.int32), np.zeros(len(texts), np.int64)
+        paths = np.zeros(len(labels), np.int64)
         is_known, walking = np.zeros(len(texts), bool), np.arange(len(texts))
         states, depth = np.full(len(texts), self.root, np.uint32), 0
         while len(walking):
@@ -80,12 +84,12 @@ class Lexicon:
             arcs = np.searchsorted(self.keys, keys)
             fits = self.keys[arcs] == keys
             walking, arcs, has_ended = walking[fits], arcs[fits], keys[fits] & 0xFF == END
-            firsts = self.output_offsets[arcs].astype(np.int64)
-            sizes = self.output_offsets[arcs + 1] - firsts
-            emitted = self.outputs[ranges(firsts, sizes)]
-            ids[ranges(starts[walking] + counts[walking], sizes)] = emitted
-            counts[walking] += sizes
+            paths[starts[walking] + depth] = arcs
             is_known[walking[has_ended]] = True
             walking, states, depth = walking[~has_ended], self.targets[arcs[~has_ended]], depth + 1
-        counts = counts[is_known]
-        return is_known, list_array(ids[ranges(starts[is_known], counts)], offsets_of(counts))
+        lengths = np.diff(texts.offsets)[is_known] + 1
+        arcs = paths[ranges(starts[is_known], lengths)]
+        firsts = self.output_offsets[arcs].astype(np.int64)
+        sizes = self.output_offsets[arcs + 1] - firsts
+        ids = self.outputs[ranges(firsts, sizes)].astype(np.int32)
+        return is_known, list_array(ids, offsets_of(sizes)[offsets_of(lengths)])

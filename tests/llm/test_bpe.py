@@ -88,3 +88,11 @@ def test_any_ids_decode_as_in_the_library_even_without_a_corpus(spark, library_t
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="not a plain byte-level"):
         Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+@pytest.mark.parametrize("asked", [[b"it", b"q"], [b"q", b"it", b"it", b"it"]])
+def test_the_start_of_a_word_of_many_tokens_harms_no_other_word(tmp_path, asked):
+    entries = {b"it": [1], b"qxzjkvw": [2, 3, 4, 5, 6, 7]}
+    is_known, ids = open_lexicon(tmp_path / "lexicon", entries.items()).look_up(pa.array(asked))
+    assert is_known.tolist() == [word in entries for word in asked]
+    assert ids.to_pylist() == [entries[word] for word in asked if word in entries]
