@@ -65,3 +65,10 @@ def test_whole_texts_are_counted_with_the_tokenizer(spark, rollup, library_token
     n_tokens = sum(len(library_tokenizer.encode(text or "")) for text in texts)
     n_bytes = sum(len((text or "").encode()) for text in texts)
     assert bag(rollup.totals()) == Counter([("web", None, tokenizer.version, 5, n_tokens, n_bytes)])
+
+
+def test_a_text_that_ends_like_the_start_of_a_frequent_word_is_counted(spark, library_tokenizer):
+    corpus = table(spark, [("qxzjkvwq",)], "text string")
+    tokenizer = BpeTokenizer.for_corpus(corpus, tokenizer_path())
+    [row] = count_tokens(table(spark, [("1q",)], "text string"), tokenizer).collect()
+    assert row.n_tokens == len(library_tokenizer.encode("1q", add_special_tokens=False).ids)
