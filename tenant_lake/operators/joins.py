@@ -49,6 +49,15 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
     return F.broadcast(rows) if size <= max_bytes else rows
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the data, so that it is never broadcast.
+
+    Spark estimates rows that were unnested from JSON by the compressed documents, less the columns
+    that were dropped. It then takes millions of keys for a small table, also after a checkpoint.
+    """
+    return rows.hint("merge")
+
+
 def fan_out_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:

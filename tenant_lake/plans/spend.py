@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tenant_lake.operators import costs
 from tenant_lake.operators.costs import FILE, SPEND_KEY, SUBSCRIPTION
-from tenant_lake.operators.joins import join_on
+from tenant_lake.operators.joins import join_on, shuffled
 from tenant_lake.operators.merge import first_of_new_keys, insert_new, not_yet_in
 from tenant_lake.operators.ranking import first_row
 from tenant_lake.plans.extracts.subscriptions import landed_cost_files
@@ -67,7 +67,7 @@ def append_history(
         else:
             turns = offered.select(*SPEND_KEY, "turn")
             winners = first_of_new_keys(history, turns, SPEND_KEY, "turn")
-            added = join_on(offered, winners, turns.columns, "left_semi")
+            added = join_on(offered, shuffled(winners), turns.columns, "left_semi")
             history.append(added.drop("turn"), key=SPEND_KEY)
         # Recorded last, so that a run which stops before this offers its seeds again.
         seeded.append(first_seeds.select(*FILE), rebalance=False)
@@ -100,12 +100,12 @@ def apply_restatements(lake: Lake, files: DataFrame) -> None:
     rivals = unseen.withColumn("is_new", F.lit(True))
     if ledger.exists():
         days = unseen.select(*SUBSCRIPTION_DAY)
-        known = join_on(ledger.read(), days, SUBSCRIPTION_DAY, "left_semi")
+        known = join_on(ledger.read(), shuffled(days), SUBSCRIPTION_DAY, "left_semi")
         rivals = rivals.unionByName(known.withColumn("is_new", F.lit(False)))
     newest_first: list[Column | str] = [F.desc("run_date"), "file_kind", "is_new"]
     winners = first_row(rivals, SUBSCRIPTION_DAY, newest_first).where("is_new")
     table.upsert(
-        join_on(totals, winners, FILE_DAY, "left_semi").select(
+        join_on(totals, shuffled(winners), FILE_DAY, "left_semi").select(
             *SPEND_KEY, "total_cost", F.col("run_date").alias("source_run_date")
         )
     )
