@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
-from tenant_lake.operators.joins import join_on
+from tenant_lake.operators.joins import join_on, shuffled
 from tenant_lake.operators.ranking import first_row
 from tenant_lake.sources.loads import AppendTable
 
@@ -39,7 +39,7 @@ def new_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> Data
     Only the key columns of ``stored`` are read. They are made distinct, so that a key stored a
     million times meets each incoming row once.
     """
-    return join_on(incoming, stored.select(*key).distinct(), key, "left_anti")
+    return join_on(incoming, shuffled(stored.select(*key).distinct()), key, "left_anti")
 
 
 def merge_new_rows(stored: DataFrame | None, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
