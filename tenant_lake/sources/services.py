@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tenant_lake.functions import dates
 from tenant_lake.keys import USER
 from tenant_lake.operators import costs
-from tenant_lake.operators.joins import join_on
+from tenant_lake.operators.joins import join_on, shuffled
 from tenant_lake.operators.paging import CHAIN, PAGE
 from tenant_lake.session import materialize
 from tenant_lake.sources.inputs import Inputs
@@ -66,7 +66,7 @@ class RecordedService:
         first, last = pulls.agg(F.min("first_day"), F.max("last_day")).first()
         in_span = dates.on_days("usage_ts", first, last) if first else F.lit(False)
         usage = self.inputs["usage_records"].where(in_span)
-        sums = costs.daily_totals(usage, ["subscription_id"])
+        sums = shuffled(costs.daily_totals(usage, ["subscription_id"]))
         in_timeframe = F.col("usage_date").between(F.col("first_day"), F.col("last_day"))
         totals = materialize(join_on(sums, pulls, ["subscription_id"], "inner", in_timeframe))
         envelopes = costs.to_envelopes(totals, pulls)
