@@ -10,7 +10,7 @@ from tests.builders import DAY_1, bag, cost_file
 from tests.plans import passed_to, plan_of
 
 
-@pytest.mark.parametrize("kind", ["daily"])
+@pytest.mark.parametrize("kind", ["daily", "historical"])
 def test_the_keys_of_new_cost_rows_are_not_broadcast(lake, make_inputs, kind):
     inputs = make_inputs(cost_files=[cost_file(kind, DAY_1, (1, 20240228), (2, 20240229))])
     with passed_to(AppendTable, "append") as appended:
