@@ -3,6 +3,9 @@
 Writes use Spark's dynamic partition overwrite, which leaves a folder alone when the new data has
 no rows for it. A writer therefore names its *scope*, the slices that it answers for, so that one
 that came out empty loses its earlier rows too. Each table must have one writer at a time.
+
+On a mounted disk, slices with nothing to overwrite are written through ``slice_files``, which costs
+far less per folder. Jobs that go over a whole table read it that way too.
 """
 
 from __future__ import annotations
@@ -10,11 +13,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, StringType, StructField, StructType
 
-from tenant_lake.session import shuffle_width
+from tenant_lake.session import shuffle_width, stage
+from tenant_lake.sources import slice_files
 from tenant_lake.sources.counting import counted_write
 from tenant_lake.sources.location import Location
 from tenant_lake.sources.schemas import merge_retyped, no_rows
@@ -58,12 +62,28 @@ class _Partitioned:
 
     def slices(self) -> DataFrame:
         """The stored slices, empty ones included. Only the file listing is read."""
+        if self.has_slices() and slice_files.mounted_path(self.location):
+            return stage(self._files([self]).select(*self.partition_by).distinct())
         files = self._scan("binaryFile", *StructType.fromDDL(_BINARY_FILE))
         return files.select(*self.partition_by).distinct()
 
     def has_slices(self) -> bool:
         return self._visible.has_content()
 
+    def _files(self, tables: Sequence[_Partitioned]) -> DataFrame:
+        """The files of tables on a mounted disk that are sliced like this one."""
+        tops = [slice_files.mounted_path(table._visible) for table in tables]
+        if not self.run_date:
+            tops = [top for root in tops for top in slice_files.top_folders(root)]
+        files = slice_files.list_slices(self.spark, tops, self._partition_fields)
+        return self._with_empty_texts(files)
+
+    def _free_root(self, *written: DataFrame | None) -> str | None:
+        """The table's path on a mounted disk, if these rows can meet no stored slice."""
+        has_dates = any(rows is not None and "run_date" in rows.columns for rows in written)
+        reach = self.location if has_dates else self._visible
+        return None if reach.has_content() else slice_files.mounted_path(self.location)
+
     def _dated(self, rows: DataFrame | None) -> DataFrame | None:
         if rows is None or self.run_date is None or "run_date" in rows.columns:
             return rows
@@ -103,6 +123,7 @@ class ParquetTable(_Partitioned):
         a large one over many tasks; rows that are already grouped by slice can do without that
         shuffle. Returns the number of rows written.
         """
+        root = self._free_root(rows)
         rows, is_real = StoredSchema(self.location).admit(self._dated(rows)), None
         if scope is not None and self.has_slices():
             stale = self.slices().join(self._dated(scope), self.partition_by, "left_semi")
@@ -116,6 +137,8 @@ class ParquetTable(_Partitioned):
 
         if rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
+        if root and slice_files.is_flat(rows.schema) and set(rows.columns) > set(self.partition_by):
+            return slice_files.write_new(rows, root, self.partition_by, "parquet")
         return counted_write(rows, write, is_real)
 
     def read(self) -> DataFrame:
@@ -124,6 +147,20 @@ class ParquetTable(_Partitioned):
         rows = self._scan("parquet", *schema, _PLACEHOLDER_FIELD)
         return merge_retyped(rows.where(F.col(PLACEHOLDER).isNull()).select(*schema.names))
 
+    def gather(self, slices: Column | None = None) -> DataFrame:
+        """The rows of :meth:`read` for a job that needs all of them, or all of some ``slices``.
+
+        On a mounted disk, tasks list the small files and open each once, and the rows are staged.
+        """
+        schema = StoredSchema(self.location).read()
+        is_wanted = F.lit(True) if slices is None else slices
+        is_mounted = self.has_slices() and slice_files.mounted_path(self.location)
+        if not is_mounted or not slice_files.is_flat(schema):
+            return self.read().where(is_wanted)
+        fields = [field for field in schema if field.name not in self.partition_by]
+        rows = _real_rows(self._files([self]).where(is_wanted), fields)
+        return merge_retyped(stage(rows.select(*schema.names)))
+
     @staticmethod
     def read_together(tables: Sequence[ParquetTable], *fields: StructField) -> DataFrame:
         """The slice, the ``table_folder`` and some common ``fields`` of the rows of several tables.
@@ -132,6 +169,9 @@ class ParquetTable(_Partitioned):
         job and read by one scan, where a union would start a listing for each table and run date.
         """
         first = tables[0]
+        if slice_files.mounted_path(first.location) and slice_files.is_flat(fields):
+            names = [*first.partition_by, "table_folder", *(field.name for field in fields)]
+            return stage(_real_rows(first._files(tables), fields).select(*names))
         top_level = "" if first.run_date else f"/{first.partition_by[0]}=*"
         rows = first.spark.read.options(**_VERIFY_PAGES).load(
             [table._visible.path + top_level for table in tables],
@@ -161,6 +201,7 @@ class JsonLines(_Partitioned):
         The number ``part``, by default taken from the position, cuts a large slice into pieces that
         different tasks write. A line break in valid JSON is white space, and gives way to a blank.
         """
+        root = self._free_root(docs, scope)
         docs, scope = self._dated(docs), self._dated(scope)
         if "part" not in docs.columns:
             docs = docs.withColumn("part", F.floor(F.col("pos") / RECORDS_PER_FILE))
@@ -174,7 +215,11 @@ class JsonLines(_Partitioned):
         if scope is not None:
             is_empty = F.bool_and(value == "").over(Window.partitionBy(*piece))
             lines = lines.withColumn("is_empty", is_empty).where((value != "") | F.col("is_empty"))
-        self._overwriter(lines.select(*self.partition_by, value).write).text(self.location.path)
+        lines = lines.select(*self.partition_by, value)
+        if root:
+            slice_files.write_new(lines, root, self.partition_by, "txt")
+        else:
+            self._overwriter(lines.write).text(self.location.path)
 
     def read(self, stream: bool = False) -> DataFrame:
         """The records, optionally as a stream of the files as they land.
@@ -189,3 +234,8 @@ class JsonLines(_Partitioned):
         lines = self._scan("text", StructField("value", StringType()), stream=stream)
         records = lines.where(line != "").withColumns({"pos": pos, "doc": doc})
         return records.select(*self.partition_by, "pos", "doc")
+
+
+def _real_rows(files: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    rows = slice_files.read_parquet(files, [*fields, _PLACEHOLDER_FIELD])
+    return rows.where(F.col(PLACEHOLDER).isNull())
