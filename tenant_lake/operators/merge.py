@@ -49,20 +49,18 @@ def merge_new_rows(stored: DataFrame | None, incoming: DataFrame, key: Sequence[
     return union_by_name([stored, new_rows(incoming, stored, key)])
 
 
-def not_yet_in(
-    table: AppendTable, incoming: DataFrame, key: Sequence[str], offered: DataFrame | None = None
-) -> DataFrame:
+def not_yet_in(table: AppendTable, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The incoming rows whose key a table lacks; all of them if it does not exist yet.
 
     If the table has an index on that key, its stored keys are neither shuffled nor sorted. The
-    incoming keys are then read several times: from ``offered``, if that has them more cheaply.
+    incoming keys are then read several times.
     """
     if not table.exists():
         return incoming
     index = table.index_on(key)
     if index is None:
         return new_rows(incoming, table.read(), key)
-    return index.unknown(incoming, incoming if offered is None else offered, table.without_replaced)
+    return index.unknown(incoming, table.without_replaced)
 
 
 def insert_new(table: AppendTable, incoming: DataFrame, key: Sequence[str]) -> int:
@@ -78,6 +76,12 @@ def first_of_new_keys(
 ) -> DataFrame:
     """For each key that a table lacks, one incoming row: the first by ``order``.
 
-    Each task sends at most one row of a key into a shuffle, however hot the key is.
+    Each task sends at most one row of a key into a shuffle, however hot the key is. With an index
+    the rows are shuffled only once: a stored key joins its group as a row that comes before all.
     """
-    return not_yet_in(table, first_row(incoming, key, order), key, incoming)
+    index = table.index_on(key)
+    if index is None:
+        return not_yet_in(table, first_row(incoming, key, order), key)
+    stored = index.known(incoming, table.without_replaced).withColumn("_is_new", F.lit(False))
+    rivals = incoming.withColumn("_is_new", F.lit(True)).unionByName(stored, True)
+    return first_row(rivals, key, ["_is_new", *order]).where("_is_new").drop("_is_new")

@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from tenant_lake.operators.joins import shuffled
+from tenant_lake.session import shuffle_width
 from tenant_lake.sources.location import Location
 from tenant_lake.sources.schemas import LOAD_NO
 
@@ -73,7 +75,8 @@ class KeyIndex:
                 buckets *= 2
             runs = self._runs_to_keep(n_rows) if buckets == self.buckets else []
             absorbed = self.runs[len(runs) :]
-            entries = self._entries(rows).distinct().withColumn(LOAD_NO, F.lit(load_no))
+            keys = rows.select(*self.key).distinct()
+            entries = self._entries(keys).withColumn(LOAD_NO, F.lit(load_no))
             if absorbed:
                 entries = entries.union(self._read(absorbed))
             self._write(entries, buckets, target)
@@ -82,29 +85,49 @@ class KeyIndex:
         state = {"key": self.key, "date_column": self.date_column, "buckets": buckets, "runs": runs}
         target.add_file(STATE, json.dumps(state))
 
-    def unknown(
-        self, rows: DataFrame, offered: DataFrame, live: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
+    def unknown(self, rows: DataFrame, live: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The ``rows`` whose key is not among the entries that ``live`` keeps. Null matches null.
 
-        ``offered`` has at least the keys of ``rows``, and is read twice. If they are too many for a
-        hash table per bucket, they outnumber the stored ones, and both are simply shuffled.
+        Their keys are read twice more. If they are too many for a hash table per bucket, they
+        outnumber the stored ones, and both are simply shuffled.
         """
-        probes = self._entries(offered)
-        extent = F.count("*"), F.min("client"), F.max("client"), F.collect_set("key_month")
-        count, first_client, last_client, months = probes.agg(*extent).first()
-        runs = [run._replace(months=sorted({*run.months} & {*months})) for run in self.runs]
-        if not any(run.months for run in runs):
+        stored, fits = self._within_reach(rows)
+        if stored is None:
             return rows
-        stored = self._read(runs).where(F.col("client").between(first_client, last_client))
-        if count > self.buckets * KEYS_PER_BUCKET:
-            known = live(stored).select("_digest").repartition("_digest")
-        else:
-            digests = probes.select("_digest").distinct().repartition(self.buckets, "_digest")
+        if fits:
+            digests = self._probes(rows, self.buckets).select("_digest")
             matches = stored.join(digests.hint("shuffle_hash"), "_digest", "left_semi")
             known = live(matches).select("_digest").hint("shuffle_hash")
+        else:
+            known = live(stored).select("_digest").repartition("_digest")
         return rows.join(known, self._digest() == F.col("_digest"), "left_anti")
 
+    def known(self, offered: DataFrame, live: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The keys of ``offered``, which is read twice, among the entries that ``live`` keeps."""
+        stored, fits = self._within_reach(offered)
+        if stored is None:
+            return offered.select(*self.key).limit(0)
+        if fits:
+            probes = self._probes(offered, self.buckets).hint("shuffle_hash")
+        else:
+            probes = shuffled(self._probes(offered, shuffle_width(offered.sparkSession)))
+        return live(stored.join(probes, "_digest")).select("_key.*")
+
+    def _within_reach(self, offered: DataFrame) -> tuple[DataFrame | None, bool]:
+        """The entries of the offered months and tenants, and whether the offer fits the buckets."""
+        extent = F.count("*"), F.min("client"), F.max("client"), F.collect_set("key_month")
+        count, first_client, last_client, months = self._entries(offered).agg(*extent).first()
+        runs = [run._replace(months=sorted({*run.months} & {*months})) for run in self.runs]
+        if not any(run.months for run in runs):
+            return None, True
+        stored = self._read(runs).where(F.col("client").between(first_client, last_client))
+        return stored, count <= self.buckets * KEYS_PER_BUCKET
+
+    def _probes(self, offered: DataFrame, width: int) -> DataFrame:
+        """Each distinct ``_key``, placed by its ``_digest``. Only keys travel, as they compress."""
+        keys = offered.select(*self.key).distinct().repartition(width, self._digest())
+        return keys.select(self._digest().alias("_digest"), F.struct(*self.key).alias("_key"))
+
     def _runs_to_keep(self, n_rows: int) -> list[Run]:
         """Once there is no room, the new run takes in every run not much larger than it has got."""
         kept = list(self.runs)

@@ -30,6 +30,8 @@ REQUIRED = {
     "usage_records": ["client", "subscription_id", "usage_ts"],
 }
 
+LINES_PER_FILE = 100_000
+
 # Takes the lake and a batch, and its ``BatchId`` too if the stream is ``numbered``.
 Handler = Callable[..., None]
 
@@ -53,8 +55,12 @@ class Inbox:
     folder: str
 
     def deliver(self, rows: DataFrame) -> None:
-        """Put rows into the inbox, with their times to the microsecond."""
-        rows.write.json(self.folder, "append", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        """Put rows into the inbox, with their times to the microsecond.
+
+        The files are compressed to about a tenth. One task must read each, so they are kept short.
+        """
+        writer = rows.write.options(compression="gzip", maxRecordsPerFile=LINES_PER_FILE)
+        writer.json(self.folder, "append", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
 
     def feed(
         self,
