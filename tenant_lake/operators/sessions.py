@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenant_lake.functions import dates
+from tenant_lake.functions.expressions import unnest
 from tenant_lake.keys import USER
 from tenant_lake.operators.joins import join_on
 from tenant_lake.session import materialize
@@ -19,29 +20,34 @@ def sessionize(views: DataFrame, gap: timedelta = GAP) -> DataFrame:
     """One row per session, which goes on while the next view comes within ``gap``, inclusive.
 
     Views in one slot as wide as the gap always share a session. So only slots are put in order,
-    48 per user and day at most, even for a robot that makes a third of all views.
+    48 per user and day at most, even for a robot that makes a third of all views. Only those that
+    continue a session have to be told its start.
     """
     slot, time = [*USER, "slot"], F.col("creation_time")
-    first, last = F.min("first").alias("first"), F.max("last").alias("last")
     visits = materialize(
-        views.groupBy(*USER, dates.time_slot(time, gap).alias("slot"), "object_id").agg(
-            F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("views")
+        views.groupBy(*USER, dates.time_slot(time, gap).alias("slot")).agg(
+            F.min(time).alias("first"),
+            F.max(time).alias("last"),
+            F.count("*").alias("views"),
+            F.collect_set("object_id").alias("reports"),
         )
     )
     in_order = Window.partitionBy(*USER).orderBy("slot")
     goes_on = F.col("first") <= F.lag("last").over(in_order) + gap
-    starts = (
-        visits.groupBy(*slot)
-        .agg(first, last)
-        .withColumn("opening", F.when(goes_on, None).otherwise(F.col("first")))
-        .select(*slot, F.max("opening").over(in_order).alias("session_start"))
+    continued = (
+        visits.withColumn("opening", F.when(goes_on, None).otherwise(F.col("first")))
+        .withColumn("session_start", F.max("opening").over(in_order))
+        .where(F.col("opening").isNull())
+        .select(*slot, "session_start")
     )
+    placed = join_on(visits, continued, slot, "left")
+    placed = placed.withColumn("session_start", F.coalesce("session_start", "first"))
     return (
-        join_on(visits, starts, slot)
+        unnest(placed, "reports", "index", "object_id", outer=True)
         .groupBy(*USER, "session_start")
         .agg(
             F.max("last").alias("session_end"),
-            F.sum("views").alias("view_count"),
+            F.sum(F.when(F.zeroifnull("index") == 0, F.col("views"))).alias("view_count"),
             F.count_distinct("object_id").alias("report_count"),
         )
     )
