@@ -96,12 +96,12 @@ class AppendTable(_Loaded):
         self._finish(load_no)
         return n_rows
 
-    def append_once(self, rows: DataFrame, batch: str) -> int:
+    def append_once(self, rows: DataFrame, batch: str, rebalance: bool = True) -> int:
         """Add ``rows`` unless a batch of that name is stored. No stored row is compared."""
         mark = f"{BATCH}{batch}"
         if stored := self.loads(mark):
             return self.read(stored).count()
-        load_no, n_rows = self._add(rows)
+        load_no, n_rows = self._add(rows, rebalance)
         self._finish(load_no, mark)
         return n_rows
 
