@@ -144,7 +144,7 @@ def stored_counts(lake: Lake) -> DataFrame:
     if dimensions := [table for table in lake.dimensions().stored() if table.has_slices()]:
         rows = ParquetTable.read_together(dimensions, StructField("collection_name", StringType()))
         labels.append(_labelled(rows, "dimension", F.col("collection_name")))
-    return _counts(labels)
+    return stage(_counts(labels))
 
 
 def write_scan_tables(

@@ -167,11 +167,12 @@ class ParquetTable(_Partitioned):
 
         The tables must lie side by side, be sliced alike and have slices. They are listed by one
         job and read by one scan, where a union would start a listing for each table and run date.
+        On a mounted disk every use lists them anew, so store what is made of the rows.
         """
         first = tables[0]
         if slice_files.mounted_path(first.location) and slice_files.is_flat(fields):
             names = [*first.partition_by, "table_folder", *(field.name for field in fields)]
-            return stage(_real_rows(first._files(tables), fields).select(*names))
+            return _real_rows(first._files(tables), fields).select(*names)
         top_level = "" if first.run_date else f"/{first.partition_by[0]}=*"
         rows = first.spark.read.options(**_VERIFY_PAGES).load(
             [table._visible.path + top_level for table in tables],

@@ -13,7 +13,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import chain, groupby, pairwise
+from itertools import chain, groupby, pairwise, starmap
 from operator import itemgetter
 from urllib.parse import unquote
 
@@ -34,6 +34,10 @@ from tenant_lake.sources.tasks import Record, for_each_row
 ROW_GROUP_BYTES = 64 * 2**20
 BATCH_ROWS = 4096
 BATCH_FILES = 256
+BUFFER_BYTES = 2**16
+
+# For fewer rows, setting up a dictionary for each column takes longer than writing the values.
+DICTIONARY_ROWS = 256
 
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -117,8 +121,10 @@ def _write_slices(
         for batch in batches:
             ends = (pc.run_end_encode(batch[key]).run_ends.to_pylist() for key in by)
             data = batch.drop_columns(by)
-            for start, end in pairwise(sorted({0}.union(*ends))):
-                folder = "/".join(_folder(key, batch[key][start].as_py()) for key in by)
+            edges = sorted({0}.union(*ends))
+            values = batch.select(by).take(pa.array(edges[:-1], pa.int64())).to_pylist()
+            for its_values, (start, end) in zip(values, pairwise(edges)):
+                folder = "/".join(starmap(_folder, its_values.items()))
                 yield folder, data.slice(start, end - start)
 
     name, total = f"part-{TaskContext.get().partitionId():05d}-{suffix}", 0
@@ -132,20 +138,30 @@ def _write_slices(
 
 
 def _write_parquet(path: str, batches: Iterator[pa.RecordBatch]) -> int:
-    first, total = next(batches), 0
+    groups, total = _row_groups(batches), 0
+    first = next(groups)
     options = {"compression": "snappy", "write_page_checksum": True, "store_schema": False}
-    with pa.OSFile(path, "wb") as sink, pq.ParquetWriter(sink, first.schema, **options) as file:
-        pending, size = [], 0
-        for batch in chain([first], batches):
-            if size >= ROW_GROUP_BYTES:
-                file.write_table(pa.Table.from_batches(pending))
-                pending, size = [], 0
-            pending.append(batch)
-            size, total = size + batch.nbytes, total + len(batch)
-        file.write_table(pa.Table.from_batches(pending))
+    options["use_dictionary"] = len(first) >= DICTIONARY_ROWS
+    with (
+        pa.BufferedOutputStream(pa.OSFile(path, "wb"), BUFFER_BYTES) as sink,
+        pq.ParquetWriter(sink, first.schema, **options) as file,
+    ):
+        for group in chain([first], groups):
+            file.write_table(group)
+            total += len(group)
     return total
 
 
+def _row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    pending, size = [], 0
+    for batch in batches:
+        if pending and (size := size + pending[-1].nbytes) >= ROW_GROUP_BYTES:
+            yield pa.Table.from_batches(pending)
+            pending, size = [], 0
+        pending.append(batch)
+    yield pa.Table.from_batches(pending)
+
+
 def _write_lines(path: str, batches: Iterator[pa.RecordBatch]) -> int:
     total = 0
     with open(path, "wb") as file:

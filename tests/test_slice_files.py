@@ -10,7 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tenant_lake.plans import silver
+from tenant_lake.sources import partitioned
 from tests.builders import DAY_1, DAY_2, at, bag, table
+from tests.plans import passed_to
 
 ROWS = "client string, run_date date, n int, time timestamp, day date, cost decimal(38,12)"
 CLIENTS = ["acme", "", "a b+c", "100%41", "é/中:=", "\t\"#'*?\\{[]^}", "_x"]
@@ -43,3 +46,16 @@ def test_a_slice_of_many_batches_comes_back_whole(spark, lake):
     assert stored.replace(spark.range(25_300).withColumn("client", client)) == 25_300
     assert bag(stored.gather(), "id") == bag(range(25_300))
     assert stored.gather(F.col("client") != "large").count() == 300
+
+
+def test_small_slices_get_no_dictionary_and_are_counted_without_a_copy(spark, lake):
+    stored = lake.on(DAY_1).silver("users")
+    client = F.when(F.col("id") < 3, "small").otherwise("large").alias("client")
+    stored.replace(spark.range(1003).select(client, F.lit("ann").alias("name")))
+    files = map(pq.read_metadata, Path(stored.location.path).rglob("*.parquet"))
+    coded = {file.num_rows: file.row_group(0).column(0).has_dictionary_page for file in files}
+    assert coded == {3: False, 1000: True}
+    with passed_to(partitioned, "stage") as copies:
+        counts = silver.stored_counts(lake)
+    assert not copies
+    assert bag(counts, "client", "row_count") == bag([("small", 3), ("large", 1000)])
