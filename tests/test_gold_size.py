@@ -6,7 +6,7 @@ from tenant_lake.operators.normalize import stamp
 from tenant_lake.plans import gold
 from tenant_lake.plans.silver import Feed
 from tenant_lake.sources.loads import AppendTable
-from tests.builders import delivery
+from tests.builders import bag, delivery
 from tests.plans import passed_to, plan_of
 
 
@@ -16,3 +16,14 @@ def test_the_new_keys_of_a_load_are_not_broadcast(lake, make_inputs):
     with passed_to(AppendTable, "append") as appended:
         _, inserted = gold.merge_table(lake, gold.ACTIVITIES, offered)
     assert inserted == 1 and "Broadcast" not in plan_of(appended[0])
+
+
+def test_the_rows_of_dates_that_bring_nothing_new_are_not_joined(lake, make_inputs):
+    rows = [delivery(f"e{day}", f"2024-03-0{day} 10:00") for day in (1, 2, 3)]
+    offered = stamp(Feed.of_deliveries(make_inputs(activity_events=rows)["activity_events"]).rows)
+    gold.merge_table(lake, gold.ACTIVITIES, offered.where("event_id = 'e2'"))
+    with passed_to(gold, "join_on") as sides:
+        counts, inserted = gold.merge_table(lake, gold.ACTIVITIES, offered)
+    assert bag(sides[0], "event_id") == bag(["e1", "e3"])
+    assert inserted == 2 and sum(bag(counts, "rows_offered").elements()) == 3
+    assert gold.merge_table(lake, gold.ACTIVITIES, offered)[1] == 0
