@@ -14,6 +14,7 @@ from tenant_lake.session import materialize, shuffle_width
 BROADCAST_BYTES = 32 * 2**20
 ROW_OVERHEAD_BYTES = 32
 TILE_ROWS = 1000
+SIEVE_WORDS = 2**19
 
 
 def join_on(
@@ -58,6 +59,21 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def may_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All the ``rows`` whose keys are among those of ``others``, and some more, with no shuffle.
+
+    Each key of ``others`` sets one bit in a sieve of at most ``SIEVE_WORDS`` words, which is
+    broadcast. The fuller it is, the more rows pass in vain, so an exact join has to follow. The
+    keys must have the same types on both sides.
+    """
+    place = F.pmod(F.xxhash64(*keys), F.lit(64 * SIEVE_WORDS))
+    word, bit = F.shiftright(place, 6), (place % 64).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    sieve = others.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def fan_out_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from tenant_lake.functions import dates
 from tenant_lake.keys import USER
 from tenant_lake.operators import events, sessions
 from tenant_lake.operators.events import EVENT
-from tenant_lake.operators.joins import fan_out_join, join_on
+from tenant_lake.operators.joins import fan_out_join, join_on, may_match
 from tenant_lake.operators.merge import first_of_new_keys, insert_new
 from tenant_lake.plans import gold
 from tenant_lake.session import materialize, run_together
@@ -140,14 +140,16 @@ def update_sessions(lake: Lake, batch: DataFrame) -> None:
 
 
 def add_pairs(lake: Lake, batch: DataFrame) -> None:
-    """Match by half-hour slot: a view can only precede an export of its own slot or the next."""
-    ledger, slot = lake.ledger("exports_after_views"), F.col("slot")
-    batch = batch.withColumn("slot", dates.time_slot("creation_time", EXPORT_WINDOW))
-    _remember(ledger, batch, "user_id", "object_id", "slot")
+    """Match by half-hour slot: a view can only precede an export of its own slot or the next.
+
+    Views with no export near them are left out before anything is shuffled.
+    """
+    ledger = lake.ledger("exports_after_views")
+    _remember(ledger, batch, "user_id", "object_id")
     use, is_export = [*USER, "object_id"], F.col("activity") == events.EXPORT
+    slot, group = dates.time_slot("creation_time", EXPORT_WINDOW), [*use, "slot"]
     touched = batch.where(events.is_view() | is_export)
-    nearby = ledger.read().where(_near(touched, EXPORT_WINDOW))
-    nearby = materialize(nearby.where(events.is_view() | is_export).dropna(subset=use))
+    nearby = ledger.read().where(_near(touched, EXPORT_WINDOW)).dropna(subset=use)
 
     def side(name: str, is_side: Column, slots: Column) -> DataFrame:
         return nearby.where(is_side).select(
@@ -157,11 +159,11 @@ def add_pairs(lake: Lake, batch: DataFrame) -> None:
             F.explode(slots).alias("slot"),
         )
 
-    exports = side("export", is_export, F.array(slot - 1, slot))
-    views = side("view", events.is_view(), F.array(slot))
+    exports = materialize(side("export", is_export, F.array(slot - 1, slot)))
+    views = materialize(may_match(side("view", events.is_view(), F.array(slot)), exports, group))
     export_time, key = F.col("export_time"), ["client", "export_id", "view_id"]
     pairs = (
-        fan_out_join(exports, views, [*use, "slot"])
+        fan_out_join(exports, views, group)
         .where(F.col("view_time").between(export_time - EXPORT_WINDOW, export_time))
         .select(*key, "user_id", F.col("object_id").alias("report_id"), export_time, "view_time")
     )

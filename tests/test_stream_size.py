@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import gzip
 
-from tenant_lake.operators import merge
+import pytest
+
+from tenant_lake.operators import joins, merge
 from tenant_lake.operators.events import EVENT
-from tenant_lake.streaming import files
+from tenant_lake.streaming import activities, files
 from tests.builders import bag, delivery, table
-from tests.plans import plan_of
+from tests.plans import passed_to, plan_of
 
 
 def test_deliveries_are_short_compressed_files(spark, tmp_path, monkeypatch):
@@ -27,3 +29,17 @@ def test_first_deliveries_are_not_shuffled_again_to_meet_the_stored_keys(spark,
     plan = plan_of(new)
     assert "Join" not in plan[: plan.index("Window")]
     assert bag(new) == bag([first])
+
+
+@pytest.mark.parametrize("is_sieve_full", [False, True])
+def test_only_views_near_an_export_are_shuffled(spark, lake, monkeypatch, is_sieve_full):
+    if is_sieve_full:
+        monkeypatch.setattr(joins, "SIEVE_WORDS", 1)
+    time = "2024-03-01 10:00"
+    rows = [delivery(f"v{n}", time, object_id=f"r{n}") for n in range(400)]
+    rows += [delivery(f"x{n}", time, None, "ExportReport", object_id=f"r{n}") for n in range(200)]
+    with passed_to(activities, "fan_out_join") as sides:
+        activities.add_pairs(lake, table(spark, "activity_events", rows))
+    assert (sides[1].count() > 200) == is_sieve_full
+    pairs = activities.export_pairs(lake).read()
+    assert bag(pairs, "export_id", "view_id") == bag((f"x{n}", f"v{n}") for n in range(200))
