@@ -4,8 +4,9 @@ Keys are kept as SHA-256 digests in a few *runs*: Parquet folders that Spark buc
 sorts by tenant, with a subfolder per month if the key holds a date. A merge reads only the months
 and the range of tenants that it offers, and streams them past a hash table of its own keys.
 
-Each load adds a run. It absorbs the newest runs once there are too many, and all of them when the
-buckets have to double, so the files stay few and a key is rewritten only a few times.
+Each load adds a run. It absorbs the newest runs once there are too many, so the files stay few and
+a key is rewritten only a few times. The buckets double as the keys grow, but only for new runs: an
+older one keeps its own until it is absorbed.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -42,6 +44,7 @@ class Run(NamedTuple):
     load_no: int
     n_rows: int
     months: list[int]
+    buckets: int | None = None
 
 
 @dataclass(frozen=True)
@@ -65,63 +68,74 @@ class KeyIndex:
         if not file.exists():
             return None
         state = json.loads(file.read_text())
-        return cls(table / FOLDER, **state | {"runs": [Run(*run) for run in state["runs"]]})
+        runs = [Run(*run) for run in state["runs"]]
+        runs = [run._replace(buckets=run.buckets or state["buckets"]) for run in runs]
+        return cls(table / FOLDER, **state | {"runs": runs})
 
-    def add(self, load_no: int, rows: DataFrame, n_rows: int) -> None:
-        """Write the index as it is with a load's rows."""
+    def add(self, load_no: int, rows: DataFrame, n_rows: int, unique: bool = False) -> None:
+        """Write the index as it is with a load's rows; ``unique`` if no key repeats among them."""
         buckets, runs, target = self.buckets, self.runs, self.folder / str(load_no)
         if n_rows:
             while buckets * KEYS_PER_BUCKET < n_rows + sum(run.n_rows for run in runs):
                 buckets *= 2
-            runs = self._runs_to_keep(n_rows) if buckets == self.buckets else []
+            runs = self._runs_to_keep(n_rows)
             absorbed = self.runs[len(runs) :]
-            keys = rows.select(*self.key).distinct()
+            keys = rows if unique else rows.select(*self.key).distinct()
             entries = self._entries(keys).withColumn(LOAD_NO, F.lit(load_no))
-            if absorbed:
-                entries = entries.union(self._read(absorbed))
-            self._write(entries, buckets, target)
+            self._write(_union([entries, *self._read(absorbed).values()]), buckets, target)
             months = [int(name.partition("=")[2]) for name in target.names()]
-            runs = [*runs, Run(load_no, n_rows + sum(run.n_rows for run in absorbed), months)]
+            n_rows += sum(run.n_rows for run in absorbed)
+            runs = [*runs, Run(load_no, n_rows, months, buckets)]
         state = {"key": self.key, "date_column": self.date_column, "buckets": buckets, "runs": runs}
         target.add_file(STATE, json.dumps(state))
 
     def unknown(self, rows: DataFrame, live: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The ``rows`` whose key is not among the entries that ``live`` keeps. Null matches null.
 
-        Their keys are read twice more. If they are too many for a hash table per bucket, they
+        Their keys are read several times. Where they are too many for a hash table per bucket, they
         outnumber the stored ones, and both are simply shuffled.
         """
-        stored, fits = self._within_reach(rows)
-        if stored is None:
+        bucketed, outnumbered = self._within_reach(rows)
+        if not bucketed and not outnumbered:
             return rows
-        if fits:
-            digests = self._probes(rows, self.buckets).select("_digest")
-            matches = stored.join(digests.hint("shuffle_hash"), "_digest", "left_semi")
-            known = live(matches).select("_digest").hint("shuffle_hash")
-        else:
-            known = live(stored).select("_digest").repartition("_digest")
+        matches = list(outnumbered)
+        for buckets, stored in bucketed.items():
+            digests = self._probes(rows, buckets).select("_digest")
+            matches.append(stored.join(digests.hint("shuffle_hash"), "_digest", "left_semi"))
+        known = live(_union(matches)).select("_digest")
+        known = known.repartition("_digest") if outnumbered else known.hint("shuffle_hash")
         return rows.join(known, self._digest() == F.col("_digest"), "left_anti")
 
     def known(self, offered: DataFrame, live: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The keys of ``offered``, which is read twice, among the entries that ``live`` keeps."""
-        stored, fits = self._within_reach(offered)
-        if stored is None:
+        """The keys of ``offered``, read several times, among the entries that ``live`` keeps."""
+        bucketed, outnumbered = self._within_reach(offered)
+        if not bucketed and not outnumbered:
             return offered.select(*self.key).limit(0)
-        if fits:
-            probes = self._probes(offered, self.buckets).hint("shuffle_hash")
-        else:
+        matches = [
+            stored.join(self._probes(offered, buckets).hint("shuffle_hash"), "_digest")
+            for buckets, stored in bucketed.items()
+        ]
+        if outnumbered:
             probes = shuffled(self._probes(offered, shuffle_width(offered.sparkSession)))
-        return live(stored.join(probes, "_digest")).select("_key.*")
+            matches.append(_union(outnumbered).join(probes, "_digest"))
+        return live(_union(matches)).select("_key.*")
 
-    def _within_reach(self, offered: DataFrame) -> tuple[DataFrame | None, bool]:
-        """The entries of the offered months and tenants, and whether the offer fits the buckets."""
+    def _within_reach(self, offered: DataFrame) -> tuple[dict[int, DataFrame], list[DataFrame]]:
+        """The entries of the offered months and tenants.
+
+        First those whose buckets the offer fits, by their number of buckets, and then the others.
+        """
         extent = F.count("*"), F.min("client"), F.max("client"), F.collect_set("key_month")
         count, first_client, last_client, months = self._entries(offered).agg(*extent).first()
         runs = [run._replace(months=sorted({*run.months} & {*months})) for run in self.runs]
-        if not any(run.months for run in runs):
-            return None, True
-        stored = self._read(runs).where(F.col("client").between(first_client, last_client))
-        return stored, count <= self.buckets * KEYS_PER_BUCKET
+        bucketed, outnumbered = {}, []
+        for buckets, entries in self._read([run for run in runs if run.months]).items():
+            stored = entries.where(F.col("client").between(first_client, last_client))
+            if count <= buckets * KEYS_PER_BUCKET:
+                bucketed[buckets] = stored
+            else:
+                outnumbered.append(stored)
+        return bucketed, outnumbered
 
     def _probes(self, offered: DataFrame, width: int) -> DataFrame:
         """Each distinct ``_key``, placed by its ``_digest``. Only keys travel, as they compress."""
@@ -155,12 +169,19 @@ class KeyIndex:
         with self._catalog_name() as name:
             writer.sortBy("client", "_digest").saveAsTable(name, "parquet", path=target.uri())
 
-    def _read(self, runs: Sequence[Run]) -> DataFrame:
+    def _read(self, runs: Sequence[Run]) -> dict[int, DataFrame]:
+        """The entries of the runs, as one table for each number of buckets."""
+        return {
+            buckets: self._table([run for run in runs if run.buckets == buckets], buckets)
+            for buckets in sorted({run.buckets for run in runs})
+        }
+
+    def _table(self, runs: Sequence[Run], buckets: int) -> DataFrame:
         folders = ",".join(f"{run.load_no}/month={month}" for run in runs for month in run.months)
         with self._catalog_name() as name:
             self.folder.spark.sql(
                 f"CREATE TABLE {name} ({_ENTRY}) USING parquet "
-                f"CLUSTERED BY (_digest) INTO {self.buckets} BUCKETS LOCATION {{folders}}",
+                f"CLUSTERED BY (_digest) INTO {buckets} BUCKETS LOCATION {{folders}}",
                 folders=f"{self.folder.uri()}/{{{folders}}}",
             )
             return self.folder.spark.table(name)
@@ -173,3 +194,7 @@ class KeyIndex:
             yield name
         finally:
             self.folder.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _union(tables: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda first, second: first.union(second), tables)

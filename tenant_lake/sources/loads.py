@@ -86,13 +86,16 @@ class AppendTable(_Loaded):
     Every write stores all its rows or none, and returns their number.
     """
 
-    def append(self, rows: DataFrame, rebalance: bool = True, key: Sequence[str] = ()) -> int:
+    def append(
+        self, rows: DataFrame, rebalance: bool = True, key: Sequence[str] = (), unique: bool = False
+    ) -> int:
         """Add ``rows``. A table that is created with a ``key`` keeps an index of it from then on.
 
         Rebalancing packs them into files of a good size. That shuffle can be left out for rows
-        that are nearly all that came out of the shuffle before.
+        that are nearly all that came out of the shuffle before. Rows whose keys are known to be
+        ``unique`` save the index a shuffle.
         """
-        load_no, n_rows = self._add(rows, rebalance, key)
+        load_no, n_rows = self._add(rows, rebalance, key, unique)
         self._finish(load_no)
         return n_rows
 
@@ -157,7 +160,7 @@ class AppendTable(_Loaded):
         return join_on(rows, replaced, ["client"], "left_anti", is_older)
 
     def _add(
-        self, rows: DataFrame, rebalance: bool = True, key: Sequence[str] = ()
+        self, rows: DataFrame, rebalance: bool = True, key: Sequence[str] = (), unique: bool = False
     ) -> tuple[int, int]:
         index = self._index()
         if key and index is None and not self.exists():
@@ -166,7 +169,7 @@ class AppendTable(_Loaded):
         packed = rows.hint("rebalance", *self.partition_by) if rebalance else rows
         load_no, n_rows = self._write(packed)
         if index is not None:
-            index.add(load_no, self.read([load_no]), n_rows)
+            index.add(load_no, self.read([load_no]), n_rows, unique)
         return load_no, n_rows
 
     def _stored(self, loads: Sequence[int]) -> DataFrame:

@@ -83,7 +83,8 @@ def add_events(lake: Lake, batch: DataFrame, *places: str) -> None:
     """Insert the first delivery of each unseen event; ``places`` order those of one landing."""
     fact = lake.gold(gold.ACTIVITIES.name)
     unseen = first_of_new_keys(fact, batch, EVENT, "landed_at", *places).drop(*places)
-    fact.append(unseen.withColumn("dwh_date", F.to_date("landed_at")), rebalance=False, key=EVENT)
+    stamped = unseen.withColumn("dwh_date", F.to_date("landed_at"))
+    fact.append(stamped, rebalance=False, key=EVENT, unique=True)
 
 
 def add_extracted(lake: Lake, batch: DataFrame) -> None:
@@ -179,7 +180,7 @@ def _remember(ledger: AppendTable, batch: DataFrame, *columns: str) -> None:
     unseen = first_of_new_keys(ledger, batch, EVENT, "landed_at")
     entries = unseen.select(*EVENT, "creation_time", "activity", *columns)
     entries = entries.withColumn("day", F.to_date("creation_time")).sortWithinPartitions("day")
-    ledger.append(entries, rebalance=False, key=EVENT)
+    ledger.append(entries, rebalance=False, key=EVENT, unique=True)
 
 
 def _time_span(rows: DataFrame, column: str) -> tuple[Column, Column]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from datetime import date
 
@@ -82,3 +83,30 @@ def test_a_replaced_tenants_keys_can_enter_again(spark, lake, indexed_key):
     assert stored.compact(KEY) == 4 and stored.index_on(KEY) is not None
     assert merge.insert_new(stored, table(spark, ROWS, rows), KEY) == 0
     assert bag(stored.read()) == bag(rows)
+
+
+def test_more_buckets_rewrite_no_key_and_all_runs_are_still_searched(spark, lake, monkeypatch):
+    monkeypatch.setattr(key_index, "KEYS_PER_BUCKET", 2)
+    stored = lake.gold("fact_t")
+
+    def rows(numbers):
+        return table(spark, ROWS, [("acme", MARCH, number) for number in numbers])
+
+    for first in (0, 6, 12):
+        stored.append(rows(range(first, first + 6)), key=KEY)
+    runs = stored.index_on(KEY).runs
+    assert [run.n_rows for run in runs] == [6, 6, 6]
+    assert [run.buckets for run in runs] == [4, 8, 16]
+    for numbers in ([0, 6, 12, 18], range(0, 19, 2)):
+        assert bag(merge.not_yet_in(stored, rows(numbers), KEY), "n") == bag([18])
+        assert bag(merge.first_of_new_keys(stored, rows(numbers), KEY), "n") == bag([18])
+    monkeypatch.setattr(key_index, "MAX_RUNS", 3)
+    assert merge.insert_new(stored, rows(range(24)), KEY) == 6
+    assert [run.n_rows for run in stored.index_on(KEY).runs] == [24]
+    assert bag(merge.not_yet_in(stored, rows(range(25)), KEY), "n") == bag([24])
+
+
+def test_runs_that_were_stored_without_their_buckets_have_those_of_their_index(lake):
+    state = {"key": KEY, "date_column": "day", "buckets": 8, "runs": [[1, 5, [202403]]]}
+    (lake.root / f"{key_index.FOLDER}/1").add_file(key_index.STATE, json.dumps(state))
+    assert KeyIndex.after(lake.root, 1).runs == [Run(1, 5, [202403], 8)]
