@@ -197,13 +197,18 @@ class UpsertTable(_Loaded):
         self.key = list(key)
         self.compact_every = compact_every
 
-    def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
-        """Store ``rows`` in place of those with their keys or with the keys in ``delete``."""
+    def upsert(
+        self, rows: DataFrame, delete: DataFrame | None = None, rebalance: bool = True
+    ) -> None:
+        """Store ``rows`` in place of those with their keys or with the keys in ``delete``.
+
+        Rows that have just come out of a shuffle need no rebalancing into files of a good size.
+        """
         changes = StoredSchema(self.location).admit(rows)
         if delete is not None:
             deletions = delete.select(*self.key, F.lit(True).alias(DELETED))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        self._finish(self._write(changes.hint("rebalance"))[0])
+        self._finish(self._write(changes.hint("rebalance") if rebalance else changes)[0])
         if len(loads := self.live_loads()) > self.compact_every:
             last_copy, *later = (self._folder(load_no).size() for load_no in loads)
             if 2 * sum(later) >= last_copy:

@@ -101,17 +101,18 @@ def update_hours(lake: Lake, batch: DataFrame) -> None:
     ledger, hour = lake.ledger("hourly_views"), F.date_trunc("hour", "creation_time")
 
     def count() -> None:
-        in_time = batch.where(_is_in_time()).withColumn("hour_start", hour)
-        _remember(ledger, in_time, "workspace_id", "hour_start")
+        in_time, time = batch.where(_is_in_time()), F.col("creation_time")
+        _remember(ledger, in_time, "workspace_id")
         touched = in_time.where(events.is_view())
-        hours = touched.select(*HOUR).distinct()
-        counts = (
-            ledger.read()
-            .where(events.is_view() & _near(touched, timedelta(hours=1)))
-            .groupBy(*HOUR)
-            .agg(F.count("*").alias("view_count"), F.max("creation_time").alias("last_view"))
-        )
-        hourly_views(lake).upsert(join_on(counts, hours, HOUR, "left_semi"))
+        views = ledger.read().where(events.is_view() & _near(touched, timedelta(hours=1)))
+        views = views.withColumn("hour_start", hour).select(*HOUR, time)
+        # A row without a time marks its hour as touched, so one shuffle both counts and chooses.
+        marks = touched.withColumn("hour_start", hour).select(*HOUR, F.lit(None))
+        totals = F.count(time).alias("view_count"), F.max(time).alias("last_view")
+        is_touched = F.bool_or(time.isNull()).alias("is_touched")
+        counts = views.union(marks).groupBy(*HOUR).agg(*totals, is_touched)
+        changed = counts.where(F.col("is_touched") & (F.col("view_count") > 0))
+        hourly_views(lake).upsert(changed.drop("is_touched"), rebalance=False)
 
     def reject_late() -> None:
         late = batch.where(~_is_in_time()).distinct()

@@ -8,6 +8,7 @@ import pytest
 
 from tenant_lake.operators import joins, merge
 from tenant_lake.operators.events import EVENT
+from tenant_lake.sources.loads import UpsertTable
 from tenant_lake.streaming import activities, files
 from tests.builders import bag, delivery, table
 from tests.plans import passed_to, plan_of
@@ -43,3 +44,15 @@ def test_only_views_near_an_export_are_shuffled(spark, lake, monkeypatch, is_sie
     assert (sides[1].count() > 200) == is_sieve_full
     pairs = activities.export_pairs(lake).read()
     assert bag(pairs, "export_id", "view_id") == bag((f"x{n}", f"v{n}") for n in range(200))
+
+
+def test_only_touched_hours_are_written_and_after_one_shuffle(spark, lake):
+    first = [delivery("a", "2024-03-01 10:00"), delivery("b", "2024-03-01 11:00")]
+    copy_in_an_empty_hour = delivery("a", "2024-03-01 12:00")
+    second = [delivery("c", "2024-03-01 10:30"), copy_in_an_empty_hour]
+    with passed_to(UpsertTable, "_write") as written:
+        for rows in (first, second):
+            activities.update_hours(lake, table(spark, "activity_events", rows))
+    assert plan_of(written[-1]).count("Exchange") == 1
+    assert bag(written[-1], "view_count") == bag([2])
+    assert bag(activities.hourly_views(lake).read(), "view_count") == bag([2, 1])
