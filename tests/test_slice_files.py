@@ -59,3 +59,18 @@ def test_small_slices_get_no_dictionary_and_are_counted_without_a_copy(spark, la
         counts = silver.stored_counts(lake)
     assert not copies
     assert bag(counts, "client", "row_count") == bag([("small", 3), ("large", 1000)])
+
+
+def test_further_days_are_written_by_tasks_and_a_stored_day_is_still_replaced(spark, lake):
+    bronze = lake.on(DAY_2).bronze_activities()
+
+    def land(*rows):
+        docs = table(spark, "client string, activity_date date, pos int, doc string", rows)
+        bronze.extend(docs, docs.select("client", "activity_date").distinct())
+        return bag(bronze.read(), "doc")
+
+    land(("a/b", DAY_1, 0, "1"), ("", DAY_1, 0, "2"))
+    assert land(("a/b", DAY_2, 0, "3"), ("new", DAY_1, 0, "4")) == bag("1234")
+    assert not list(Path(bronze.location.path).rglob(".*"))
+    assert land(("a/b", DAY_1, 0, "5"), ("new", DAY_2, 0, "6")) == bag("23456")
+    assert land(("", DAY_1, 0, "7")) == bag("34567")
