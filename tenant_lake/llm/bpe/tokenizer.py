@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenant_lake.llm.arrays import list_array, list_parts, struct_array
 from tenant_lake.llm.bpe.lexicon import Lexicon, compile_lexicon
@@ -31,6 +32,7 @@ def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, max_words: int = LEXI
     and used for other corpora.
     """
     prepare(docs.sparkSession)
+    docs = docs.select(F.make_valid_utf8("text").alias("text"))
     split = partial(split_words, special_tokens=list(vocabulary.special_ids))
     words = most_frequent(store(word_counts(docs, split)), max_words)["word"].combine_chunks()
     entries = dict(zip(words.to_pylist(), vocabulary.merge(words).to_pylist()))
@@ -55,9 +57,10 @@ class BpeTokenizer:
     def encode(self, text: Column | str) -> Column:
         """The ids of a text; none if it is null or empty.
 
-        No special token is added, but one that is spelled out in the text gets its id.
+        No special token is added, but one that is spelled out in the text gets its id. Bytes that
+        are no valid UTF-8 are read as U+FFFD.
         """
-        codec = self._codec
+        codec, text = self._codec, F.make_valid_utf8(text)
         return text_udf(lambda texts: codec.value.encode(texts), "array<int>", ENCODED_BYTES)(text)
 
     def decode(self, ids: Column | str) -> Column:
@@ -70,7 +73,7 @@ class BpeTokenizer:
 
     def round_trip(self, text: Column | str) -> Column:
         """A struct of a text's ``ids`` and what they are ``decoded`` to, from one Python worker."""
-        codec = self._codec
+        codec, text = self._codec, F.make_valid_utf8(text)
 
         def encode_and_decode(texts: pa.Array) -> pa.Array:
             ids = codec.value.encode(texts)

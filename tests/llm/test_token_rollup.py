@@ -72,3 +72,16 @@ def test_a_text_that_ends_like_the_start_of_a_frequent_word_is_counted(spark, li
     tokenizer = BpeTokenizer.for_corpus(corpus, tokenizer_path())
     [row] = count_tokens(table(spark, [("1q",)], "text string"), tokenizer).collect()
     assert row.n_tokens == len(library_tokenizer.encode("1q", add_special_tokens=False).ids)
+
+
+def test_a_text_with_broken_utf8_stops_no_count(spark, library_tokenizer):
+    # Texts corrupted for the test: one cut within a character, and one with a stray byte.
+    raw = ["Größe".encode()[:3], b"\x80 left over", b"sound"]
+    docs = table(spark, zip(raw), "raw binary").withColumn("text", F.col("raw").cast("string"))
+    tokenizer = BpeTokenizer.for_corpus(docs, tokenizer_path())
+    rows = count_tokens(docs, tokenizer).select("raw", "n_tokens", tokenizer.round_trip("text"))
+    found = {bytes(text): (n, *trip) for text, n, trip in rows.collect()}
+    for text in raw:
+        readable = text.decode(errors="replace")
+        ids = library_tokenizer.encode(readable, add_special_tokens=False).ids
+        assert found[text] == (len(ids), ids, readable)
