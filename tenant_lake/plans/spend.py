@@ -52,7 +52,8 @@ def append_history(
     if not fill_gaps:
         seeds = first_seeds
     daily = valid.where(F.col("file_kind") == "daily").withColumn("turn", F.unix_date("run_date"))
-    base = join_on(valid, seeds, FILE, "left_semi").withColumn("turn", F.lit(-(2**31)))
+    base = join_on(valid.where(F.col("file_kind") != "daily"), shuffled(seeds), FILE, "left_semi")
+    base = base.withColumn("turn", F.lit(-(2**31)))
     offered = base.unionByName(daily).select(
         *SPEND_KEY,
         "total_cost",
@@ -65,9 +66,10 @@ def append_history(
         if keep_all:
             insert_new(history, offered.drop("turn"), SOURCE_FILE)
         else:
-            turns = offered.select(*SPEND_KEY, "turn")
+            candidates = materialize(offered)
+            turns = candidates.select(*SPEND_KEY, "turn")
             winners = first_of_new_keys(history, turns, SPEND_KEY, "turn")
-            added = join_on(offered, shuffled(winners), turns.columns, "left_semi")
+            added = join_on(candidates, shuffled(winners), turns.columns, "left_semi")
             history.append(added.drop("turn"), key=SPEND_KEY)
         # Recorded last, so that a run which stops before this offers its seeds again.
         seeded.append(first_seeds.select(*FILE), rebalance=False)

@@ -19,3 +19,12 @@ def test_the_keys_of_new_cost_rows_are_not_broadcast(lake, make_inputs, kind):
     joins = [line for line in plan.splitlines() if "Join" in line and "usage_date" in line]
     assert joins and not any("Broadcast" in join for join in joins)
     assert bag(lake.silver_spend().read(), "total_cost") == bag([1, 2])
+
+
+@pytest.mark.parametrize("keep_all", [False, True])
+def test_the_seed_files_of_all_subscriptions_are_not_broadcast(lake, make_inputs, keep_all):
+    files = [cost_file(kind, DAY_1, (1, 20240228)) for kind in ("historical", "silver")]
+    with passed_to(AppendTable, "append") as appended, passed_to(spend, "materialize") as steps:
+        spend.append_history(lake, make_inputs(cost_files=files)["cost_files"], keep_all)
+    assert not any("Broadcast" in plan_of(rows) for rows in appended + steps)
+    assert bag(lake.silver_spend().read(), "total_cost", "source_kind") == bag([(1, "silver")])
